@@ -1,0 +1,162 @@
+"""Folders on whatever file system Spark is set up for: local, HDFS or a cloud store.
+
+Results appear by renaming a finished folder into place, so the file system must rename folders
+atomically. Nothing here overwrites or removes what an earlier run or another program wrote.
+"""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+class Folder:
+    """A path, and the few file system calls that the library needs on it."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        self._system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self.spark, f"{self.path}/{name}")
+
+    def exists(self) -> bool:
+        return self._system.exists(self._hadoop_path)
+
+    def create(self) -> None:
+        self._system.mkdirs(self._hadoop_path)
+
+    def names(self) -> list[str]:
+        """The sorted names of the entries, without the hidden ones that Spark ignores too."""
+        if not self.exists():
+            return []
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
+
+    def size(self) -> int:
+        """The bytes in all files below this path."""
+        return self._system.getContentSummary(self._hadoop_path).getLength()
+
+    def write_text(self, name: str, text: str) -> None:
+        """Write a small new file in this folder."""
+        stream = self._system.create((self / name)._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self, name: str) -> str:
+        """Read a small file in this folder."""
+        stream = self._system.open((self / name)._hadoop_path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def set_modified(self, name: str, epoch_seconds: int) -> None:
+        """Set the modification time of a file in this folder."""
+        path = (self / name)._hadoop_path
+        self._system.setTimes(path, epoch_seconds * 1000, -1)
+        if self._system.getFileStatus(path).getModificationTime() != epoch_seconds * 1000:
+            raise OSError(f"the file system of {self.path} cannot set modification times")
+
+    @contextmanager
+    def publishing(self, name: str) -> Iterator["OwnFolder"]:
+        """Yield a hidden folder to write in; it becomes entry ``name`` once the block succeeds."""
+        draft = OwnFolder(self, f"_draft-{uuid4().hex}")
+        try:
+            yield draft
+            draft.rename(self / name)
+        except Exception:
+            draft.remove()
+            raise
+
+
+class OwnFolder(Folder):
+    """A folder that this run has just made. Only such a folder can be renamed or removed."""
+
+    def __init__(self, parent: Folder, name: str):
+        super().__init__(parent.spark, f"{parent.path}/{name}")
+        if self.exists():
+            raise FileExistsError(self.path)
+        self.create()
+
+    def rename(self, target: Folder) -> None:
+        if target.exists():
+            raise FileExistsError(f"{target.path} exists; is another job writing to it?")
+        if not self._system.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+        self.path, self._hadoop_path = target.path, target._hadoop_path
+
+    def remove(self) -> None:
+        self._system.delete(self._hadoop_path, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._hadoop_path)
+
+
+class Versions:
+    """Output that is replaced as a whole, kept as ``version=1``, ``version=2`` and so on.
+
+    Readers take the highest version. A replacement that fails leaves the one before in force, and
+    one that succeeds does not disturb running readers. Old versions are the owner's to expire.
+    """
+
+    _PREFIX = "version="
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.root = Folder(spark, path)
+
+    def latest_number(self) -> int:
+        """The number of the version in force; 0 if none has been written."""
+        names = (name for name in self.root.names() if name.startswith(self._PREFIX))
+        return max((int(name.removeprefix(self._PREFIX)) for name in names), default=0)
+
+    def folder(self, number: int | None = None) -> Folder:
+        """The folder of a version, by default of the one in force."""
+        number = number or self.latest_number()
+        if not number:
+            raise FileNotFoundError(f"nothing has been written to {self.root.path} yet")
+        return self.root / f"{self._PREFIX}{number}"
+
+    def publishing(self):
+        """A context that yields the folder of the next version; see ``Folder.publishing``."""
+        return self.root.publishing(f"{self._PREFIX}{self.latest_number() + 1}")
+
+
+def replace_table(frame: DataFrame, path: str) -> DataFrame:
+    """Write a frame as the next version of a Parquet table and return it as read back."""
+    with Versions(frame.sparkSession, path).publishing() as version:
+        frame.write.mode("append").parquet(version.path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(version.path)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder that all executors reach. It is removed when the application ends."""
+    folder = OwnFolder(Folder(spark, _shared_folder(spark)), f"moodwire-{purpose}-{uuid4().hex}")
+    folder.remove_at_exit()
+    return folder.path
+
+
+def materialize(frame: DataFrame) -> DataFrame:
+    """Cut a frame's lineage with a table in the shared folder, which outlives any executor."""
+    path = scratch_folder(frame.sparkSession, "step")
+    frame.write.mode("append").parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    shared = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if shared:
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="moodwire-"))
+    return context.getCheckpointDir()
