@@ -1,8 +1,10 @@
 """Small DataFrame idioms that the rest of the library shares."""
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -12,9 +14,22 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+@cache
+def parse_schema(schema: str) -> StructType:
+    """A declared schema as a type. Parsing is a call into the JVM, and streams ask every batch."""
+    return StructType.fromDDL(schema)
+
+
+def conform(frame: DataFrame, schema: str) -> DataFrame:
+    """The schema's columns, in its order and with its types."""
+    fields = parse_schema(schema)
+    casts = (f"CAST({one.name} AS {one.dataType.simpleString()}) {one.name}" for one in fields)
+    return frame.selectExpr(*casts)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A DataFrame of a few literal rows that needs no Python worker to be read."""
-    struct = StructType.fromDDL(schema)
+    struct = parse_schema(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
     frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
     return frame if rows else frame.limit(0)
@@ -26,7 +41,7 @@ def with_computed(frame: DataFrame, name: str, expression: Column) -> DataFrame:
     Spark pushes a filter below a plain projection by copying the projected expression into the
     filter, once for each mention. It cannot do so with the output of a generator.
     """
-    return frame.select("*", F.explode(F.array(expression)).alias(name))
+    return frame.withColumn(name, F.explode(F.array(expression)))
 
 
 def first_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
@@ -35,12 +50,16 @@ def first_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame
     This is an aggregation, so every task reduces its own rows before the shuffle and a key with
     billions of copies costs no more than any other. The remaining columns break ties.
     """
-    ranking = [
-        field for name in order for field in (F.isnull(name).alias(f"_no_{name}"), F.col(name))
-    ]
-    rest = [name for name in frame.columns if name != key and name not in order]
-    least = frame.groupBy(key).agg(F.min(F.struct(*ranking, *rest)).alias("_row"))
-    return least.select(*(name if name == key else f"_row.{name}" for name in frame.columns))
+    others = [name for name in frame.columns if name != key]
+    least = frame.groupBy(key).agg(F.min(ranked_row(others, order)).alias("_row"))
+    return least.selectExpr(*(name if name == key else f"_row.{name}" for name in frame.columns))
+
+
+def ranked_row(columns: Sequence[str], order: Sequence[str]) -> Column:
+    """A struct of the columns that sorts by ``order``, nulls last, and then by the others."""
+    ranking = [f"{name} IS NULL AS no_{name}, {name}" for name in order]
+    rest = [name for name in columns if name not in order]
+    return F.expr(f"struct({', '.join([*ranking, *rest])})")
 
 
 def top_per_group(
@@ -61,6 +80,17 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> Data
     return frame.orderBy(*order).limit(size).select(place.alias("place"), "*")
 
 
+def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
+    """How many tasks should share some work: one per core, each within ``least`` and ``most``."""
+    busy_cores = min(spark.sparkContext.defaultParallelism, work // least)
+    return max(1, busy_cores, math.ceil(work / most))
+
+
+def consume(frame: DataFrame) -> None:
+    """Compute all rows of a frame and keep none."""
+    frame.write.format("noop").mode("append").save()
+
+
 def observed(observation: Observation, name: str) -> int:
     """A count observed during a finished action; 0 if Spark saw that there were no rows at all."""
     return observation.get.get(name, 0)

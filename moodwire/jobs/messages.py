@@ -11,16 +11,9 @@ from pyspark.sql import functions as F
 from moodwire.frames import cached, run_together
 from moodwire.functions.times import utc_date
 from moodwire.jobs.storing import LoadCounts, Offer, claim_posts
-from moodwire.operators.intake import (
-    MESSAGE_ORDER,
-    accepted,
-    check_messages,
-    first_arrivals,
-    rejected,
-)
-from moodwire.operators.scoring import Scorer
+from moodwire.operators.intake import MESSAGE_ORDER, accepted, check_messages, rejected
+from moodwire.operators.scoring import Scorer, enrich
 from moodwire.operators.summaries import added_up
-from moodwire.schemas import POST_COLUMNS
 from moodwire.sources.warehouse import LEDGER_COUNTS, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -40,7 +33,7 @@ Follower = Callable[[StoredBatch], None]
 
 
 def store_messages(
-    messages: DataFrame,
+    checked: DataFrame,
     warehouse: Warehouse,
     scorer: Scorer,
     batch: str,
@@ -48,24 +41,24 @@ def store_messages(
 ) -> LoadCounts:
     """Store the first valid message of each new id, quarantine the invalid ones, and count all.
 
-    Payloads are parsed once and only new posts are scored. An empty batch writes nothing. A repeated
-    call with the same batch completes what an earlier one left undone, and doubles nothing.
+    ``checked`` comes from ``check_messages``. It is computed once, and only new posts are scored. An
+    empty batch writes nothing. A repeated call with the same batch completes what an earlier one
+    left undone, and doubles nothing.
     """
-    payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
-    parsed = check_messages(messages).select(*MESSAGE_ORDER, *POST_COLUMNS, "reason", payload)
-    with cached(parsed) as checked:
+    with cached(checked):
         offer = Offer.of(checked, arrival=F.col("received_at"))
         if not offer.valid and not offer.rejected:
             return offer.counts(added=0)
-        firsts = first_arrivals(accepted(checked).drop("payload"))
-        with cached(claim_posts(firsts, offer, warehouse.posts, scorer, batch)) as posts:
+        valid = accepted(checked).drop("payload")
+        claimed = claim_posts(valid, MESSAGE_ORDER, offer, warehouse.posts, batch)
+        with cached(enrich(claimed, scorer)) as posts:
             added = warehouse.posts.append(posts.where("is_new"), batch)
             stored = StoredBatch(batch, posts, offer.last_arrival_micros)
             writes = [partial(warehouse.ledger.append, batch, _outcomes(checked, posts))]
             if offer.rejected:
                 writes.append(partial(quarantine, checked, warehouse, batch))
             writes += [partial(follower, stored) for follower in followers]
-            run_together(messages.sparkSession, writes)
+            run_together(checked.sparkSession, writes)
     counts = offer.counts(added)
     logger.info("Batch %s: %s", batch, counts)
     return counts
@@ -78,7 +71,7 @@ def store_backlog(messages: DataFrame, warehouse: Warehouse, scorer: Scorer) ->
     """
     count, digest = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*MESSAGE_ORDER)))).first()
     warehouse.posts.create()
-    return store_messages(messages, warehouse, scorer, f"backlog-{count}-{digest}")
+    return store_messages(check_messages(messages), warehouse, scorer, f"backlog-{count}-{digest}")
 
 
 def quarantine(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:

@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from moodwire.frames import observed, with_computed
+from moodwire.frames import consume, observed, with_computed
 from moodwire.functions.wire import encode_post
 from moodwire.sources.topics import Topic
 
@@ -51,7 +51,7 @@ def publish(posts: DataFrame, topic: Topic, batch: str | None = None) -> Publish
         .where(fits)
     )
     if topic.holds(batch):
-        records.write.format("noop").mode("append").save()
+        consume(records)
     else:
         topic.send(records, batch)
     seconds = time.monotonic() - started

@@ -1,13 +1,13 @@
 """Telling new posts from stored ones, so that an id is stored once and a stored row always wins."""
 
-import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.operators.scoring import Scorer, enrich
-from moodwire.sources.posts_table import PostStore, cluster_by_time
+from moodwire.frames import ranked_row, task_count
+from moodwire.sources.posts_table import PostStore
 
 MAX_BROADCAST_IDS = 2_000_000
 _POSTS_WORTH_A_TASK = 2000
@@ -65,33 +65,37 @@ class Offer:
 
 
 def claim_posts(
-    posts: DataFrame,
+    valid: DataFrame,
+    order: Sequence[str],
     offer: Offer,
     store: PostStore,
-    scorer: Scorer,
     batch: str,
     max_broadcast_ids: int = MAX_BROADCAST_IDS,
 ) -> DataFrame:
-    """Of posts with unique ids, those whose id no other batch has stored, enriched.
+    """For each id that no other batch has stored, the first of the valid rows by ``order``.
 
     ``is_new`` is false for those that an earlier attempt at this same batch has stored. They must
     not be written again, but they are still this batch's when it comes to counting.
 
-    Stored ids are read only within the spans of the offer. A batch of moderate size is broadcast to
-    them, so that they are not shuffled either; a larger one is joined by id.
+    Offered rows and stored ids meet in one aggregation. Stored ids are read only within the spans
+    of the offer, and a batch of moderate size is broadcast to them, so that only the matches are
+    shuffled.
     """
     in_spans = [f"id BETWEEN {low}L AND {high}L" for low, high in offer.id_spans]
     stored = store.stored_ids().where(" OR ".join(in_spans) or "false")
-    is_moderate = offer.valid <= max_broadcast_ids
-    if is_moderate:
-        stored = stored.join(F.broadcast(posts.select("id")), "id", "left_semi")
-    owners = stored.groupBy("id").agg(F.bool_or(F.col("batch").eqNullSafe(batch)).alias("is_ours"))
+    if offer.valid <= max_broadcast_ids:
+        stored = stored.join(F.broadcast(valid.select("id")), "id", "left_semi")
+    columns = [name for name in valid.columns if name != "id"]
+    offered = valid.select("id", ranked_row(columns, order).alias("post"))
+    owners = stored.select("id", F.equal_null("batch", F.lit(batch)).alias("is_ours"))
     claimed = (
-        posts.join(F.broadcast(owners) if is_moderate else owners, "id", "left")
-        .where(F.isnull("is_ours") | F.col("is_ours"))
-        .select(*posts.columns, F.isnull("is_ours").alias("is_new"))
+        offered.unionByName(owners, allowMissingColumns=True)
+        .groupBy("id")
+        .agg(F.min("post").alias("post"), F.bool_or("is_ours").alias("is_ours"))
+        .where("post IS NOT NULL AND is_ours IS NOT FALSE")
+        .selectExpr("id", *(f"post.{name}" for name in columns), "is_ours IS NULL AS is_new")
     )
-    cores = posts.sparkSession.sparkContext.defaultParallelism
-    busy_cores = min(cores, math.ceil(offer.valid / _POSTS_WORTH_A_TASK))
-    tasks = max(1, busy_cores, math.ceil(offer.valid / _MAX_POSTS_PER_TASK))
-    return enrich(cluster_by_time(claimed, tasks), scorer)
+    # Even ranges of time, so that each task writes few files. Rebalancing would not do here, since
+    # Spark neither splits nor merges the last shuffle of a frame that is cached.
+    tasks = task_count(valid.sparkSession, offer.valid, _POSTS_WORTH_A_TASK, _MAX_POSTS_PER_TASK)
+    return claimed.repartitionByRange(tasks, "posted_at", "id")

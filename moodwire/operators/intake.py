@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import first_per_key, with_computed
 from moodwire.functions.times import parse_time
 from moodwire.functions.wire import decode_post
-from moodwire.schemas import MAX_USERNAME_LENGTH
+from moodwire.schemas import MAX_USERNAME_LENGTH, POST_COLUMNS
 
 MESSAGE_ORDER = ("received_at", "partition_id", "msg_offset")
 DELIVERY_ORDER = ("received_at", "id", "text", "username", "posted_at")
@@ -36,9 +36,14 @@ def parse_payloads(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Parse messages and add the ``reason`` to reject each; it is null for a valid one."""
+    """Each message's position and post, with the ``reason`` to reject it; null for a valid one.
+
+    Only a rejected message keeps its ``payload``.
+    """
     reason = F.when(F.col("corrupt"), "corrupt").otherwise(_broken_constraint())
-    return parse_payloads(messages).withColumn("reason", reason)
+    payload = F.when(F.isnotnull("reason"), F.col("payload")).alias("payload")
+    checked = parse_payloads(messages).withColumn("reason", reason)
+    return checked.select(*MESSAGE_ORDER, *POST_COLUMNS, "reason", payload)
 
 
 def check_posts(posts: DataFrame) -> DataFrame:
@@ -61,11 +66,6 @@ def unique_archive_posts(archive: DataFrame) -> DataFrame:
     return first_per_key(accepted(check_posts(archive)), "id", ARCHIVE_ORDER)
 
 
-def first_arrivals(messages: DataFrame) -> DataFrame:
-    """Of the parsed messages with one id, the first to arrive."""
-    return first_per_key(messages, "id", MESSAGE_ORDER)
-
-
 def normalize_tweets(tweets: DataFrame) -> DataFrame:
     """Live-feed records as posts, each still with its ``received_at``.
 

@@ -2,7 +2,7 @@
 
 import zlib
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.sources.folders import materialize
@@ -30,7 +30,7 @@ class TokenLookup:
         """Add the array ``output``: for each of the ``tokens`` its value, or null."""
         if self._buckets is None:
             return self._attach_by_join(posts, tokens, output)
-        return posts.withColumn(output, self._inline(F.col(tokens)))
+        return posts.withColumn(output, F.expr(self.inline_sql(tokens)))
 
     def inline_sql(self, tokens: str) -> str:
         """The lookup as a SQL expression over an array of tokens, for use in SQL functions."""
@@ -40,15 +40,6 @@ class TokenLookup:
         bucket = f"CAST(crc32(CAST(token AS BINARY)) % {len(self._buckets)} AS INT)"
         return f"transform({tokens}, token -> {constant}[{bucket}][token])"
 
-    def _inline(self, tokens: Column) -> Column:
-        constant = F.from_json(F.lit(self._json()), self._type())
-
-        def value(token: Column) -> Column:
-            bucket = (F.crc32(token.cast("binary")) % len(self._buckets)).cast("int")
-            return constant[bucket][token]
-
-        return F.transform(tokens, value)
-
     def _collect_buckets(self, max_words: int) -> list[list[str]] | None:
         """The table as JSON members, spread over buckets by checksum; None if it is too large.
 

@@ -21,6 +21,11 @@ def polarity_sums() -> list[Column]:
     return [F.count("*").alias("total"), F.sum(points("polarity")).alias("polarity_points")]
 
 
+def polarity_terms() -> list[Column]:
+    """What a single post adds to ``polarity_sums``."""
+    return [F.lit(1).alias("total"), points("polarity").alias("polarity_points")]
+
+
 def label_count(label: str) -> Column:
     """An aggregate: the number of posts with one label, as ``<label>_posts``."""
     return F.count_if(F.col("label") == label).alias(f"{label}_posts")

@@ -8,7 +8,7 @@ from moodwire.operators.intake import MESSAGE_ORDER, delivery_order, unique_arch
 from moodwire.operators.scoring import LexiconScorer, enrich
 from moodwire.schemas import ENRICHED_COLUMNS
 from moodwire.sources.folders import scratch_folder
-from moodwire.sources.inputs import SCHEMAS, Inputs, task_count
+from moodwire.sources.inputs import SCHEMAS, Inputs
 from moodwire.sources.replay import Replay
 from moodwire.sources.warehouse import Warehouse
 
@@ -43,8 +43,7 @@ def loaded_warehouse(inputs: Inputs) -> Warehouse:
 def new_replay(inputs: Inputs, name: str, batches: int) -> Replay:
     """An empty replay that is sized for ``post_messages`` or ``tweets`` in that many batches."""
     order = delivery_order() if name == "tweets" else MESSAGE_ORDER
-    files_per_batch = task_count(inputs.spark, inputs.size(name) // batches)
-    return Replay(inputs.spark, SCHEMAS[name], order, files_per_batch)
+    return Replay(inputs.spark, SCHEMAS[name], order, files_per_batch=inputs.tasks(name, batches))
 
 
 def replayed(inputs: Inputs, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:

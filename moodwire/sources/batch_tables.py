@@ -10,11 +10,10 @@ from collections import deque
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from moodwire.frames import cached, small_frame
+from moodwire.frames import conform, parse_schema, small_frame
 from moodwire.sources.folders import Folder, OwnFolder
 
 PARTS_PER_MERGE = 32
@@ -39,7 +38,7 @@ class AppendTable:
                 _write(rows, self._schema, draft)
 
     def append_any(self, batch: str, rows: DataFrame) -> None:
-        """``append`` for cached rows that most batches lack; those leave no folder behind."""
+        """``append`` for rows that are cheap to read and mostly absent; none leave no folder."""
         if not rows.isEmpty():
             self.append(batch, rows)
 
@@ -163,7 +162,7 @@ class KeyedTable:
         parts_per_merge: int = PARTS_PER_MERGE,
     ):
         self._key = list(key)
-        self._values = [name for name in StructType.fromDDL(schema).names if name not in key]
+        self._values = [name for name in parse_schema(schema).names if name not in key]
         self._changes = MergingTable(
             spark, path, f"{schema}, revision bigint", self._newest, parts_per_merge
         )
@@ -171,47 +170,38 @@ class KeyedTable:
     def read(self) -> DataFrame:
         return self._newest(self._changes.read()).drop("revision")
 
+    def holds(self, batch: str) -> bool:
+        """Whether this batch was the last to be written; no other is ever replayed."""
+        return self._changes.last_batch() == batch
+
     def upsert(self, batch: str, rows: DataFrame) -> None:
         """Insert the rows, replacing those with the same key."""
-        if self._changes.last_batch() != batch:
+        if not self.holds(batch):
             revision = F.lit(self._changes.write_count())
             self._changes.append(batch, rows.withColumn("revision", revision))
 
-    def add(self, batch: str, increments: DataFrame) -> None:
+    def add(self, batch: str, increments: DataFrame, touched: Column | None = None) -> None:
         """Add one row of counts and sums per key to the stored ones, and upsert the results.
 
-        Stored rows are read only from the least changed value of the first key column on, so with
-        a time in that place the cost does not grow with the table's history.
+        ``touched`` is a condition on the key that every increment meets. Other stored rows are not
+        read, so that the cost of a batch need not grow with the table's history.
         """
-        if self._changes.last_batch() in (None, batch):
-            self.upsert(batch, increments)
-            return
-        with cached(increments):
-            since = increments.select(F.min(self._key[0])).scalar()
-            stored = self._changes.read().where(F.col(self._key[0]) >= since)
-            both = stored.unionByName(increments, allowMissingColumns=True)
-            is_increment = F.isnull("revision")
-            sums = [
-                (
-                    F.zeroifnull(F.max_by(name, "revision"))
-                    + F.sum(F.when(is_increment, F.col(name)))
-                ).alias(name)
-                for name in self._values
-            ]
-            self.upsert(batch, both.groupBy(*self._key).agg(*sums).dropna(subset=self._values))
+        stored = self._changes.read()
+        if touched is not None:
+            stored = stored.where(touched)
+        both = stored.unionByName(increments, allowMissingColumns=True)
+
+        def new_value(name: str) -> Column:
+            increment = F.sum(F.when(F.isnull("revision"), F.col(name)))
+            return (F.zeroifnull(F.max_by(name, "revision")) + increment).alias(name)
+
+        sums = both.groupBy(*self._key).agg(*map(new_value, self._values))
+        self.upsert(batch, sums.dropna(subset=self._values))
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         values = (F.max_by(name, "revision").alias(name) for name in self._values)
         return changes.groupBy(*self._key).agg(*values, F.max("revision").alias("revision"))
 
 
-def conform(rows: DataFrame, schema: str) -> DataFrame:
-    """The schema's columns, in its order and with its types."""
-    fields = StructType.fromDDL(schema)
-    return rows.selectExpr(
-        *(f"CAST({field.name} AS {field.dataType.simpleString()}) {field.name}" for field in fields)
-    )
-
-
 def _write(rows: DataFrame, schema: str, folder: OwnFolder) -> None:
     conform(rows, schema).write.mode("append").parquet(folder.path)

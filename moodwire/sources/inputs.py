@@ -5,6 +5,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import schemas
+from moodwire.frames import task_count
 from moodwire.sources.folders import Folder
 
 SCHEMAS = {
@@ -30,26 +31,26 @@ class Inputs:
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._data_dir = data_dir
+        self._sizes: dict[str, int] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
 
     def spread(self, name: str) -> DataFrame:
         """A table for heavy per-row work. Only one too small to fill the cores is shuffled."""
-        size = self.size(name)
-        tasks = task_count(self.spark, size)
-        if math.ceil(size / _SMALLEST_SPLIT) * 2 > tasks:
+        tasks = self.tasks(name)
+        if math.ceil(self._size(name) / _SMALLEST_SPLIT) * 2 > tasks:
             return self.table(name)
         return self.table(name).repartition(tasks)
 
-    def size(self, name: str) -> int:
-        return Folder(self.spark, self._path(name)).size()
+    def tasks(self, name: str, parts: int = 1) -> int:
+        """How many tasks should share the text work on a table, or on one of its equal parts."""
+        return task_count(self.spark, self._size(name) // parts, _WORTH_A_TASK, _LARGEST_SPLIT)
+
+    def _size(self, name: str) -> int:
+        if name not in self._sizes:
+            self._sizes[name] = Folder(self.spark, self._path(name)).size()
+        return self._sizes[name]
 
     def _path(self, name: str) -> str:
         return f"{self._data_dir}/{name}.parquet"
-
-
-def task_count(spark: SparkSession, size: int) -> int:
-    """How many tasks should share the text work on ``size`` bytes of Parquet."""
-    busy_cores = min(spark.sparkContext.defaultParallelism, size // _WORTH_A_TASK)
-    return max(1, busy_cores, math.ceil(size / _LARGEST_SPLIT))

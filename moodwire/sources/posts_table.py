@@ -7,11 +7,11 @@ from typing import Protocol
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.frames import observed, small_frame
+from moodwire.frames import conform, observed, small_frame
 from moodwire.functions.times import utc_date
 from moodwire.operators.sql_surface import register_summary_view
 from moodwire.schemas import ENRICHED_COLUMNS, ENRICHED_POST, PROBABILITY_COLUMNS
-from moodwire.sources.batch_tables import MergingTable, conform
+from moodwire.sources.batch_tables import MergingTable
 from moodwire.sources.folders import Folder, OwnFolder, Versions
 
 # Probabilities are filled by a learned scorer, and the topic position for posts from a topic.
@@ -33,7 +33,10 @@ class PostStore(Protocol):
         """The ``id`` of every stored post, with the ``batch`` that stored it."""
 
     def append(self, posts: DataFrame, batch: str) -> int:
-        """Store enriched posts whose ids are unique and new, and return their number."""
+        """Store enriched posts whose ids are unique and new, and return their number.
+
+        The frame is read more than once, so the caller should cache it.
+        """
 
     def read(self) -> DataFrame:
         """All stored posts."""
@@ -79,25 +82,17 @@ class PostsTable:
         return posts
 
     def stored_ids(self) -> DataFrame:
-        ids = self._id_list()
-        if not ids.write_count() and not self._is_untouched():
-            ids.append("all", _sorted_ids(self.read()))
-        for batch in self._unfinished_appends().names():
-            ids.append(batch, _sorted_ids(self.read().where(F.col("batch") == batch)))
-        return ids.read()
+        return self._id_list(self._versions.folder()).read()
 
     def append(self, posts: DataFrame, batch: str) -> int:
-        """See ``PostStore``. The frame is read twice, so the caller should cache it.
-
-        A marker stands from before the rows are written until their ids are listed. If the job dies
-        in between, the next ``stored_ids`` finds it and lists whatever rows did arrive.
-        """
-        self.stored_ids()
-        ids = self._id_list()
-        marker = OwnFolder(self._versions.folder(), self._marker_name())
+        version = self._versions.folder()
+        ids = self._id_list(version)
+        attempt = ids.write_count()
+        rows = _stamped(posts, batch)
+        marker = OwnFolder(version, _marker_name(attempt))
         (marker / batch).create()
-        added = _write(_stamped(posts, batch), self._versions.folder(), attempt=ids.write_count())
-        ids.append(batch, _sorted_ids(posts.withColumn("batch", F.lit(batch))))
+        added = _write(rows, version, attempt)
+        ids.append(batch, rows.select("id", "batch").sortWithinPartitions("id"))
         marker.remove()
         return added
 
@@ -122,41 +117,48 @@ class PostsTable:
     def _publish_version(self, rows: DataFrame | None) -> int:
         with self._versions.publishing() as folder:
             count = 0 if rows is None else _write(rows, folder)
-            if not count:
+            if count:
+                (folder / _marker_name(0)).create()
+            else:
                 # A file without rows, from which readers learn the columns and their types.
                 layout = small_frame(self.spark, [], SCHEMA).drop(*_PARTITION_COLUMNS)
                 layout.write.parquet(f"{folder.path}/post_date=1970-01-01/label=neutral")
-                (folder / "_born_empty").create()
         if self._has_views:
             self.register_views()
         return count
 
-    def _id_list(self) -> MergingTable:
-        path = f"{self._versions.folder().path}/_ids"
-        if path not in self._id_lists:
-            self._id_lists[path] = MergingTable(
-                self.spark, path, "id bigint, batch string", _sorted_ids
-            )
-        return self._id_lists[path]
+    def _id_list(self, version: Folder) -> MergingTable:
+        """A version's list of ids, brought up to date.
 
-    def _is_untouched(self) -> bool:
-        return (self._versions.folder() / "_born_empty").exists()
+        A marker stands from before rows are written until their ids are listed. One that is still
+        there names a batch whose job died in between, or no batch for a version written in one go.
+        """
+        if version.path not in self._id_lists:
+            path = f"{self._versions.root.path}/_ids/{version.name}"
+            self._id_lists[version.path] = MergingTable(
+                self.spark, path, "id bigint, batch string", merge=lambda ids: ids.orderBy("id")
+            )
+        ids = self._id_lists[version.path]
+        marker = version / _marker_name(ids.write_count())
+        if marker.exists():
+            unlisted = self.read().select("id", "batch")
+            for batch in marker.names():
+                unlisted = unlisted.where(F.col("batch") == batch)
+            ids.append("catch-up", unlisted.orderBy("id"))
+        return ids
 
-    def _marker_name(self) -> str:
-        return f"_appending-{self._id_list().write_count()}"
 
-    def _unfinished_appends(self) -> Folder:
-        return self._versions.folder() / self._marker_name()
+def cluster_by_date(posts: DataFrame) -> DataFrame:
+    """Bring the posts of a date together, so that each task writes few and large files.
 
+    Spark's rebalancing splits a crowded date among many tasks. It pays to do this before the posts
+    are enriched, while their rows are a third of the size.
+    """
+    return posts.withColumn("post_date", utc_date("posted_at")).hint("rebalance", "post_date")
 
-def cluster_by_time(posts: DataFrame, tasks: int | None = None) -> DataFrame:
-    """Give each task an even share of posts that are close in time, so that it writes few files.
 
-    The id is part of the range, which splits even a crowded instant. It pays to do this before the
-    posts are enriched, while their rows are a third of the size.
-    """
-    order = ("posted_at", "id")
-    return posts.repartitionByRange(tasks, *order) if tasks else posts.repartitionByRange(*order)
+def _marker_name(attempt: int) -> str:
+    return f"_unlisted-{attempt}"
 
 
 def _stamped(posts: DataFrame, batch: str) -> DataFrame:
@@ -169,10 +171,6 @@ def _stamped(posts: DataFrame, batch: str) -> DataFrame:
     return posts.withColumns(absent | stamps)
 
 
-def _sorted_ids(rows: DataFrame) -> DataFrame:
-    return rows.select("id", "batch").repartitionByRange("id").sortWithinPartitions("id")
-
-
 def _write(rows: DataFrame, folder: Folder, attempt: int = 0) -> int:
     written = Observation()
     (

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.frames import cached
 from moodwire.functions.times import BEFORE_ALL_MICROS, DAY, micros, window_start
 from moodwire.jobs.messages import StoredBatch
 from moodwire.operators.summaries import added_up
@@ -12,6 +11,7 @@ from moodwire.sources.batch_tables import AppendTable, MergingTable
 
 _HOUR = "rule_id bigint, window_start timestamp"
 _COUNTS = "total bigint, negative_posts bigint"
+_ALERT = f"alert_at timestamp, {_COUNTS}"
 _COUNT_COLUMNS = ("total", "negative_posts")
 
 
@@ -29,18 +29,16 @@ class NegativeAlerts:
     """
 
     def __init__(self, spark: SparkSession, path: str, rules: TrackRules, min_negative: int = 3):
-        self._alerts = AppendTable(
-            spark, f"{path}/alerts", f"{_HOUR}, alert_at timestamp, {_COUNTS}"
-        )
+        self._alerts = AppendTable(spark, f"{path}/alerts", f"{_HOUR}, {_ALERT}")
         self._hours = MergingTable(
-            spark, f"{path}/hours", f"{_HOUR}, received_at timestamp, {_COUNTS}, alerted boolean"
+            spark,
+            f"{path}/hours",
+            f"{_HOUR}, received_at timestamp, {_COUNTS}, alerted boolean, raised struct<{_ALERT}>",
         )
         self._rules = rules
         self._min_negative = min_negative
 
     def __call__(self, batch: StoredBatch) -> None:
-        if self._hours.last_batch() == batch.name:
-            return
         matches = self._rules.route(batch.posts).select(
             "rule_id",
             window_start("received_at").alias("window_start"),
@@ -50,7 +48,7 @@ class NegativeAlerts:
             F.lit(False).alias("alerted"),
         )
         instants = (
-            matches.unionByName(self._hours.read())
+            matches.unionByName(self._hours.read().drop("raised"))
             .groupBy("rule_id", "window_start", "received_at")
             .agg(*added_up(*_COUNT_COLUMNS), F.bool_or("alerted").alias("alerted"))
         )
@@ -58,9 +56,8 @@ class NegativeAlerts:
 
     def finish(self) -> None:
         """Judge the last instant too. Call this when no further message can share it."""
-        last = self._hours.last_batch()
-        if last and not last.endswith("-end"):
-            self._judge(f"{last}-end", self._hours.read(), self._clock() + 1)
+        if last := self._hours.last_batch():
+            self._judge(f"{last.removesuffix('-end')}-end", self._hours.read(), self._clock() + 1)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("batch")
@@ -69,7 +66,13 @@ class NegativeAlerts:
         return self._hours.facts().get("clock", BEFORE_ALL_MICROS)
 
     def _judge(self, batch: str, instants: DataFrame, clock: int) -> None:
-        """Write the alerts that fall due before ``clock``, then each hour's counts so far."""
+        """Save each hour's counts with the alert that it has just raised, then append those."""
+        if self._hours.last_batch() != batch:
+            self._hours.replace(batch, self._hours_at(instants, clock), clock=clock)
+        raised = self._hours.read().where(F.isnotnull("raised"))
+        self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"))
+
+    def _hours_at(self, instants: DataFrame, clock: int) -> DataFrame:
         so_far = Window.partitionBy("rule_id", "window_start").orderBy("received_at")
         running = instants.withColumns({name: F.sum(name).over(so_far) for name in _COUNT_COLUMNS})
         negative = F.col("negative_posts")
@@ -79,13 +82,10 @@ class NegativeAlerts:
             & (2 * negative > F.col("total"))
         )
         alert = F.struct(F.col("received_at").alias("alert_at"), *_COUNT_COLUMNS)
-        summary = running.groupBy("rule_id", "window_start").agg(
-            *(F.max(name).alias(name) for name in ("received_at", *_COUNT_COLUMNS, "alerted")),
-            F.min(F.when(is_due, alert)).alias("alert"),
+        hours = running.groupBy("rule_id", "window_start").agg(
+            *(F.max(name).alias(name) for name in ("received_at", *_COUNT_COLUMNS)),
+            F.bool_or(F.col("alerted") | is_due).alias("alerted"),
+            F.when(~F.bool_or("alerted"), F.min(F.when(is_due, alert))).alias("raised"),
         )
-        with cached(summary.hint("rebalance")) as hours:
-            raised = hours.where(F.isnotnull("alert") & ~F.col("alerted"))
-            self._alerts.append_any(batch, raised.select("rule_id", "window_start", "alert.*"))
-            recent = hours.where(F.unix_micros("window_start") > clock - micros(DAY))
-            marked = recent.withColumn("alerted", F.col("alerted") | F.isnotnull("alert"))
-            self._hours.replace(batch, marked, clock=clock)
+        is_recent = F.unix_micros("window_start") > clock - micros(DAY)
+        return hours.where(is_recent | F.isnotnull("raised"))

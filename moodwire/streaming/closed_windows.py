@@ -1,16 +1,15 @@
 """Sentiment per window of the live feed, published once and never revised."""
 
 from datetime import timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.frames import cached, run_together
+from moodwire.frames import cached
 from moodwire.functions.times import BEFORE_ALL_MICROS, HOUR, micros, window_start
 from moodwire.operators.intake import tweet_time
 from moodwire.operators.scoring import Scorer, enrich
-from moodwire.operators.summaries import SUM_COLUMNS, added_up, polarity_sums, with_mean_polarity
+from moodwire.operators.summaries import SUM_COLUMNS, added_up, polarity_terms, with_mean_polarity
 from moodwire.schemas import TWEET
 from moodwire.sources.batch_tables import AppendTable, MergingTable
 from moodwire.streaming.runner import DEFAULT_TRIGGER, StreamJob
@@ -48,33 +47,37 @@ class ClosedWindows:
         scorer: Scorer,
         trigger: timedelta | None = DEFAULT_TRIGGER,
     ) -> StreamJob:
-        state = MergingTable(self._spark, f"{checkpoint}/open", f"{_WINDOW}, polarity_points bigint")
+        sums = MergingTable(self._spark, f"{checkpoint}/sums", f"{_WINDOW}, polarity_points bigint")
+
+        def advance(rows: DataFrame, batch: str) -> None:
+            if sums.last_batch() != batch:
+                with cached(rows):
+                    self._count(rows, batch, sums, scorer)
+            closed = sums.read().where(self._closing <= sums.facts()["clock"])
+            self.windows.append_any(batch, with_mean_polarity(closed))
+
         windowed = tweets.withColumn("window_start", self._start)
-        advance = partial(self._advance, state, scorer)
         return StreamJob(windowed, advance, f"{checkpoint}/stream", trigger)
 
     def read(self) -> DataFrame:
         return self.windows.read().drop("batch")
 
-    def _advance(self, state: MergingTable, scorer: Scorer, tweets: DataFrame, batch: str) -> None:
-        if state.last_batch() == batch:
-            return
-        clock_before = state.facts().get("clock", BEFORE_ALL_MICROS)
+    def _count(self, tweets: DataFrame, batch: str, sums: MergingTable, scorer: Scorer) -> None:
+        """Set the late tweets aside, add the others to the windows that were open, move the clock."""
+        clock_before = sums.facts().get("clock", BEFORE_ALL_MICROS)
         # The clock never runs back, so even a delivery out of order cannot reopen a window.
         arrival = F.greatest(F.unix_micros("received_at"), F.lit(clock_before))
         is_late = arrival >= self._closing
-        with cached(tweets):
-            clock, late_count = tweets.agg(F.max(arrival), F.count_if(is_late)).first()
-            if clock is None:
-                return
-            timely = enrich(tweets.where(~is_late), scorer)
-            new_sums = timely.groupBy("window_start", "label").agg(*polarity_sums())
-            sums = new_sums.unionByName(state.read()).groupBy("window_start", "label")
-            with cached(sums.agg(*added_up(*SUM_COLUMNS)).hint("rebalance")) as windows:
-                closed = with_mean_polarity(windows.where(self._closing <= clock))
-                writes = [partial(self.windows.append_any, batch, closed)]
-                if late_count:
-                    late = tweets.where(is_late).hint("rebalance")
-                    writes.append(partial(self.late.append, batch, late))
-                run_together(self._spark, writes)
-                state.replace(batch, windows.where(self._closing > clock), clock=clock)
+        clock, late_count = tweets.agg(
+            F.coalesce(F.max(arrival), F.lit(clock_before)), F.count_if(is_late)
+        ).first()
+        if late_count:
+            self.late.append(batch, tweets.where(is_late).hint("rebalance"))
+        windows = (
+            enrich(tweets.where(~is_late), scorer)
+            .select("window_start", "label", *polarity_terms())
+            .unionByName(sums.read().where(self._closing > clock_before))
+            .groupBy("window_start", "label")
+            .agg(*added_up(*SUM_COLUMNS))
+        )
+        sums.replace(batch, windows, clock=clock)

@@ -6,11 +6,11 @@ not depend on where batches begin and end.
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.frames import cached
-from moodwire.functions.times import HOUR, interval_text, window_start
+from moodwire.frames import cached, consume
+from moodwire.functions.times import HOUR, interval_text, shifted, window_start
 from moodwire.jobs.messages import StoredBatch
 from moodwire.operators.intake import normalize_tweets
 from moodwire.operators.scoring import Scorer, enrich
@@ -50,7 +50,8 @@ class WindowSummary:
     def __call__(self, batch: StoredBatch) -> None:
         start = window_start("posted_at", self._width).alias("window_start")
         timed = batch.posts.where(F.isnotnull("posted_at"))
-        self._table.add(batch.name, timed.groupBy(start, "label").agg(*polarity_sums()))
+        sums = timed.groupBy(start, "label").agg(*polarity_sums())
+        self._table.add(batch.name, sums, _reached_by(timed, self._width))
 
     def read(self) -> DataFrame:
         return with_mean_polarity(self._table.read())
@@ -72,6 +73,7 @@ class SlidingRuleSummary:
         schema = f"rule_id bigint, window_start timestamp, {_SUMS}, negative_posts bigint"
         self._table = KeyedTable(spark, path, schema, ["window_start", "rule_id"])
         self._window = F.window("posted_at", interval_text(width), interval_text(slide))
+        self._width = width
 
     def start(
         self,
@@ -82,12 +84,13 @@ class SlidingRuleSummary:
         trigger: timedelta | None = DEFAULT_TRIGGER,
     ) -> StreamJob:
         def add(posts: DataFrame, batch: str) -> None:
-            sums = (
-                rules.route(enrich(posts, scorer))
-                .groupBy("rule_id", self._window.start.alias("window_start"))
-                .agg(*polarity_sums(), label_count("negative"))
-            )
-            self._table.add(batch, sums)
+            with cached(posts):
+                sums = (
+                    rules.route(enrich(posts, scorer))
+                    .groupBy("rule_id", self._window.start.alias("window_start"))
+                    .agg(*polarity_sums(), label_count("negative"))
+                )
+                self._table.add(batch, sums, _reached_by(posts, self._width))
 
         return StreamJob(normalize_tweets(tweets), add, checkpoint, trigger)
 
@@ -131,12 +134,18 @@ class ArrivalSummary:
         )
 
         def upsert(changed: DataFrame, batch: str) -> None:
-            # Counting also makes a replayed batch update Spark's state, though it writes nothing.
-            with cached(changed):
-                if changed.count():
-                    self._table.upsert(batch, changed)
+            if self._table.holds(batch):
+                # Spark saves its state only if the rows of the replayed batch are read.
+                consume(changed)
+            else:
+                self._table.upsert(batch, changed.hint("rebalance"))
 
         return StreamJob(sums, upsert, checkpoint, trigger, output_mode="update")
 
     def read(self) -> DataFrame:
         return with_mean_polarity(self._table.read())
+
+
+def _reached_by(posts: DataFrame, width: timedelta) -> Column:
+    """Whether a window ends after the earliest of the posts."""
+    return F.col("window_start") > posts.select(shifted(F.min("posted_at"), -width)).scalar()
