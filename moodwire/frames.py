@@ -27,11 +27,16 @@ def conform(frame: DataFrame, schema: str) -> DataFrame:
     return frame.selectExpr(*casts)
 
 
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A DataFrame of a few literal rows that needs no Python worker to be read."""
+def arrow_table(rows: Sequence[tuple], schema: str) -> pa.Table:
+    """Tuples as an Arrow table of a declared schema."""
     struct = parse_schema(schema)
     records = [dict(zip(struct.names, row)) for row in rows]
-    frame = spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few literal rows that needs no Python worker to be read."""
+    frame = spark.createDataFrame(arrow_table(rows, schema), parse_schema(schema))
     return frame if rows else frame.limit(0)
 
 

@@ -46,26 +46,31 @@ def decode_post(payload: Column, extra_keys: Sequence[str] = ()) -> Column:
     """
     text = payload.cast("string")
     text_fields = [f"{key} string" for key in (*_TEXT_KEYS, *extra_keys)]
-    typed = _parse_sealed(text, [f"{key} bigint" for key in _NUMBER_KEYS] + text_fields)
+    number_fields = [f"{key} bigint" for key in _NUMBER_KEYS]
 
     def post_if_sound(parsed: Column) -> Column:
-        whole = (parsed.seal == F.xxhash64(text)) & (F.size(parsed.posts) == 1)
+        whole = (F.size(parsed.posts) == 1) & (~text.contains("]") | _is_one_value(text))
         well_typed = parsed.error.isNull() | _last_numbers_are_integers(text, text_fields)
         return F.when(whole & F.is_valid_utf8(text) & well_typed, F.get(parsed.posts, 0))
 
-    return _using(typed, post_if_sound)
+    return _using(_parse_enveloped(text, [*number_fields, *text_fields]), post_if_sound)
 
 
-def _parse_sealed(text: Column, fields: Sequence[str]) -> Column:
-    """Parse a payload inside an envelope that ends with the payload's own hash.
+def _parse_enveloped(text: Column, fields: Sequence[str]) -> Column:
+    """Parse a payload inside an array, since ``from_json`` overlooks what follows a first value."""
+    envelope = F.concat(F.lit('{"posts":['), text, F.lit("]}"))
+    schema = f"posts array<struct<{', '.join(fields)}>>, error string"
+    return F.from_json(envelope, schema, _READ_OPTIONS)
+
 
-    ``from_json`` stops after the first value and overlooks whatever follows it. The hash is only
-    reached if the payload ends where its JSON ends, and no payload can imitate it.
+def _is_one_value(text: Column) -> Column:
+    """A second look at the few payloads with a bracket, which could have closed the envelope.
+
+    The payload's own hash, which it cannot imitate, must be the very next value in an array.
     """
     seal = F.xxhash64(text).cast("string")
-    envelope = F.concat(F.lit('{"posts":['), text, F.lit('],"seal":'), seal, F.lit("}"))
-    schema = f"posts array<struct<{', '.join(fields)}>>, seal bigint, error string"
-    return F.from_json(envelope, schema, _READ_OPTIONS)
+    listed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.get(F.from_json(listed, "array<string>", _READ_OPTIONS), 1) == seal
 
 
 def _last_numbers_are_integers(text: Column, text_fields: Sequence[str]) -> Column:
@@ -78,7 +83,7 @@ def _last_numbers_are_integers(text: Column, text_fields: Sequence[str]) -> Colu
         return parsed.error.isNull() & integers
 
     number_fields = [f"{key} variant" for key in _NUMBER_KEYS]
-    return _using(_parse_sealed(text, [*number_fields, *text_fields]), check)
+    return _using(_parse_enveloped(text, [*number_fields, *text_fields]), check)
 
 
 def _using(value: Column, body) -> Column:

@@ -1,7 +1,8 @@
 """Queries that replay a recorded topic or feed through a streaming job, until it is drained."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
+from functools import partial
 from itertools import count
 
 from pyspark.errors import StreamingQueryException
@@ -206,11 +207,9 @@ def stream_sliding_rule_sentiment(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """Each tracking rule's mood on the feed, in hours that start every 15 minutes."""
-    inputs, folder = Inputs(spark, data_dir), scratch_folder(spark, "sliding")
-    summary, tweets = SlidingRuleSummary(spark, f"{folder}/table"), replayed(inputs, "tweets", batches)
-    rules = TrackRules(inputs.table("track_rules"))
-    summary.start(tweets, f"{folder}/checkpoint", lexicon_scorer(inputs), rules, DRAIN).wait()
-    return summary.read()
+    inputs = Inputs(spark, data_dir)
+    summary = partial(SlidingRuleSummary, rules=TrackRules(inputs.table("track_rules")))
+    return _monitor_feed(inputs, summary, batches)
 
 
 def stream_closed_windows(
@@ -241,9 +240,9 @@ def _captured(inputs: Inputs, cap: int, batches: int) -> DataFrame:
     return parse_payloads(topic.read())
 
 
-def _monitor_feed(inputs: Inputs, monitor_type: type, batches: int) -> DataFrame:
+def _monitor_feed(inputs: Inputs, new_monitor: Callable, batches: int) -> DataFrame:
     folder = scratch_folder(inputs.spark, "monitor")
-    monitor = monitor_type(inputs.spark, f"{folder}/table")
+    monitor = new_monitor(inputs.spark, f"{folder}/table")
     tweets = replayed(inputs, "tweets", batches)
     monitor.start(tweets, f"{folder}/checkpoint", lexicon_scorer(inputs), DRAIN).wait()
     return monitor.read()

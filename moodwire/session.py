@@ -8,6 +8,9 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording a call site for every column doubles the time to build a plan, once per batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Together these let every batch of a stream reuse the code that was compiled for the first.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.ui.enabled": "false",
 }
 

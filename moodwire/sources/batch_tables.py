@@ -17,7 +17,6 @@ from moodwire.frames import conform, parse_schema, small_frame
 from moodwire.sources.folders import Folder, OwnFolder
 
 PARTS_PER_MERGE = 32
-_SUPERSEDED_PARTS_KEPT = 100
 _FACTS_FILE = "_facts.json"
 
 
@@ -81,11 +80,13 @@ class MergingTable:
         schema: str,
         merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         parts_per_merge: int = PARTS_PER_MERGE,
+        superseded_parts_kept: int = 100,
     ):
         self._folder = Folder(spark, path)
         self._schema = schema
         self._merge = merge
         self._parts_per_merge = parts_per_merge
+        self._superseded_parts_kept = superseded_parts_kept
         self._own_parts: dict[_Part, OwnFolder] = {}
         self._superseded: deque[OwnFolder] = deque()
 
@@ -146,7 +147,7 @@ class MergingTable:
         for older in [own for own in self._own_parts if own.first >= part.first]:
             self._superseded.append(self._own_parts.pop(older))
         self._own_parts[part] = folder
-        while len(self._superseded) > _SUPERSEDED_PARTS_KEPT:
+        while len(self._superseded) > self._superseded_parts_kept:
             self._superseded.popleft().remove()
 
 

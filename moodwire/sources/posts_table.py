@@ -1,7 +1,7 @@
 """The posts table: Parquet, partitioned by UTC date and label, sorted by time within each file."""
 
 from collections.abc import Callable
-from datetime import datetime
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -67,20 +67,6 @@ class PostsTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.spark.read.schema(SCHEMA).parquet(self._versions.folder(version).path)
 
-    def slice(
-        self, start: datetime | None = None, end: datetime | None = None, label: str | None = None
-    ) -> DataFrame:
-        """The posts from ``start`` and before ``end`` with that label; other folders stay unread."""
-        posts, time, date = self.read(), F.col("posted_at"), F.col("post_date")
-        if start is not None:
-            posts = posts.where((date >= utc_date(F.lit(start))) & (time >= start))
-        if end is not None:
-            last = F.timestamp_micros(F.unix_micros(F.lit(end)) - 1)
-            posts = posts.where((date <= utc_date(last)) & (time < end))
-        if label is not None:
-            posts = posts.where(F.col("label") == label)
-        return posts
-
     def stored_ids(self) -> DataFrame:
         return self._id_list(self._versions.folder()).read()
 
@@ -148,6 +134,27 @@ class PostsTable:
         return ids
 
 
+def slice_posts(
+    posts: DataFrame,
+    start: datetime | None = None,
+    end: datetime | None = None,
+    label: str | None = None,
+) -> DataFrame:
+    """The stored posts from ``start`` and before ``end`` that have ``label``; each is optional.
+
+    The bounds are also put on ``post_date`` where there is one, so that other folders stay unread.
+    """
+    time = F.col("posted_at")
+    date = F.col("post_date") if "post_date" in posts.columns else utc_date(time)
+    if start is not None:
+        posts = posts.where((time >= start) & (date >= utc_date(F.lit(start))))
+    if end is not None:
+        posts = posts.where((time < end) & (date <= utc_date(F.lit(end - timedelta.resolution))))
+    if label is not None:
+        posts = posts.where(F.col("label") == label)
+    return posts
+
+
 def cluster_by_date(posts: DataFrame) -> DataFrame:
     """Bring the posts of a date together, so that each task writes few and large files.
 

@@ -67,12 +67,14 @@ class SlidingRuleSummary:
         self,
         spark: SparkSession,
         path: str,
+        rules: TrackRules,
         width: timedelta = HOUR,
         slide: timedelta = timedelta(minutes=15),
     ):
         schema = f"rule_id bigint, window_start timestamp, {_SUMS}, negative_posts bigint"
         self._table = KeyedTable(spark, path, schema, ["window_start", "rule_id"])
         self._window = F.window("posted_at", interval_text(width), interval_text(slide))
+        self._rules = rules
         self._width = width
 
     def start(
@@ -80,13 +82,12 @@ class SlidingRuleSummary:
         tweets: DataFrame,
         checkpoint: str,
         scorer: Scorer,
-        rules: TrackRules,
         trigger: timedelta | None = DEFAULT_TRIGGER,
     ) -> StreamJob:
         def add(posts: DataFrame, batch: str) -> None:
             with cached(posts):
                 sums = (
-                    rules.route(enrich(posts, scorer))
+                    self._rules.route(enrich(posts, scorer))
                     .groupBy("rule_id", self._window.start.alias("window_start"))
                     .agg(*polarity_sums(), label_count("negative"))
                 )

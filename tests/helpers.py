@@ -1,14 +1,19 @@
 """Comparing results, and building small inputs."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 
+from moodwire import schemas
+from moodwire.frames import arrow_table, small_frame
 from moodwire.sources.inputs import SCHEMAS
 
 
@@ -20,6 +25,39 @@ def payload(**fields) -> bytes:
     return json.dumps(fields).encode()
 
 
+def texts_frame(spark: SparkSession, texts) -> DataFrame:
+    """Rows of ``id`` and ``text``, numbered from 0."""
+    return small_frame(spark, list(enumerate(texts)), "id bigint, text string")
+
+
+def posts_frame(spark: SparkSession, *posts: tuple) -> DataFrame:
+    """Posts from their leading columns; the rest are null."""
+    return small_frame(spark, posts, schemas.POST)
+
+
+def in_id_order(frame: DataFrame, column) -> list:
+    return [value for _, value in rows(frame.select("id", column))]
+
+
+def write_tables(folder: Path, tables: dict[str, list[tuple]]) -> str:
+    """Make a data folder; tables that are not given are empty."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def files_below(path) -> set[Path]:
+    return {file for file in Path(path).rglob("*") if file.is_file()}
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan, with scan details in full."""
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def records(frame: DataFrame) -> list[dict]:
     """The rows as dictionaries, with times as UTC instants."""
     return frame.toArrow().to_pylist()
