@@ -37,21 +37,25 @@ def encode_post(extra_keys: Sequence[str] = ()) -> Column:
     return F.to_json(fields, _WRITE_OPTIONS)
 
 
-def decode_post(payload: Column, extra_keys: Sequence[str] = ()) -> Column:
-    """A payload as a struct of its wire keys, or null if it is corrupt.
+def payload_text(payload: Column) -> Column:
+    """A payload as text, or null if it is not UTF-8."""
+    return F.try_validate_utf8(payload.cast("string"))
 
-    A sound payload is UTF-8, is exactly one JSON object, and holds a 64-bit integer or null under
-    each number key. Missing keys are null, unknown keys are ignored, and of a repeated key the
-    last counts. Under a text key, any other value is read as its JSON text.
+
+def decode_post(text: Column, extra_keys: Sequence[str] = ()) -> Column:
+    """A payload's text as a struct of its wire keys, or null if it is corrupt.
+
+    A sound payload is exactly one JSON object, with a 64-bit integer or null under each number key.
+    Missing keys are null, unknown keys are ignored, and of a repeated key the last counts. Under a
+    text key, any other value is read as its JSON text.
     """
-    text = payload.cast("string")
     text_fields = [f"{key} string" for key in (*_TEXT_KEYS, *extra_keys)]
     number_fields = [f"{key} bigint" for key in _NUMBER_KEYS]
 
     def post_if_sound(parsed: Column) -> Column:
         whole = (F.size(parsed.posts) == 1) & (~text.contains("]") | _is_one_value(text))
         well_typed = parsed.error.isNull() | _last_numbers_are_integers(text, text_fields)
-        return F.when(whole & F.is_valid_utf8(text) & well_typed, F.get(parsed.posts, 0))
+        return F.when(whole & well_typed, F.get(parsed.posts, 0))
 
     return _using(_parse_enveloped(text, [*number_fields, *text_fields]), post_if_sound)
 

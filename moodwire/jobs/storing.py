@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.frames import ranked_row, task_count
-from moodwire.sources.posts_table import PostStore
+from moodwire.sources.posts_table import PostStore, cluster_by_time
 
 MAX_BROADCAST_IDS = 2_000_000
 _POSTS_WORTH_A_TASK = 2000
@@ -95,7 +95,6 @@ def claim_posts(
         .where("post IS NOT NULL AND is_ours IS NOT FALSE")
         .selectExpr("id", *(f"post.{name}" for name in columns), "is_ours IS NULL AS is_new")
     )
-    # Even ranges of time, so that each task writes few files. Rebalancing would not do here, since
-    # Spark neither splits nor merges the last shuffle of a frame that is cached.
+    # The number is given because Spark does not adapt the last shuffle of a frame that is cached.
     tasks = task_count(valid.sparkSession, offer.valid, _POSTS_WORTH_A_TASK, _MAX_POSTS_PER_TASK)
-    return claimed.repartitionByRange(tasks, "posted_at", "id")
+    return cluster_by_time(claimed, tasks)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import first_per_key, with_computed
 from moodwire.functions.times import parse_time
-from moodwire.functions.wire import decode_post
+from moodwire.functions.wire import decode_post, payload_text
 from moodwire.schemas import MAX_USERNAME_LENGTH, POST_COLUMNS
 
 MESSAGE_ORDER = ("received_at", "partition_id", "msg_offset")
@@ -20,7 +20,8 @@ def parse_payloads(messages: DataFrame, extra_keys: Sequence[str] = ()) -> DataF
 
     A corrupt payload has null in every post column. An unreadable time is merely null.
     """
-    decoded = with_computed(messages, "_post", decode_post(F.col("payload"), extra_keys))
+    texts = messages.withColumn("_json", payload_text(F.col("payload")))
+    decoded = with_computed(texts, "_post", decode_post(F.col("_json"), extra_keys))
     return decoded.select(
         *messages.columns,
         F.isnull("_post").alias("corrupt"),

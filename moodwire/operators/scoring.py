@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import with_computed
 from moodwire.functions.scores import (
     LOWER_THRESHOLD,
+    POINTS_PER_UNIT,
     UPPER_THRESHOLD,
     mean_score_sql,
     sentiment_label,
@@ -28,39 +29,37 @@ HIT_UNITS = 100_000
 MAX_PYTHON_WORDS = 1_000_000
 
 _INTENSITY = "get(entries, i - 1).intensity"
-_NEGATED = f"get(entries, i - if({_INTENSITY} IS NULL, 1, 2)).negates IS NOT NULL"
-
-HITS_SQL = f"""
-    transform(entries, (entry, i) -> CASE WHEN entry.polarity IS NOT NULL THEN named_struct(
-        'polarity',
-        greatest(-10000, least(10000, entry.polarity * coalesce({_INTENSITY}, 100)))
-            * if({_NEGATED}, -5, 10),
-        'subjectivity',
-        greatest(0, least(10000, entry.subjectivity * coalesce({_INTENSITY}, 100))) * 10,
-        'modified', {_INTENSITY} IS NOT NULL,
-        'negated', {_NEGATED}
-    ) END)
-"""
-"""For each of a post's lexicon ``entries`` its hit, or null if the token is no term."""
-
-# The outer transform binds ``entries`` to a variable. Without it the optimizer could copy the
-# lookup into the inner function, where it would be repeated for every token.
-SCORES_SQL = f"""
-    transform(array(entries), entries -> aggregate(
-        {HITS_SQL},
-        named_struct('hits', 0L, 'polarity', 0L, 'subjectivity', 0L),
-        (sums, hit) -> if(hit IS NULL, sums, named_struct(
-            'hits', sums.hits + 1,
-            'polarity', sums.polarity + hit.polarity,
-            'subjectivity', sums.subjectivity + hit.subjectivity
-        )),
-        sums -> named_struct(
-            'polarity', coalesce({mean_score_sql("sums.polarity", "10 * sums.hits")}, 0D),
-            'subjectivity', coalesce({mean_score_sql("sums.subjectivity", "10 * sums.hits")}, 0D)
-        )
-    ))[0]
-"""
-"""The mean polarity and subjectivity of the hits in a post's lexicon ``entries``."""
+IS_MODIFIED_SQL = f"{_INTENSITY} IS NOT NULL"
+IS_NEGATED_SQL = f"get(entries, i - if({IS_MODIFIED_SQL}, 2, 1)).negates IS NOT NULL"
+
+SUMS_SQL = """named_struct(
+    'hits', size(hits),
+    'polarity', aggregate(hits.polarity, 0L, (total, one) -> total + one),
+    'subjectivity', aggregate(hits.subjectivity, 0L, (total, one) -> total + one)
+)"""
+"""The number of a post's ``hits`` and the sums of their scores."""
+
+
+def hits_sql(**more_fields: str) -> str:
+    """SQL for the hits among a post's lexicon ``entries``; further fields may use the index ``i``."""
+    factor = f"coalesce({_INTENSITY}, 100)"
+    fields = {
+        "polarity": (
+            f"greatest(-10000, least(10000, entry.polarity * {factor}))"
+            f" * if({IS_NEGATED_SQL}, -5, 10)"
+        ),
+        "subjectivity": f"greatest(0, least(10000, entry.subjectivity * {factor})) * 10",
+        **more_fields,
+    }
+    hit = "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
+    at_each_token = f"transform(entries, (entry, i) -> if(entry.polarity IS NULL, null, {hit}))"
+    return f"array_compact({at_each_token})"
+
+
+def hit_mean_sql(score: str) -> str:
+    """SQL for a post's polarity or subjectivity, from its ``sums``; 0 without a hit."""
+    divisor = f"{HIT_UNITS // POINTS_PER_UNIT}L * greatest(sums.hits, 1)"
+    return mean_score_sql(f"sums.{score}", divisor)
 
 
 def enrich(posts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -91,16 +90,14 @@ class LexiconScorer:
     ):
         self.thresholds = (lower, upper)
         self.lookup = TokenLookup(_lexicon_entries(lexicon), max_inline_words)
+        self._hits = F.expr(hits_sql())
+        self._scores = {name: F.expr(hit_mean_sql(name)) for name in ("polarity", "subjectivity")}
+        self._scores["label"] = sentiment_label(self._scores["polarity"], lower, upper)
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        scored = with_computed(self.with_entries(posts), "_scores", F.expr(SCORES_SQL))
-        polarity = F.col("_scores.polarity")
-        columns = {
-            "polarity": polarity,
-            "subjectivity": F.col("_scores.subjectivity"),
-            "label": sentiment_label(polarity, *self.thresholds),
-        }
-        return scored.withColumns(columns).drop("entries", "_scores")
+        hits = self.with_entries(posts).withColumn("hits", self._hits)
+        sums = with_computed(hits, "sums", F.expr(SUMS_SQL))
+        return sums.withColumns(self._scores).drop("entries", "hits", "sums")
 
     def with_entries(self, posts: DataFrame) -> DataFrame:
         """Add ``entries``: for each token its lexicon entry, or null if it is no lexicon word."""

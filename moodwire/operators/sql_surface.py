@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from moodwire.functions.scores import POINTS_PER_UNIT, mean_score_sql
 from moodwire.functions.text import MENTION, SIGNS, URL
 from moodwire.operators.lookup import sql_string
-from moodwire.operators.scoring import SCORES_SQL, LexiconScorer
+from moodwire.operators.scoring import SUMS_SQL, LexiconScorer, hit_mean_sql, hits_sql
 
 MEAN_POLARITY_SQL = mean_score_sql(
     f"sum(CAST(rint(polarity * {POINTS_PER_UNIT}) AS BIGINT))", "count(*)"
@@ -24,14 +24,18 @@ def register_functions(spark: SparkSession, scorer: LexiconScorer) -> None:
     words = "coalesce(text, '')"
     for pattern in (URL, MENTION, SIGNS):
         words = f"regexp_replace({words}, {sql_string(pattern)}, ' ')"
+    means = ", ".join(f"'{name}', {hit_mean_sql(name)}" for name in ("polarity", "subjectivity"))
+    scores = _in_steps(
+        f"named_struct({means})",
+        entries=scorer.lookup.inline_sql("tokens"),
+        hits=hits_sql(),
+        sums=SUMS_SQL,
+    )
     lower, upper = scorer.thresholds
     definitions = {
         "tokenize(text STRING)": f"array_remove(split(lower({words}), ' '), '')",
         "clean_text(text STRING)": "array_join(tokenize(text), ' ')",
-        f"entry_sentiment(entries ARRAY<{scorer.lookup.value_type}>)": SCORES_SQL,
-        "token_sentiment(tokens ARRAY<STRING>)": (
-            f"entry_sentiment({scorer.lookup.inline_sql('tokens')})"
-        ),
+        "token_sentiment(tokens ARRAY<STRING>)": scores,
         "sentiment(text STRING)": "token_sentiment(tokenize(text))",
         "sentiment_label(polarity DOUBLE)": (
             f"CASE WHEN polarity > {upper}D THEN 'positive' "
@@ -58,3 +62,10 @@ def register_summary_view(spark: SparkSession) -> None:
         GROUP BY label
         """
     )
+
+
+def _in_steps(result: str, **steps: str) -> str:
+    """One expression that computes each named step once; SQL functions have no local variables."""
+    for name, value in reversed(steps.items()):
+        result = f"transform(array({value}), {name} -> {result})[0]"
+    return result

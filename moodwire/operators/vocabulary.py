@@ -8,23 +8,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.frames import top_per_group
-from moodwire.operators.scoring import HIT_UNITS, HITS_SQL, LexiconScorer
+from moodwire.operators.scoring import (
+    HIT_UNITS,
+    IS_MODIFIED_SQL,
+    IS_NEGATED_SQL,
+    LexiconScorer,
+    hits_sql,
+)
 from moodwire.schemas import LABELS
 
 
 def term_contributions(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:
     """How often each term is hit, scaled and negated, and how much polarity it adds in all."""
-    pairs = F.arrays_zip(F.col("tokens").alias("word"), F.expr(HITS_SQL).alias("hit"))
-    hits = lexicon.with_entries(posts).select(
-        F.filter(pairs, lambda pair: pair.hit.isNotNull()).alias("hits")
-    )
+    described = hits_sql(word="tokens[i]", modified=IS_MODIFIED_SQL, negated=IS_NEGATED_SQL)
+    hits = lexicon.with_entries(posts).selectExpr(f"{described} AS hit")
     # One more entry, without a hit, for each distinct term of a post: these count the posts.
-    once_each = F.transform(
-        F.array_distinct("hits.word"),
-        lambda word: F.struct(word.alias("word"), F.lit(None).alias("hit")),
-    )
+    words = F.concat("hit.word", F.array_distinct("hit.word")).alias("word")
     return (
-        hits.select(F.inline(F.concat("hits", once_each)))
+        hits.select(F.inline(F.arrays_zip(words, "hit")))
         .groupBy("word")
         .agg(
             F.count("hit").alias("hits"),

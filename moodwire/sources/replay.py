@@ -5,8 +5,8 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from moodwire.frames import in_even_ranges
 from moodwire.sources.folders import Folder, scratch_folder
 
 
@@ -32,12 +32,9 @@ class Replay:
 
     def add(self, rows: DataFrame, batches: int) -> int:
         """Queue rows behind those added before, in up to ``batches`` batches; return how many."""
-        # The input task is the last part of the range key, so that masses of copies are split too.
-        ranges = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(
-            batches * self._files_per_batch, *self._order, "_task"
-        )
+        ranges = in_even_ranges(rows, self._order, batches * self._files_per_batch)
         with self._folder.publishing(f"from-{self._next_time}") as draft:
-            ranges.drop("_task").write.mode("append").parquet(draft.path)
+            ranges.write.mode("append").parquet(draft.path)
             files = sorted(draft.names(), key=_task_number)
             for name in files:
                 draft.set_modified(name, self._next_time)

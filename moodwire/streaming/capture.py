@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.frames import cached
+from moodwire.frames import cached, in_even_ranges
 from moodwire.jobs.publishing import publish
 from moodwire.operators.intake import DELIVERY_ORDER, normalize_tweets
 from moodwire.operators.scoring import Scorer
@@ -59,9 +59,10 @@ def start_capture(
             return
         before = {"sent": 0, "failed": 0} | totals.facts()
         with cached(rows):
-            posts = rows.orderBy(*DELIVERY_ORDER)
-            if cap != NO_CAP:
-                posts = posts.limit(cap - before["sent"])
+            if cap == NO_CAP:
+                posts = in_even_ranges(rows, DELIVERY_ORDER).sortWithinPartitions(*DELIVERY_ORDER)
+            else:
+                posts = rows.orderBy(*DELIVERY_ORDER).limit(cap - before["sent"])
             report = publish(posts, topic, batch)
         sent, failed = before["sent"] + report.sent, before["failed"] + report.failed
         totals.replace(batch, None, sent=sent, failed=failed)
