@@ -102,11 +102,16 @@ def _training_option(parser: ArgumentParser) -> None:
 
 def _settings(args: Namespace, **shape: int) -> ForestSettings:
     return ForestSettings(
-        feature_share=args.feature_share, min_leaf_share=args.min_leaf_share, seed=args.seed, **shape
+        feature_share=args.feature_share,
+        min_leaf_share=args.min_leaf_share,
+        seed=args.seed,
+        **shape,
     )
 
 
 def _trainer(spark: SparkSession, args: Namespace) -> ModelTrainer:
     if args.input.rstrip("/").endswith(".parquet"):
-        return ModelTrainer(options.read_table(spark, args.input, schemas.LABELLED_POST), args.model)
-    return ModelTrainer(read_labelled(spark, args.input), args.model)
+        labelled = options.read_table(spark, args.input, schemas.LABELLED_POST)
+    else:
+        labelled = read_labelled(spark, args.input)
+    return ModelTrainer(labelled, args.model)

@@ -59,7 +59,7 @@ def add_commands(commands) -> None:
     parser = add_command(commands, monitor, _feed_option, *sink, rules_option)
     parser.add_argument("table", choices=MONITORS)
 
-    parser = add_command(commands, show, warehouse_option, rules_option, output_option)
+    parser = add_command(commands, show, warehouse_option, output_option)
     parser.add_argument("table", choices=FOLLOWERS | MONITORS)
 
     parser = add_command(commands, publish, topic_option)
@@ -112,7 +112,8 @@ def monitor(spark: SparkSession, args: Namespace) -> None:
 
 def show(spark: SparkSession, args: Namespace) -> None:
     """Read a table that ingest or monitor keeps."""
-    options.output(_kept_table(spark, args, args.table).read(), args)
+    table = (FOLLOWERS | MONITORS)[args.table](spark, f"{args.warehouse}/{args.table}")
+    options.output(table.read(), args)
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -129,7 +130,9 @@ def load_test(spark: SparkSession, args: Namespace) -> None:
 
 def _feed_option(parser: ArgumentParser) -> None:
     parser.add_argument("--feed", required=True, help="folder in which tweet records land")
-    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="of --feed")
+    parser.add_argument(
+        "--format", choices=["parquet", "json"], default="parquet", help="of the feed's files"
+    )
 
 
 def _capture_option(parser: ArgumentParser) -> None:

@@ -1,6 +1,7 @@
 """Commands that fill, maintain and query the posts table."""
 
 from argparse import Namespace
+from importlib import import_module
 
 from pyspark.sql import SparkSession
 
@@ -41,6 +42,7 @@ _LEXICON_REPORTS = {
     "new-terms": propagation.expand_lexicon,
 }
 _RULE_REPORT = "rules"
+_AUDITS = {"offsets": audits.offset_gaps, "delays": audits.arrival_delays}
 
 
 def add_commands(commands) -> None:
@@ -63,8 +65,14 @@ def add_commands(commands) -> None:
     parser.add_argument("--end", type=options.instant, help="only posts before this time")
     parser.add_argument("--label", choices=schemas.LABELS, help="only posts with this label")
 
-    parser = add_command(commands, audit, topic_option, warehouse_option, output_option)
-    parser.add_argument("name", choices=["balance", "ledger", "offsets", "delays"])
+    parser = add_command(commands, audit, topic_option, output_option)
+    parser.add_argument("name", choices=_AUDITS)
+
+    add_command(commands, reconcile, topic_option, warehouse_option)
+
+    parser = add_command(commands, query, output_option)
+    parser.add_argument("name", help="module and function, such as reports.post_summary")
+    parser.add_argument("--data-dir", required=True, help="folder of the input tables")
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -111,15 +119,25 @@ def report(spark: SparkSession, args: Namespace) -> None:
 
 
 def audit(spark: SparkSession, args: Namespace) -> None:
-    """Check the topic for lost and late messages, or account for them in the warehouse."""
-    topic, warehouse = options.topic(spark, args), options.warehouse(spark, args)
-    checks = {
-        "balance": lambda: messages.reconcile(topic.read(), warehouse),
-        "ledger": lambda: messages.daily_ledger(warehouse),
-        "offsets": lambda: audits.offset_gaps(topic.read()),
-        "delays": lambda: audits.arrival_delays(topic.read()),
-    }
-    options.output(checks[args.name](), args)
+    """Check the topic for lost or late messages."""
+    options.output(_AUDITS[args.name](options.topic(spark, args).read()), args)
+
+
+def reconcile(spark: SparkSession, args: Namespace) -> None:
+    """Show the last days of the ledger, and check that every message is accounted for."""
+    warehouse = options.warehouse(spark, args)
+    messages.daily_ledger(warehouse).orderBy("received_date", ascending=False).show()
+    messages.reconcile(options.topic(spark, args).read(), warehouse).show()
+
+
+def query(spark: SparkSession, args: Namespace) -> None:
+    """Run one of the ready-made queries in moodwire.plans."""
+    module, _, function = args.name.partition(".")
+    try:
+        plan = getattr(import_module(f"moodwire.plans.{module}"), function)
+    except (ModuleNotFoundError, AttributeError):
+        raise SystemExit(f"moodwire.plans has no query {args.name}") from None
+    options.output(plan(spark, args.data_dir), args)
 
 
 def _parquet_table(spark: SparkSession, args: Namespace) -> PostsTable:

@@ -109,9 +109,11 @@ def consume(frame: DataFrame) -> None:
     frame.write.format("noop").mode("append").save()
 
 
-def observed(observation: Observation, name: str) -> int:
-    """A count observed during a finished action; 0 if Spark saw that there were no rows at all."""
-    return observation.get.get(name, 0)
+def counted(frame: DataFrame) -> tuple[DataFrame, Callable[[], int]]:
+    """The frame with a row counter, and a function that reads it after the first action."""
+    observation = Observation()
+    # Where Spark sees beforehand that there are no rows, it drops the counter with the plan.
+    return frame.observe(observation, F.count("*").alias("n")), lambda: observation.get.get("n", 0)
 
 
 @contextmanager

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import cached, run_together
 from moodwire.functions.times import utc_date
-from moodwire.jobs.storing import LoadCounts, Offer, claim_posts
+from moodwire.jobs.storing import ARCHIVE_BATCH_PREFIX, LoadCounts, Offer, claim_posts
 from moodwire.operators.intake import MESSAGE_ORDER, accepted, check_messages, rejected
 from moodwire.operators.scoring import Scorer, enrich
 from moodwire.operators.summaries import added_up
@@ -41,8 +41,8 @@ def store_messages(
 ) -> LoadCounts:
     """Store the first valid message of each new id, quarantine the invalid ones, and count all.
 
-    ``checked`` comes from ``check_messages``. It is computed once, and only new posts are scored. An
-    empty batch writes nothing. A repeated call with the same batch completes what an earlier one
+    ``checked`` comes from ``check_messages``. It is computed once, and only new posts are scored.
+    An empty batch writes nothing. A repeated call with the same batch completes what an earlier one
     left undone, and doubles nothing.
     """
     with cached(checked):
@@ -87,10 +87,14 @@ def daily_ledger(warehouse: Warehouse) -> DataFrame:
 
 
 def reconcile(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """One row that sets the messages sent against what the warehouse holds of them."""
+    """One row that sets the messages sent against what the warehouse holds of them.
+
+    Posts that were loaded from an archive are left out.
+    """
+    from_topic = warehouse.posts.read().where(~F.col("batch").startswith(ARCHIVE_BATCH_PREFIX))
     sent, stored, refused = (
         rows.select(F.count("*")).scalar()
-        for rows in (messages, warehouse.posts.read(), warehouse.quarantine.read())
+        for rows in (messages, from_topic, warehouse.quarantine.read())
     )
     repeats = warehouse.ledger.read().select(F.zeroifnull(F.sum("duplicates")).alias("duplicates"))
     counts = repeats.select(

@@ -5,10 +5,10 @@ import time
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.frames import consume, observed, with_computed
+from moodwire.frames import consume, counted, with_computed
 from moodwire.functions.wire import encode_post
 from moodwire.sources.topics import Topic
 
@@ -41,20 +41,15 @@ def publish(posts: DataFrame, topic: Topic, batch: str | None = None) -> Publish
     batch = batch or f"table-{uuid4().hex}"
     if "received_at" not in posts.columns:
         posts = posts.withColumn("received_at", F.current_timestamp())
-    limit = topic.max_payload_bytes
-    fits = F.lit(True) if limit is None else F.octet_length("payload") <= limit
-    outcome = Observation()
-    records = (
-        with_computed(posts, "payload", encode_post().cast("binary"))
-        .select("received_at", "payload")
-        .observe(outcome, F.count_if(fits).alias("sent"), F.count_if(~fits).alias("failed"))
-        .where(fits)
-    )
+    encoded = with_computed(posts, "payload", encode_post().cast("binary"))
+    records, offered = counted(encoded.select("received_at", "payload"))
+    if topic.max_payload_bytes is not None:
+        records = records.where(F.octet_length("payload") <= topic.max_payload_bytes)
+    records, sent = counted(records)
     if topic.holds(batch):
         consume(records)
     else:
         topic.send(records, batch)
-    seconds = time.monotonic() - started
-    report = PublishReport(observed(outcome, "sent"), observed(outcome, "failed"), seconds)
+    report = PublishReport(sent(), offered() - sent(), time.monotonic() - started)
     logger.log(logging.ERROR if report.failed else logging.INFO, "Batch %s: %s", batch, report)
     return report

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import ranked_row, task_count
 from moodwire.sources.posts_table import PostStore, cluster_by_time
 
+ARCHIVE_BATCH_PREFIX = "archive-"
 MAX_BROADCAST_IDS = 2_000_000
 _POSTS_WORTH_A_TASK = 2000
 _MAX_POSTS_PER_TASK = 500_000
@@ -22,9 +23,8 @@ class LoadCounts:
     skipped: int
     rejected: int
 
-    @property
-    def offered(self) -> int:
-        return self.added + self.skipped + self.rejected
+    def __str__(self) -> str:
+        return f"{self.added} posts added, {self.skipped} repeats skipped, {self.rejected} rejected"
 
 
 @dataclass(frozen=True)

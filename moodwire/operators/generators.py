@@ -50,7 +50,7 @@ def load_test_posts(
     seed: int = 0,
     clock: datetime | None = None,
 ) -> DataFrame:
-    """Posts with ids from 0, stamped with ``clock`` (by default now), and their ``phrase_class``."""
+    """Posts with ids from 0 and their ``phrase_class``, stamped with ``clock`` or else now."""
     posted_at = F.lit(clock or datetime.now(timezone.utc))
     return _draw_posts(spark, size, pools, weights, Draws("id", seed), posted_at)
 

@@ -67,6 +67,15 @@ def unique_archive_posts(archive: DataFrame) -> DataFrame:
     return first_per_key(accepted(check_posts(archive)), "id", ARCHIVE_ORDER)
 
 
+def unique_archive_texts(archive: DataFrame) -> DataFrame:
+    """``id``, ``posted_at`` and ``text`` of ``unique_archive_posts``, with a narrower shuffle.
+
+    The other columns only break ties between rows that agree in these.
+    """
+    texts = accepted(check_posts(archive)).select("id", "posted_at", "text")
+    return first_per_key(texts, "id", ARCHIVE_ORDER[:2])
+
+
 def normalize_tweets(tweets: DataFrame) -> DataFrame:
     """Live-feed records as posts, each still with its ``received_at``.
 

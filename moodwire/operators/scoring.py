@@ -41,7 +41,7 @@ SUMS_SQL = """named_struct(
 
 
 def hits_sql(**more_fields: str) -> str:
-    """SQL for the hits among a post's lexicon ``entries``; further fields may use the index ``i``."""
+    """SQL for the hits among a post's lexicon ``entries``; more fields may use index ``i``."""
     factor = f"coalesce({_INTENSITY}, 100)"
     fields = {
         "polarity": (

@@ -17,9 +17,9 @@ def register_functions(spark: SparkSession, scorer: LexiconScorer) -> None:
     """Define the cleaner, tokenizer, scorer and labeller as temporary SQL functions.
 
     They are ``clean_text(text)``, ``tokenize(text)``, ``sentiment(text)``, which gives a struct of
-    ``polarity`` and ``subjectivity``, and ``sentiment_label(polarity)``. ``token_sentiment(tokens)``
-    spares the cleaning where tokens are at hand. All are written in SQL, so Spark expands them into
-    the calling plan, on tables and streams alike.
+    ``polarity`` and ``subjectivity``, and ``sentiment_label(polarity)``. Where tokens are at hand,
+    ``token_sentiment(tokens)`` spares the cleaning. All are written in SQL, so Spark expands them
+    into the calling plan, on tables and streams alike.
     """
     words = "coalesce(text, '')"
     for pattern in (URL, MENTION, SIGNS):

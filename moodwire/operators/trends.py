@@ -24,8 +24,8 @@ from moodwire.operators.tracking import TrackRules
 WEEK_DAYS = 7
 QUANTILES = {"p05": 0.05, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p95": 0.95}
 
-# 2**15 registers give a standard error of about 0.6%.
-_SKETCH_BITS = 15
+# 2**14 registers give a standard error of about 0.8%.
+_SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 _QUANTILE_ACCURACY = 1000
 

@@ -77,8 +77,8 @@ def build_load_test_posts(
 
 def build_labelled_corpus(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """Draw a labelled set of the same size from the labelled posts, and write it as JSON lines."""
-    labelled, path = Inputs(spark, data_dir).table("labelled_posts"), scratch_folder(spark, "corpus")
-    pools = Pools.from_labelled(labelled)
+    labelled = Inputs(spark, data_dir).table("labelled_posts")
+    pools, path = Pools.from_labelled(labelled), scratch_folder(spark, "corpus")
     write_labelled(labelled_corpus(spark, labelled.count(), pools, seed), path)
     return read_labelled(spark, path)
 

@@ -39,7 +39,8 @@ CONFUSION_MATRIX = f"""
            total / nullif(sum(total) OVER (PARTITION BY expected_class), 0) AS class_share
     FROM cells
     LEFT JOIN (
-        SELECT id, label, if(expected_label IN {_CLASSES}, expected_label, 'other') AS expected_class
+        SELECT id, label,
+               if(expected_label IN {_CLASSES}, expected_label, 'other') AS expected_class
         FROM judged
     ) USING (expected_class, label)
     GROUP BY expected_class, label

@@ -21,14 +21,14 @@ def parse_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_post_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each readable message's time as its publisher spelled it, and the instant, if it names one."""
+    """Each readable message's time as it was spelled, and the instant, if it names one."""
     parsed = intake.parse_payloads(Inputs(spark, data_dir).spread("post_messages"))
     readable = parsed.where(~F.col("corrupt"))
     return readable.select("partition_id", "msg_offset", "time_text", "posted_at")
 
 
 def quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine the messages that the posts table cannot take, and list them with their reasons."""
+    """Quarantine the messages that the posts table cannot take, and list them with reasons."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs)
     quarantine(intake.check_messages(inputs.spread("post_messages")), warehouse, "backlog")

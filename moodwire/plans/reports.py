@@ -10,7 +10,7 @@ from moodwire.operators import summaries, trends, vocabulary
 from moodwire.operators.scoring import enrich
 from moodwire.operators.sql_surface import MEAN_POLARITY_SQL, register_views
 from moodwire.operators.tracking import TrackRules
-from moodwire.plans.shared import archive_posts, lexicon_scorer, stored_posts
+from moodwire.plans.shared import archive_texts, lexicon_scorer, scored_texts, stored_posts
 from moodwire.sources.inputs import Inputs
 
 TABLE_AGAINST_VIEW = f"""
@@ -43,30 +43,30 @@ def adhoc_sql_report(
 def preview_posts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Cleaned text, tokens and label of the stored posts with the lowest ids."""
     inputs = Inputs(spark, data_dir)
-    posts = enrich(archive_posts(inputs).orderBy("id").limit(size), lexicon_scorer(inputs))
+    posts = enrich(archive_texts(inputs).orderBy("id").limit(size), lexicon_scorer(inputs))
     return posts.select("id", "clean_text", F.array_join("tokens", ",").alias("tokens"), "label")
 
 
 def hourly_summary(spark: SparkSession, data_dir: str, width: timedelta = HOUR) -> DataFrame:
     """The number of posts and their mean polarity for each window of time and label."""
-    return trends.windowed_summary(stored_posts(Inputs(spark, data_dir)), width)
+    return trends.windowed_summary(scored_texts(Inputs(spark, data_dir)), width)
 
 
 def daily_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's mood with its seven-day mean and its change from the day before."""
-    return trends.daily_trend(stored_posts(Inputs(spark, data_dir)))
+    return trends.daily_trend(scored_texts(Inputs(spark, data_dir)))
 
 
 def negative_spike_hours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which the share of negative posts is over twice that of the day before."""
-    return trends.negative_spike_hours(stored_posts(Inputs(spark, data_dir)))
+    return trends.negative_spike_hours(scored_texts(Inputs(spark, data_dir)))
 
 
 def rule_daily_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tracking rule's daily mood and its share of the day's conversation."""
     inputs = Inputs(spark, data_dir)
     rules = TrackRules(inputs.table("track_rules"))
-    return trends.rule_daily_sentiment(stored_posts(inputs), rules)
+    return trends.rule_daily_sentiment(scored_texts(inputs), rules)
 
 
 def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def author_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hashtag_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Volume and mood of the posts under each hashtag."""
-    return summaries.hashtag_sentiment(stored_posts(Inputs(spark, data_dir)))
+    return summaries.hashtag_sentiment(scored_texts(Inputs(spark, data_dir)))
 
 
 def mention_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,7 +98,7 @@ def top_words_per_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each mood is about: its 25 most typical words, opinion words aside."""
     inputs = Inputs(spark, data_dir)
     lexicon = lexicon_scorer(inputs)
-    return vocabulary.top_words_per_label(enrich(archive_posts(inputs), lexicon), lexicon)
+    return vocabulary.top_words_per_label(enrich(archive_texts(inputs), lexicon), lexicon)
 
 
 def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,4 +108,4 @@ def approx_author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily spread of polarity and subjectivity, which a mean hides."""
-    return trends.score_quantiles(stored_posts(Inputs(spark, data_dir)))
+    return trends.score_quantiles(scored_texts(Inputs(spark, data_dir)))

@@ -72,14 +72,16 @@ DAILY_TREND = f"""
     FROM days
     WINDOW seven_days AS (ORDER BY post_date RANGE INTERVAL 6 DAYS PRECEDING),
            eve AS (
-               ORDER BY post_date RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+               ORDER BY post_date
+               RANGE BETWEEN INTERVAL 1 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
            )
 """
 
 NEGATIVE_SPIKES = f"""
     WITH {_TIMED},
     hours AS (
-        SELECT window_start, count(*) AS total, {count_where("label = 'negative'")} AS negative_posts
+        SELECT window_start, count(*) AS total,
+               {count_where("label = 'negative'")} AS negative_posts
         FROM timed
         GROUP BY window_start
     )

@@ -8,7 +8,7 @@ from moodwire.operators import propagation, vocabulary
 from moodwire.operators.evaluation import scorer_shift
 from moodwire.operators.scoring import enrich, python_scorer, term_balance, with_tokens
 from moodwire.operators.sql_surface import register_functions
-from moodwire.plans.shared import archive_posts, lexicon_scorer
+from moodwire.plans.shared import archive_texts, lexicon_scorer
 from moodwire.schemas import SCORE_COLUMNS
 from moodwire.sources.inputs import Inputs
 
@@ -54,25 +54,25 @@ def custom_scorer_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich the archive's posts with a Python function for a scorer, and flag where it failed."""
     inputs = Inputs(spark, data_dir)
     scorer = python_scorer(term_balance(inputs.table("lexicon")))
-    return enrich(archive_posts(inputs), scorer).select("id", *SCORE_COLUMNS, "scorer_failed")
+    return enrich(archive_texts(inputs), scorer).select("id", *SCORE_COLUMNS, "scorer_failed")
 
 
 def term_contributions(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each lexicon term contributes to the scores of the stored posts."""
     inputs = Inputs(spark, data_dir)
-    return vocabulary.term_contributions(with_tokens(archive_posts(inputs)), lexicon_scorer(inputs))
+    return vocabulary.term_contributions(with_tokens(archive_texts(inputs)), lexicon_scorer(inputs))
 
 
 def lexicon_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of stored posts that the lexicon cannot score: candidates for new entries."""
     inputs = Inputs(spark, data_dir)
-    return vocabulary.lexicon_gaps(with_tokens(archive_posts(inputs)), lexicon_scorer(inputs))
+    return vocabulary.lexicon_gaps(with_tokens(archive_texts(inputs)), lexicon_scorer(inputs))
 
 
 def expand_lexicon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed polarities for words outside the lexicon, from the company they keep in posts."""
     inputs = Inputs(spark, data_dir)
-    return propagation.expand_lexicon(with_tokens(archive_posts(inputs)), lexicon_scorer(inputs))
+    return propagation.expand_lexicon(with_tokens(archive_texts(inputs)), lexicon_scorer(inputs))
 
 
 def lexicon_swap_shift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.jobs.archive import load_archive
-from moodwire.operators.intake import MESSAGE_ORDER, delivery_order, unique_archive_posts
+from moodwire.operators.intake import (
+    MESSAGE_ORDER,
+    delivery_order,
+    unique_archive_posts,
+    unique_archive_texts,
+)
 from moodwire.operators.scoring import LexiconScorer, enrich
 from moodwire.schemas import ENRICHED_COLUMNS
 from moodwire.sources.folders import scratch_folder
@@ -12,21 +17,26 @@ from moodwire.sources.inputs import SCHEMAS, Inputs
 from moodwire.sources.replay import Replay
 from moodwire.sources.warehouse import Warehouse
 
-REPLAY_BATCHES = 3
+REPLAY_BATCHES = 2
 
 
 def lexicon_scorer(inputs: Inputs, name: str = "lexicon") -> LexiconScorer:
     return LexiconScorer(inputs.table(name))
 
 
-def archive_posts(inputs: Inputs) -> DataFrame:
-    """The archive rows that a load keeps: valid, and one per id."""
-    return unique_archive_posts(inputs.table("raw_posts"))
-
-
 def stored_posts(inputs: Inputs) -> DataFrame:
     """The rows that loading the archive stores, without the detour through a written table."""
-    return enrich(archive_posts(inputs), lexicon_scorer(inputs))
+    return enrich(unique_archive_posts(inputs.table("raw_posts")), lexicon_scorer(inputs))
+
+
+def archive_texts(inputs: Inputs) -> DataFrame:
+    """Only ``id``, ``posted_at`` and ``text`` of the stored posts."""
+    return unique_archive_texts(inputs.table("raw_posts"))
+
+
+def scored_texts(inputs: Inputs) -> DataFrame:
+    """The stored posts without their authors and reactions."""
+    return enrich(archive_texts(inputs), lexicon_scorer(inputs))
 
 
 def new_warehouse(inputs: Inputs) -> Warehouse:
@@ -47,7 +57,11 @@ def new_replay(inputs: Inputs, name: str, batches: int) -> Replay:
 
 
 def replayed(inputs: Inputs, name: str, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """All of ``post_messages`` or ``tweets`` as a stream, in order of arrival."""
+    """All of ``post_messages`` or ``tweets`` as a stream, in order of arrival.
+
+    A large table is cut into more than ``batches`` batches, so that each can be cached.
+    """
+    batches = max(batches, inputs.cacheable_parts(name))
     replay = new_replay(inputs, name, batches)
     replay.add(inputs.table(name), batches)
     return replay.stream()

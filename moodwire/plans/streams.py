@@ -104,7 +104,7 @@ def stream_ingest_restart(
         start_ingest(replay.stream(), warehouse, checkpoint, scorer, DRAIN, followers).wait()
         return started
 
-    early_batches = replay.add(messages.where(F.col("received_at") < cut), max(1, batches - 1))
+    early_batches = replay.add(messages.where(F.col("received_at") < cut), batches)
     written = count(1)
 
     def crash_after_last(batch: StoredBatch) -> None:
@@ -134,9 +134,7 @@ def stream_load_counters(
     return daily_ledger(warehouse)
 
 
-def stream_throughput_report(
-    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
-) -> DataFrame:
+def stream_throughput_report(spark: SparkSession, data_dir: str, batches: int = 4) -> DataFrame:
     """Each ingest batch's duration, rate and backlog, against the five-second trigger."""
     inputs = Inputs(spark, data_dir)
     warehouse = new_warehouse(inputs)
@@ -189,7 +187,8 @@ def stream_capped_capture(
     spark: SparkSession, data_dir: str, cap: int = DEFAULT_CAP, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
     """The posts of a capture that stops at ``cap``, each with its ``place`` in the topic."""
-    return with_place(_captured(Inputs(spark, data_dir), cap, batches)).select("place", *POST_COLUMNS)
+    published = _captured(Inputs(spark, data_dir), cap, batches)
+    return with_place(published).select("place", *POST_COLUMNS)
 
 
 def live_feed_to_summary(
@@ -198,7 +197,8 @@ def live_feed_to_summary(
     """Live mode from end to end: capture, publish, ingest, and summarise the posts table."""
     inputs = Inputs(spark, data_dir)
     warehouse, tweets = new_warehouse(inputs), replayed(inputs, "tweets", batches)
-    topic, checkpoint = FolderTopic(spark, f"{warehouse.path}/topic"), f"{warehouse.path}/checkpoint"
+    topic = FolderTopic(spark, f"{warehouse.path}/topic")
+    checkpoint = f"{warehouse.path}/checkpoint"
     run_live(tweets, topic, warehouse, checkpoint, lexicon_scorer(inputs), trigger=DRAIN)
     return label_summary(warehouse.posts.read())
 
@@ -235,7 +235,8 @@ def stream_frequent_hashtags(
 
 def _captured(inputs: Inputs, cap: int, batches: int) -> DataFrame:
     folder = scratch_folder(inputs.spark, "capture")
-    topic, tweets = FolderTopic(inputs.spark, f"{folder}/topic"), replayed(inputs, "tweets", batches)
+    topic = FolderTopic(inputs.spark, f"{folder}/topic")
+    tweets = replayed(inputs, "tweets", batches)
     start_capture(tweets, topic, f"{folder}/checkpoint", cap=cap, trigger=DRAIN).wait()
     return parse_payloads(topic.read())
 

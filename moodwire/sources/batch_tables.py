@@ -7,7 +7,9 @@ Each table has one writer at a time.
 
 import json
 from collections import deque
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +19,7 @@ from moodwire.frames import conform, parse_schema, small_frame
 from moodwire.sources.folders import Folder, OwnFolder
 
 PARTS_PER_MERGE = 32
+SUPERSEDED_PARTS_KEPT = 100
 _FACTS_FILE = "_facts.json"
 
 
@@ -65,28 +68,15 @@ class _Part(NamedTuple):
         return cls(int(first), int(last), batch)
 
 
-class MergingTable:
-    """A table that is read again for every batch, and so must not pile up small files.
+class _PartedOutput:
+    """Output in numbered parts, of which a later one may supersede earlier ones.
 
-    Once ``parts_per_merge`` parts of like size stand at its end, ``merge`` rewrites them as one, so
-    the number of parts grows with the logarithm of the number of batches. Superseded parts that
-    this run wrote are removed a while later, when readers are done with them.
+    Superseded parts that this run wrote are removed a while later, when readers are done with them.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        parts_per_merge: int = PARTS_PER_MERGE,
-        superseded_parts_kept: int = 100,
-    ):
+    def __init__(self, spark: SparkSession, path: str, schema: str | None = None):
         self._folder = Folder(spark, path)
         self._schema = schema
-        self._merge = merge
-        self._parts_per_merge = parts_per_merge
-        self._superseded_parts_kept = superseded_parts_kept
         self._own_parts: dict[_Part, OwnFolder] = {}
         self._superseded: deque[OwnFolder] = deque()
 
@@ -96,28 +86,13 @@ class MergingTable:
         return parts[-1].last + 1 if parts else 0
 
     def last_batch(self) -> str | None:
+        """The batch that was written last, which is the only one that Spark may replay."""
         parts = self._parts()
         return parts[-1].batch if parts else None
 
     def read(self) -> DataFrame:
         return self._read(self._parts())
 
-    def append(self, batch: str, rows: DataFrame) -> None:
-        """Add a batch's rows to those before."""
-        number = self.write_count()
-        self._publish(_Part(number, number, batch), rows)
-        while tail := self._mergeable_tail():
-            self._publish(_Part(tail[0].first, number, batch), self._merge(self._read(tail)))
-
-    def replace(self, batch: str, rows: DataFrame | None, **facts) -> None:
-        """Let a batch's rows, and a few JSON values that go with them, supersede all before."""
-        self._publish(_Part(0, self.write_count(), batch), rows, facts)
-
-    def facts(self) -> dict:
-        """The values given to the last ``replace``."""
-        parts = self._parts()
-        return json.loads((self._folder / parts[0].name).read_text(_FACTS_FILE)) if parts else {}
-
     def _parts(self) -> list[_Part]:
         """The parts in force, oldest first."""
         parts: list[_Part] = []
@@ -127,30 +102,74 @@ class MergingTable:
                 parts.append(part)
         return parts
 
-    def _mergeable_tail(self) -> list[_Part]:
-        tail = self._parts()[-self._parts_per_merge :]
-        alike = len({part.last - part.first for part in tail}) == 1
-        return tail if alike and len(tail) == self._parts_per_merge else []
-
     def _read(self, parts: Sequence[_Part]) -> DataFrame:
         if not parts:
             return small_frame(self._folder.spark, [], self._schema)
         paths = [f"{self._folder.path}/{part.name}" for part in parts]
         return self._folder.spark.read.schema(self._schema).parquet(*paths)
 
-    def _publish(self, part: _Part, rows: DataFrame | None, facts: dict | None = None) -> None:
+    @contextmanager
+    def _publishing(self, part: _Part) -> Iterator[OwnFolder]:
         with self._folder.publishing(part.name) as folder:
-            if rows is not None:
-                _write(rows, self._schema, folder)
-            if facts is not None:
-                folder.write_text(_FACTS_FILE, json.dumps(facts))
+            yield folder
         for older in [own for own in self._own_parts if own.first >= part.first]:
             self._superseded.append(self._own_parts.pop(older))
         self._own_parts[part] = folder
-        while len(self._superseded) > self._superseded_parts_kept:
+        while len(self._superseded) > SUPERSEDED_PARTS_KEPT:
             self._superseded.popleft().remove()
 
 
+class SavedState(_PartedOutput):
+    """What a stream carries from one batch to the next: a few JSON values, and optionally rows."""
+
+    def save(self, batch: str, rows: DataFrame | None = None, **facts) -> None:
+        """Replace the state by what it is after this batch."""
+        with self._publishing(_Part(0, self.write_count(), batch)) as folder:
+            if rows is not None:
+                _write(rows, self._schema, folder)
+            folder.write_text(_FACTS_FILE, json.dumps(facts))
+
+    def facts(self) -> dict:
+        """The values that were saved last."""
+        parts = self._parts()
+        return json.loads((self._folder / parts[-1].name).read_text(_FACTS_FILE)) if parts else {}
+
+
+class MergingTable(_PartedOutput):
+    """A growing table that is read again for every batch, and so must not pile up small files.
+
+    Once ``parts_per_merge`` parts of like size stand at its end, ``merge`` rewrites them as one, so
+    the number of parts grows with the logarithm of the number of batches.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        merge: Callable[[DataFrame], DataFrame],
+        parts_per_merge: int = PARTS_PER_MERGE,
+    ):
+        super().__init__(spark, path, schema)
+        self._merge = merge
+        self._parts_per_merge = parts_per_merge
+
+    def append(self, batch: str, rows: DataFrame) -> None:
+        """Add a batch's rows to those before."""
+        number = self.write_count()
+        with self._publishing(_Part(number, number, batch)) as folder:
+            _write(rows, self._schema, folder)
+        while tail := self._mergeable_tail():
+            with self._publishing(_Part(tail[0].first, number, batch)) as folder:
+                _write(self._merge(self._read(tail)), self._schema, folder)
+
+    def _mergeable_tail(self) -> list[_Part]:
+        parts = self._parts()
+        span = parts[-1].last - parts[-1].first
+        tail = list(takewhile(lambda part: part.last - part.first <= 2 * span, reversed(parts)))
+        return tail[::-1] if len(tail) >= self._parts_per_merge else []
+
+
 class KeyedTable:
     """A table with one row per key. A batch writes only the rows it changes; the newest counts."""
 
@@ -165,19 +184,18 @@ class KeyedTable:
         self._key = list(key)
         self._values = [name for name in parse_schema(schema).names if name not in key]
         self._changes = MergingTable(
-            spark, path, f"{schema}, revision bigint", self._newest, parts_per_merge
+            spark, path, f"{schema}, revision bigint", self._merged, parts_per_merge
         )
 
     def read(self) -> DataFrame:
         return self._newest(self._changes.read()).drop("revision")
 
-    def holds(self, batch: str) -> bool:
-        """Whether this batch was the last to be written; no other is ever replayed."""
-        return self._changes.last_batch() == batch
+    def last_batch(self) -> str | None:
+        return self._changes.last_batch()
 
     def upsert(self, batch: str, rows: DataFrame) -> None:
-        """Insert the rows, replacing those with the same key."""
-        if not self.holds(batch):
+        """Insert the rows, replacing those with the same key, unless the batch is a replay."""
+        if self.last_batch() != batch:
             revision = F.lit(self._changes.write_count())
             self._changes.append(batch, rows.withColumn("revision", revision))
 
@@ -203,6 +221,9 @@ class KeyedTable:
         values = (F.max_by(name, "revision").alias(name) for name in self._values)
         return changes.groupBy(*self._key).agg(*values, F.max("revision").alias("revision"))
 
+    def _merged(self, changes: DataFrame) -> DataFrame:
+        return self._newest(changes).sortWithinPartitions(*self._key)
+
 
 def _write(rows: DataFrame, schema: str, folder: OwnFolder) -> None:
     conform(rows, schema).write.mode("append").parquet(folder.path)

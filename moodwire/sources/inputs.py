@@ -23,6 +23,7 @@ SCHEMAS = {
 _WORTH_A_TASK = 256 * 2**10
 _SMALLEST_SPLIT = 4 * 2**20
 _LARGEST_SPLIT = 128 * 2**20
+_CACHEABLE_PER_CORE = 2**30
 
 
 class Inputs:
@@ -47,6 +48,11 @@ class Inputs:
         """How many tasks should share the text work on a table, or on one of its equal parts."""
         return task_count(self.spark, self._size(name) // parts, _WORTH_A_TASK, _LARGEST_SPLIT)
 
+    def cacheable_parts(self, name: str) -> int:
+        """Into how many parts a table must be cut for the executors to cache one at a time."""
+        cores = self.spark.sparkContext.defaultParallelism
+        return math.ceil(self._size(name) / (cores * _CACHEABLE_PER_CORE))
+
     def _size(self, name: str) -> int:
         if name not in self._sizes:
             self._sizes[name] = Folder(self.spark, self._path(name)).size()

@@ -22,8 +22,8 @@ def write_labelled(labelled: DataFrame, path: str) -> str:
 def read_labelled(spark: SparkSession, path: str) -> DataFrame:
     """Import the latest export at ``path``, or any other file or folder of JSON lines.
 
-    A line that is not exactly one object of the declared types, or whose time cannot be read, aborts
-    the job. Spark's own ``FAILFAST`` would let trailing text, arrays and unread columns pass.
+    A line aborts the job unless it is exactly one object of the declared types with a readable
+    time. Spark's own ``FAILFAST`` would let trailing text, arrays and unread columns pass.
     """
     exports = Versions(spark, path)
     lines = spark.read.text(exports.folder().path if exports.latest_number() else path)

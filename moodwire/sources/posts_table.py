@@ -4,10 +4,10 @@ from collections.abc import Callable
 from datetime import datetime, timedelta
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.frames import conform, observed, small_frame
+from moodwire.frames import conform, counted, small_frame
 from moodwire.functions.times import utc_date
 from moodwire.operators.sql_surface import register_summary_view
 from moodwire.schemas import ENRICHED_COLUMNS, ENRICHED_POST, PROBABILITY_COLUMNS
@@ -180,15 +180,13 @@ def _stamped(posts: DataFrame, batch: str) -> DataFrame:
 
 
 def _write(rows: DataFrame, folder: Folder, attempt: int = 0) -> int:
-    written = Observation()
+    written, count = counted(conform(rows, SCHEMA))
     (
-        conform(rows, SCHEMA)
-        .observe(written, F.count("*").alias("rows"))
-        .sortWithinPartitions(*_PARTITION_COLUMNS, "posted_at")
+        written.sortWithinPartitions(*_PARTITION_COLUMNS, "posted_at")
         .write.mode("append")
         # Under a repeated attempt number Hadoop would commit the files that a killed job left.
         .option("mapreduce.job.application.attempt.id", attempt)
         .partitionBy(*_PARTITION_COLUMNS)
         .parquet(folder.path)
     )
-    return observed(written, "rows")
+    return count()

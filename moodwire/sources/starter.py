@@ -15,7 +15,7 @@ _TERMS = {
         "superb thrilled wonderful"
     ),
     ("0.70", "0.75"): (
-        "adore beautiful delightful excited great happy impressed impressive love loved lovely loves"
+        "adore beautiful delightful excited great happy impressed impressive love loved lovely"
     ),
     ("0.50", "0.55"): (
         "better comfortable enjoy enjoyed friendly fun generous glad good grateful helpful kind "

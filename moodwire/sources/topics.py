@@ -77,16 +77,15 @@ class FolderTopic:
         self._batches_sent += 1
 
     def stream(self) -> DataFrame:
+        # A consumer may well start before anything has been sent.
+        self._table.folder.create()
         return self._load(self._spark.readStream)
 
     def read(self) -> DataFrame:
         return self._load(self._spark.read)
 
     def _load(self, reader) -> DataFrame:
-        folder = self._table.folder
-        if not folder.exists():
-            folder.create()
-        return reader.schema(MESSAGE).options(**self._options).parquet(folder.path)
+        return reader.schema(MESSAGE).options(**self._options).parquet(self._table.folder.path)
 
 
 class KafkaTopic:

@@ -7,7 +7,7 @@ from moodwire.functions.times import BEFORE_ALL_MICROS, DAY, micros, window_star
 from moodwire.jobs.messages import StoredBatch
 from moodwire.operators.summaries import added_up
 from moodwire.operators.tracking import TrackRules
-from moodwire.sources.batch_tables import AppendTable, MergingTable
+from moodwire.sources.batch_tables import AppendTable, SavedState
 
 _HOUR = "rule_id bigint, window_start timestamp"
 _COUNTS = "total bigint, negative_posts bigint"
@@ -28,9 +28,16 @@ class NegativeAlerts:
     An hour's counts are kept for a day, for partitions that are read with a lag.
     """
 
-    def __init__(self, spark: SparkSession, path: str, rules: TrackRules, min_negative: int = 3):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        rules: TrackRules | None = None,
+        min_negative: int = 3,
+    ):
+        """The rules are needed to follow the job, but not to read the alerts."""
         self._alerts = AppendTable(spark, f"{path}/alerts", f"{_HOUR}, {_ALERT}")
-        self._hours = MergingTable(
+        self._hours = SavedState(
             spark,
             f"{path}/hours",
             f"{_HOUR}, received_at timestamp, {_COUNTS}, alerted boolean, raised struct<{_ALERT}>",
@@ -68,7 +75,7 @@ class NegativeAlerts:
     def _judge(self, batch: str, instants: DataFrame, clock: int) -> None:
         """Save each hour's counts with the alert that it has just raised, then append those."""
         if self._hours.last_batch() != batch:
-            self._hours.replace(batch, self._hours_at(instants, clock), clock=clock)
+            self._hours.save(batch, self._hours_at(instants, clock), clock=clock)
         raised = self._hours.read().where(F.isnotnull("raised"))
         self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"))
 

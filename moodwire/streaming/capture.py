@@ -12,7 +12,7 @@ from moodwire.operators.intake import DELIVERY_ORDER, normalize_tweets
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.tracking import DEFAULT_KEYWORDS, holding_keywords
 from moodwire.schemas import TWEET
-from moodwire.sources.batch_tables import MergingTable
+from moodwire.sources.batch_tables import SavedState
 from moodwire.sources.topics import Topic
 from moodwire.sources.warehouse import Warehouse
 from moodwire.streaming.ingest import start_ingest
@@ -45,7 +45,7 @@ def start_capture(
     """
     if cap < 0:
         raise ValueError(f"the cap cannot be negative: {cap}")
-    totals = MergingTable(tweets.sparkSession, f"{checkpoint}/totals", TWEET)
+    totals = SavedState(tweets.sparkSession, f"{checkpoint}/totals")
     stop_request = stop_request or threading.Event()
 
     def stop_at_cap() -> bool:
@@ -59,13 +59,14 @@ def start_capture(
             return
         before = {"sent": 0, "failed": 0} | totals.facts()
         with cached(rows):
-            if cap == NO_CAP:
-                posts = in_even_ranges(rows, DELIVERY_ORDER).sortWithinPartitions(*DELIVERY_ORDER)
+            room = cap - before["sent"]
+            if cap != NO_CAP and rows.count() > room:
+                posts = rows.orderBy(*DELIVERY_ORDER).limit(room)
             else:
-                posts = rows.orderBy(*DELIVERY_ORDER).limit(cap - before["sent"])
+                posts = in_even_ranges(rows, DELIVERY_ORDER).sortWithinPartitions(*DELIVERY_ORDER)
             report = publish(posts, topic, batch)
         sent, failed = before["sent"] + report.sent, before["failed"] + report.failed
-        totals.replace(batch, None, sent=sent, failed=failed)
+        totals.save(batch, sent=sent, failed=failed)
         logger.info("Captured so far: %d tweets sent, %d failed", sent, failed)
         stop_at_cap()
 

@@ -11,7 +11,7 @@ from moodwire.operators.intake import tweet_time
 from moodwire.operators.scoring import Scorer, enrich
 from moodwire.operators.summaries import SUM_COLUMNS, added_up, polarity_terms, with_mean_polarity
 from moodwire.schemas import TWEET
-from moodwire.sources.batch_tables import AppendTable, MergingTable
+from moodwire.sources.batch_tables import AppendTable, SavedState
 from moodwire.streaming.runner import DEFAULT_TRIGGER, StreamJob
 
 _WINDOW = "window_start timestamp, label string, total bigint"
@@ -47,7 +47,7 @@ class ClosedWindows:
         scorer: Scorer,
         trigger: timedelta | None = DEFAULT_TRIGGER,
     ) -> StreamJob:
-        sums = MergingTable(self._spark, f"{checkpoint}/sums", f"{_WINDOW}, polarity_points bigint")
+        sums = SavedState(self._spark, f"{checkpoint}/sums", f"{_WINDOW}, polarity_points bigint")
 
         def advance(rows: DataFrame, batch: str) -> None:
             if sums.last_batch() != batch:
@@ -62,8 +62,8 @@ class ClosedWindows:
     def read(self) -> DataFrame:
         return self.windows.read().drop("batch")
 
-    def _count(self, tweets: DataFrame, batch: str, sums: MergingTable, scorer: Scorer) -> None:
-        """Set the late tweets aside, add the others to the windows that were open, move the clock."""
+    def _count(self, tweets: DataFrame, batch: str, sums: SavedState, scorer: Scorer) -> None:
+        """Set the late tweets aside, add the others to the open windows, and move the clock."""
         clock_before = sums.facts().get("clock", BEFORE_ALL_MICROS)
         # The clock never runs back, so even a delivery out of order cannot reopen a window.
         arrival = F.greatest(F.unix_micros("received_at"), F.lit(clock_before))
@@ -80,4 +80,4 @@ class ClosedWindows:
             .groupBy("window_start", "label")
             .agg(*added_up(*SUM_COLUMNS))
         )
-        sums.replace(batch, windows, clock=clock)
+        sums.save(batch, windows, clock=clock)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from moodwire.frames import top_per_group
 from moodwire.functions.text import hashtags
 from moodwire.operators.scoring import Scorer, enrich
-from moodwire.sources.batch_tables import MergingTable
+from moodwire.sources.batch_tables import SavedState
 from moodwire.streaming.runner import DEFAULT_TRIGGER, StreamJob
 
 
@@ -28,7 +28,7 @@ class FrequentHashtags:
     """
 
     def __init__(self, spark: SparkSession, path: str, share: Fraction = Fraction(1, 100)):
-        self.counters = MergingTable(spark, path, "label string, hashtag string, uses bigint")
+        self.counters = SavedState(spark, path, "label string, hashtag string, uses bigint")
         self._reported_share = share / 2
         self._k = math.ceil(4 / share)
 
@@ -41,7 +41,7 @@ class FrequentHashtags:
     ) -> StreamJob:
         def add(tagged: DataFrame, batch: str) -> None:
             if self.counters.last_batch() != batch:
-                self.counters.replace(batch, self._merged(enrich(tagged, scorer)))
+                self.counters.save(batch, self._merged(enrich(tagged, scorer)))
 
         return StreamJob(tweets.where(F.col("text").contains("#")), add, checkpoint, trigger)
 

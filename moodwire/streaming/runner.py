@@ -77,7 +77,11 @@ class StreamJob:
 
     def _is_recorded(self, batch_id: int) -> bool:
         progress = self.query.lastProgress
-        return batch_id <= (progress.batchId if progress else -1)
+        if progress is None:
+            return batch_id < 0
+        # An idle stream reports under the id of the batch that is yet to come.
+        was_idle = "addBatch" not in progress.durationMs
+        return batch_id < progress.batchId if was_idle else batch_id <= progress.batchId
 
     def _on_batch(self, rows: DataFrame, batch_id: int) -> None:
         self._started.wait()

@@ -67,10 +67,11 @@ class SlidingRuleSummary:
         self,
         spark: SparkSession,
         path: str,
-        rules: TrackRules,
+        rules: TrackRules | None = None,
         width: timedelta = HOUR,
         slide: timedelta = timedelta(minutes=15),
     ):
+        """The rules are needed to start the job, but not to read its table."""
         schema = f"rule_id bigint, window_start timestamp, {_SUMS}, negative_posts bigint"
         self._table = KeyedTable(spark, path, schema, ["window_start", "rule_id"])
         self._window = F.window("posted_at", interval_text(width), interval_text(slide))
@@ -135,7 +136,7 @@ class ArrivalSummary:
         )
 
         def upsert(changed: DataFrame, batch: str) -> None:
-            if self._table.holds(batch):
+            if self._table.last_batch() == batch:
                 # Spark saves its state only if the rows of the replayed batch are read.
                 consume(changed)
             else:

@@ -18,7 +18,7 @@ def throughput_report(
 
     Durations are Spark's own, of which it keeps ``spark.sql.streaming.numRecentProgressUpdates``,
     and the counts are the ledger's. ``backlog`` is how many of the messages now in ``topic`` were
-    still unread after the batch. A batch ``keeps_up`` if it took no longer than the trigger interval.
+    still unread after the batch. A batch ``keeps_up`` if it fits into the trigger interval.
     """
     timings = small_frame(
         topic.sparkSession,

@@ -11,6 +11,8 @@ from moodwire.sources.warehouse import Warehouse
 from tests.helpers import write_tables
 from tests.samples import LEXICON_ROWS, odd_tables
 
+QUICK_START_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -22,9 +24,7 @@ def spark():
         # A zone with daylight saving and a half-hour offset, to show that no result depends on it.
         .config("spark.sql.session.timeZone", "America/St_Johns")
         # Tiny jobs gain nothing from the optimising compiler or from checksum files.
-        .config(
-            "spark.driver.extraJavaOptions", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-        )
+        .config("spark.driver.extraJavaOptions", QUICK_START_OPTIONS)
         .config("spark.hadoop.fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

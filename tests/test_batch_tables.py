@@ -2,7 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
-from moodwire.sources.batch_tables import AppendTable, KeyedTable, MergingTable
+from moodwire.sources.batch_tables import AppendTable, KeyedTable, SavedState
 from moodwire.sources.folders import (
     SHARED_FOLDER_SETTING,
     Folder,
@@ -50,11 +50,12 @@ def test_sums_survive_replays_merges_and_restarts(spark, tmp_path, totals):
     assert rows(reopened().read()) == [("a", 3), ("b", 0), ("c", -1)]
 
 
-def test_only_superseded_parts_of_the_same_run_are_removed(spark, tmp_path):
-    MergingTable(spark, str(tmp_path), SCHEMA).replace("earlier-run", None, step=-1)
-    table = MergingTable(spark, str(tmp_path), SCHEMA, superseded_parts_kept=2)
+def test_only_superseded_parts_of_the_same_run_are_removed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("moodwire.sources.batch_tables.SUPERSEDED_PARTS_KEPT", 2)
+    SavedState(spark, str(tmp_path)).save("earlier-run", step=-1)
+    table = SavedState(spark, str(tmp_path))
     for step in range(6):
-        table.replace(f"batch-{step}", None, step=step)
+        table.save(f"batch-{step}", step=step)
     assert table.facts() == {"step": 5}
     left = [name.rpartition("_")[2] for name in Folder(spark, str(tmp_path)).names()]
     assert left == ["earlier-run", "batch-3", "batch-4", "batch-5"]

@@ -10,7 +10,7 @@ from moodwire.frames import small_frame
 from moodwire.operators.intake import parse_payloads
 from moodwire.operators.tracking import TrackRules
 from moodwire.schemas import TRACK_RULE, TWEET
-from moodwire.sources.batch_tables import MergingTable
+from moodwire.sources.batch_tables import SavedState
 from moodwire.sources.replay import Replay
 from moodwire.sources.topics import FolderTopic, with_place
 from moodwire.streaming.capture import run_live, start_capture, tweet_feed
@@ -58,7 +58,7 @@ def crash_after_writing(monkeypatch):
         raise OSError("made to fail")
 
     def run(start):
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made to"):
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made"):
             patch.setattr(StreamJob, "_on_batch", handle_and_die)
             start().wait()
 
@@ -73,9 +73,9 @@ def test_the_cap_holds_across_crashes_and_stops_the_job(feed, topic, checkpoint,
     def start():
         return start_capture(feed.stream(), topic, checkpoint, "data", cap=3, trigger=FAST)
 
-    feed.deliver((2, "data", None, "10:01"), (1, "other", None, "10:00"), (9, "data", None, "10:00"))
+    feed.deliver((2, "data", None, "10:01"), (1, "no", None, "10:00"), (9, "data", None, "10:00"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.delattr(MergingTable, "replace")
+        patch.delattr(SavedState, "save")
         start().wait()
     feed.deliver((2, "data", None, "10:02"), (3, "data", None, "10:02"))
     start().wait()
@@ -88,7 +88,8 @@ def test_the_cap_holds_across_crashes_and_stops_the_job(feed, topic, checkpoint,
 def test_live_mode_stores_all_that_it_captured(spark, tmp_path, topic, warehouse, scorer):
     (tmp_path / "feed").mkdir()
     tweets = [
-        {"id": n, "text": "good #Python", "received_at": f"2024-03-01T10:00:0{n}Z"} for n in range(3)
+        {"id": n, "text": "good #Python", "received_at": f"2024-03-01T10:00:0{n}Z"}
+        for n in range(3)
     ]
     (tmp_path / "feed" / "tweets.json").write_text("\n".join(map(json.dumps, tweets)))
     landed = tweet_feed(spark, str(tmp_path / "feed"), "json")

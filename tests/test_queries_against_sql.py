@@ -1,7 +1,10 @@
 """Every query whose result SQL can state, against DuckDB."""
 
+from functools import partial
+
 import pytest
 
+from moodwire.frames import run_together
 from moodwire.plans import (
     evaluation,
     evaluation_sql,
@@ -81,23 +84,23 @@ QUERIES = [
     (streams.stream_arrival_summary, streams_sql.ARRIVAL_SUMMARY),
     (learning.split_raw_words, learning_sql.RAW_WORDS),
 ]
-every_query = pytest.mark.parametrize(
-    ("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES]
-)
-
 
-@every_query
-def test_supplied_tables(spark, small_dir, query, sql):
-    assert_same_table(query(spark, small_dir), run_sql(small_dir, sql))
 
+@pytest.fixture(scope="module")
+def sessions(spark, small_dir, odd_dir, empty_dir):
+    """A session for each data folder, so that their temporary views stay apart."""
+    return {data_dir: spark.newSession() for data_dir in (small_dir, odd_dir, empty_dir)}
 
-@every_query
-def test_odd_rows(spark, odd_dir, query, sql):
-    expected = run_sql(odd_dir, sql)
-    assert expected.num_rows
-    assert_same_table(query(spark, odd_dir), expected)
 
+@pytest.mark.parametrize(("query", "sql"), QUERIES, ids=[query.__name__ for query, _ in QUERIES])
+def test_supplied_odd_and_empty_tables(spark, sessions, odd_dir, query, sql):
+    def compare(data_dir):
+        expected = run_sql(data_dir, sql)
+        assert expected.num_rows or data_dir != odd_dir, "the odd rows must exercise every query"
+        try:
+            assert_same_table(query(sessions[data_dir], data_dir), expected)
+        except Exception as error:
+            error.add_note(f"with the tables in {data_dir}")
+            raise
 
-@every_query
-def test_empty_tables(spark, empty_dir, query, sql):
-    assert_same_table(query(spark, empty_dir), run_sql(empty_dir, sql))
+    run_together(spark, [partial(compare, data_dir) for data_dir in sessions])

@@ -8,7 +8,7 @@ from moodwire.operators.scoring import LexiconScorer, enrich, python_scorer, wit
 from moodwire.operators.sql_surface import register_functions
 from moodwire.operators.tracking import TrackRules, holding_keywords
 from moodwire.plans import intake_sql, scoring_sql
-from moodwire.plans.shared import archive_posts
+from moodwire.plans.shared import archive_texts
 from moodwire.schemas import SCORE_COLUMNS, TRACK_RULE
 from moodwire.sources.inputs import Inputs
 from moodwire.streaming.runner import DRAIN, StreamJob
@@ -77,7 +77,7 @@ def test_rules_too_many_to_inline_are_joined(spark, odd_dir):
 
 
 def test_candidates_too_many_to_broadcast_are_joined(spark, odd_dir, scorer):
-    posts = with_tokens(archive_posts(Inputs(spark, odd_dir)))
+    posts = with_tokens(archive_texts(Inputs(spark, odd_dir)))
     proposed = expand_lexicon(posts, scorer, max_broadcast_bytes=0)
     assert_same_table(proposed, run_sql(odd_dir, scoring_sql.PROPAGATED_POLARITIES))
 

@@ -46,7 +46,8 @@ def test_tokens_follow_the_plain_rule_and_cleaning_is_idempotent(spark, texts):
 
 def test_a_long_text_is_tokenized_to_its_end(spark):
     text = "word " * 50_000 + "!" * 50_000 + "www." + "x" * 50_000 + " last"
-    assert in_id_order(texts_frame(spark, [text]), tokenize("text")) == [["word"] * 50_000 + ["last"]]
+    [tokens] = in_id_order(texts_frame(spark, [text]), tokenize("text"))
+    assert tokens == ["word"] * 50_000 + ["last"]
 
 
 def test_hashtags_and_mentions_are_distinct_and_outside_urls(spark):
