@@ -49,6 +49,14 @@ def with_computed(frame: DataFrame, name: str, expression: Column) -> DataFrame:
     return frame.withColumn(name, F.explode(F.array(expression)))
 
 
+def exploded(frame: DataFrame, array: str, name: str) -> DataFrame:
+    """One row for each non-null element of a costly array column, which it replaces.
+
+    A plain ``explode`` makes Spark add a filter on the array, which would compute it again.
+    """
+    return frame.withColumn(name, F.explode_outer(array)).where(F.isnotnull(name)).drop(array)
+
+
 def first_per_key(frame: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """Keep for each key its least row by ``order``, nulls last, whole and unchanged.
 

@@ -10,15 +10,17 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.frames import cached
+from moodwire.frames import cached, exploded, task_count
 from moodwire.operators.lookup import salted_join
 from moodwire.operators.scoring import LexiconScorer
-from moodwire.operators.vocabulary import unknown_words
+from moodwire.operators.vocabulary import with_unknown_words
 from moodwire.sources.folders import materialize
 
-MAX_BROADCAST_BYTES = 128 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_WORD = 64
 _PASSES_PER_WRITE = 5
+_LINKS_WORTH_A_TASK = 25_000
+_MAX_LINKS_PER_TASK = 5_000_000
 
 
 def expand_lexicon(
@@ -36,26 +38,29 @@ def expand_lexicon(
     each pass every post takes the mean value of its distinct terms and candidates, and then every
     candidate takes the mean value of its posts.
     """
-    with cached(posts.select("id", "tokens")) as tokenized:
-        max_posts = int(tokenized.count() * max_share)
-        uses = unknown_words(tokenized, lexicon)
-        counts = uses.groupBy("word").agg(F.count("*").alias("posts"))
-        candidates = materialize(counts.where(F.col("posts").between(min_posts, max_posts)))
-        size = candidates.agg(F.sum(F.octet_length("word") + _BYTES_PER_WORD)).first()[0] or 0
+    by_post = materialize(with_unknown_words(posts.select("id", "tokens"), lexicon))
+    uses = exploded(by_post, "unknown", "word")
+    is_candidate = F.col("posts").between(min_posts, int(by_post.count() * max_share))
+    counts = uses.groupBy("word").agg(F.count("*").alias("posts"))
+    candidates = materialize(counts.where(is_candidate))
+    size, link_count = candidates.agg(
+        F.zeroifnull(F.sum(F.octet_length("word") + _BYTES_PER_WORD)), F.zeroifnull(F.sum("posts"))
+    ).first()
 
-        def join_words(rows: DataFrame, words: DataFrame) -> DataFrame:
-            if size <= max_broadcast_bytes:
-                return rows.join(F.broadcast(words), "word")
-            return salted_join(rows, words, "word", spread_by="id")
+    def join_words(rows: DataFrame, words: DataFrame) -> DataFrame:
+        if size <= max_broadcast_bytes:
+            return rows.join(F.broadcast(words), "word")
+        return salted_join(rows, words, "word", spread_by="id")
 
-        # Kept in post order, so that with broadcast values a pass shuffles only per-word sums.
-        by_post = join_words(uses, candidates.select("word")).repartition("id")
-        with cached(by_post.sortWithinPartitions("id")) as links:
-            values = candidates.withColumn("polarity", F.lit(0.0))
-            for done in range(1, passes + 1):
-                values = _spread_once(join_words(links, values.select("word", "polarity")))
-                if done % _PASSES_PER_WRITE == 0 or done == passes:
-                    values = materialize(values)
+    # The links are kept in post order, so that with broadcast values a pass shuffles only sums.
+    tasks = task_count(posts.sparkSession, link_count, _LINKS_WORTH_A_TASK, _MAX_LINKS_PER_TASK)
+    candidate_uses = join_words(uses, candidates.select("word"))
+    with cached(candidate_uses.repartition(tasks, "id").sortWithinPartitions("id")) as links:
+        values = candidates.withColumn("polarity", F.lit(0.0))
+        for done in range(1, passes + 1):
+            values = _spread_once(join_words(links, values.select("word", "polarity")))
+            if done % _PASSES_PER_WRITE == 0 or done == passes:
+                values = materialize(values)
     return values
 
 

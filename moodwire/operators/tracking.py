@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.frames import exploded
 from moodwire.functions.text import ascii_lower, tokenize
 from moodwire.operators.lookup import MAX_INLINE_WORDS, TokenLookup
 
@@ -31,14 +32,12 @@ class TrackRules:
     def with_rule_ids(self, posts: DataFrame) -> DataFrame:
         """Add ``rule_ids``, the distinct rules that each post matches."""
         found = self._lookup.attach(posts, "tokens", "rule_ids")
-        matches = F.filter("rule_ids", lambda rule_ids: rule_ids.isNotNull())
-        return found.withColumn("rule_ids", F.array_distinct(F.flatten(matches)))
+        matches = F.flatten(F.array_compact("rule_ids"))
+        return found.withColumn("rule_ids", F.array_distinct(matches))
 
     def route(self, posts: DataFrame) -> DataFrame:
         """Each post once for every rule it matches, with that ``rule_id``."""
-        # A plain explode makes Spark add a filter on the array, which repeats the whole lookup.
-        routed = self.with_rule_ids(posts).withColumn("rule_id", F.explode_outer("rule_ids"))
-        return routed.where(F.isnotnull("rule_id")).drop("rule_ids")
+        return exploded(self.with_rule_ids(posts), "rule_ids", "rule_id")
 
     def matched_keywords(self, posts: DataFrame) -> DataFrame:
         """For each id and matching rule, the sorted keywords found in any row with that id."""

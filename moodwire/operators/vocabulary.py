@@ -7,7 +7,7 @@ its own row, so only per-word totals are shuffled.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.frames import top_per_group
+from moodwire.frames import exploded, top_per_group
 from moodwire.operators.scoring import (
     HIT_UNITS,
     IS_MODIFIED_SQL,
@@ -37,28 +37,28 @@ def term_contributions(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:
     )
 
 
-def unknown_words(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:
-    """One row for each post and distinct ``word`` of it that the lexicon lacks.
+def with_unknown_words(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:
+    """Replace ``tokens`` by ``unknown``, the distinct ones that the lexicon lacks.
 
     ``terms`` counts the post's distinct lexicon terms and ``term_polarity`` sums their polarities.
     """
     found = lexicon.with_entries(posts.withColumn("tokens", F.array_distinct("tokens")))
-    polarities = F.filter("entries.polarity", lambda polarity: polarity.isNotNull())
+    polarities = F.array_compact("entries.polarity")
     hundredths = F.aggregate(polarities, F.lit(0).cast("bigint"), lambda total, one: total + one)
     lacking = F.zip_with("tokens", "entries", lambda token, entry: F.when(entry.isNull(), token))
-    return (
-        found.withColumns({"terms": F.size(polarities), "term_polarity": hundredths / 100})
-        .withColumn("word", F.explode(lacking))
-        .where(F.isnotnull("word"))
-        .drop("tokens", "entries")
-    )
+    columns = {
+        "unknown": F.array_compact(lacking),
+        "terms": F.size(polarities),
+        "term_polarity": hundredths / 100,
+    }
+    return found.withColumns(columns).drop("tokens", "entries")
 
 
 def lexicon_gaps(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:
     """The unknown words of posts that hold no term, and how much of their use such posts are."""
     return (
-        unknown_words(posts, lexicon)
-        .groupBy(F.col("word").alias("token"))
+        exploded(with_unknown_words(posts, lexicon), "unknown", "token")
+        .groupBy("token")
         .agg(F.count("*").alias("posts"), F.count_if(F.col("terms") == 0).alias("unscored_posts"))
         .where(F.col("unscored_posts") > 0)
         .withColumn("unscored_share", F.col("unscored_posts") / F.col("posts"))
@@ -70,8 +70,8 @@ def top_words_per_label(
 ) -> DataFrame:
     """For each label, the words outside the lexicon whose posts most often bear that label."""
     words = (
-        unknown_words(posts, lexicon)
-        .groupBy(F.col("word").alias("token"))
+        exploded(with_unknown_words(posts, lexicon), "unknown", "token")
+        .groupBy("token")
         .agg(
             F.count("*").alias("posts"),
             *(F.count_if(F.col("label") == label).alias(label) for label in LABELS),

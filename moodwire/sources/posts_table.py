@@ -21,6 +21,8 @@ SCHEMA = (
     "partition_id bigint, msg_offset bigint, batch string, ingested_at timestamp, post_date date"
 )
 _PARTITION_COLUMNS = ("post_date", "label")
+# An empty table has one file without rows here, from which readers learn the columns' types.
+_NO_DATE, _NO_LABEL = "post_date=1970-01-01", "label=none"
 
 
 class PostStore(Protocol):
@@ -103,21 +105,18 @@ class PostsTable:
     def _publish_version(self, rows: DataFrame | None) -> int:
         with self._versions.publishing() as folder:
             count = 0 if rows is None else _write(rows, folder)
-            if count:
-                (folder / _marker_name(0)).create()
-            else:
-                # A file without rows, from which readers learn the columns and their types.
+            if not count:
                 layout = small_frame(self.spark, [], SCHEMA).drop(*_PARTITION_COLUMNS)
-                layout.write.parquet(f"{folder.path}/post_date=1970-01-01/label=neutral")
+                layout.write.parquet(f"{folder.path}/{_NO_DATE}/{_NO_LABEL}")
         if self._has_views:
             self.register_views()
         return count
 
     def _id_list(self, version: Folder) -> MergingTable:
-        """A version's list of ids, brought up to date.
+        """A version's list of ids. If it is missing or behind, it is filled from the rows.
 
-        A marker stands from before rows are written until their ids are listed. One that is still
-        there names a batch whose job died in between, or no batch for a version written in one go.
+        A marker stands from before a batch's rows are written until their ids are listed. One that
+        is still there names a batch whose job died in between.
         """
         if version.path not in self._id_lists:
             path = f"{self._versions.root.path}/_ids/{version.name}"
@@ -125,12 +124,11 @@ class PostsTable:
                 self.spark, path, "id bigint, batch string", merge=lambda ids: ids.orderBy("id")
             )
         ids = self._id_lists[version.path]
-        marker = version / _marker_name(ids.write_count())
-        if marker.exists():
-            unlisted = self.read().select("id", "batch")
-            for batch in marker.names():
-                unlisted = unlisted.where(F.col("batch") == batch)
-            ids.append("catch-up", unlisted.orderBy("id"))
+        writes = ids.write_count()
+        marker = version / _marker_name(writes)
+        if marker.exists() or (not writes and _has_rows(version)):
+            unlisted = F.col("batch").isin(marker.names()) if writes else F.lit(True)
+            ids.append("catch-up", self.read().select("id", "batch").where(unlisted).orderBy("id"))
         return ids
 
 
@@ -165,6 +163,10 @@ def cluster_by_time(posts: DataFrame, tasks: int | None = None) -> DataFrame:
     return posts.repartitionByRange(tasks, *order) if tasks else posts.repartitionByRange(*order)
 
 
+def _has_rows(version: Folder) -> bool:
+    return version.names() != [_NO_DATE] or (version / _NO_DATE).names() != [_NO_LABEL]
+
+
 def _marker_name(attempt: int) -> str:
     return f"_unlisted-{attempt}"
 

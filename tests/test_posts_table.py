@@ -85,6 +85,15 @@ def test_files_left_by_a_killed_job_are_not_committed_later(spark, table, wareho
     assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,), (9,)]
 
 
+def test_a_table_copied_without_its_id_list_still_knows_its_ids(spark, warehouse, scorer, tmp_path):
+    warehouse.posts.create()
+    load_archive(posts_frame(spark, (1, "old", "ann", utc("1970-01-01"))), warehouse, scorer)
+    shutil.copytree(f"{warehouse.path}/posts/version=1", tmp_path / "copy/posts/version=1")
+    copy = Warehouse(spark, str(tmp_path / "copy"))
+    load_archive(posts_frame(spark, (1, "new"), (2, "new")), copy, scorer)
+    assert rows(copy.posts.read(), "id", "text") == [(1, "old"), (2, "new")]
+
+
 def test_a_slice_opens_only_its_own_folders(table, warehouse):
     def ids(**bounds):
         return [one for [one] in rows(slice_posts(table.read(), **bounds), "id")]
