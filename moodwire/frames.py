@@ -93,17 +93,14 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> Data
     return frame.orderBy(*order).limit(size).select(place.alias("place"), "*")
 
 
-def in_even_ranges(
-    frame: DataFrame, order: Sequence[Column | str], tasks: int | None = None
-) -> DataFrame:
+def in_even_ranges(frame: DataFrame, order: Sequence[Column | str], tasks: int) -> DataFrame:
     """Partition rows into consecutive ranges of ``order``, splitting masses of copies as well.
 
     Copies are told apart by their position, so the rows must come straight from files or a topic,
     which a repeated task reads in the same order.
     """
     numbered = frame.withColumn("_position", F.monotonically_increasing_id())
-    count = [tasks] if tasks else []
-    return numbered.repartitionByRange(*count, *order, "_position").drop("_position")
+    return numbered.repartitionByRange(tasks, *order, "_position").drop("_position")
 
 
 def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.frames import ranked_row, task_count
-from moodwire.sources.posts_table import PostStore, cluster_by_time
+from moodwire.sources.posts_table import IdSpan, PostStore, cluster_by_time
 
 ARCHIVE_BATCH_PREFIX = "archive-"
 MAX_BROADCAST_IDS = 2_000_000
@@ -33,7 +33,7 @@ class Offer:
 
     valid: int
     rejected: int
-    id_spans: list[tuple[int, int]]
+    id_spans: list[IdSpan]
     last_arrival_micros: int | None
 
     @classmethod
@@ -81,8 +81,7 @@ def claim_posts(
     of the offer, and a batch of moderate size is broadcast to them, so that only the matches are
     shuffled.
     """
-    in_spans = [f"id BETWEEN {low}L AND {high}L" for low, high in offer.id_spans]
-    stored = store.stored_ids().where(" OR ".join(in_spans) or "false")
+    stored = store.stored_ids(offer.id_spans)
     if offer.valid <= max_broadcast_ids:
         stored = stored.join(F.broadcast(valid.select("id")), "id", "left_semi")
     columns = [name for name in valid.columns if name != "id"]

@@ -5,7 +5,7 @@ import zlib
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodwire.sources.folders import materialize
+from moodwire.folders import materialize
 
 MAX_INLINE_WORDS = 50_000
 MAX_INLINE_BYTES = 4 * 2**20

@@ -10,11 +10,11 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from moodwire.folders import materialize
 from moodwire.frames import cached, exploded, task_count
 from moodwire.operators.lookup import salted_join
 from moodwire.operators.scoring import LexiconScorer
 from moodwire.operators.vocabulary import with_unknown_words
-from moodwire.sources.folders import materialize
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 _BYTES_PER_WORD = 64

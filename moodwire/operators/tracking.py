@@ -7,6 +7,7 @@ from moodwire.frames import exploded
 from moodwire.functions.text import ascii_lower, tokenize
 from moodwire.operators.lookup import MAX_INLINE_WORDS, TokenLookup
 
+# What the live capture follows unless it is told otherwise.
 DEFAULT_KEYWORDS = "python,kafka,data"
 
 

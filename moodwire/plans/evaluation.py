@@ -4,13 +4,13 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodwire.folders import scratch_folder
 from moodwire.jobs.accuracy import check_accuracy
 from moodwire.operators import evaluation
 from moodwire.operators.evaluation import DEFAULT_SAMPLE_SIZE
 from moodwire.operators.generators import Pools, labelled_corpus, load_test_posts
 from moodwire.operators.scoring import enrich
 from moodwire.plans.shared import lexicon_scorer
-from moodwire.sources.folders import scratch_folder
 from moodwire.sources.inputs import Inputs
 from moodwire.sources.jsonl import read_labelled, write_labelled
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.folders import scratch_folder
 from moodwire.jobs.archive import split_archive
 from moodwire.jobs.messages import quarantine
 from moodwire.operators import audits, intake
@@ -10,7 +11,6 @@ from moodwire.operators.scoring import with_tokens
 from moodwire.operators.tracking import TrackRules
 from moodwire.plans.shared import new_warehouse
 from moodwire.schemas import POST_COLUMNS
-from moodwire.sources.folders import scratch_folder
 from moodwire.sources.inputs import Inputs
 
 

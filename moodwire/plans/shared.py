@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodwire.folders import scratch_folder
 from moodwire.jobs.archive import load_archive
 from moodwire.operators.intake import (
     MESSAGE_ORDER,
@@ -12,7 +13,6 @@ from moodwire.operators.intake import (
 )
 from moodwire.operators.scoring import LexiconScorer, enrich
 from moodwire.schemas import ENRICHED_COLUMNS
-from moodwire.sources.folders import scratch_folder
 from moodwire.sources.inputs import SCHEMAS, Inputs
 from moodwire.sources.replay import Replay
 from moodwire.sources.warehouse import Warehouse

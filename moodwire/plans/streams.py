@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.folders import scratch_folder
 from moodwire.jobs.archive import compact
 from moodwire.jobs.messages import Follower, StoredBatch, daily_ledger
 from moodwire.operators.intake import parse_payloads
@@ -24,7 +25,6 @@ from moodwire.plans.shared import (
     with_token_count,
 )
 from moodwire.schemas import POST_COLUMNS
-from moodwire.sources.folders import scratch_folder
 from moodwire.sources.inputs import Inputs
 from moodwire.sources.topics import FolderTopic, with_place
 from moodwire.sources.warehouse import Warehouse

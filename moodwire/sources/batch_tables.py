@@ -15,8 +15,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.folders import Folder, OwnFolder
 from moodwire.frames import conform, parse_schema, small_frame
-from moodwire.sources.folders import Folder, OwnFolder
 
 PARTS_PER_MERGE = 32
 SUPERSEDED_PARTS_KEPT = 100

@@ -5,8 +5,8 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire import schemas
+from moodwire.folders import Folder
 from moodwire.frames import task_count
-from moodwire.sources.folders import Folder
 
 SCHEMAS = {
     "raw_posts": schemas.POST,

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.folders import Versions
 from moodwire.functions.wire import encode_post
 from moodwire.operators.intake import parse_payloads
 from moodwire.schemas import POST_COLUMNS
-from moodwire.sources.folders import Versions
 
 _EXTRA_KEYS = ("expected_label",)
 

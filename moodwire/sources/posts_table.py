@@ -1,18 +1,18 @@
 """The posts table: Parquet, partitioned by UTC date and label, sorted by time within each file."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.folders import Folder, OwnFolder, Versions
 from moodwire.frames import conform, counted, small_frame
 from moodwire.functions.times import utc_date
 from moodwire.operators.sql_surface import register_summary_view
 from moodwire.schemas import ENRICHED_COLUMNS, ENRICHED_POST, PROBABILITY_COLUMNS
 from moodwire.sources.batch_tables import MergingTable
-from moodwire.sources.folders import Folder, OwnFolder, Versions
 
 # Probabilities are filled by a learned scorer, and the topic position for posts from a topic.
 _OPTIONAL_COLUMNS = (*PROBABILITY_COLUMNS, "partition_id", "msg_offset")
@@ -24,6 +24,10 @@ _PARTITION_COLUMNS = ("post_date", "label")
 # An empty table has one file without rows here, from which readers learn the columns' types.
 _NO_DATE, _NO_LABEL = "post_date=1970-01-01", "label=none"
 
+IdSpan = tuple[int, int]
+"""The ids from the first to the second, both included."""
+ALL_IDS: IdSpan = (-(2**63), 2**63 - 1)
+
 
 class PostStore(Protocol):
     """Where the ingest jobs keep posts: a ``PostsTable`` or a ``PostsDatabase``."""
@@ -31,8 +35,8 @@ class PostStore(Protocol):
     def create(self, reset: bool = False) -> None:
         """Make the empty table if there is none, or if ``reset`` is set."""
 
-    def stored_ids(self) -> DataFrame:
-        """The ``id`` of every stored post, with the ``batch`` that stored it."""
+    def stored_ids(self, spans: Sequence[IdSpan]) -> DataFrame:
+        """Every stored ``id`` within the spans, with the ``batch`` that stored it."""
 
     def append(self, posts: DataFrame, batch: str) -> int:
         """Store enriched posts whose ids are unique and new, and return their number.
@@ -69,8 +73,9 @@ class PostsTable:
     def read(self, version: int | None = None) -> DataFrame:
         return self.spark.read.schema(SCHEMA).parquet(self._versions.folder(version).path)
 
-    def stored_ids(self) -> DataFrame:
-        return self._id_list(self._versions.folder()).read()
+    def stored_ids(self, spans: Sequence[IdSpan]) -> DataFrame:
+        within = " OR ".join(f"id BETWEEN {low}L AND {high}L" for low, high in spans)
+        return self._id_list(self._versions.folder()).read().where(within or "false")
 
     def append(self, posts: DataFrame, batch: str) -> int:
         version = self._versions.folder()

@@ -6,8 +6,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from moodwire.folders import Folder, scratch_folder
 from moodwire.frames import in_even_ranges
-from moodwire.sources.folders import Folder, scratch_folder
 
 
 class Replay:

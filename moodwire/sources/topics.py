@@ -10,6 +10,7 @@ from moodwire.schemas import MESSAGE
 from moodwire.sources.batch_tables import AppendTable
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_FORMAT = "kafka"
 
 # Wait for every replica, try five more times, and keep one request in flight so that a retry
 # cannot overtake a later message.
@@ -106,8 +107,8 @@ class KafkaTopic:
         shared = {"kafka.bootstrap.servers": servers, **(options or {})}
         # A topic has far fewer partitions than a cluster has cores.
         parallelism = {"minPartitions": str(spark.sparkContext.defaultParallelism)}
-        self.read_options = {"subscribe": name, **KAFKA_CONSUMER_OPTIONS, **parallelism, **shared}
-        self.write_options = {"topic": name, **KAFKA_PRODUCER_OPTIONS, **shared}
+        self._read_options = {"subscribe": name, **KAFKA_CONSUMER_OPTIONS, **parallelism, **shared}
+        self._write_options = {"topic": name, **KAFKA_PRODUCER_OPTIONS, **shared}
         request_bytes = int(shared.get("kafka.max.request.size", _KAFKA_DEFAULT_REQUEST_BYTES))
         self.max_payload_bytes = request_bytes - _KAFKA_RECORD_OVERHEAD_BYTES
 
@@ -116,7 +117,7 @@ class KafkaTopic:
 
     def send(self, records: DataFrame, batch: str) -> None:
         values = records.select(F.col("payload").alias("value"))
-        values.write.format("kafka").options(**self.write_options).save()
+        values.write.format(KAFKA_FORMAT).options(**self._write_options).mode("append").save()
 
     def stream(self) -> DataFrame:
         return self._load(self._spark.readStream)
@@ -125,17 +126,13 @@ class KafkaTopic:
         return self._load(self._spark.read)
 
     def _load(self, reader) -> DataFrame:
-        return from_kafka_records(reader.format("kafka").options(**self.read_options).load())
-
-
-def from_kafka_records(records: DataFrame) -> DataFrame:
-    """The rows of Spark's Kafka source as messages."""
-    return records.select(
-        F.col("partition").cast("bigint").alias("partition_id"),
-        F.col("offset").alias("msg_offset"),
-        F.col("timestamp").alias("received_at"),
-        F.col("value").alias("payload"),
-    )
+        records = reader.format(KAFKA_FORMAT).options(**self._read_options).load()
+        return records.select(
+            F.col("partition").cast("bigint").alias("partition_id"),
+            F.col("offset").alias("msg_offset"),
+            F.col("timestamp").alias("received_at"),
+            F.col("value").alias("payload"),
+        )
 
 
 def with_place(messages: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.frames import cached, in_even_ranges
+from moodwire.frames import cached, in_even_ranges, task_count
 from moodwire.jobs.publishing import publish
 from moodwire.operators.intake import DELIVERY_ORDER, normalize_tweets
 from moodwire.operators.scoring import Scorer
@@ -23,6 +23,9 @@ logger = logging.getLogger(__name__)
 DEFAULT_CAP = 1000
 NO_CAP = 0
 
+_POSTS_WORTH_A_TASK = 5000
+_MAX_POSTS_PER_TASK = 1_000_000
+
 
 def tweet_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The stream of tweet records that a feed client lands in a folder, as Parquet or JSON."""
@@ -59,12 +62,8 @@ def start_capture(
             return
         before = {"sent": 0, "failed": 0} | totals.facts()
         with cached(rows):
-            room = cap - before["sent"]
-            if cap != NO_CAP and rows.count() > room:
-                posts = rows.orderBy(*DELIVERY_ORDER).limit(room)
-            else:
-                posts = in_even_ranges(rows, DELIVERY_ORDER).sortWithinPartitions(*DELIVERY_ORDER)
-            report = publish(posts, topic, batch)
+            room = None if cap == NO_CAP else cap - before["sent"]
+            report = publish(_first_deliveries(rows, room), topic, batch)
         sent, failed = before["sent"] + report.sent, before["failed"] + report.failed
         totals.save(batch, sent=sent, failed=failed)
         logger.info("Captured so far: %d tweets sent, %d failed", sent, failed)
@@ -99,3 +98,12 @@ def run_live(
     )
     capture.wait(alongside=None if trigger is DRAIN else ingest(trigger))
     ingest(DRAIN).wait()
+
+
+def _first_deliveries(posts: DataFrame, room: int | None) -> DataFrame:
+    """As many posts as there is room for, in order of arrival from task to task and within each."""
+    count = posts.count()
+    if room is not None and count > room:
+        return posts.orderBy(*DELIVERY_ORDER).limit(room)
+    tasks = task_count(posts.sparkSession, count, _POSTS_WORTH_A_TASK, _MAX_POSTS_PER_TASK)
+    return in_even_ranges(posts, DELIVERY_ORDER, tasks).sortWithinPartitions(*DELIVERY_ORDER)

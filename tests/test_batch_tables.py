@@ -1,15 +1,15 @@
 import pytest
 from pyspark.sql import functions as F
 
-from moodwire.frames import small_frame
-from moodwire.sources.batch_tables import AppendTable, KeyedTable, SavedState
-from moodwire.sources.folders import (
+from moodwire.folders import (
     SHARED_FOLDER_SETTING,
     Folder,
     Versions,
     materialize,
     replace_table,
 )
+from moodwire.frames import small_frame
+from moodwire.sources.batch_tables import AppendTable, KeyedTable, SavedState
 from tests.helpers import files_below, rows
 
 SCHEMA = "name string, total bigint"

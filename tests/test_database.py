@@ -14,6 +14,7 @@ from moodwire.plans.shared import with_token_count
 from moodwire.plans.streams import ingest_topic
 from moodwire.sources.database import DatabaseSettings, PostsDatabase
 from moodwire.sources.inputs import Inputs
+from moodwire.sources.posts_table import ALL_IDS
 from moodwire.sources.warehouse import Warehouse
 from tests.helpers import assert_same_table, posts_frame, rows, run_sql
 
@@ -62,7 +63,9 @@ def test_a_write_that_half_arrived_is_completed(spark, database, scorer):
     posts = enrich(posts_frame(spark, (1, "a"), (2, "b"), (3, "c")), scorer)
     database.append(posts.where("id = 2"), "one")
     database.append(posts, "one")
-    assert rows(database.stored_ids()) == [(1, "one"), (2, "one"), (3, "one")]
+    assert rows(database.stored_ids([ALL_IDS])) == [(1, "one"), (2, "one"), (3, "one")]
+    assert rows(database.stored_ids([(-5, 1), (3, 3)]), "id") == [(1,), (3,)]
+    assert rows(database.stored_ids([])) == []
 
 
 def test_a_failed_write_is_logged_and_raised(spark, database, scorer, caplog):

@@ -104,7 +104,7 @@ def test_an_export_replaces_the_one_before(spark, tmp_path):
     assert keys == [[*wire_keys, "expected_label"]] * 4
 
 
-# These lines are broken on purpose.
+# These lines are made up for the test, and broken on purpose.
 @pytest.mark.parametrize(
     "line", ['{"id": 2', '{"id": 2} x', "", '{"like_count": "x"}', '{"timestamp": "noon"}']
 )

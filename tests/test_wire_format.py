@@ -40,7 +40,7 @@ UNREADABLE_TIMES = [
     "2024-03-01T12:00:60Z",
     "0000-03-01T12:00:00Z",
 ]
-# These payloads are broken on purpose.
+# These payloads are made up for the test, and broken on purpose.
 CORRUPT = [
     None,
     b"",
