@@ -1,7 +1,9 @@
 """Slow, plain Python statements of the rules, to check the Spark versions against."""
 
+import json
 import math
 import re
+from datetime import datetime, timedelta, timezone
 from fractions import Fraction
 
 
@@ -44,6 +46,40 @@ def scores(text: str | None, lexicon_rows: list[tuple]) -> tuple[float, float]:
     return tuple(four_places(Fraction(sum(column), len(hits))) for column in zip(*hits))
 
 
+def decoded(payload: bytes) -> dict | None:
+    """A payload's object, or None if it is corrupt."""
+
+    def refuse(constant: str):
+        raise ValueError(constant)
+
+    try:
+        post = json.loads(payload.decode(), parse_constant=refuse)
+    except ValueError:
+        return None
+    if not isinstance(post, dict):
+        return None
+    numbers = [post.get(key) for key in ("id", "like_count", "retweet_count")]
+    fits = all(n is None or (type(n) is int and -(2**63) <= n < 2**63) for n in numbers)
+    return post if fits else None
+
+
+def instant(text: str) -> datetime | None:
+    clock, zone = re.fullmatch(r"(.{0,19}(?:\.[0-9]*)?)(.*?)Z?", text, re.DOTALL).groups()
+    shape = re.sub("[0-9]", "9", clock)
+    if shape not in ["9999-99-99T99:99:99" + "." * bool(n) + "9" * n for n in range(7)]:
+        return None
+    if re.sub("[0-9]", "9", zone).replace("-", "+") not in ("", "+99", "+9999", "+99:99"):
+        return None
+    hours, minutes = int(zone[1:3] or 0), int(zone[3:].lstrip(":") or 0)
+    if minutes > 59 or (hours, minutes) > (18, 0):
+        return None
+    offset = timedelta(hours=hours, minutes=minutes) * (-1 if zone.startswith("-") else 1)
+    try:
+        return datetime.fromisoformat(clock).replace(tzinfo=timezone(offset))
+    except ValueError:
+        return None
+
+
 def raw_words(text: str | None) -> list[str]:
     if not text:
         return [] if text is None else [""]

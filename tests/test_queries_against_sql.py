@@ -104,3 +104,30 @@ def test_supplied_odd_and_empty_tables(spark, sessions, odd_dir, query, sql):
             raise
 
     run_together(spark, [partial(compare, data_dir) for data_dir in sessions])
+
+
+@pytest.mark.parametrize(
+    "query",
+    [streams.stream_capped_capture, evaluation.sample_accuracy, reports.negative_spike_hours],
+    ids=lambda query: query.__name__,
+)
+def test_tables_large_enough_to_reach_the_limits(spark, medium_dir, query):
+    assert_same_table(query(spark, medium_dir), run_sql(medium_dir, dict(QUERIES)[query]))
+
+
+@pytest.mark.parametrize("batches", [1, 5])
+def test_streams_end_the_same_however_they_are_cut(spark, odd_dir, batches):
+    def compare(query):
+        expected = run_sql(odd_dir, dict(QUERIES)[query])
+        assert_same_table(query(spark, odd_dir, batches=batches), expected)
+
+    stateful = [
+        streams.stream_negative_alerts,
+        streams.stream_hourly_summary,
+        streams.live_feed_to_summary,
+        streams.stream_capped_capture,
+        streams.stream_closed_windows,
+        streams.stream_sliding_rule_sentiment,
+        streams.stream_arrival_summary,
+    ]
+    run_together(spark, [partial(compare, query) for query in stateful])

@@ -1,3 +1,4 @@
+import random
 from datetime import date, timedelta
 
 import pytest
@@ -7,6 +8,7 @@ from moodwire.frames import small_frame
 from moodwire.functions.times import parse_time, utc_date, window_start
 from moodwire.functions.wire import encode_post
 from moodwire.operators.intake import parse_payloads
+from tests import plain
 from tests.helpers import in_id_order, posts_frame, rows, texts_frame, utc
 
 TIMES = {
@@ -88,6 +90,34 @@ def parsed(spark, payloads):
     return parse_payloads(small_frame(spark, list(enumerate(payloads)), "n int, payload binary"))
 
 
+def damaged(originals, pieces, count):
+    """Copies of the originals in which a few short stretches are replaced at random."""
+    draw = random.Random(1)
+    for value in draw.choices(list(originals), k=count):
+        for _ in range(draw.randint(1, 3)):
+            at = draw.randint(0, len(value))
+            value = value[:at] + draw.choice(pieces) + value[at + draw.choice([0, 1, 1, 2]) :]
+        yield value
+
+
+def test_damaged_payloads_are_judged_as_by_python(spark):
+    pieces = b'{ } [ ] , : " \\ 0 7 - . e null "id":5, ,"id":"x" ,"text":[{}] }] \xc3'.split()
+    originals = [*SOUND, *filter(None, CORRUPT)]
+    payloads = list(damaged(originals, [*pieces, b"", b" ", b"\t", b"\x00"], 40_000))
+    expected = [(post is None, (post or {}).get("id")) for post in map(plain.decoded, payloads)]
+    assert sum(not corrupt for corrupt, _ in expected) > 1000
+    found = [row[1:] for row in rows(parsed(spark, payloads), "n", "corrupt", "id")]
+    assert [one for one, got, wanted in zip(payloads, found, expected) if got != wanted] == []
+
+
+def test_damaged_times_are_read_as_by_python(spark):
+    texts = list(damaged(TIMES, [*"001236899", *"+-:.TZ \n", ""], 40_000))
+    expected = list(map(plain.instant, texts))
+    assert sum(map(bool, expected)) > 1000
+    found = in_id_order(texts_frame(spark, texts), parse_time(F.col("text")))
+    assert [one for one, got, wanted in zip(texts, found, expected) if got != wanted] == []
+
+
 def test_times_in_every_accepted_spelling(spark):
     found = in_id_order(texts_frame(spark, TIMES), parse_time(F.col("text")))
     assert found == [utc(expected) for expected in TIMES.values()]
