@@ -68,6 +68,7 @@ def store_backlog(messages: DataFrame, warehouse: Warehouse, scorer: Scorer) ->
     """Store a table of messages as one batch, creating the posts table if need be.
 
     The batch is named after the positions of its messages, so offering it again changes nothing.
+    A table that has grown is another batch: its old messages are counted again, but not stored.
     """
     count, digest = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*MESSAGE_ORDER)))).first()
     warehouse.posts.create()

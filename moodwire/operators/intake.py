@@ -54,7 +54,8 @@ def check_posts(posts: DataFrame) -> DataFrame:
 
 def accepted(checked: DataFrame) -> DataFrame:
     """The valid rows among checked posts or messages."""
-    return checked.where(F.isnull("reason")).drop("reason")
+    # The last two conditions follow from the first, but only they can be pushed into a scan.
+    return checked.where("reason IS NULL AND id IS NOT NULL AND text IS NOT NULL").drop("reason")
 
 
 def rejected(checked: DataFrame) -> DataFrame:

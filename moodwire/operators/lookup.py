@@ -1,6 +1,7 @@
 """Looking up every token of a post in a word table, such as the lexicon or the tracked keywords."""
 
 import zlib
+from collections import Counter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ class TokenLookup:
         return posts.withColumn(output, F.expr(self.inline_sql(tokens)))
 
     def inline_sql(self, tokens: str) -> str:
-        """The lookup as a SQL expression over an array of tokens, for use in SQL functions."""
+        """The lookup as SQL over an array of tokens, which SQL functions can hold too."""
         if self._buckets is None:
             raise ValueError("the word table is too large to be part of a SQL function")
         constant = f"from_json({sql_string(self._json())}, {sql_string(self._type())})"
@@ -48,8 +49,11 @@ class TokenLookup:
         """
         entry = F.to_json(F.create_map("word", "value"))
         rows = self._table.select("word", entry).limit(max_words + 1).collect()
-        if len(rows) > max_words or sum(len(json) for _, json in rows) > MAX_INLINE_BYTES:
+        size = sum(len(json.encode()) for _, json in rows)
+        if len(rows) > max_words or size > MAX_INLINE_BYTES:
             return None
+        if repeated := [word for word, n in Counter(word for word, _ in rows).items() if n > 1]:
+            raise ValueError(f"a word may stand only once in the table: {repeated[:10]}")
         buckets = [[] for _ in range(len(rows) // _WORDS_PER_BUCKET + 1)]
         for word, json in sorted(rows):
             buckets[zlib.crc32(word.encode()) % len(buckets)].append(json[1:-1])
@@ -84,5 +88,5 @@ def salted_join(
 
 
 def sql_string(text: str) -> str:
-    """Text as a Spark SQL string literal."""
+    """Text as a Spark SQL string literal, in which no ``${variable}`` is substituted."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'").replace("$", "\\u0024") + "'"

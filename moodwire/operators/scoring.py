@@ -1,9 +1,7 @@
 """Enrichment of posts: cleaned text, tokens, polarity, subjectivity and label."""
 
-import logging
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,30 +16,27 @@ from moodwire.functions.scores import (
 from moodwire.functions.text import tokenize
 from moodwire.operators.lookup import MAX_INLINE_WORDS, TokenLookup
 
-logger = logging.getLogger(__name__)
-
 Scorer = Callable[[DataFrame], DataFrame]
 """Takes posts with ``text``, ``clean_text`` and ``tokens``; adds the two scores and ``label``."""
 
 # Lexicon values are held in hundredths. A hit is a value times an intensity times a factor in
 # tenths (10, or -5 if negated), so it is a whole number of these units.
 HIT_UNITS = 100_000
-MAX_PYTHON_WORDS = 1_000_000
 
-_INTENSITY = "get(entries, i - 1).intensity"
+_INTENSITY = "get(_entries, i - 1).intensity"
 IS_MODIFIED_SQL = f"{_INTENSITY} IS NOT NULL"
-IS_NEGATED_SQL = f"get(entries, i - if({IS_MODIFIED_SQL}, 2, 1)).negates IS NOT NULL"
+IS_NEGATED_SQL = f"get(_entries, i - if({IS_MODIFIED_SQL}, 2, 1)).negates IS NOT NULL"
 
 SUMS_SQL = """named_struct(
-    'hits', size(hits),
-    'polarity', aggregate(hits.polarity, 0L, (total, one) -> total + one),
-    'subjectivity', aggregate(hits.subjectivity, 0L, (total, one) -> total + one)
+    'hits', size(_hits),
+    'polarity', aggregate(_hits.polarity, 0L, (total, one) -> total + one),
+    'subjectivity', aggregate(_hits.subjectivity, 0L, (total, one) -> total + one)
 )"""
-"""The number of a post's ``hits`` and the sums of their scores."""
+"""The number of a post's ``_hits`` and the sums of their scores."""
 
 
 def hits_sql(**more_fields: str) -> str:
-    """SQL for the hits among a post's lexicon ``entries``; more fields may use index ``i``."""
+    """SQL for the hits among a post's lexicon ``_entries``; more fields may use index ``i``."""
     factor = f"coalesce({_INTENSITY}, 100)"
     fields = {
         "polarity": (
@@ -52,14 +47,14 @@ def hits_sql(**more_fields: str) -> str:
         **more_fields,
     }
     hit = "named_struct(" + ", ".join(f"'{name}', {sql}" for name, sql in fields.items()) + ")"
-    at_each_token = f"transform(entries, (entry, i) -> if(entry.polarity IS NULL, null, {hit}))"
+    at_each_token = f"transform(_entries, (entry, i) -> if(entry.polarity IS NULL, null, {hit}))"
     return f"array_compact({at_each_token})"
 
 
 def hit_mean_sql(score: str) -> str:
-    """SQL for a post's polarity or subjectivity, from its ``sums``; 0 without a hit."""
-    divisor = f"{HIT_UNITS // POINTS_PER_UNIT}L * greatest(sums.hits, 1)"
-    return mean_score_sql(f"sums.{score}", divisor)
+    """SQL for a post's polarity or subjectivity, from its ``_sums``; 0 without a hit."""
+    divisor = f"{HIT_UNITS // POINTS_PER_UNIT}L * greatest(_sums.hits, 1)"
+    return mean_score_sql(f"_sums.{score}", divisor)
 
 
 def enrich(posts: DataFrame, scorer: Scorer) -> DataFrame:
@@ -95,78 +90,13 @@ class LexiconScorer:
         self._scores["label"] = sentiment_label(self._scores["polarity"], lower, upper)
 
     def __call__(self, posts: DataFrame) -> DataFrame:
-        hits = self.with_entries(posts).withColumn("hits", self._hits)
-        sums = with_computed(hits, "sums", F.expr(SUMS_SQL))
-        return sums.withColumns(self._scores).drop("entries", "hits", "sums")
+        hits = self.with_entries(posts).withColumn("_hits", self._hits)
+        sums = with_computed(hits, "_sums", F.expr(SUMS_SQL))
+        return sums.withColumns(self._scores).drop("_entries", "_hits", "_sums")
 
     def with_entries(self, posts: DataFrame) -> DataFrame:
-        """Add ``entries``: for each token its lexicon entry, or null if it is no lexicon word."""
-        return self.lookup.attach(posts, "tokens", "entries")
-
-
-def python_scorer(score: Callable[[str], tuple[float, float]]) -> Scorer:
-    """Make a scorer of any function from cleaned text to polarity and subjectivity.
-
-    An empty text scores 0 and 0 without a call. If the function raises or leaves the ranges, the
-    post scores 0 and 0 too, ``scorer_failed`` is set, ``scorer_error`` says why and the executor
-    logs it. Texts reach Python in Arrow batches, and equal texts in a batch are scored once.
-    """
-
-    def outcome(text: str) -> tuple[float, float, str | None]:
-        if not text:
-            return 0.0, 0.0, None
-        try:
-            polarity, subjectivity = map(float, score(text))
-        except Exception as error:
-            return 0.0, 0.0, repr(error)
-        if not (-1 <= polarity <= 1 and 0 <= subjectivity <= 1):
-            return 0.0, 0.0, f"scores out of range: {polarity}, {subjectivity}"
-        return polarity, subjectivity, None
-
-    @F.pandas_udf("polarity double, subjectivity double, error string")
-    def score_batch(texts: pd.Series) -> pd.DataFrame:
-        outcomes = {text: outcome(text) for text in set(texts)}
-        rows = [outcomes[text] for text in texts]
-        errors = [error for _, _, error in rows if error]
-        if errors:
-            logger.warning("The scorer failed on %d texts, first with %s", len(errors), errors[0])
-        return pd.DataFrame(rows, columns=["polarity", "subjectivity", "error"])
-
-    def scorer(posts: DataFrame) -> DataFrame:
-        polarity = F.round("_scores.polarity", 4)
-        columns = {
-            "polarity": polarity,
-            "subjectivity": F.round("_scores.subjectivity", 4),
-            "label": sentiment_label(polarity),
-            "scorer_failed": F.col("_scores.error").isNotNull(),
-            "scorer_error": F.col("_scores.error"),
-        }
-        scored = with_computed(posts, "_scores", score_batch("clean_text"))
-        return scored.withColumns(columns).drop("_scores")
-
-    return scorer
-
-
-def term_balance(lexicon: DataFrame) -> Callable[[str], tuple[float, float]]:
-    """A plain Python scoring function for ``python_scorer``, which counts good and bad terms.
-
-    Polarity is their difference over their sum, and subjectivity is their share of the tokens.
-    Modifiers and negators are ignored. A text with neither kind of term raises an error.
-    """
-    polarity = F.col("polarity")
-    terms = lexicon.where((F.col("kind") == "term") & (polarity != 0))
-    is_good = dict(terms.select("word", polarity > 0).take(MAX_PYTHON_WORDS + 1))
-    if len(is_good) > MAX_PYTHON_WORDS:
-        raise ValueError("the lexicon is too large to copy to every worker; use LexiconScorer")
-
-    def score(text: str) -> tuple[float, float]:
-        tokens = text.split(" ")
-        verdicts = [is_good[token] for token in tokens if token in is_good]
-        if not verdicts:
-            raise ValueError("no term with a polarity")
-        return (2 * sum(verdicts) - len(verdicts)) / len(verdicts), len(verdicts) / len(tokens)
-
-    return score
+        """Add ``_entries``: for each token its lexicon entry, or null if it is no lexicon word."""
+        return self.lookup.attach(posts, "tokens", "_entries")
 
 
 def _lexicon_entries(lexicon: DataFrame) -> DataFrame:

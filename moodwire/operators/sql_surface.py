@@ -27,9 +27,9 @@ def register_functions(spark: SparkSession, scorer: LexiconScorer) -> None:
     means = ", ".join(f"'{name}', {hit_mean_sql(name)}" for name in ("polarity", "subjectivity"))
     scores = _in_steps(
         f"named_struct({means})",
-        entries=scorer.lookup.inline_sql("tokens"),
-        hits=hits_sql(),
-        sums=SUMS_SQL,
+        _entries=scorer.lookup.inline_sql("tokens"),
+        _hits=hits_sql(),
+        _sums=SUMS_SQL,
     )
     lower, upper = scorer.thresholds
     definitions = {

@@ -43,15 +43,15 @@ def with_unknown_words(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:
     ``terms`` counts the post's distinct lexicon terms and ``term_polarity`` sums their polarities.
     """
     found = lexicon.with_entries(posts.withColumn("tokens", F.array_distinct("tokens")))
-    polarities = F.array_compact("entries.polarity")
+    polarities = F.array_compact("_entries.polarity")
     hundredths = F.aggregate(polarities, F.lit(0).cast("bigint"), lambda total, one: total + one)
-    lacking = F.zip_with("tokens", "entries", lambda token, entry: F.when(entry.isNull(), token))
+    lacking = F.zip_with("tokens", "_entries", lambda token, entry: F.when(entry.isNull(), token))
     columns = {
         "unknown": F.array_compact(lacking),
         "terms": F.size(polarities),
         "term_polarity": hundredths / 100,
     }
-    return found.withColumns(columns).drop("tokens", "entries")
+    return found.withColumns(columns).drop("tokens", "_entries")
 
 
 def lexicon_gaps(posts: DataFrame, lexicon: LexiconScorer) -> DataFrame:

@@ -10,7 +10,13 @@ from moodwire.operators import summaries, trends, vocabulary
 from moodwire.operators.scoring import enrich
 from moodwire.operators.sql_surface import MEAN_POLARITY_SQL, register_views
 from moodwire.operators.tracking import TrackRules
-from moodwire.plans.shared import archive_texts, lexicon_scorer, scored_texts, stored_posts
+from moodwire.plans.shared import (
+    archive_texts,
+    lexicon_scorer,
+    loaded_warehouse,
+    scored_texts,
+    stored_posts,
+)
 from moodwire.sources.inputs import Inputs
 
 TABLE_AGAINST_VIEW = f"""
@@ -35,8 +41,11 @@ def post_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql_report(
     spark: SparkSession, data_dir: str, statement: str = TABLE_AGAINST_VIEW
 ) -> DataFrame:
-    """Run any SQL over ``posts`` and ``post_summary``; by default a check that the two agree."""
-    register_views(stored_posts(Inputs(spark, data_dir)))
+    """Run any SQL over ``posts`` and ``post_summary``; by default a check that the two agree.
+
+    The table is written first, so the posts are scored once however often the SQL reads them.
+    """
+    loaded_warehouse(Inputs(spark, data_dir)).posts.register_views()
     return spark.sql(statement)
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from moodwire.functions.text import clean_text, tokenize
 from moodwire.operators import propagation, vocabulary
 from moodwire.operators.evaluation import scorer_shift
-from moodwire.operators.scoring import enrich, python_scorer, term_balance, with_tokens
+from moodwire.operators.python_scorers import python_scorer, term_balance
+from moodwire.operators.scoring import enrich, with_tokens
 from moodwire.operators.sql_surface import register_functions
 from moodwire.plans.shared import archive_texts, lexicon_scorer
 from moodwire.schemas import SCORE_COLUMNS
@@ -38,13 +39,14 @@ def sql_score_tweets(spark: SparkSession, data_dir: str) -> DataFrame:
     register_functions(spark, lexicon_scorer(inputs))
     return spark.sql(
         """
-        SELECT id, received_at, clean_text, token_count, scores.polarity, scores.subjectivity,
-               sentiment_label(scores.polarity) AS label
-        FROM (
-            SELECT id, received_at, clean_text(text) AS clean_text,
-                   size(tokenize(text)) AS token_count, sentiment(text) AS scores
+        WITH cleaned AS (
+            SELECT id, received_at, clean_text(text) AS clean_text, tokenize(text) AS tokens
             FROM {tweets}
-        )
+        ),
+        scored AS (SELECT *, token_sentiment(tokens) AS scores FROM cleaned)
+        SELECT id, received_at, clean_text, size(tokens) AS token_count,
+               scores.polarity, scores.subjectivity, sentiment_label(scores.polarity) AS label
+        FROM scored
         """,
         tweets=inputs.spread("tweets"),
     )

@@ -4,7 +4,8 @@ from hypothesis import strategies as st
 
 from moodwire.frames import small_frame
 from moodwire.operators.propagation import expand_lexicon
-from moodwire.operators.scoring import LexiconScorer, enrich, python_scorer, with_tokens
+from moodwire.operators.python_scorers import python_scorer
+from moodwire.operators.scoring import LexiconScorer, enrich, with_tokens
 from moodwire.operators.sql_surface import register_functions
 from moodwire.operators.tracking import TrackRules, holding_keywords
 from moodwire.plans import intake_sql, scoring_sql
@@ -61,6 +62,17 @@ def test_thresholds_are_arguments(spark, lexicon):
     assert in_id_order(scored, "label") == ["negative", "neutral", "positive"]
 
 
+def test_other_columns_pass_through_whatever_their_names(spark, scorer):
+    names = ["entries", "entry", "hits", "sums", "token", "total", "i"]
+    posts = texts_frame(spark, ["not good"]).selectExpr("text", *(f"7 AS {n}" for n in names))
+    assert rows(enrich(posts, scorer), "polarity", *names) == [(-0.3, *[7] * len(names))]
+
+
+def test_a_repeated_lexicon_word_is_refused(lexicon):
+    with pytest.raises(ValueError, match="only once.*good"):
+        LexiconScorer(lexicon.union(lexicon.where("word = 'good'")))
+
+
 def test_a_lexicon_too_large_to_inline_is_joined(spark, odd_dir, lexicon):
     joined = LexiconScorer(lexicon, max_inline_words=3)
     scored = enrich(Inputs(spark, odd_dir).table("raw_posts"), joined)
