@@ -13,7 +13,6 @@ SHUFFLES = {
     scoring.clean_post_text: 0,
     scoring.tokenize_posts: 0,
     scoring.score_sentiment: 0,
-    scoring.sql_score_tweets: 0,
     evaluation.misclassified_posts: 0,
     intake.parse_post_times: 0,
     learning.hashed_term_counts: 0,
@@ -51,6 +50,12 @@ def test_one_scan_no_join_no_python_and_text_work_done_once(spark, odd_dir, quer
     assert plan.count("StructField(id,LongType") <= 1
 
 
+def test_sql_functions_expand_into_projections_of_which_one_does_the_text_work(spark, odd_dir):
+    plan = plan_of(scoring.sql_score_tweets(spark, odd_dir))
+    assert set(operators(plan)) == {"Scan", "ColumnarToRow", "Project"}
+    assert sum("array_remove(split(" in line for line in plan.splitlines()) == 1
+
+
 def test_invalid_rows_repeats_and_top_lists_are_cut_before_the_shuffle(spark, odd_dir):
     plan = plan_of(reports.top_posts_per_day(spark, odd_dir))
     assert "partial_min(" in plan and "row_number(), 5, Partial" in plan
