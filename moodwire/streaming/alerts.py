@@ -23,8 +23,6 @@ class NegativeAlerts:
     next batch may bring more of them. So an instant is judged as soon as any later message is seen,
     or by ``finish`` when the topic has ended.
 
-    Posts are first reduced to one row per rule and instant. A broker's clock counts milliseconds,
-    so the running counts of an hour cover at most 3.6 million rows, however many posts match.
     An hour's counts are kept for a day, for partitions that are read with a lag.
     """
 
@@ -54,12 +52,8 @@ class NegativeAlerts:
             (F.col("label") == "negative").cast("int").alias("negative_posts"),
             F.lit(False).alias("alerted"),
         )
-        instants = (
-            matches.unionByName(self._hours.read().drop("raised"))
-            .groupBy("rule_id", "window_start", "received_at")
-            .agg(*added_up(*_COUNT_COLUMNS), F.bool_or("alerted").alias("alerted"))
-        )
-        self._judge(batch.name, instants, max(batch.last_arrival_micros, self._clock()))
+        counts = matches.unionByName(self._hours.read().drop("raised"))
+        self._judge(batch.name, counts, max(batch.last_arrival_micros, self._clock()))
 
     def finish(self) -> None:
         """Judge the last instant too. Call this when no further message can share it."""
@@ -72,16 +66,14 @@ class NegativeAlerts:
     def _clock(self) -> int:
         return self._hours.facts().get("clock", BEFORE_ALL_MICROS)
 
-    def _judge(self, batch: str, instants: DataFrame, clock: int) -> None:
+    def _judge(self, batch: str, counts: DataFrame, clock: int) -> None:
         """Save each hour's counts with the alert that it has just raised, then append those."""
         if self._hours.last_batch() != batch:
-            self._hours.save(batch, self._hours_at(instants, clock), clock=clock)
+            self._hours.save(batch, self._hours_at(counts, clock), clock=clock)
         raised = self._hours.read().where(F.isnotnull("raised"))
         self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"))
 
-    def _hours_at(self, instants: DataFrame, clock: int) -> DataFrame:
-        so_far = Window.partitionBy("rule_id", "window_start").orderBy("received_at")
-        running = instants.withColumns({name: F.sum(name).over(so_far) for name in _COUNT_COLUMNS})
+    def _hours_at(self, counts: DataFrame, clock: int) -> DataFrame:
         negative = F.col("negative_posts")
         is_due = (
             (F.unix_micros("received_at") < clock)
@@ -89,6 +81,7 @@ class NegativeAlerts:
             & (2 * negative > F.col("total"))
         )
         alert = F.struct(F.col("received_at").alias("alert_at"), *_COUNT_COLUMNS)
+        running = _running_counts(counts)
         hours = running.groupBy("rule_id", "window_start").agg(
             *(F.max(name).alias(name) for name in ("received_at", *_COUNT_COLUMNS)),
             F.bool_or(F.col("alerted") | is_due).alias("alerted"),
@@ -96,3 +89,25 @@ class NegativeAlerts:
         )
         is_recent = F.unix_micros("window_start") > clock - micros(DAY)
         return hours.where(is_recent | F.isnotnull("raised"))
+
+
+def _running_counts(counts: DataFrame) -> DataFrame:
+    """For each rule and instant, the counts from the start of the hour up to that instant.
+
+    A busy hour is never sorted in one task. Each second runs through its own instants, and adds
+    the totals of the hour's earlier seconds.
+    """
+    second = ["rule_id", "window_start", "second"]
+    timed = counts.withColumn("second", F.unix_seconds("received_at"))
+    in_hour = Window.partitionBy("rule_id", "window_start").orderBy("second")
+    in_second = Window.partitionBy(*second).orderBy("received_at")
+    earlier = {
+        f"earlier_{name}": F.sum(name).over(in_hour) - F.col(name) for name in _COUNT_COLUMNS
+    }
+    seconds = timed.groupBy(*second).agg(*added_up(*_COUNT_COLUMNS)).withColumns(earlier)
+    instants = timed.groupBy(*second, "received_at").agg(
+        *added_up(*_COUNT_COLUMNS), F.bool_or("alerted").alias("alerted")
+    )
+    return instants.join(seconds.select(*second, *earlier), second).withColumns(
+        {name: F.col(f"earlier_{name}") + F.sum(name).over(in_second) for name in _COUNT_COLUMNS}
+    )
