@@ -87,10 +87,19 @@ def top_per_group(
     return frame.withColumn("place", place).where(F.col("place") <= size)
 
 
+def first_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
+    """The first ``size`` rows, in order. Each task keeps only its own first ones.
+
+    A limit ends in one partition anyway. Saying so keeps Spark from moving later projections below
+    it, which would turn it into a sort of the whole table.
+    """
+    return frame.orderBy(*order).limit(size).coalesce(1)
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     """The first ``size`` rows of the frame, numbered from 1 in ``place``."""
     place = F.row_number().over(Window.orderBy(*order))
-    return frame.orderBy(*order).limit(size).select(place.alias("place"), "*")
+    return first_rows(frame, order, size).select(place.alias("place"), "*")
 
 
 def in_even_ranges(frame: DataFrame, order: Sequence[Column | str], tasks: int) -> DataFrame:
@@ -103,8 +112,11 @@ def in_even_ranges(frame: DataFrame, order: Sequence[Column | str], tasks: int)
     return numbered.repartitionByRange(tasks, *order, "_position").drop("_position")
 
 
-def task_count(spark: SparkSession, work: int, least: int, most: int) -> int:
-    """How many tasks should share some work: one per core, each within ``least`` and ``most``."""
+def task_count(spark: SparkSession, work: int, least: int = 2000, most: int = 500_000) -> int:
+    """How many tasks should share some work: one per core, each within ``least`` and ``most``.
+
+    The defaults suit work that is counted in posts.
+    """
     busy_cores = min(spark.sparkContext.defaultParallelism, work // least)
     return max(1, busy_cores, math.ceil(work / most))
 

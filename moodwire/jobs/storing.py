@@ -11,8 +11,6 @@ from moodwire.sources.posts_table import IdSpan, PostStore, cluster_by_time
 
 ARCHIVE_BATCH_PREFIX = "archive-"
 MAX_BROADCAST_IDS = 2_000_000
-_POSTS_WORTH_A_TASK = 2000
-_MAX_POSTS_PER_TASK = 500_000
 
 
 @dataclass(frozen=True)
@@ -95,5 +93,4 @@ def claim_posts(
         .selectExpr("id", *(f"post.{name}" for name in columns), "is_ours IS NULL AS is_new")
     )
     # The number is given because Spark does not adapt the last shuffle of a frame that is cached.
-    tasks = task_count(valid.sparkSession, offer.valid, _POSTS_WORTH_A_TASK, _MAX_POSTS_PER_TASK)
-    return cluster_by_time(claimed, tasks)
+    return cluster_by_time(claimed, task_count(valid.sparkSession, offer.valid))

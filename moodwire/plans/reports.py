@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodwire.frames import first_rows
 from moodwire.functions.times import HOUR
 from moodwire.operators import summaries, trends, vocabulary
 from moodwire.operators.scoring import enrich
@@ -52,7 +53,7 @@ def adhoc_sql_report(
 def preview_posts(spark: SparkSession, data_dir: str, size: int = 10) -> DataFrame:
     """Cleaned text, tokens and label of the stored posts with the lowest ids."""
     inputs = Inputs(spark, data_dir)
-    posts = enrich(archive_texts(inputs).orderBy("id").limit(size), lexicon_scorer(inputs))
+    posts = enrich(first_rows(archive_texts(inputs), ["id"], size), lexicon_scorer(inputs))
     return posts.select("id", "clean_text", F.array_join("tokens", ",").alias("tokens"), "label")
 
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodwire.frames import cached, in_even_ranges, task_count
+from moodwire.frames import cached, first_rows, in_even_ranges, task_count
 from moodwire.jobs.publishing import publish
 from moodwire.operators.intake import DELIVERY_ORDER, normalize_tweets
 from moodwire.operators.scoring import Scorer
@@ -23,9 +23,6 @@ logger = logging.getLogger(__name__)
 DEFAULT_CAP = 1000
 NO_CAP = 0
 
-_POSTS_WORTH_A_TASK = 5000
-_MAX_POSTS_PER_TASK = 1_000_000
-
 
 def tweet_feed(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The stream of tweet records that a feed client lands in a folder, as Parquet or JSON."""
@@ -104,6 +101,6 @@ def _first_deliveries(posts: DataFrame, room: int | None) -> DataFrame:
     """As many posts as there is room for, in order of arrival from task to task and within each."""
     count = posts.count()
     if room is not None and count > room:
-        return posts.orderBy(*DELIVERY_ORDER).limit(room)
-    tasks = task_count(posts.sparkSession, count, _POSTS_WORTH_A_TASK, _MAX_POSTS_PER_TASK)
+        return first_rows(posts, DELIVERY_ORDER, room)
+    tasks = task_count(posts.sparkSession, count)
     return in_even_ranges(posts, DELIVERY_ORDER, tasks).sortWithinPartitions(*DELIVERY_ORDER)

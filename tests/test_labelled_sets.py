@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import PySparkException
 
 from moodwire.jobs.accuracy import check_accuracy
+from moodwire.operators.evaluation import first_posts
 from moodwire.operators.generators import Pools, labelled_corpus, load_test_posts
 from moodwire.operators.scoring import LexiconScorer
 from moodwire.plans import evaluation
@@ -113,6 +114,12 @@ def test_a_malformed_line_aborts_the_read(spark, tmp_path, line):
         read_labelled(spark, write_lines(tmp_path, '{"id": 1}', line)).count()
 
 
+@pytest.mark.parametrize("size", [1, 7, 99, 100, 101])
+def test_the_sample_is_the_lowest_ids(spark, size):
+    ids = spark.range(0, 100, 1, 4).selectExpr("(id * 37) % 100 - 50 AS id")
+    assert rows(first_posts(ids, size)) == [(n,) for n in range(-50, 50)][:size]
+
+
 def test_the_check_passes_at_the_target_and_only_warns_below(spark, scorer, tmp_path, caplog):
     texts = ["good"] * 7 + ["bad"] * 4
     posts = [{"id": n, "text": text, "expected_label": "positive"} for n, text in enumerate(texts)]

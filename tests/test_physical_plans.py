@@ -62,6 +62,17 @@ def test_invalid_rows_repeats_and_top_lists_are_cut_before_the_shuffle(spark, od
     assert "PushedFilters: [IsNotNull(id), IsNotNull(text)]" in plan
 
 
+@pytest.mark.parametrize(
+    "query",
+    [reports.preview_posts, evaluation.sample_accuracy, evaluation.first_misclassifications],
+    ids=lambda query: query.__name__,
+)
+def test_the_first_rows_are_found_without_a_sort_and_before_scoring(spark, odd_dir, query):
+    plan = plan_of(query(spark, odd_dir))
+    assert "rangepartitioning" not in plan
+    assert plan.index(") TakeOrderedAndProject") < plan.index("array_remove(split(")
+
+
 def test_only_the_needed_columns_are_read(spark, odd_dir):
     assert "payload" not in plan_of(intake.topic_offset_audit(spark, odd_dir))
     read = "ReadSchema: struct<text:string,expected_label:string>"
