@@ -100,3 +100,12 @@ def test_settings_come_from_configuration_and_do_not_show_the_password(spark, mo
     assert '"id" BIGINT NOT NULL PRIMARY KEY' in table and '"tokens" TEXT[]' in table
     with pytest.raises(ValueError, match="plain table name"):
         PostsDatabase(spark, replace(configured, table="posts; --"))
+
+
+def test_postgresql_is_not_sent_the_nul_character(spark, scorer, monkeypatch):
+    sent = []
+    monkeypatch.setattr(PostsDatabase, "_insert", lambda _, frame: sent.append(frame))
+    # The address is made up for this test, and is never contacted.
+    database = PostsDatabase(spark, DatabaseSettings("jdbc:postgresql://db.example/moods"))
+    database.append(enrich(posts_frame(spark, (1, "a\0b", "c\0")), scorer), "one")
+    assert rows(sent[0], "text", "username", "tokens") == [("a�b", "c�", ["a", "b"])]
