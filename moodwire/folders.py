@@ -47,11 +47,18 @@ class Folder:
         """The bytes in all files below this path."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
 
+    def uri(self) -> str:
+        """The path with its scheme, which means the same place on every machine."""
+        return self._system.makeQualified(self._hadoop_path).toUri().toString()
+
     def write_text(self, name: str, text: str) -> None:
+        self.write_bytes(name, text.encode())
+
+    def write_bytes(self, name: str, content: bytes) -> None:
         """Write a small new file in this folder."""
         stream = self._system.create((self / name)._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

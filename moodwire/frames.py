@@ -8,11 +8,16 @@ from functools import cache
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from moodwire.folders import materialize
+
+# Rows of a few numbers each take some tens of megabytes as a hash table at this count.
+BROADCAST_ROWS = 500_000
+
 
 @cache
 def parse_schema(schema: str) -> StructType:
@@ -40,6 +45,19 @@ def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> Data
     return frame if rows else frame.limit(0)
 
 
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Mark a written table of narrow rows for a broadcast join, if a count shows it to be small."""
+    return F.broadcast(frame) if frame.count() <= BROADCAST_ROWS else frame
+
+
+def unused_name(frame: DataFrame, name: str) -> str:
+    """A name for a working column that none of the frame's columns has, in any case."""
+    taken = {column.lower() for column in frame.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def with_computed(frame: DataFrame, name: str, expression: Column) -> DataFrame:
     """Add a costly column so that it is evaluated once per row.
 
@@ -102,14 +120,41 @@ def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> Data
     return first_rows(frame, order, size).select(place.alias("place"), "*")
 
 
-def in_even_ranges(frame: DataFrame, order: Sequence[Column | str], tasks: int) -> DataFrame:
+def in_even_ranges(
+    frame: DataFrame, order: Sequence[Column | str], tasks: int | None = None
+) -> DataFrame:
     """Partition rows into consecutive ranges of ``order``, splitting masses of copies as well.
 
     Copies are told apart by their position, so the rows must come straight from files or a topic,
-    which a repeated task reads in the same order.
+    which a repeated task reads in the same order. Without ``tasks``, Spark chooses their number.
+    """
+    position = unused_name(frame, "_position")
+    numbered = frame.withColumn(position, F.monotonically_increasing_id())
+    return numbered.repartitionByRange(*([tasks] if tasks else []), *order, position).drop(position)
+
+
+def with_running_total(
+    frame: DataFrame, name: str, amount: Column, order: Sequence[Column | str], group: str = ""
+) -> DataFrame:
+    """Add the sum of ``amount`` over the earlier rows of the frame, or of the row's ``group``.
+
+    No task sees a whole group: rows are cut into ranges, each range is summed, and a row adds the
+    ranges before its own. The ranges are written down, because they come from a sample.
     """
-    numbered = frame.withColumn("_position", F.monotonically_increasing_id())
-    return numbered.repartitionByRange(tasks, *order, "_position").drop("_position")
+    part, before = unused_name(frame, "part"), unused_name(frame, "before")
+    keys = [group] if group else []
+    ranged = in_even_ranges(frame, [*keys, *order])
+    ranged = materialize(ranged.withColumn(part, F.struct(*keys, F.spark_partition_id())))
+    earlier_parts = Window.partitionBy(*(F.col(part)[key] for key in keys)).orderBy(part)
+    earlier_rows = Window.partitionBy(part).orderBy(*order)
+
+    def sum_before(column: Column, window: WindowSpec) -> Column:
+        return F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, 0)) - column
+
+    totals = ranged.groupBy(part).agg(F.sum(amount).alias(before))
+    starts = totals.withColumn(before, sum_before(F.col(before), earlier_parts))
+    total = F.col(before) + sum_before(amount, earlier_rows)
+    return ranged.join(starts, part).withColumn(name, total).drop(part, before)
 
 
 def task_count(spark: SparkSession, work: int, least: int = 2000, most: int = 500_000) -> int:
