@@ -51,9 +51,7 @@ def format_conversations(turns: DataFrame, part_bytes: int = PART_BYTES) -> Data
         "turn",
         *(F.coalesce(F.make_valid_utf8(name), F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER)))
-    parts = _with_parts(rows, part_bytes).groupBy("conv_id", "part").agg(ordered.alias("turns"))
-    blocks = parts.withColumn("blocks", _merge_roles(F.col("turns")))
+    blocks = _collect_parts(rows, part_bytes).withColumn("blocks", _merge_roles(F.col("turns")))
     spelled = F.transform("marked", lambda turn: F.concat(turn.before, turn.text, turn.after))
     return blocks.withColumn("marked", F.flatten(F.transform("blocks", _mark_turns))).select(
         "conv_id",
@@ -118,19 +116,23 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _control_starts(backslashes=1) + r"\\", "$1")
 
 
-def _with_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
-    """Number the parts. Only the turns of oversized conversations need a running total."""
+def _collect_parts(rows: DataFrame, part_bytes: int) -> DataFrame:
+    """The sorted ``turns`` of each part. Only oversized conversations need a running total."""
+    turns = F.sort_array(F.collect_list(F.struct(*_TURN_ORDER))).alias("turns")
+
+    def in_one_part(short_rows: DataFrame) -> DataFrame:
+        return short_rows.groupBy("conv_id").agg(turns).withColumn("part", F.lit(0).cast("bigint"))
+
     size = F.octet_length("text").cast("bigint") + F.octet_length("role") + _TURN_BYTES
     sizes = rows.groupBy(F.col("conv_id").alias("long_id")).agg(F.sum(size).alias("size"))
     long_ids = materialize(sizes.where(F.col("size") > part_bytes).select("long_id"))
-    whole = rows.withColumn("part", F.lit(0).cast("bigint"))
     if long_ids.isEmpty():
-        return whole
+        return in_one_part(rows)
     long_ids, is_long = broadcast_if_few(long_ids), F.col("conv_id").eqNullSafe(F.col("long_id"))
     long_rows = materialize(rows.join(long_ids, is_long, "left_semi"))
     placed = with_running_total(long_rows, "offset", size, _TURN_ORDER, group="conv_id")
-    parted = placed.withColumn("part", F.expr(f"offset div {part_bytes}")).drop("offset")
-    return whole.join(long_ids, is_long, "left_anti").unionByName(parted)
+    parts = placed.groupBy("conv_id", F.expr(f"offset div {part_bytes}").alias("part")).agg(turns)
+    return in_one_part(rows.join(long_ids, is_long, "left_anti")).unionByName(parts)
 
 
 def _merge_roles(turns: Column) -> Column:
