@@ -68,9 +68,7 @@ def _check_ip(value: str) -> int:
 
 
 def _check_card(value: str) -> int:
-    """A wrong check digit is no evidence against: a mistyped number gives as much away."""
-    digits = digits_of(value)
-    return _vote(passes_luhn(digits), len(set(digits)) <= 3)
+    return 1 if passes_luhn(digits_of(value)) else -1
 
 
 def _check_account(value: str) -> int:
@@ -81,9 +79,9 @@ def _check_account(value: str) -> int:
 
 
 def _check_secret(value: str) -> int:
-    """Random keys change between letters and digits often, and words and paths do not."""
-    changes = len(re.findall(r"[A-Za-z][0-9]|[0-9][A-Za-z]", value))
-    return _vote(changes >= 4, changes == 0 or len(set(value)) < 6)
+    """Against words and filler. Looking random is no evidence for a key, since digests do too."""
+    mixes_letters_and_digits = re.search(r"[A-Za-z][0-9]|[0-9][A-Za-z]", value)
+    return _vote(False, not mixes_letters_and_digits or len(set(value)) < 6)
 
 
 @dataclass(frozen=True)
@@ -124,7 +122,7 @@ KINDS = (
     Kind(
         "card",
         r"\b[0-9]{4}(?:[ -]?[0-9]){9,15}\b",
-        r"\b(?:[0-9]{16}|[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
+        r"\b(?:[0-9]{4}(?:[ .-][0-9]{4}){3}|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5})\b",
         "amex card carte credit debit karte mastercard tarjeta visa",
         check=_check_card,
         gazetteer=_has_prefix(CARD_PREFIXES),
