@@ -1,12 +1,9 @@
 """SentencePiece encoding and decoding for merge-type (BPE) vocabularies.
 
-A text starts as single characters. Every adjacent pair whose concatenation is a piece waits in an
-agenda that is ordered by that piece's score, the leftmost first among equals. The best pair is
-merged and its two new neighbourhoods join the agenda, until it is empty.
+Texts are cut into words, and each distinct word is merged once; see ``pair_agenda``.
 """
 
 from functools import cached_property
-from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +13,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moodwire.llm.batches import batch_udf, struct_of, whole_text, with_fields
+from moodwire.llm.pair_agenda import ShortWordAgendas, merge_symbols
 from moodwire.llm.vocabulary import CACHED_SLICE_BYTES, WordCache, read_tokenizer
 from moodwire.llm.words import TextBytes, Words, lists_of, offsets_of
 
@@ -56,32 +54,6 @@ def round_trip(docs: DataFrame, model_path: str, check: bool = True) -> DataFram
     return with_fields(docs, both(whole_text()))
 
 
-def merge_symbols(word: str, ranks: dict[str, int]) -> list[str]:
-    """The symbols that are left of a word once no neighbours form a piece. Rank 0 merges first."""
-    size = len(word)
-    rank_of = ranks.get
-    # A symbol is known by where it starts. One that was merged into its left neighbour has no end.
-    end_of = list(range(1, size + 2))
-    previous = list(range(-1, size))
-    agenda = [
-        (rank, left, left + 1, left + 2)
-        for left in range(size - 1)
-        if (rank := rank_of(word[left : left + 2])) is not None
-    ]
-    heapify(agenda)
-    while agenda:
-        _, left, right, end = heappop(agenda)
-        if end_of[left] != right or end_of[right] != end:
-            continue
-        end_of[left], end_of[right], previous[end] = end, None, left
-        before = previous[left]
-        if before >= 0 and (rank := rank_of(word[before:end])) is not None:
-            heappush(agenda, (rank, before, left, end))
-        if end < size and (rank := rank_of(word[left : end_of[end]])) is not None:
-            heappush(agenda, (rank, left, end, end_of[end]))
-    return [word[start:end] for start, end in enumerate(end_of[:size]) if end]
-
-
 class PieceCodec:
     """Encodes and decodes Arrow batches. The library reads the model file and normalises texts."""
 
@@ -133,6 +105,12 @@ class PieceCodec:
         return Words.cut_at(texts, marks[opens_run & self._pieces_stay_in_words])
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        short, short_ids = self._short_words.encode(words)
+        others = np.delete(np.arange(len(words)), short)
+        ids = pa.concat_arrays([short_ids, self._encode_one_by_one(words.take(others))])
+        return ids.take(np.argsort(np.concatenate([short, others])))
+
+    def _encode_one_by_one(self, words: pa.Array) -> pa.ListArray:
         ranks, id_of = self._ranks, self._id_of
         ids, offsets = [], [0]
         for word in words.to_numpy(zero_copy_only=False):
@@ -164,6 +142,12 @@ class PieceCodec:
     def _cache(self) -> WordCache:
         return WordCache(self._encode_words)
 
+    @cached_property
+    def _short_words(self) -> ShortWordAgendas:
+        # An ASCII character without a piece, such as the line break, is a single byte piece.
+        single_bytes = {chr(byte): one for byte, one in self._byte_ids.items() if byte < 0x80}
+        return ShortWordAgendas(single_bytes | self._id_of, self._ranks)
+
     @cached_property
     def _pieces(self) -> list[str]:
         return self._library.id_to_piece(list(range(self._library.get_piece_size())))

@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 
 from moodwire.frames import small_frame
 from moodwire.llm import pieces, queries
-from moodwire.llm.pieces import PieceCodec, decode_pieces, encode_pieces, merge_symbols
+from moodwire.llm.pair_agenda import merge_symbols
+from moodwire.llm.pieces import PieceCodec, decode_pieces, encode_pieces
 from moodwire.llm.vocabulary import WordCache, read_tokenizer
 from moodwire.llm.words import TextBytes, Words
 from tests.helpers import rows
@@ -50,7 +51,7 @@ def test_any_ids_are_decoded_as_by_the_library(codec, ids):
 def test_a_difference_from_the_library_fails(piece_model, monkeypatch):
     monkeypatch.setattr(pieces, "merge_symbols", lambda word, ranks: list(word))
     with pytest.raises(ValueError, match="differ"):
-        PieceCodec(read_tokenizer(piece_model)).encode(pa.array(["the"]))
+        PieceCodec(read_tokenizer(piece_model)).encode(pa.array(["the" * 20]))
 
 
 def test_null_ids_and_broken_utf8_have_a_text(spark, piece_model):
