@@ -2,14 +2,17 @@
 
 import zlib
 from collections import Counter
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
+from moodwire.frames import BROADCAST_ROWS
 
 MAX_INLINE_WORDS = 50_000
 MAX_INLINE_BYTES = 4 * 2**20
+MAX_BROADCAST_BYTES = 64 * 2**20
 _WORDS_PER_BUCKET = 2
 _SALTS = 64
 
@@ -19,65 +22,71 @@ class TokenLookup:
 
     A table within the size limits travels with the plan as a constant. The lookup is then part of
     the row's own projection: it needs no shuffle and no row key, and it runs on a stream. A larger
-    table is joined instead, with the same result.
+    table is joined instead, with the same result, wherever a join is possible. Inside a SQL
+    function or directly on a stream it is not, so there a table of any size is a constant.
     """
 
     def __init__(self, table: DataFrame, max_inline_words: int = MAX_INLINE_WORDS):
         self._table = table.select("word", "value")
+        self._entries = table.select("word", F.to_json(F.create_map("word", "value")).alias("json"))
         self.value_type = table.schema["value"].dataType.simpleString()
-        self._buckets = self._collect_buckets(max_inline_words)
+        first = self._entries.take(max_inline_words + 1)
+        size = sum(len(entry.json.encode()) for entry in first)
+        self._is_small = len(first) <= max_inline_words and size <= MAX_INLINE_BYTES
+        if self._is_small:
+            self._buckets = _in_buckets(first)
 
     def attach(self, posts: DataFrame, tokens: str, output: str) -> DataFrame:
         """Add the array ``output``: for each of the ``tokens`` its value, or null."""
-        if self._buckets is None:
-            return self._attach_by_join(posts, tokens, output)
-        return posts.withColumn(output, F.expr(self.inline_sql(tokens)))
+        if self._is_small or posts.isStreaming:
+            return posts.withColumn(output, F.expr(self.inline_sql(tokens)))
+        return self._attach_by_join(posts, tokens, output)
 
     def inline_sql(self, tokens: str) -> str:
         """The lookup as SQL over an array of tokens, which SQL functions can hold too."""
-        if self._buckets is None:
-            raise ValueError("the word table is too large to be part of a SQL function")
-        constant = f"from_json({sql_string(self._json())}, {sql_string(self._type())})"
+        json = "[" + ",".join("{" + ",".join(bucket) + "}" for bucket in self._buckets) + "]"
+        json_type = f"array<map<string, {self.value_type}>>"
+        constant = f"from_json({sql_string(json)}, {sql_string(json_type)})"
         bucket = f"CAST(crc32(CAST(token AS BINARY)) % {len(self._buckets)} AS INT)"
         return f"transform({tokens}, token -> {constant}[{bucket}][token])"
 
-    def _collect_buckets(self, max_words: int) -> list[list[str]] | None:
-        """The table as JSON members, spread over buckets by checksum; None if it is too large.
-
-        Spark searches a map from its first key to its last. With many tiny maps in place of one,
-        a lookup takes the same time whatever the number of words.
-        """
-        entry = F.to_json(F.create_map("word", "value"))
-        rows = self._table.select("word", entry).limit(max_words + 1).collect()
-        size = sum(len(json.encode()) for _, json in rows)
-        if len(rows) > max_words or size > MAX_INLINE_BYTES:
-            return None
-        if repeated := [word for word, n in Counter(word for word, _ in rows).items() if n > 1]:
-            raise ValueError(f"a word may stand only once in the table: {repeated[:10]}")
-        buckets = [[] for _ in range(len(rows) // _WORDS_PER_BUCKET + 1)]
-        for word, json in sorted(rows):
-            buckets[zlib.crc32(word.encode()) % len(buckets)].append(json[1:-1])
-        return buckets
-
-    def _json(self) -> str:
-        return "[" + ",".join("{" + ",".join(bucket) + "}" for bucket in self._buckets) + "]"
-
-    def _type(self) -> str:
-        return f"array<map<string, {self.value_type}>>"
+    @cached_property
+    def _buckets(self) -> list[list[str]]:
+        return _in_buckets(self._entries.collect())
+
+    @cached_property
+    def _fits_a_broadcast(self) -> bool:
+        words, size = self._entries.agg(F.count("*"), F.sum(F.octet_length("json"))).first()
+        return words <= BROADCAST_ROWS and size <= MAX_BROADCAST_BYTES
 
     def _attach_by_join(self, posts: DataFrame, tokens: str, output: str) -> DataFrame:
-        if posts.isStreaming:
-            raise ValueError("a word table of this size must be applied to a stream batch by batch")
         # Written out, so that both sides of the last join see the same keys even after a retry.
         keyed = materialize(posts.withColumn("_row", F.monotonically_increasing_id()))
         words = keyed.select("_row", F.posexplode(tokens).alias("position", "word"))
-        found = salted_join(words, self._table, "word", spread_by="_row", how="left")
+        if self._fits_a_broadcast:
+            found = words.join(F.broadcast(self._table), "word", "left")
+        else:
+            found = salted_join(words, self._table, "word", spread_by="_row", how="left")
         in_order = F.sort_array(F.collect_list(F.struct("position", "value")))["value"]
         values = found.groupBy("_row").agg(in_order.alias(output))
         attached = keyed.join(values, "_row", "left").drop("_row")
         return attached.withColumn(output, F.coalesce(output, F.array()))
 
 
+def _in_buckets(entries: list[Row]) -> list[list[str]]:
+    """Words and their JSON objects as members, spread over buckets by checksum.
+
+    Spark searches a map from its first key to its last. With many tiny maps in place of one, a
+    lookup takes the same time whatever the number of words.
+    """
+    if repeated := [word for word, n in Counter(word for word, _ in entries).items() if n > 1]:
+        raise ValueError(f"a word may stand only once in the table: {repeated[:10]}")
+    buckets = [[] for _ in range(len(entries) // _WORDS_PER_BUCKET + 1)]
+    for word, json in sorted(entries):
+        buckets[zlib.crc32(word.encode()) % len(buckets)].append(json[1:-1])
+    return buckets
+
+
 def salted_join(
     rows: DataFrame, table: DataFrame, key: str, spread_by: str, how: str = "inner"
 ) -> DataFrame:

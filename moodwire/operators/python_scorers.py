@@ -13,8 +13,6 @@ from moodwire.operators.scoring import Scorer
 
 logger = logging.getLogger(__name__)
 
-MAX_PYTHON_WORDS = 1_000_000
-
 ScoreFunction = Callable[[str], tuple[float, float]]
 """From a cleaned text to its polarity and subjectivity."""
 
@@ -67,16 +65,16 @@ def term_balance(lexicon: DataFrame) -> ScoreFunction:
     """A plain Python scoring function for ``python_scorer``, which counts good and bad terms.
 
     Polarity is their difference over their sum, and subjectivity is their share of the tokens.
-    Modifiers and negators are ignored. A text with neither kind of term raises an error.
+    Modifiers and negators are ignored. A text with neither kind of term raises an error. The
+    words are broadcast, so a worker gets them once and not with every task.
     """
     polarity = F.col("polarity")
     terms = lexicon.where((F.col("kind") == "term") & (polarity != 0))
-    is_good = dict(terms.select("word", polarity > 0).take(MAX_PYTHON_WORDS + 1))
-    if len(is_good) > MAX_PYTHON_WORDS:
-        raise ValueError("the lexicon is too large to copy to every worker; use LexiconScorer")
+    words = dict(terms.select("word", polarity > 0).toLocalIterator())
+    shared = lexicon.sparkSession.sparkContext.broadcast(words)
 
     def score(text: str) -> tuple[float, float]:
-        tokens = text.split(" ")
+        tokens, is_good = text.split(" "), shared.value
         verdicts = [is_good[token] for token in tokens if token in is_good]
         if not verdicts:
             raise ValueError("no term with a polarity")
