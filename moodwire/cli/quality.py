@@ -93,17 +93,24 @@ def _training_option(parser: ArgumentParser) -> None:
         help="share of the features to try at each node",
     )
     parser.add_argument(
-        "--min-leaf-share",
-        type=float,
-        default=ForestSettings.min_leaf_share,
-        help="share of the training posts that a leaf must hold",
+        "--min-leaf-posts",
+        type=int,
+        default=ForestSettings.min_leaf_posts,
+        help="training posts that a leaf must hold",
+    )
+    parser.add_argument(
+        "--max-fit-posts",
+        type=int,
+        default=ForestSettings.max_fit_posts,
+        help="training posts to grow the trees on; each takes 40 kB of the executors' memory",
     )
 
 
 def _settings(args: Namespace, **shape: int) -> ForestSettings:
     return ForestSettings(
         feature_share=args.feature_share,
-        min_leaf_share=args.min_leaf_share,
+        min_leaf_posts=args.min_leaf_posts,
+        max_fit_posts=args.max_fit_posts,
         seed=args.seed,
         **shape,
     )
