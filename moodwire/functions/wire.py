@@ -4,6 +4,8 @@ On the wire ``username`` is called ``user`` and ``posted_at`` is ISO text called
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -49,17 +51,66 @@ def decode_post(text: Column, extra_keys: Sequence[str] = ()) -> Column:
     Missing keys are null, unknown keys are ignored, and of a repeated key the last counts. Under a
     text key, any other value is read as its JSON text.
     """
-    text_fields = [f"{key} string" for key in (*_TEXT_KEYS, *extra_keys)]
+    text_keys = (*_TEXT_KEYS, *extra_keys)
+    text_fields = [f"{key} string" for key in text_keys]
     number_fields = [f"{key} bigint" for key in _NUMBER_KEYS]
 
     def post_if_sound(parsed: Column) -> Column:
-        whole = (F.size(parsed.posts) == 1) & (~text.contains("]") | _is_one_value(text))
         well_typed = parsed.error.isNull() | _last_numbers_are_integers(text, text_fields)
-        return F.when(whole & well_typed, F.get(parsed.posts, 0))
+        post = _with_exact_fractions(F.get(parsed.posts, 0), text, text_keys)
+        return F.when(_is_whole(parsed, text) & well_typed, post)
 
     return _using(_parse_enveloped(text, [*number_fields, *text_fields]), post_if_sound)
 
 
+def decode_damaged_post(text: Column) -> Column:
+    """Like ``decode_post``, but an id may be a string of digits, and an unusable count is null."""
+    text_fields = [f"{key} string" for key in _TEXT_KEYS]
+
+    def integer(value: Column) -> Column:
+        return F.when(F.schema_of_variant(value) == "BIGINT", value.cast("bigint"))
+
+    def repaired(texts: Column, numbers: Column) -> Column:
+        id_type, spelled = F.schema_of_variant(numbers.id), numbers.id.try_cast("string")
+        is_quoted = (id_type == "STRING") & spelled.rlike(r"\A[0-9]+\z")
+        post_id = F.when(is_quoted, spelled.try_cast("bigint")).otherwise(integer(numbers.id))
+        counts = (integer(numbers[key]).alias(key) for key in _NUMBER_KEYS[1:])
+        post = F.struct(post_id.alias("id"), *counts, *(texts[k].alias(k) for k in _TEXT_KEYS))
+        return F.when(post_id.isNotNull() | id_type.isNull() | (id_type == "VOID"), post)
+
+    def post_if_whole(parsed: Column) -> Column:
+        texts = _with_exact_fractions(F.get(parsed.posts, 0), text, _TEXT_KEYS)
+        numbers = _parse_enveloped(text, [f"{key} variant" for key in _NUMBER_KEYS]).posts
+        post = F.get(F.zip_with(F.array(texts), numbers, repaired), 0)
+        return F.when(_is_whole(parsed, text) & parsed.error.isNull() & texts.isNotNull(), post)
+
+    return _using(_parse_enveloped(text, text_fields), post_if_whole)
+
+
+def _is_whole(parsed: Column, text: Column) -> Column:
+    return (F.size(parsed.posts) == 1) & (~text.contains("]") | _is_one_value(text))
+
+
+def _with_exact_fractions(post: Column, text: Column, keys: Sequence[str]) -> Column:
+    """Give a fraction or a power of ten under a text key the digits that it has in the payload.
+
+    The parser passes such a number through a double. The few payloads concerned are read again,
+    with those numbers put in quotes.
+    """
+    through_double = {key: post[key].rlike(r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity")') for key in keys}
+    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)({number})', '$1"$2"')
+
+    def restored(parsed: Column) -> Column:
+        exact, result = F.get(parsed.posts, 0), post
+        for key, is_affected in through_double.items():
+            result = result.withField(key, F.when(is_affected, exact[key]).otherwise(post[key]))
+        return result
+
+    again = _using(_parse_enveloped(quoted, [f"{key} string" for key in keys]), restored)
+    return F.when(reduce(or_, through_double.values()), again).otherwise(post)
+
+
 def _parse_enveloped(text: Column, fields: Sequence[str]) -> Column:
     """Parse a payload inside an array, since ``from_json`` overlooks what follows a first value."""
     envelope = F.concat(F.lit('{"posts":['), text, F.lit("]}"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.frames import first_per_key, with_computed
 from moodwire.functions.times import parse_time
-from moodwire.functions.wire import decode_post, payload_text
+from moodwire.functions.wire import decode_damaged_post, decode_post, payload_text
 from moodwire.schemas import MAX_USERNAME_LENGTH, POST_COLUMNS
 
 MESSAGE_ORDER = ("received_at", "partition_id", "msg_offset")
@@ -47,6 +47,25 @@ def check_messages(messages: DataFrame) -> DataFrame:
     return checked.select(*MESSAGE_ORDER, *POST_COLUMNS, "reason", payload)
 
 
+def repair_messages(messages: DataFrame) -> DataFrame:
+    """Put the post in place of each ``payload``, with the ``reason`` to reject it despite repairs.
+
+    An id that is a string of digits counts as that number. A count that is no 64-bit integer, and a
+    user name that is too long, become null.
+    """
+    texts = messages.withColumn("_json", payload_text(F.col("payload")))
+    user = F.col("_post.user")
+    posts = with_computed(texts, "_post", decode_damaged_post(F.col("_json"))).withColumns(
+        {name: F.col("_post")[name] for name in ("id", "text", "like_count", "retweet_count")}
+        | {
+            "username": F.when(F.length(user) <= MAX_USERNAME_LENGTH, user),
+            "posted_at": parse_time(F.col("_post.timestamp")),
+        }
+    )
+    reason = F.when(F.isnull("_post"), "corrupt").otherwise(_broken_constraint())
+    return posts.withColumn("reason", reason).drop("payload", "_json", "_post")
+
+
 def check_posts(posts: DataFrame) -> DataFrame:
     """Add the ``reason`` to reject each post; it is null for a valid one."""
     return posts.withColumn("reason", _broken_constraint())

@@ -83,6 +83,9 @@ SOUND = {
     b'{"id": "x", "id": 2, "like_count": null}': (2, None, None),
     b'{"id": 1, "text": true, "user": [1,2]}': (1, "true", "[1,2]"),
     b'{"id": 1, "text": " \\ud83d\\udc4d\\n\\"", "user": ""}': (1, ' 👍\n"', ""),
+    b'{"text": 12345678901234567890.25, "user":1e400}': (None, "12345678901234567890.25", "1e400"),
+    b'{"text": 2.5, "user": {"text":1.5}, "text": -1.50}': (None, "-1.50", '{"text":1.5}'),
+    b'{"text": "1.5 \\"user\\": 2.50", "user": 2.50}': (None, '1.5 "user": 2.50', "2.50"),
 }
 
 
