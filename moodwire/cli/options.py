@@ -67,7 +67,7 @@ def warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     settings = DatabaseSettings.configured(spark)
     if settings is None:
         raise SystemExit("--database needs MOODWIRE_JDBC_URL or spark.moodwire.jdbc.url")
-    return Warehouse(spark, args.warehouse, PostsDatabase(spark, settings))
+    return Warehouse(spark, args.warehouse, PostsDatabase(spark, settings, args.warehouse))
 
 
 def lexicon_option(parser: ArgumentParser) -> None:

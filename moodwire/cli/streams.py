@@ -19,8 +19,10 @@ from moodwire.cli.options import (
 )
 from moodwire.jobs import publishing
 from moodwire.operators.generators import load_test_posts
+from moodwire.operators.sql_surface import SAMPLE_CHECKS, register_views
 from moodwire.operators.tracking import DEFAULT_KEYWORDS
 from moodwire.sources.starter import STARTER_POOLS
+from moodwire.streaming import rehearsal
 from moodwire.streaming.alerts import NegativeAlerts
 from moodwire.streaming.capture import DEFAULT_CAP, run_live, start_capture, tweet_feed
 from moodwire.streaming.closed_windows import ClosedWindows
@@ -62,12 +64,15 @@ def add_commands(commands) -> None:
     parser = add_command(commands, show, warehouse_option, output_option)
     parser.add_argument("table", choices=FOLLOWERS | MONITORS)
 
-    parser = add_command(commands, publish, topic_option)
+    parser = add_command(commands, publish, topic_option, _unsent_option)
     parser.add_argument("--source", required=True, help="Parquet table of posts")
 
-    parser = add_command(commands, load_test, topic_option)
-    parser.add_argument("--size", type=int, default=100_000, help="number of posts")
-    parser.add_argument("--seed", type=int, default=0, help="the same seed draws the same posts")
+    add_command(commands, load_test, topic_option, _unsent_option, _load_option)
+
+    parser = add_command(
+        commands, rehearse, topic_option, warehouse_option, scorer_option, _load_option
+    )
+    parser.add_argument("--checkpoint", required=True, help="folder from which a restart resumes")
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -78,7 +83,8 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     job = start_ingest(topic.stream(), warehouse, args.checkpoint, scorer, trigger, followers)
     _wait(job)
     if args.throughput:
-        throughput_report(job, warehouse, topic.read()).orderBy("batch_id").show(100)
+        report = throughput_report(job, warehouse, topic.read()).orderBy("batch_id")
+        report.show(report.count())
 
 
 def capture(spark: SparkSession, args: Namespace) -> None:
@@ -119,13 +125,34 @@ def show(spark: SparkSession, args: Namespace) -> None:
 def publish(spark: SparkSession, args: Namespace) -> None:
     """Publish a table of posts to the topic."""
     posts = options.read_table(spark, args.source, schemas.POST)
-    publishing.publish(posts, options.topic(spark, args))
+    publishing.publish(posts, options.topic(spark, args), unsent_path=args.unsent)
 
 
 def load_test(spark: SparkSession, args: Namespace) -> None:
     """Publish synthetic posts to the topic."""
     posts = load_test_posts(spark, args.size, STARTER_POOLS, seed=args.seed)
-    publishing.publish(posts, options.topic(spark, args))
+    publishing.publish(posts, options.topic(spark, args), unsent_path=args.unsent)
+
+
+def rehearse(spark: SparkSession, args: Namespace) -> None:
+    """Publish synthetic posts, ingest them, and show that the summary counts every one."""
+    topic, warehouse = options.topic(spark, args), options.warehouse(spark, args)
+    scorer, size = options.scorer(spark, args), args.size
+    print(rehearsal.rehearse(spark, topic, warehouse, args.checkpoint, scorer, size, args.seed))
+    register_views(warehouse.posts.read())
+    for statement in SAMPLE_CHECKS.values():
+        print(statement)
+        spark.sql(statement).show(truncate=60)
+    rehearsal.balanced_summary(topic, warehouse).show()
+
+
+def _load_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--size", type=int, default=rehearsal.DEFAULT_SIZE, help="number of posts")
+    parser.add_argument("--seed", type=int, default=0, help="the same seed draws the same posts")
+
+
+def _unsent_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--unsent", help="folder for posts that are too large for the topic")
 
 
 def _feed_option(parser: ArgumentParser) -> None:

@@ -1,5 +1,6 @@
 """Commands that fill, maintain and query the posts table."""
 
+import logging
 from argparse import Namespace
 from importlib import import_module
 
@@ -16,11 +17,13 @@ from moodwire.cli.options import (
     topic_option,
     warehouse_option,
 )
-from moodwire.jobs import archive, messages
+from moodwire.jobs import archive, messages, recovery
 from moodwire.operators import audits, propagation, summaries, trends, vocabulary
-from moodwire.operators.sql_surface import register_functions, register_views
+from moodwire.operators.sql_surface import dialect_warning, register_functions, register_views
 from moodwire.sources.posts_table import PostsTable, slice_posts
 
+logger = logging.getLogger(__name__)
+
 _REPORTS = {
     "posts": lambda posts: posts.select(*schemas.ENRICHED_COLUMNS),
     "summary": summaries.label_summary,
@@ -53,6 +56,8 @@ def add_commands(commands) -> None:
     add_command(commands, backlog, topic_option, warehouse_option, scorer_option)
     add_command(commands, rescore, warehouse_option, scorer_option)
     add_command(commands, compact, warehouse_option)
+    add_command(commands, replaced_files, warehouse_option, output_option)
+    add_command(commands, recover, warehouse_option, scorer_option, output_option)
 
     parser = add_command(commands, sql, warehouse_option, lexicon_option, output_option)
     parser.add_argument("statement", help="Spark SQL over posts and post_summary")
@@ -80,6 +85,9 @@ def load(spark: SparkSession, args: Namespace) -> None:
     posts = options.read_table(spark, args.source, schemas.POST)
     warehouse, scorer = options.warehouse(spark, args), options.scorer(spark, args)
     archive.load_archive(posts, warehouse, scorer, args.reset)
+    if not args.database:
+        # Done now, so that the next ingest batch does not have to.
+        warehouse.posts.file_ids()
 
 
 def backlog(spark: SparkSession, args: Namespace) -> None:
@@ -98,8 +106,23 @@ def compact(spark: SparkSession, args: Namespace) -> None:
     archive.compact(_parquet_table(spark, args))
 
 
+def replaced_files(spark: SparkSession, args: Namespace) -> None:
+    """List the posts table's files that a reset or a rewrite has replaced, and that may go."""
+    replaced = _parquet_table(spark, args).files().where("NOT is_live")
+    options.output(replaced.select("path", "length"), args)
+
+
+def recover(spark: SparkSession, args: Namespace) -> None:
+    """Store the quarantined posts that can be repaired, and account for each message."""
+    warehouse, scorer = options.warehouse(spark, args), options.scorer(spark, args)
+    account = recovery.recover_posts(warehouse.quarantine.read(), warehouse.posts, scorer)
+    options.output(account, args)
+
+
 def sql(spark: SparkSession, args: Namespace) -> None:
     """Run SQL over the views posts and post_summary, with the text functions at hand."""
+    if warning := dialect_warning(args.statement):
+        logger.warning(warning)
     register_views(options.warehouse(spark, args).posts.read())
     register_functions(spark, options.lexicon(spark, args))
     options.output(spark.sql(args.statement), args)

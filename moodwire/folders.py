@@ -5,7 +5,7 @@ atomically. Nothing here overwrites or removes what an earlier run or another pr
 """
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
@@ -40,9 +40,15 @@ class Folder:
         """The sorted names of the entries, without the hidden ones that Spark ignores too."""
         if not self.exists():
             return []
-        names = (entry.getPath().getName() for entry in self._system.listStatus(self._hadoop_path))
+        paths = self._paths_of(self._system.listStatus(self._hadoop_path))
+        names = (path.rpartition("/")[2] for path in paths)
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def glob(self, pattern: str) -> list["Folder"]:
+        """The paths below this one that match a pattern, hidden ones included."""
+        found = self._system.globStatus((self / pattern)._hadoop_path)
+        return [Folder(self.spark, path) for path in self._paths_of(found)]
+
     def size(self) -> int:
         """The bytes in all files below this path."""
         return self._system.getContentSummary(self._hadoop_path).getLength()
@@ -70,24 +76,28 @@ class Folder:
         finally:
             stream.close()
 
-    def set_modified(self, name: str, epoch_seconds: int) -> None:
-        """Set the modification time of a file in this folder."""
-        path = (self / name)._hadoop_path
-        self._system.setTimes(path, epoch_seconds * 1000, -1)
-        if self._system.getFileStatus(path).getModificationTime() != epoch_seconds * 1000:
-            raise OSError(f"the file system of {self.path} cannot set modification times")
-
     @contextmanager
-    def publishing(self, name: str) -> Iterator["OwnFolder"]:
-        """Yield a hidden folder to write in; it becomes entry ``name`` once the block succeeds."""
+    def publishing(self, name: str | Callable[[], str]) -> Iterator["OwnFolder"]:
+        """Yield a hidden folder to write in; it becomes entry ``name`` once the block succeeds.
+
+        A function in place of the name is asked for it only then.
+        """
         draft = OwnFolder(self, f"_draft-{uuid4().hex}")
         try:
             yield draft
-            draft.rename(self / name)
+            draft.rename(self / (name() if callable(name) else name))
         except Exception:
             draft.remove()
             raise
 
+    def _paths_of(self, statuses) -> list[str]:
+        """The paths in a Java array of file statuses, fetched in one call however many they are."""
+        java = self.spark._jvm
+        paths = getattr(java, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        listed = getattr(java, "scala.runtime.ScalaRunTime").genericWrapArray(paths)
+        joined = listed and listed.mkString("\n\n")
+        return joined.split("\n\n") if joined else []
+
 
 class OwnFolder(Folder):
     """A folder that this run has just made. Only such a folder can be renamed or removed."""
@@ -103,8 +113,23 @@ class OwnFolder(Folder):
             raise FileExistsError(f"{target.path} exists; is another job writing to it?")
         if not self._system.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"cannot rename {self.path} to {target.path}")
+        # If the target appeared at the last moment, Hadoop has moved this folder into it.
+        if (target / self.name).exists():
+            raise FileExistsError(f"another job has just written {target.path}")
         self.path, self._hadoop_path = target.path, target._hadoop_path
 
+    def date_in_task_order(self, first_millis: int, step_millis: int) -> tuple[int, bool]:
+        """Give the files of a Spark write rising times, by which a file stream orders them.
+
+        Return their number, and whether the file system kept the times.
+        """
+        names, kept = sorted(self.names(), key=lambda name: int(name.split("-")[1])), True
+        for place, name in enumerate(names):
+            path, millis = (self / name)._hadoop_path, first_millis + place * step_millis
+            self._system.setTimes(path, millis, -1)
+            kept = kept and self._system.getFileStatus(path).getModificationTime() == millis
+        return len(names), kept
+
     def remove(self) -> None:
         self._system.delete(self._hadoop_path, True)
 

@@ -17,6 +17,7 @@ from moodwire.folders import materialize
 
 # Rows of a few numbers each take some tens of megabytes as a hash table at this count.
 BROADCAST_ROWS = 500_000
+ONE_TASK_ROWS = 100_000
 
 
 @cache
@@ -106,12 +107,16 @@ def top_per_group(
 
 
 def first_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
-    """The first ``size`` rows, in order. Each task keeps only its own first ones.
+    """The first ``size`` rows. Up to ``ONE_TASK_ROWS`` they come in order, in one partition.
 
     A limit ends in one partition anyway. Saying so keeps Spark from moving later projections below
-    it, which would turn it into a sort of the whole table.
+    it, which would turn it into a sort of the whole table. More rows are counted off in ranges.
     """
-    return frame.orderBy(*order).limit(size).coalesce(1)
+    if size <= ONE_TASK_ROWS:
+        return frame.orderBy(*order).limit(size).coalesce(1)
+    earlier = unused_name(frame, "earlier_rows")
+    numbered = with_running_total(materialize(frame), earlier, F.lit(1), order)
+    return materialize(numbered.where(F.col(earlier) < size).drop(earlier))
 
 
 def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:

@@ -1,20 +1,29 @@
 """Storing one batch of topic messages. The ingest stream does this for every micro-batch."""
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.frames import cached, run_together
+from moodwire.folders import materialize
+from moodwire.frames import cached, run_together, small_frame
 from moodwire.functions.times import utc_date
-from moodwire.jobs.storing import ARCHIVE_BATCH_PREFIX, LoadCounts, Offer, claim_posts
+from moodwire.jobs.storing import (
+    ARCHIVE_BATCH_PREFIX,
+    RECOVERY_BATCH,
+    LoadCounts,
+    Offer,
+    claim_posts,
+)
 from moodwire.operators.intake import MESSAGE_ORDER, accepted, check_messages, rejected
 from moodwire.operators.scoring import Scorer, enrich
 from moodwire.operators.summaries import added_up
-from moodwire.sources.warehouse import LEDGER_COUNTS, Warehouse
+from moodwire.sources.warehouse import LEDGER, LEDGER_COUNTS, Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -29,7 +38,10 @@ class StoredBatch:
 
 
 Follower = Callable[[StoredBatch], None]
-"""Keeps another table in step with the posts. A replayed batch reaches it again, unchanged."""
+"""Keeps another table in step with the posts. A replayed batch reaches it again, unchanged.
+
+If it has a method ``finish``, that is called whenever the topic has been drained.
+"""
 
 
 def store_messages(
@@ -38,27 +50,34 @@ def store_messages(
     scorer: Scorer,
     batch: str,
     followers: Sequence[Follower] = (),
+    hold: Callable[[DataFrame], AbstractContextManager[DataFrame]] = cached,
 ) -> LoadCounts:
     """Store the first valid message of each new id, quarantine the invalid ones, and count all.
 
-    ``checked`` comes from ``check_messages``. It is computed once, and only new posts are scored.
-    An empty batch writes nothing. A repeated call with the same batch completes what an earlier one
-    left undone, and doubles nothing.
+    ``checked`` comes from ``check_messages``. It is computed once and kept by ``hold``, and only
+    new posts are scored. An empty batch writes nothing. A repeated call with the same batch
+    completes what an earlier one left undone, and doubles nothing.
     """
-    with cached(checked):
-        offer = Offer.of(checked, arrival=F.col("received_at"))
-        if not offer.valid and not offer.rejected:
-            return offer.counts(added=0)
+    spark = checked.sparkSession
+
+    def store_posts() -> tuple[int, Counter]:
         valid = accepted(checked).drop("payload")
         claimed = claim_posts(valid, MESSAGE_ORDER, offer, warehouse.posts, batch)
-        with cached(enrich(claimed, scorer)) as posts:
-            added = warehouse.posts.append(posts.where("is_new"), batch)
+        with hold(enrich(claimed, scorer)) as posts:
+            written = Counter(dict(posts.groupBy(utc_date("received_at")).count().collect()))
+            added = warehouse.posts.append(posts.where("is_new"), batch) if written else 0
             stored = StoredBatch(batch, posts, offer.last_arrival_micros)
-            writes = [partial(warehouse.ledger.append, batch, _outcomes(checked, posts))]
-            if offer.rejected:
-                writes.append(partial(quarantine, checked, warehouse, batch))
-            writes += [partial(follower, stored) for follower in followers]
-            run_together(checked.sparkSession, writes)
+            run_together(spark, [partial(follower, stored) for follower in followers])
+        return added, written
+
+    with hold(checked) as checked:
+        offer = Offer.of(checked, arrival=F.col("received_at"))
+        if not offer.valid and not offer.rejected:
+            return offer.counts(added=0)
+        set_aside = [partial(quarantine, checked, warehouse, batch)] if offer.rejected else []
+        added, written = run_together(spark, [store_posts, *set_aside])[0]
+    ledger = small_frame(spark, _ledger_rows(offer, written), LEDGER)
+    warehouse.ledger.append(batch, ledger.coalesce(1))
     counts = offer.counts(added)
     logger.info("Batch %s: %s", batch, counts)
     return counts
@@ -72,7 +91,14 @@ def store_backlog(messages: DataFrame, warehouse: Warehouse, scorer: Scorer) ->
     """
     count, digest = messages.agg(F.count("*"), F.hex(F.bit_xor(F.xxhash64(*MESSAGE_ORDER)))).first()
     warehouse.posts.create()
-    return store_messages(check_messages(messages), warehouse, scorer, f"backlog-{count}-{digest}")
+    return store_messages(
+        check_messages(messages),
+        warehouse,
+        scorer,
+        f"backlog-{count}-{digest}",
+        # A whole topic has no bound, so it is kept in the shared folder and not in the executors.
+        hold=lambda frame: nullcontext(materialize(frame)),
+    )
 
 
 def quarantine(checked: DataFrame, warehouse: Warehouse, batch: str) -> None:
@@ -90,9 +116,11 @@ def daily_ledger(warehouse: Warehouse) -> DataFrame:
 def reconcile(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     """One row that sets the messages sent against what the warehouse holds of them.
 
-    Posts that were loaded from an archive are left out.
+    Posts that were loaded from an archive are left out, and recovered ones count as rejected.
     """
-    from_topic = warehouse.posts.read().where(~F.col("batch").startswith(ARCHIVE_BATCH_PREFIX))
+    batch = F.col("batch")
+    is_from_topic = ~batch.startswith(ARCHIVE_BATCH_PREFIX) & (batch != RECOVERY_BATCH)
+    from_topic = warehouse.posts.origins().where(is_from_topic)
     sent, stored, refused = (
         rows.select(F.count("*")).scalar()
         for rows in (messages, from_topic, warehouse.quarantine.read())
@@ -105,13 +133,9 @@ def reconcile(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("balanced", F.col("sent") == accounted)
 
 
-def _outcomes(checked: DataFrame, posts: DataFrame) -> DataFrame:
-    events = checked.select("received_at", "reason", F.lit(False).alias("is_post")).unionByName(
-        posts.select("received_at", F.lit(True).alias("is_post")), allowMissingColumns=True
-    )
-    counts = events.groupBy(utc_date("received_at").alias("received_date")).agg(
-        F.count_if(~F.col("is_post")).alias("messages"),
-        F.count_if("is_post").alias("written"),
-        F.count("reason").alias("rejected"),
-    )
-    return counts.withColumn("duplicates", F.col("messages") - F.col("written") - F.col("rejected"))
+def _ledger_rows(offer: Offer, written: Counter) -> list[tuple]:
+    valid, invalid = offer.valid_by_day, offer.rejected_by_day
+    return [
+        (day, messages, written[day], valid[day] - written[day], invalid[day])
+        for day, messages in (valid + invalid).items()
+    ]

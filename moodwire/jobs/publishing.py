@@ -5,11 +5,13 @@ import time
 from dataclasses import dataclass
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodwire.frames import consume, counted, with_computed
 from moodwire.functions.wire import encode_post
+from moodwire.schemas import POST
+from moodwire.sources.batch_tables import AppendTable
 from moodwire.sources.topics import Topic
 
 logger = logging.getLogger(__name__)
@@ -31,11 +33,20 @@ class PublishReport:
         return f"{self.sent} sent, {self.failed} failed, {self.messages_per_second:.0f} per second"
 
 
-def publish(posts: DataFrame, topic: Topic, batch: str | None = None) -> PublishReport:
+def unsent_posts(spark: SparkSession, path: str | None = None) -> AppendTable:
+    """The posts that were too large to send; by default a table in Spark's warehouse folder."""
+    path = path or f"{spark.conf.get('spark.sql.warehouse.dir')}/moodwire_unsent_posts"
+    return AppendTable(spark, path, f"{POST}, payload_bytes int")
+
+
+def publish(
+    posts: DataFrame, topic: Topic, batch: str | None = None, unsent_path: str | None = None
+) -> PublishReport:
     """Send every row as one keyless JSON message. Nothing is validated.
 
     A message counts as sent once the write has succeeded; any error of the broker fails the job.
     A folder topic keeps the rows' ``received_at`` if they have one, and takes a named batch once.
+    Posts that are too large for the topic are kept whole in ``unsent_posts``.
     """
     started = time.monotonic()
     batch = batch or f"table-{uuid4().hex}"
@@ -51,5 +62,10 @@ def publish(posts: DataFrame, topic: Topic, batch: str | None = None) -> Publish
     else:
         topic.send(records, batch)
     report = PublishReport(sent(), offered() - sent(), time.monotonic() - started)
-    logger.log(logging.ERROR if report.failed else logging.INFO, "Batch %s: %s", batch, report)
+    logger.info("Batch %s: %s", batch, report)
+    if report.failed:
+        unsent = unsent_posts(posts.sparkSession, unsent_path)
+        measured = encoded.withColumn("payload_bytes", F.octet_length("payload"))
+        unsent.append(batch, measured.where(F.col("payload_bytes") > topic.max_payload_bytes))
+        logger.error("%d posts were too large; they are in %s", report.failed, unsent.folder.path)
     return report

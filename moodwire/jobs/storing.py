@@ -1,15 +1,20 @@
 """Telling new posts from stored ones, so that an id is stored once and a stored row always wins."""
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.frames import ranked_row, task_count
-from moodwire.sources.posts_table import IdSpan, PostStore, cluster_by_time
+from moodwire.functions.times import utc_date
+from moodwire.sources.id_blocks import IdSpan, fewer_spans, id_block
+from moodwire.sources.posts_table import PostStore, cluster_by_time
 
 ARCHIVE_BATCH_PREFIX = "archive-"
+RECOVERY_BATCH = "recovery"
 MAX_BROADCAST_IDS = 2_000_000
 
 
@@ -29,34 +34,38 @@ class LoadCounts:
 class Offer:
     """What one pass over a batch of checked rows tells about it."""
 
-    valid: int
-    rejected: int
+    valid_by_day: Counter[date | None]
+    rejected_by_day: Counter[date | None]
     id_spans: list[IdSpan]
     last_arrival_micros: int | None
 
     @classmethod
     def of(cls, checked: DataFrame, arrival: Column | None = None) -> "Offer":
-        """Counter ids and live-feed ids lie far apart, so each length of id gets its own span."""
-        digits = F.when(F.isnull("reason"), F.length(F.hex("id"))).alias("digits")
-        last_arrival = F.lit(None) if arrival is None else F.unix_micros(F.max(arrival))
-        groups = (
-            checked.groupBy(digits)
-            .agg(
-                F.count("*").alias("rows"),
-                F.min("id").alias("low"),
-                F.max("id").alias("high"),
-                last_arrival.alias("arrival"),
-            )
-            .collect()
-        )
-        return cls(
-            valid=sum(group.rows for group in groups if group.digits),
-            rejected=sum(group.rows for group in groups if not group.digits),
-            id_spans=[(group.low, group.high) for group in groups if group.digits],
-            last_arrival_micros=max(
-                (group.arrival for group in groups if group.arrival is not None), default=None
-            ),
+        """Each block of ids gets its own span, so one old id does not widen the others'."""
+        arrival = F.lit(None).cast("timestamp") if arrival is None else arrival
+        block = F.when(F.isnull("reason"), id_block()).alias("block")
+        groups = checked.groupBy(block, utc_date(arrival)).agg(
+            F.count("*"), F.min("id"), F.max("id"), F.unix_micros(F.max(arrival))
         )
+        valid, rejected, spans, arrivals = Counter(), Counter(), {}, set()
+        for block, day, rows, low, high, last_arrival in groups.collect():
+            arrivals.add(last_arrival)
+            if block is None:
+                rejected[day] += rows
+            else:
+                valid[day] += rows
+                ends = *spans.get(block, ()), low, high
+                spans[block] = min(ends), max(ends)
+        last_arrival = max(arrivals - {None}, default=None)
+        return cls(valid, rejected, fewer_spans(spans.values()), last_arrival)
+
+    @property
+    def valid(self) -> int:
+        return self.valid_by_day.total()
+
+    @property
+    def rejected(self) -> int:
+        return self.rejected_by_day.total()
 
     def counts(self, added: int) -> LoadCounts:
         return LoadCounts(added, self.valid - added, self.rejected)
@@ -79,18 +88,21 @@ def claim_posts(
     of the offer, and a batch of moderate size is broadcast to them, so that only the matches are
     shuffled.
     """
-    stored = store.stored_ids(offer.id_spans)
+    stored = store.stored_ids(offer.id_spans, batch)
     if offer.valid <= max_broadcast_ids:
         stored = stored.join(F.broadcast(valid.select("id")), "id", "left_semi")
     columns = [name for name in valid.columns if name != "id"]
     offered = valid.select("id", ranked_row(columns, order).alias("post"))
-    owners = stored.select("id", F.equal_null("batch", F.lit(batch)).alias("is_ours"))
+    both = offered.unionByName(stored, allowMissingColumns=True)
+    tasks = task_count(valid.sparkSession, offer.valid)
+    if tasks == 1 and offer.valid <= max_broadcast_ids:
+        # An offer that is one task's work needs no shuffle after this one.
+        both = both.repartition(1)
     claimed = (
-        offered.unionByName(owners, allowMissingColumns=True)
-        .groupBy("id")
+        both.groupBy("id")
         .agg(F.min("post").alias("post"), F.bool_or("is_ours").alias("is_ours"))
         .where("post IS NOT NULL AND is_ours IS NOT FALSE")
         .selectExpr("id", *(f"post.{name}" for name in columns), "is_ours IS NULL AS is_new")
     )
     # The number is given because Spark does not adapt the last shuffle of a frame that is cached.
-    return cluster_by_time(claimed, task_count(valid.sparkSession, offer.valid))
+    return cluster_by_time(claimed, tasks) if tasks > 1 else claimed

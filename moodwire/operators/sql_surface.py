@@ -1,5 +1,7 @@
 """What users' own SQL can call by name: the text functions, ``posts`` and ``post_summary``."""
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 from moodwire.functions.scores import POINTS_PER_UNIT, mean_score_sql
@@ -12,6 +14,23 @@ MEAN_POLARITY_SQL = mean_score_sql(
 )
 """An aggregate: the exact mean of the ``polarity`` column, to four places."""
 
+SAMPLE_CHECKS = {
+    "row count": "SELECT count(*) FROM posts",
+    "labels": (
+        "SELECT label, count(*), round(avg(polarity::numeric(5, 4)), 4) FROM posts GROUP BY label"
+    ),
+    "preview": "SELECT clean_text, tokens, label FROM posts LIMIT 10",
+    "summary view": "SELECT * FROM post_summary",
+}
+"""What one asks first to see whether an ingest has worked."""
+
+
+def dialect_warning(statement: str) -> str | None:
+    """A warning for SQL that runs in Spark but would give other figures in PostgreSQL."""
+    if re.search(r"(?i)(?:::|\bAS\s)\s*(?:numeric|decimal)\b(?!\s*\()", statement):
+        return "A bare numeric has no decimal places in Spark; write numeric(38, 18) to keep them."
+    return None
+
 
 def register_functions(spark: SparkSession, scorer: LexiconScorer) -> None:
     """Define the cleaner, tokenizer, scorer and labeller as temporary SQL functions.

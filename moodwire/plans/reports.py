@@ -9,7 +9,7 @@ from moodwire.frames import first_rows
 from moodwire.functions.times import HOUR
 from moodwire.operators import summaries, trends, vocabulary
 from moodwire.operators.scoring import enrich
-from moodwire.operators.sql_surface import MEAN_POLARITY_SQL, register_views
+from moodwire.operators.sql_surface import MEAN_POLARITY_SQL
 from moodwire.operators.tracking import TrackRules
 from moodwire.plans.shared import (
     archive_texts,
@@ -34,8 +34,11 @@ TABLE_AGAINST_VIEW = f"""
 
 
 def post_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard view: the number of posts and their mean polarity for each label."""
-    register_views(stored_posts(Inputs(spark, data_dir)))
+    """The dashboard view: the number of posts and their mean polarity for each label.
+
+    The archive is loaded into a posts table, and the view shows that table as it is at each read.
+    """
+    loaded_warehouse(Inputs(spark, data_dir)).posts.register_views()
     return spark.table("post_summary")
 
 

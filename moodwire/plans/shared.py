@@ -13,6 +13,7 @@ from moodwire.operators.intake import (
 )
 from moodwire.operators.scoring import LexiconScorer, enrich
 from moodwire.schemas import ENRICHED_COLUMNS
+from moodwire.sources.database import DatabaseSettings, PostsDatabase
 from moodwire.sources.inputs import SCHEMAS, Inputs
 from moodwire.sources.replay import Replay
 from moodwire.sources.warehouse import Warehouse
@@ -43,6 +44,13 @@ def new_warehouse(inputs: Inputs) -> Warehouse:
     return Warehouse(inputs.spark, scratch_folder(inputs.spark, "warehouse"))
 
 
+def database_warehouse(inputs: Inputs) -> Warehouse:
+    """A warehouse whose posts are in the configured database, or else in a new embedded one."""
+    spark, folder = inputs.spark, scratch_folder(inputs.spark, "warehouse")
+    settings = DatabaseSettings.configured(spark) or DatabaseSettings.embedded(spark)
+    return Warehouse(spark, folder, PostsDatabase(spark, settings, folder))
+
+
 def loaded_warehouse(inputs: Inputs) -> Warehouse:
     """A new warehouse into which the archive has been loaded."""
     warehouse = new_warehouse(inputs)

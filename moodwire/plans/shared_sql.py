@@ -125,7 +125,7 @@ def routed(name: str, source: str) -> str:
     )"""
 
 
-def _is_integer(key: str) -> str:
+def is_integer(key: str) -> str:
     kind = f"coalesce(json_type(body, '$.{key}'), 'NULL')"
     fits = f"TRY_CAST(body ->> '$.{key}' AS BIGINT) IS NOT NULL"
     return f"({kind} = 'NULL' OR ({kind} IN ('BIGINT', 'UBIGINT') AND {fits}))"
@@ -163,8 +163,8 @@ MESSAGES = rf"""
         FROM post_messages
     ),
     objects AS (
-        SELECT *, if(json_type(body) = 'OBJECT' AND {_is_integer("id")}
-                     AND {_is_integer("like_count")} AND {_is_integer("retweet_count")},
+        SELECT *, if(json_type(body) = 'OBJECT' AND {is_integer("id")}
+                     AND {is_integer("like_count")} AND {is_integer("retweet_count")},
                      body, NULL) AS post
         FROM bodies
     ),

@@ -12,19 +12,22 @@ from pyspark.sql import functions as F
 from moodwire.folders import scratch_folder
 from moodwire.jobs.archive import compact
 from moodwire.jobs.messages import Follower, StoredBatch, daily_ledger
+from moodwire.jobs.recovery import recover_posts
+from moodwire.operators.generators import Pools
 from moodwire.operators.intake import parse_payloads
 from moodwire.operators.scoring import Scorer
 from moodwire.operators.summaries import label_summary
 from moodwire.operators.tracking import TrackRules
 from moodwire.plans.shared import (
     REPLAY_BATCHES,
+    database_warehouse,
     lexicon_scorer,
     new_replay,
     new_warehouse,
     replayed,
     with_token_count,
 )
-from moodwire.schemas import POST_COLUMNS
+from moodwire.schemas import ENRICHED_COLUMNS, POST_COLUMNS
 from moodwire.sources.inputs import Inputs
 from moodwire.sources.topics import FolderTopic, with_place
 from moodwire.sources.warehouse import Warehouse
@@ -33,6 +36,7 @@ from moodwire.streaming.capture import DEFAULT_CAP, NO_CAP, run_live, start_capt
 from moodwire.streaming.closed_windows import ClosedWindows
 from moodwire.streaming.hashtags import FrequentHashtags
 from moodwire.streaming.ingest import start_ingest
+from moodwire.streaming.rehearsal import balanced_summary, rehearse
 from moodwire.streaming.runner import DRAIN, StreamJob, failed_with
 from moodwire.streaming.summaries import (
     ArrivalSummary,
@@ -72,6 +76,44 @@ def stream_ingest_posts(
     return with_token_count(warehouse.posts.read())
 
 
+def stream_database_ingest(
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """The same posts in a relational table that exists beforehand, with tokens joined by commas."""
+    inputs = Inputs(spark, data_dir)
+    warehouse = database_warehouse(inputs)
+    warehouse.posts.create()
+    ingest_topic(inputs, warehouse, batches)
+    stored = warehouse.posts.read().select(*ENRICHED_COLUMNS)
+    return stored.withColumn("tokens", F.array_join("tokens", ","))
+
+
+def recover_quarantined_posts(
+    spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
+) -> DataFrame:
+    """Ingest the topic, then repair what the quarantine holds, and account for each message."""
+    inputs = Inputs(spark, data_dir)
+    warehouse, scorer = new_warehouse(inputs), lexicon_scorer(inputs)
+    ingest_topic(inputs, warehouse, batches, scorer)
+    return recover_posts(warehouse.quarantine.read(), warehouse.posts, scorer)
+
+
+def load_test_to_summary(
+    spark: SparkSession,
+    data_dir: str,
+    seed: int = 0,
+    clock: datetime = datetime(2024, 3, 11, tzinfo=timezone.utc),
+) -> DataFrame:
+    """Publish and ingest as many posts as there are labelled ones, and find all in the summary."""
+    inputs = Inputs(spark, data_dir)
+    labelled, warehouse = inputs.table("labelled_posts"), new_warehouse(inputs)
+    topic = _bounded_topic(spark, warehouse, spark.sparkContext.defaultParallelism)
+    checkpoint, scorer = f"{warehouse.path}/checkpoint", lexicon_scorer(inputs)
+    pools = Pools.from_labelled(labelled)
+    rehearse(spark, topic, warehouse, checkpoint, scorer, labelled.count(), seed, pools, clock)
+    return balanced_summary(topic, warehouse)
+
+
 def compact_posts_table(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
@@ -97,6 +139,8 @@ def stream_ingest_restart(
     """
     inputs = Inputs(spark, data_dir)
     warehouse, scorer = new_warehouse(inputs), lexicon_scorer(inputs)
+    least_batches = max(1, inputs.cacheable_parts("post_messages"))
+    batches = max(batches, least_batches)
     messages, replay = inputs.table("post_messages"), new_replay(inputs, "post_messages", batches)
 
     def run(*followers: Follower) -> datetime:
@@ -116,7 +160,7 @@ def stream_ingest_restart(
     except StreamingQueryException as error:
         if not failed_with(error, DrillCrash):
             raise
-    replay.add(messages.where(F.col("received_at") >= cut), 1)
+    replay.add(messages.where(F.col("received_at") >= cut), least_batches)
     restarts = [run(), run()]
     run_number = 1 + sum((F.col("ingested_at") >= started).cast("int") for started in restarts)
     return warehouse.posts.read().select(
@@ -172,7 +216,6 @@ def stream_negative_alerts(
     warehouse, rules = new_warehouse(inputs), TrackRules(inputs.table("track_rules"))
     alerts = NegativeAlerts(spark, f"{warehouse.path}/alerting", rules)
     ingest_topic(inputs, warehouse, batches, followers=[alerts])
-    alerts.finish()
     return alerts.read()
 
 
@@ -197,7 +240,8 @@ def live_feed_to_summary(
     """Live mode from end to end: capture, publish, ingest, and summarise the posts table."""
     inputs = Inputs(spark, data_dir)
     warehouse, tweets = new_warehouse(inputs), replayed(inputs, "tweets", batches)
-    topic = FolderTopic(spark, f"{warehouse.path}/topic")
+    files = inputs.tasks("tweets", max(batches, inputs.cacheable_parts("tweets")))
+    topic = _bounded_topic(spark, warehouse, files)
     checkpoint = f"{warehouse.path}/checkpoint"
     run_live(tweets, topic, warehouse, checkpoint, lexicon_scorer(inputs), trigger=DRAIN)
     return label_summary(warehouse.posts.read())
@@ -222,7 +266,7 @@ def stream_closed_windows(
 def stream_arrival_summary(
     spark: SparkSession, data_dir: str, batches: int = REPLAY_BATCHES
 ) -> DataFrame:
-    """The feed's sentiment by hour of arrival, from a watermarked streaming aggregation."""
+    """The feed's sentiment by hour of arrival, kept up to date batch by batch."""
     return _monitor_feed(Inputs(spark, data_dir), ArrivalSummary, batches)
 
 
@@ -233,6 +277,11 @@ def stream_frequent_hashtags(
     return _monitor_feed(Inputs(spark, data_dir), FrequentHashtags, batches)
 
 
+def _bounded_topic(spark: SparkSession, warehouse: Warehouse, files_per_batch: int) -> FolderTopic:
+    limit = {"maxFilesPerTrigger": str(files_per_batch)}
+    return FolderTopic(spark, f"{warehouse.path}/topic", limit)
+
+
 def _captured(inputs: Inputs, cap: int, batches: int) -> DataFrame:
     folder = scratch_folder(inputs.spark, "capture")
     topic = FolderTopic(inputs.spark, f"{folder}/topic")

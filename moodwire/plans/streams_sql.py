@@ -10,6 +10,7 @@ from moodwire.plans.shared_sql import (
     SUMMARY,
     count_where,
     floored,
+    is_integer,
     mean_of,
     routed,
     scored,
@@ -18,6 +19,52 @@ from moodwire.plans.shared_sql import (
 
 INGESTED_POSTS = f"WITH {INGESTED} SELECT {ENRICHED} FROM ingested"
 
+INGESTED_WITH_TOKENS = f"""
+    WITH {INGESTED}
+    SELECT id, text, clean_text, coalesce(array_to_string(tokens, ','), '') AS tokens, username,
+           posted_at, like_count, retweet_count, polarity, subjectivity, label
+    FROM ingested
+"""
+
+# Each quarantined object is written again with its repairs, and then read like any other message.
+RECOVERY_ACCOUNT = f"""
+    WITH first_reading AS MATERIALIZED (
+        WITH {MESSAGES}
+        SELECT messages.*, body FROM messages JOIN bodies USING (partition_id, msg_offset)
+    ),
+    rewritten AS (
+        SELECT partition_id, msg_offset, received_at,
+               if(json_type(body) = 'OBJECT', encode(json_object(
+                   'id', if(regexp_full_match(body ->> '$.id', '[0-9]+'),
+                            to_json(TRY_CAST(body ->> '$.id' AS BIGINT)),
+                            json_extract(body, '$.id')),
+                   'text', body ->> '$.text',
+                   'user', if(length(body ->> '$.user') <= 64, body ->> '$.user', NULL),
+                   'timestamp', body ->> '$.timestamp',
+                   'like_count',
+                   if({is_integer("like_count")}, json_extract(body, '$.like_count'), NULL),
+                   'retweet_count',
+                   if({is_integer("retweet_count")}, json_extract(body, '$.retweet_count'), NULL)
+               )::VARCHAR), NULL) AS payload
+        FROM first_reading
+        WHERE reason IS NOT NULL
+    ),
+    {MESSAGES.replace("post_messages", "rewritten")},
+    new_posts AS (
+        FROM first_messages ANTI JOIN (FROM first_reading WHERE reason IS NULL) USING (id)
+    ),
+    {scored("added", "new_posts")},
+    verdicts AS (
+        SELECT partition_id, msg_offset, first_reading.reason, messages.reason IS NULL AS is_valid
+        FROM messages JOIN first_reading USING (partition_id, msg_offset)
+    )
+    SELECT partition_id, msg_offset, verdicts.reason,
+           CASE WHEN NOT is_valid THEN 'rejected' WHEN id IS NULL THEN 'duplicate' ELSE 'added' END
+               AS outcome,
+           {POST}, polarity, subjectivity, label
+    FROM verdicts LEFT JOIN added USING (partition_id, msg_offset)
+"""
+
 POSTS_BY_RUN = f"""
     WITH {INGESTED}
     SELECT id, partition_id, msg_offset, polarity, label,

@@ -50,6 +50,30 @@ class AppendTable:
             return small_frame(spark, [], schema)
         return spark.read.schema(schema).parquet(self.folder.path)
 
+    def read_batch(self, batch: str) -> DataFrame:
+        """The rows of a batch that the table holds, without listing the others."""
+        reader = self.folder.spark.read.schema(self._schema)
+        return reader.parquet(f"{self.folder.path}/batch={batch}")
+
+
+class BatchFacts:
+    """A table with one short JSON row for each batch, which is written without a Spark job."""
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
+        self._folder = Folder(spark, path)
+        self._schema = f"{schema}, batch string"
+
+    def record(self, batch: str, **facts) -> None:
+        """Add a batch's row, unless it has one already."""
+        if not (self._folder / f"batch={batch}").exists():
+            with self._folder.publishing(f"batch={batch}") as draft:
+                draft.write_text("facts.json", json.dumps(facts))
+
+    def read(self) -> DataFrame:
+        if not self._folder.exists():
+            return small_frame(self._folder.spark, [], self._schema)
+        return self._folder.spark.read.schema(self._schema).json(self._folder.path)
+
 
 class _Part(NamedTuple):
     """A folder with the outcome of the writes ``first`` to ``last``, the last for ``batch``."""
@@ -187,8 +211,15 @@ class KeyedTable:
             spark, path, f"{schema}, revision bigint", self._merged, parts_per_merge
         )
 
-    def read(self) -> DataFrame:
-        return self._newest(self._changes.read()).drop("revision")
+    def read(self, touched: Column | None = None) -> DataFrame:
+        """All rows, or only those whose key meets the condition ``touched``."""
+        changes = self._changes.read()
+        return self._newest(changes if touched is None else changes.where(touched)).drop("revision")
+
+    def last_changes(self) -> DataFrame:
+        """The rows that the last batch wrote."""
+        is_last = F.col("revision") == self._changes.write_count() - 1
+        return self._changes.read().where(is_last).drop("revision")
 
     def last_batch(self) -> str | None:
         return self._changes.last_batch()

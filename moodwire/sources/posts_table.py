@@ -1,18 +1,21 @@
 """The posts table: Parquet, partitioned by UTC date and label, sorted by time within each file."""
 
+import json
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
+from functools import partial
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.folders import Folder, OwnFolder, Versions
-from moodwire.frames import conform, counted, small_frame
+from moodwire.folders import Folder, Versions
+from moodwire.frames import conform, counted, run_together, small_frame
 from moodwire.functions.times import utc_date
+from moodwire.operators.lookup import sql_string
 from moodwire.operators.sql_surface import register_summary_view
 from moodwire.schemas import ENRICHED_COLUMNS, ENRICHED_POST, PROBABILITY_COLUMNS
-from moodwire.sources.batch_tables import MergingTable
+from moodwire.sources.id_blocks import IdSpan, block_paths, file_ids
 
 # Probabilities are filled by a learned scorer, and the topic position for posts from a topic.
 _OPTIONAL_COLUMNS = (*PROBABILITY_COLUMNS, "partition_id", "msg_offset")
@@ -23,10 +26,15 @@ SCHEMA = (
 _PARTITION_COLUMNS = ("post_date", "label")
 # An empty table has one file without rows here, from which readers learn the columns' types.
 _NO_DATE, _NO_LABEL = "post_date=1970-01-01", "label=none"
+_FOLDER_SQL = "concat_ws('/', CAST(post_date AS STRING), label)"
+_IDS, _NOTE_FOLDER, _NOTE = "id bigint, batch string", "_replaces", "note.json"
 
-IdSpan = tuple[int, int]
-"""The ids from the first to the second, both included."""
-ALL_IDS: IdSpan = (-(2**63), 2**63 - 1)
+# The ids of this many appends are filed into the block folders together, to keep their files few.
+UNFILED_APPENDS = 32
+
+
+class ConcurrentRewrite(RuntimeError):
+    """Another job has replaced rows while this one was rewriting them."""
 
 
 class PostStore(Protocol):
@@ -35,8 +43,11 @@ class PostStore(Protocol):
     def create(self, reset: bool = False) -> None:
         """Make the empty table if there is none, or if ``reset`` is set."""
 
-    def stored_ids(self, spans: Sequence[IdSpan]) -> DataFrame:
-        """Every stored ``id`` within the spans, with the ``batch`` that stored it."""
+    def stored_ids(self, spans: Sequence[IdSpan], batch: str) -> DataFrame:
+        """Every stored ``id`` within the spans, and in ``is_ours`` whether ``batch`` stored it."""
+
+    def origins(self) -> DataFrame:
+        """The ``id`` and ``batch`` of every post that this library has stored."""
 
     def append(self, posts: DataFrame, batch: str) -> int:
         """Store enriched posts whose ids are unique and new, and return their number.
@@ -49,93 +60,167 @@ class PostStore(Protocol):
 
 
 class PostsTable:
-    """A ``PostStore`` in Parquet, for one writer at a time.
+    """A ``PostStore`` in Parquet, for one job that adds posts and one that rewrites them.
 
-    Each ``version=N`` folder is a complete table that any Parquet reader can open. Appends go into
-    the newest; a reset or a rewrite makes the next. Beside the rows lies a list of their ids in a
-    few sorted files, so that telling new posts from stored ones never lists or scans the table.
+    Every write is the next ``version=N`` folder, which appears in one step and never changes. A
+    reset or a rewrite has a note in it: it replaces the versions ``through`` the newest one that it
+    read, either whole or only in some date and label ``folders``. So posts that are appended during
+    a rewrite stay, and readers always see a complete table.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._versions = Versions(spark, path)
-        self._id_lists: dict[str, MergingTable] = {}
-        self._has_views = False
+        self._known_notes: list[dict] = []
+        self._notes_read_through = 0
 
     def version(self) -> int:
-        """The number of the version in force; 0 if the table does not exist."""
+        """The number of the latest write; 0 if the table does not exist."""
         return self._versions.latest_number()
 
     def create(self, reset: bool = False) -> None:
         if reset or not self.version():
-            self._publish_version(None)
+            self._publish_replacement(None, self.version(), is_reset=True)
+
+    def read(self) -> DataFrame:
+        return self._read(self.version())
 
-    def read(self, version: int | None = None) -> DataFrame:
-        return self.spark.read.schema(SCHEMA).parquet(self._versions.folder(version).path)
+    def origins(self) -> DataFrame:
+        return self.read().select("id", "batch")
 
-    def stored_ids(self, spans: Sequence[IdSpan]) -> DataFrame:
+    def stored_ids(self, spans: Sequence[IdSpan], batch: str) -> DataFrame:
+        """Only the touched id blocks and the lists of the last few appends are read."""
+        blocks, unfiled = self.file_ids()
+        paths = block_paths(blocks, spans) + [f"{path}/_ids/ids" for path in unfiled]
+        reader = self.spark.read.schema(_IDS)
+        ids = reader.parquet(*paths) if paths else small_frame(self.spark, [], _IDS)
         within = " OR ".join(f"id BETWEEN {low}L AND {high}L" for low, high in spans)
-        return self._id_list(self._versions.folder()).read().where(within or "false")
+        return ids.where(within or "false").select("id", (F.col("batch") == batch).alias("is_ours"))
 
     def append(self, posts: DataFrame, batch: str) -> int:
-        version = self._versions.folder()
-        ids = self._id_list(version)
-        attempt = ids.write_count()
         rows = _stamped(posts, batch)
-        marker = OwnFolder(version, _marker_name(attempt))
-        (marker / batch).create()
-        added = _write(rows, version, attempt)
-        ids.append(batch, rows.select("id", "batch").sortWithinPartitions("id"))
-        marker.remove()
-        return added
+        with self._versions.root.publishing(lambda: f"version={self.version() + 1}") as draft:
+            list_ids = partial(rows.select("id", "batch").write.parquet, f"{draft.path}/_ids/ids")
+            return run_together(self.spark, [partial(_write, rows, draft), list_ids])[0]
 
     def replace(self, posts: DataFrame, batch: str) -> int:
         """Make enriched posts with unique ids the whole table, and return their number."""
-        return self._publish_version(_stamped(posts, batch))
+        return self._publish_replacement(_stamped(posts, batch), self.version(), is_reset=True)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> int:
-        """Replace the stored rows by ``change(rows)``: all of them, or on failure none."""
-        return self._publish_version(change(self.read()))
+    def rewrite(
+        self, change: Callable[[DataFrame], DataFrame], folders: Sequence[str] | None = None
+    ) -> int:
+        """Replace the rows, or those in some of the ``files``' folders, by ``change(rows)``.
+
+        The change must keep the ids, and within some folders also the date and the label.
+        """
+        through = self.version()
+        rows = self._read(through)
+        if folders is not None:
+            rows = rows.where(F.expr(_FOLDER_SQL).isin(list(folders)))
+        return self._publish_replacement(change(rows), through, folders=folders)
+
+    def files(self) -> DataFrame:
+        """Each data file's ``path``, ``length``, ``folder`` and whether it ``is_live``.
+
+        No file is opened. Those that are not live are the owner's to delete.
+        """
+        listed = self.spark.read.format("binaryFile").load(self._versions.root.path)
+        is_live = f"{_live_sql(self._notes(self.version()))} AS is_live"
+        return listed.selectExpr("path", "length", f"{_FOLDER_SQL} AS folder", is_live)
 
     def register_views(self) -> None:
-        """Define ``posts`` and ``post_summary``. Both look for new files at each read."""
-        columns = ", ".join([*ENRICHED_COLUMNS, "ingested_at", "post_date"])
-        path = self._versions.folder().path.replace("`", "``")
+        """Define ``posts`` and ``post_summary``, which follow every write by any job."""
+        root = self._versions.root.path.replace("`", "``")
         self.spark.sql(
-            f"CREATE OR REPLACE TEMPORARY VIEW posts AS SELECT {columns} FROM parquet.`{path}`"
+            f"""
+            CREATE OR REPLACE TEMPORARY VIEW posts AS
+            WITH replaced AS (
+                SELECT coalesce(folder, '*') AS folder, max(through) AS through
+                FROM text.`{root}/version=*/{_NOTE_FOLDER}/{_NOTE}`
+                LATERAL VIEW inline(array(from_json(value, 'through INT, folders ARRAY<STRING>')))
+                    note
+                LATERAL VIEW OUTER explode(folders) AS folder
+                GROUP BY 1
+            ),
+            limits AS (SELECT map_from_entries(collect_list(struct(folder, through))) FROM replaced)
+            SELECT {", ".join(ENRICHED_COLUMNS)}, ingested_at, post_date
+            FROM parquet.`{root}`
+            WHERE version > greatest((TABLE limits)['*'], (TABLE limits)[{_FOLDER_SQL}])
+            """
         )
         register_summary_view(self.spark)
-        self._has_views = True
 
-    def _publish_version(self, rows: DataFrame | None) -> int:
-        with self._versions.publishing() as folder:
-            count = 0 if rows is None else _write(rows, folder)
+    def file_ids(self) -> tuple[Folder, list[str]]:
+        """Bring the id blocks up to date if that is due, as it is after a load.
+
+        Return their folder, and the paths of the appends that they lack. A repeat after a crash
+        lists some ids twice, which does no harm. A rewrite changes no id and is skipped.
+        """
+        newest = self.version()
+        notes = {note["version"]: note for note in self._notes(newest)}
+        start = max(number for number, note in notes.items() if note["is_reset"])
+        blocks = self._versions.root / f"_ids/since={start}"
+        marks = blocks / "_filed"
+        filed = max(map(int, marks.names()), default=start - 1)
+        later = range(filed + 1, newest + 1)
+        adding = [number for number in later if number not in notes or notes[number]["adds_ids"]]
+        unfiled = [self._path(number) for number in adding]
+        if start in adding or len(adding) >= UNFILED_APPENDS:
+            file_ids(self._scan(unfiled).select("id", "batch"), blocks)
+            (marks / str(newest)).create()
+            return blocks, []
+        return blocks, unfiled
+
+    def _read(self, newest: int) -> DataFrame:
+        notes = self._notes(newest)
+        first = max(note["through"] for note in notes if note["folders"] is None) + 1
+        rows = self._scan([self._path(number) for number in range(first, newest + 1)])
+        return rows.where(_live_sql(notes)).drop("version")
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{SCHEMA}, version int")
+        return reader.option("basePath", self._versions.root.path).parquet(*paths)
+
+    def _path(self, number: int) -> str:
+        return f"{self._versions.root.path}/version={number}"
+
+    def _notes(self, newest: int) -> list[dict]:
+        """The notes of the versions up to ``newest``. None changes, so each is read once."""
+        if not newest:
+            raise FileNotFoundError(f"nothing has been written to {self._versions.root.path} yet")
+        unread = range(self._notes_read_through + 1, newest + 1)
+        pattern = "*" if len(unread) > UNFILED_APPENDS else "{" + ",".join(map(str, unread)) + "}"
+        found = self._versions.root.glob(f"version={pattern}/{_NOTE_FOLDER}") if unread else []
+        for folder in found:
+            if (number := int(folder.path.split("/")[-2].removeprefix("version="))) in unread:
+                self._known_notes.append(json.loads(folder.read_text(_NOTE)) | {"version": number})
+        self._notes_read_through = max(newest, self._notes_read_through)
+        return [note for note in self._known_notes if note["version"] <= newest]
+
+    def _publish_replacement(
+        self,
+        rows: DataFrame | None,
+        through: int,
+        folders: Sequence[str] | None = None,
+        is_reset: bool = False,
+    ) -> int:
+        def next_name() -> str:
+            newest = self.version()
+            if newest > through and (is_reset or self._notes(newest) != self._notes(through)):
+                raise ConcurrentRewrite(f"{self._versions.root.path} has changed; nothing was done")
+            return f"version={newest + 1}"
+
+        with self._versions.root.publishing(next_name) as draft:
+            count = 0 if rows is None else _write(rows, draft)
             if not count:
                 layout = small_frame(self.spark, [], SCHEMA).drop(*_PARTITION_COLUMNS)
-                layout.write.parquet(f"{folder.path}/{_NO_DATE}/{_NO_LABEL}")
-        if self._has_views:
-            self.register_views()
+                layout.write.parquet(f"{draft.path}/{_NO_DATE}/{_NO_LABEL}")
+            note = {"through": through, "folders": folders, "is_reset": is_reset}
+            note["adds_ids"] = is_reset and count > 0
+            (draft / _NOTE_FOLDER).write_text(_NOTE, json.dumps(note))
         return count
 
-    def _id_list(self, version: Folder) -> MergingTable:
-        """A version's list of ids. If it is missing or behind, it is filled from the rows.
-
-        A marker stands from before a batch's rows are written until their ids are listed. One that
-        is still there names a batch whose job died in between.
-        """
-        if version.path not in self._id_lists:
-            path = f"{self._versions.root.path}/_ids/{version.name}"
-            self._id_lists[version.path] = MergingTable(
-                self.spark, path, "id bigint, batch string", merge=lambda ids: ids.orderBy("id")
-            )
-        ids = self._id_lists[version.path]
-        writes = ids.write_count()
-        marker = version / _marker_name(writes)
-        if marker.exists() or (not writes and _has_rows(version)):
-            unlisted = F.col("batch").isin(marker.names()) if writes else F.lit(True)
-            ids.append("catch-up", self.read().select("id", "batch").where(unlisted).orderBy("id"))
-        return ids
-
 
 def slice_posts(
     posts: DataFrame,
@@ -168,12 +253,21 @@ def cluster_by_time(posts: DataFrame, tasks: int | None = None) -> DataFrame:
     return posts.repartitionByRange(tasks, *order) if tasks else posts.repartitionByRange(*order)
 
 
-def _has_rows(version: Folder) -> bool:
-    return version.names() != [_NO_DATE] or (version / _NO_DATE).names() != [_NO_LABEL]
+def cluster_by_folder(stored: DataFrame) -> DataFrame:
+    """Bring each folder's stored rows together, in as many tasks as their size calls for."""
+    return stored.hint("rebalance", *_PARTITION_COLUMNS)
+
+
+def _live_sql(notes: list[dict]) -> str:
+    """Whether no note replaces a row's version and folder. It skips files before they are read."""
 
+    def spares(note: dict) -> str:
+        if note["folders"] is None:
+            return f"version > {note['through']}"
+        folders = ", ".join(map(sql_string, note["folders"]))
+        return f"(version > {note['through']} OR {_FOLDER_SQL} NOT IN ({folders}))"
 
-def _marker_name(attempt: int) -> str:
-    return f"_unlisted-{attempt}"
+    return " AND ".join(map(spares, notes))
 
 
 def _stamped(posts: DataFrame, batch: str) -> DataFrame:
@@ -186,13 +280,11 @@ def _stamped(posts: DataFrame, batch: str) -> DataFrame:
     return posts.withColumns(absent | stamps)
 
 
-def _write(rows: DataFrame, folder: Folder, attempt: int = 0) -> int:
+def _write(rows: DataFrame, folder: Folder) -> int:
     written, count = counted(conform(rows, SCHEMA))
     (
         written.sortWithinPartitions(*_PARTITION_COLUMNS, "posted_at")
         .write.mode("append")
-        # Under a repeated attempt number Hadoop would commit the files that a killed job left.
-        .option("mapreduce.job.application.attempt.id", attempt)
         .partitionBy(*_PARTITION_COLUMNS)
         .parquet(folder.path)
     )

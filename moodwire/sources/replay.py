@@ -35,11 +35,11 @@ class Replay:
         ranges = in_even_ranges(rows, self._order, batches * self._files_per_batch)
         with self._folder.publishing(f"from-{self._next_time}") as draft:
             ranges.write.mode("append").parquet(draft.path)
-            files = sorted(draft.names(), key=_task_number)
-            for name in files:
-                draft.set_modified(name, self._next_time)
-                self._next_time += 1
-        return math.ceil(len(files) / self._files_per_batch)
+            files, dated = draft.date_in_task_order(self._next_time * 1000, step_millis=1000)
+            if not dated:
+                raise OSError(f"the file system of {draft.path} cannot set modification times")
+        self._next_time += files
+        return math.ceil(files / self._files_per_batch)
 
     def stream(self) -> DataFrame:
         return (
@@ -47,7 +47,3 @@ class Replay:
             .options(recursiveFileLookup=True, maxFilesPerTrigger=self._files_per_batch)
             .parquet(self._folder.path)
         )
-
-
-def _task_number(file_name: str) -> int:
-    return int(file_name.split("-")[1])

@@ -1,11 +1,13 @@
 """The post topic: on a Kafka broker, or in a folder that stands in for one."""
 
+import time
 from collections.abc import Mapping
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import conform
 from moodwire.schemas import MESSAGE
 from moodwire.sources.batch_tables import AppendTable
 
@@ -51,7 +53,8 @@ class FolderTopic:
     """A ``Topic`` made of all Parquet files of messages below a folder.
 
     A batch is sent exactly once and becomes visible as a whole. Each task that writes makes one
-    partition, and partitions are numbered in the order of sending.
+    partition, and partitions are numbered in the order of sending. Their files are dated in that
+    order too, so a reader with ``maxFilesPerTrigger`` or ``maxBytesPerTrigger`` keeps it.
     """
 
     max_payload_bytes = None
@@ -61,6 +64,7 @@ class FolderTopic:
         self._table = AppendTable(spark, path, MESSAGE)
         self._options = {"recursiveFileLookup": "true", **(options or {})}
         self._batches_sent: int | None = None
+        self._next_millis = 0
 
     def holds(self, batch: str) -> bool:
         return self._table.holds(batch)
@@ -74,7 +78,13 @@ class FolderTopic:
             "partition_id": F.spark_partition_id() + (self._batches_sent << _TASK_BITS),
             "msg_offset": F.monotonically_increasing_id().bitwiseAND(2**_ROW_BITS - 1),
         }
-        self._table.append(batch, records.withColumns(position))
+        with self._table.folder.publishing(f"batch={batch}") as draft:
+            conform(records.withColumns(position), MESSAGE).write.mode("append").parquet(draft.path)
+            first_millis = max(self._next_millis, time.time_ns() // 10**6)
+            files, dated = draft.date_in_task_order(first_millis, step_millis=1)
+            if not dated and any(name.endswith("PerTrigger") for name in self._options):
+                raise OSError("batches of a limited size need a file system that can date files")
+        self._next_millis = first_millis + files
         self._batches_sent += 1
 
     def stream(self) -> DataFrame:

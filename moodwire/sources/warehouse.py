@@ -3,19 +3,20 @@
 from pyspark.sql import SparkSession
 
 from moodwire.schemas import MESSAGE, POST
-from moodwire.sources.batch_tables import AppendTable
+from moodwire.sources.batch_tables import AppendTable, BatchFacts
 from moodwire.sources.posts_table import PostsTable, PostStore
 
 LEDGER_COUNTS = ("messages", "written", "duplicates", "rejected")
-_LEDGER = "received_date date, " + ", ".join(f"{name} bigint" for name in LEDGER_COUNTS)
+LEDGER = "received_date date, " + ", ".join(f"{name} bigint" for name in LEDGER_COUNTS)
 
 
 class Warehouse:
     """One folder with the posts and everything that accounts for them.
 
     ``quarantine`` keeps rejected messages byte for byte, ``rejected_posts`` keeps rejected archive
-    rows, and ``ledger`` counts the outcomes of each batch of messages by day of arrival. ``posts``
-    is a Parquet table in the same folder unless another store is given.
+    rows, ``ledger`` counts the outcomes of each batch of messages by day of arrival, and
+    ``timings`` has the duration of each batch of a stream. ``posts`` is a Parquet table in the same
+    folder unless another store is given.
     """
 
     def __init__(self, spark: SparkSession, path: str, posts: PostStore | None = None):
@@ -23,4 +24,5 @@ class Warehouse:
         self.posts = posts or PostsTable(spark, f"{path}/posts")
         self.quarantine = AppendTable(spark, f"{path}/quarantine", f"{MESSAGE}, reason string")
         self.rejected_posts = AppendTable(spark, f"{path}/rejected_posts", f"{POST}, reason string")
-        self.ledger = AppendTable(spark, f"{path}/ledger", _LEDGER)
+        self.ledger = AppendTable(spark, f"{path}/ledger", LEDGER)
+        self.timings = BatchFacts(spark, f"{path}/timings", "duration_seconds double")

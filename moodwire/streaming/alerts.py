@@ -1,13 +1,15 @@
 """Alerts for tracking rules whose posts turn mostly negative."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from moodwire.functions.times import BEFORE_ALL_MICROS, DAY, micros, window_start
+from moodwire.functions.times import BEFORE_ALL_MICROS, HOUR, micros, window_start
 from moodwire.jobs.messages import StoredBatch
 from moodwire.operators.summaries import added_up
 from moodwire.operators.tracking import TrackRules
-from moodwire.sources.batch_tables import AppendTable, SavedState
+from moodwire.sources.batch_tables import AppendTable, KeyedTable, SavedState
 
 _HOUR = "rule_id bigint, window_start timestamp"
 _COUNTS = "total bigint, negative_posts bigint"
@@ -23,7 +25,8 @@ class NegativeAlerts:
     next batch may bring more of them. So an instant is judged as soon as any later message is seen,
     or by ``finish`` when the topic has ended.
 
-    An hour's counts are kept for a day, for partitions that are read with a lag.
+    An hour's counts are kept for good, since a partition may be read with any lag. A batch reads
+    only those of the hours that it has posts for, and of the hour that is not fully judged yet.
     """
 
     def __init__(
@@ -35,11 +38,13 @@ class NegativeAlerts:
     ):
         """The rules are needed to follow the job, but not to read the alerts."""
         self._alerts = AppendTable(spark, f"{path}/alerts", f"{_HOUR}, {_ALERT}")
-        self._hours = SavedState(
+        self._hours = KeyedTable(
             spark,
             f"{path}/hours",
             f"{_HOUR}, received_at timestamp, {_COUNTS}, alerted boolean, raised struct<{_ALERT}>",
+            key=["window_start", "rule_id"],
         )
+        self._progress = SavedState(spark, f"{path}/progress")
         self._rules = rules
         self._min_negative = min_negative
 
@@ -52,26 +57,35 @@ class NegativeAlerts:
             (F.col("label") == "negative").cast("int").alias("negative_posts"),
             F.lit(False).alias("alerted"),
         )
-        counts = matches.unionByName(self._hours.read().drop("raised"))
-        self._judge(batch.name, counts, max(batch.last_arrival_micros, self._clock()))
+        hours = batch.posts.select(F.unix_micros(window_start("received_at"))).distinct().collect()
+        clock = max(batch.last_arrival_micros, self._clock())
+        self._judge(batch.name, matches.unionByName(self._stored(row[0] for row in hours)), clock)
 
     def finish(self) -> None:
         """Judge the last instant too. Call this when no further message can share it."""
-        if last := self._hours.last_batch():
-            self._judge(f"{last.removesuffix('-end')}-end", self._hours.read(), self._clock() + 1)
+        if last := self._progress.last_batch():
+            self._judge(f"{last.removesuffix('-end')}-end", self._stored([]), self._clock() + 1)
 
     def read(self) -> DataFrame:
         return self._alerts.read().drop("batch")
 
     def _clock(self) -> int:
-        return self._hours.facts().get("clock", BEFORE_ALL_MICROS)
+        return self._progress.facts().get("clock", BEFORE_ALL_MICROS)
+
+    def _stored(self, hours_micros: Iterable[int]) -> DataFrame:
+        """The counts of some hours, and of the hour in which the clock stands."""
+        wanted = {*hours_micros, self._clock() // micros(HOUR) * micros(HOUR)}
+        listed = ", ".join(f"timestamp_micros({hour}L)" for hour in wanted - {None})
+        return self._hours.read(F.expr(f"window_start IN ({listed})")).drop("raised")
 
     def _judge(self, batch: str, counts: DataFrame, clock: int) -> None:
         """Save each hour's counts with the alert that it has just raised, then append those."""
-        if self._hours.last_batch() != batch:
-            self._hours.save(batch, self._hours_at(counts, clock), clock=clock)
-        raised = self._hours.read().where(F.isnotnull("raised"))
+        if self._progress.last_batch() == batch:
+            return
+        self._hours.upsert(batch, self._hours_at(counts, clock))
+        raised = self._hours.last_changes().where(F.isnotnull("raised"))
         self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"))
+        self._progress.save(batch, clock=clock)
 
     def _hours_at(self, counts: DataFrame, clock: int) -> DataFrame:
         negative = F.col("negative_posts")
@@ -81,14 +95,12 @@ class NegativeAlerts:
             & (2 * negative > F.col("total"))
         )
         alert = F.struct(F.col("received_at").alias("alert_at"), *_COUNT_COLUMNS)
-        running = _running_counts(counts)
-        hours = running.groupBy("rule_id", "window_start").agg(
+        hours = _running_counts(counts).groupBy("rule_id", "window_start")
+        return hours.agg(
             *(F.max(name).alias(name) for name in ("received_at", *_COUNT_COLUMNS)),
             F.bool_or(F.col("alerted") | is_due).alias("alerted"),
             F.when(~F.bool_or("alerted"), F.min(F.when(is_due, alert))).alias("raised"),
         )
-        is_recent = F.unix_micros("window_start") > clock - micros(DAY)
-        return hours.where(is_recent | F.isnotnull("raised"))
 
 
 def _running_counts(counts: DataFrame) -> DataFrame:

@@ -41,7 +41,7 @@ def start_capture(
     """Publish every delivery that holds a keyword as a post, in order of arrival.
 
     The job stops once ``cap`` posts are sent; 0 means no cap. The totals are kept with the
-    checkpoint, so the cap holds across batches and restarts.
+    checkpoint, so the cap holds across batches and restarts. So is the table ``unsent_posts``.
     """
     if cap < 0:
         raise ValueError(f"the cap cannot be negative: {cap}")
@@ -60,7 +60,8 @@ def start_capture(
         before = {"sent": 0, "failed": 0} | totals.facts()
         with cached(rows):
             room = None if cap == NO_CAP else cap - before["sent"]
-            report = publish(_first_deliveries(rows, room), topic, batch)
+            first = _first_deliveries(rows, room)
+            report = publish(first, topic, batch, f"{checkpoint}/unsent_posts")
         sent, failed = before["sent"] + report.sent, before["failed"] + report.failed
         totals.save(batch, sent=sent, failed=failed)
         logger.info("Captured so far: %d tweets sent, %d failed", sent, failed)
@@ -101,6 +102,6 @@ def _first_deliveries(posts: DataFrame, room: int | None) -> DataFrame:
     """As many posts as there is room for, in order of arrival from task to task and within each."""
     count = posts.count()
     if room is not None and count > room:
-        return first_rows(posts, DELIVERY_ORDER, room)
+        posts, count = first_rows(posts, DELIVERY_ORDER, room), room
     tasks = task_count(posts.sparkSession, count)
     return in_even_ranges(posts, DELIVERY_ORDER, tasks).sortWithinPartitions(*DELIVERY_ORDER)

@@ -23,7 +23,7 @@ class StreamJob:
 
     ``batch`` is a name that is the same when a batch is replayed and differs between checkpoints.
     An error in the handler is logged and fails the job. Setting ``stop_request`` ends the job after
-    the batch in hand.
+    the batch in hand. If it drains its source instead, ``wait`` calls ``when_drained``.
     """
 
     def __init__(
@@ -32,15 +32,16 @@ class StreamJob:
         handle: Callable[[DataFrame, str], object],
         checkpoint: str,
         trigger: timedelta | None = DEFAULT_TRIGGER,
-        output_mode: str = "append",
         stop_request: threading.Event | None = None,
+        when_drained: Callable[[], object] | None = None,
     ):
         self.stop_request = stop_request or threading.Event()
         self._handle = handle
+        self._when_drained = when_drained if trigger is DRAIN else None
         self._started = threading.Event()
         self._stopping = False
         self._batch_in_hand = -1
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(self._on_batch)
+        writer = stream.writeStream.foreachBatch(self._on_batch)
         if trigger is DRAIN:
             writer.trigger(availableNow=True)
         else:
@@ -60,6 +61,8 @@ class StreamJob:
             while not self.stop_request.is_set():
                 if any(job.query.awaitTermination(_POLL_SECONDS) for job in jobs):
                     break
+        if self._when_drained and not self.stop_request.is_set():
+            self._when_drained()
 
     def stop(self) -> None:
         """Let the batch in hand finish and be recorded, then end the job.

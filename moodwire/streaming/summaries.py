@@ -9,7 +9,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodwire.frames import cached, consume
+from moodwire.frames import cached
 from moodwire.functions.times import HOUR, interval_text, shifted, window_start
 from moodwire.jobs.messages import StoredBatch
 from moodwire.operators.intake import normalize_tweets
@@ -105,20 +105,12 @@ class SlidingRuleSummary:
 class ArrivalSummary:
     """The mood of the live feed by the time of arrival, for a dashboard of what comes in now.
 
-    Arrival time only moves forward, so this is a watermarked aggregation in Spark's state store:
-    a window leaves the state once the feed is ``tolerance`` past its end.
+    Every delivery counts, also one that is read out of order.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        width: timedelta = HOUR,
-        tolerance: timedelta = timedelta(minutes=10),
-    ):
+    def __init__(self, spark: SparkSession, path: str, width: timedelta = HOUR):
         self._table = KeyedTable(spark, path, _WINDOW_SUMS, ["window_start", "label"])
         self._width = width
-        self._tolerance = tolerance
 
     def start(
         self,
@@ -127,22 +119,14 @@ class ArrivalSummary:
         scorer: Scorer,
         trigger: timedelta | None = DEFAULT_TRIGGER,
     ) -> StreamJob:
-        sums = (
-            enrich(tweets, scorer)
-            .withWatermark("received_at", interval_text(self._tolerance))
-            .groupBy(F.window("received_at", interval_text(self._width)), "label")
-            .agg(*polarity_sums())
-            .withColumn("window_start", F.col("window.start"))
-        )
-
-        def upsert(changed: DataFrame, batch: str) -> None:
-            if self._table.last_batch() == batch:
-                # Spark saves its state only if the rows of the replayed batch are read.
-                consume(changed)
-            else:
-                self._table.upsert(batch, changed.hint("rebalance"))
+        def add(posts: DataFrame, batch: str) -> None:
+            start = window_start("received_at", self._width).alias("window_start")
+            sums = enrich(posts, scorer).groupBy(start, "label").agg(*polarity_sums())
+            with cached(sums):
+                is_reached = F.col("window_start") >= sums.select(F.min("window_start")).scalar()
+                self._table.add(batch, sums, is_reached | F.isnull("window_start"))
 
-        return StreamJob(sums, upsert, checkpoint, trigger, output_mode="update")
+        return StreamJob(tweets.select("text", "received_at"), add, checkpoint, trigger)
 
     def read(self) -> DataFrame:
         return with_mean_polarity(self._table.read())

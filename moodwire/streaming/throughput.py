@@ -5,30 +5,21 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodwire.frames import small_frame
 from moodwire.operators.summaries import added_up
 from moodwire.sources.warehouse import Warehouse
-from moodwire.streaming.runner import DEFAULT_TRIGGER, StreamJob, batch_name
+from moodwire.streaming.runner import DEFAULT_TRIGGER, StreamJob
 
 
 def throughput_report(
     job: StreamJob, warehouse: Warehouse, topic: DataFrame, trigger: timedelta = DEFAULT_TRIGGER
 ) -> DataFrame:
-    """Size, duration, rate and backlog of each recent batch of an ingest job.
+    """Size, duration, rate and backlog of every batch since an ingest job's checkpoint began.
 
-    Durations are Spark's own, of which it keeps ``spark.sql.streaming.numRecentProgressUpdates``,
-    and the counts are the ledger's. ``backlog`` is how many of the messages now in ``topic`` were
-    still unread after the batch. A batch ``keeps_up`` if it fits into the trigger interval.
+    ``backlog`` is how many of the messages now in ``topic`` were still unread after the batch. A
+    batch ``keeps_up`` if its work fits into the trigger interval.
     """
-    timings = small_frame(
-        topic.sparkSession,
-        [
-            (batch_name(job.query.id, step.batchId), step.batchId, step.batchDuration / 1000)
-            for step in job.query.recentProgress
-            if step.numInputRows
-        ],
-        "batch string, batch_id bigint, duration_seconds double",
-    )
+    batch_id = F.substring_index("batch", "-", -1).try_cast("bigint")
+    timings = warehouse.timings.read().withColumn("batch_id", batch_id)
     ledger = warehouse.ledger.read().where(F.col("batch").startswith(job.query.id))
     batches = ledger.groupBy("batch").agg(*added_up("messages", "written")).join(timings, "batch")
     unread_now = topic.select(F.count("*")).scalar() - ledger.select(F.sum("messages")).scalar()

@@ -6,17 +6,19 @@ from uuid import uuid4
 import pytest
 from pyspark.sql import functions as F
 
+from moodwire.frames import small_frame
 from moodwire.jobs.archive import load_archive
-from moodwire.jobs.messages import reconcile
+from moodwire.jobs.messages import reconcile, store_backlog
 from moodwire.operators.scoring import enrich
 from moodwire.plans import streams_sql
 from moodwire.plans.shared import with_token_count
 from moodwire.plans.streams import ingest_topic
+from moodwire.schemas import MESSAGE
 from moodwire.sources.database import DatabaseSettings, PostsDatabase
+from moodwire.sources.id_blocks import ALL_IDS
 from moodwire.sources.inputs import Inputs
-from moodwire.sources.posts_table import ALL_IDS
 from moodwire.sources.warehouse import Warehouse
-from tests.helpers import assert_same_table, posts_frame, rows, run_sql
+from tests.helpers import assert_same_table, payload, posts_frame, rows, run_sql, utc
 
 
 @pytest.fixture(scope="module")
@@ -25,8 +27,8 @@ def settings(spark):
 
 
 @pytest.fixture
-def database(spark, settings):
-    store = PostsDatabase(spark, replace(settings, table=f"posts_{uuid4().hex}"))
+def database(spark, settings, tmp_path):
+    store = PostsDatabase(spark, replace(settings, table=f"posts_{uuid4().hex}"), str(tmp_path))
     store.create()
     return store
 
@@ -61,11 +63,30 @@ def test_text_columns_can_be_filtered(spark, database, scorer):
 
 def test_a_write_that_half_arrived_is_completed(spark, database, scorer):
     posts = enrich(posts_frame(spark, (1, "a"), (2, "b"), (3, "c")), scorer)
-    database.append(posts.where("id = 2"), "one")
+    database.append(posts.where("id = 2"), "half")
     database.append(posts, "one")
-    assert rows(database.stored_ids([ALL_IDS])) == [(1, "one"), (2, "one"), (3, "one")]
-    assert rows(database.stored_ids([(-5, 1), (3, 3)]), "id") == [(1,), (3,)]
-    assert rows(database.stored_ids([])) == []
+    assert rows(database.stored_ids([ALL_IDS], "half")) == [(1, False), (2, True), (3, False)]
+    assert rows(database.stored_ids([(-5, 1), (3, 3)], "next")) == [(1, False), (3, False)]
+    assert rows(database.stored_ids([], "next")) == []
+
+
+def test_another_writers_rows_win_and_a_replay_counts_its_own(
+    spark, settings, tmp_path, scorer, monkeypatch
+):
+    shared = replace(settings, table="posts_of_two_writers")
+    theirs, ours = (PostsDatabase(spark, shared, f"{tmp_path}/{name}") for name in "ab")
+    theirs.create()
+    theirs.append(enrich(posts_frame(spark, (1, "theirs")), scorer), "one")
+    assert "batch" not in theirs.definition()[0] and '"timestamp"' in theirs.definition()[0]
+
+    sent = [(0, n, utc("2024-03-01"), payload(id=n, text="ours")) for n in (1, 2)]
+    messages, warehouse = small_frame(spark, sent, MESSAGE), Warehouse(spark, f"{tmp_path}/b", ours)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(warehouse, "ledger")
+        store_backlog(messages, warehouse, scorer)
+    store_backlog(messages, warehouse, scorer)
+    assert rows(ours.read(), "id", "text") == [(1, "theirs"), (2, "ours")]
+    assert rows(warehouse.ledger.read(), "written", "duplicates") == [(1, 1)]
 
 
 def test_a_failed_write_is_logged_and_raised(spark, database, scorer, caplog):
@@ -96,16 +117,19 @@ def test_settings_come_from_configuration_and_do_not_show_the_password(spark, mo
     configured = DatabaseSettings.configured(spark)
     assert configured == DatabaseSettings("jdbc:postgresql://db.example/moods", "writer", "made-up")
     assert "made-up" not in repr(configured)
-    table = PostsDatabase(spark, configured).definition()[0]
+    table = PostsDatabase(spark, configured, "unused").definition()[0]
     assert '"id" BIGINT NOT NULL PRIMARY KEY' in table and '"tokens" TEXT[]' in table
     with pytest.raises(ValueError, match="plain table name"):
-        PostsDatabase(spark, replace(configured, table="posts; --"))
+        PostsDatabase(spark, replace(configured, table="posts; --"), "unused")
 
 
-def test_postgresql_is_not_sent_the_nul_character(spark, scorer, monkeypatch):
+def test_postgresql_gets_no_nul_and_the_original_is_kept(spark, scorer, monkeypatch, tmp_path):
     sent = []
     monkeypatch.setattr(PostsDatabase, "_insert", lambda _, frame: sent.append(frame))
     # The address is made up for this test, and is never contacted.
-    database = PostsDatabase(spark, DatabaseSettings("jdbc:postgresql://db.example/moods"))
-    database.append(enrich(posts_frame(spark, (1, "a\0b", "c\0")), scorer), "one")
-    assert rows(sent[0], "text", "username", "tokens") == [("a�b", "c�", ["a", "b"])]
+    settings = DatabaseSettings("jdbc:postgresql://db.example/moods")
+    database = PostsDatabase(spark, settings, str(tmp_path))
+    database.append(enrich(posts_frame(spark, (1, "a\0b", "c\0"), (2, "d")), scorer), "one")
+    assert rows(sent[0], "text", "username", "tokens")[0] == ("a�b", "c�", ["a", "b"])
+    assert len(sent[0].columns) == 11 and "timestamp" in sent[0].columns
+    assert rows(database.altered_posts.read()) == [(1, "a\0b", "c\0", "one")]

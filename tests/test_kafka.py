@@ -73,7 +73,7 @@ def topic(spark, tmp_path, monkeypatch):
 
 def test_posts_pass_through_the_connector(spark, tmp_path, topic, warehouse, checkpoint, scorer):
     posts = posts_frame(spark, (1, "good"), (2, "x" * 2**20), (1, "bad"), (3, None)).coalesce(1)
-    report = publish(posts, topic)
+    report = publish(posts, topic, unsent_path=str(tmp_path / "unsent"))
     assert (report.sent, report.failed) == (3, 1)
 
     job = start_ingest(topic.stream(), warehouse, checkpoint, scorer)

@@ -85,6 +85,23 @@ def test_the_cap_holds_across_crashes_and_stops_the_job(feed, topic, checkpoint,
     assert published(topic) == [(1, 9), (2, 2), (3, 2)]
 
 
+def test_a_large_cap_is_counted_off_in_many_tasks(spark, feed, topic, checkpoint, monkeypatch):
+    monkeypatch.setattr("moodwire.frames.ONE_TASK_ROWS", 100)
+    feed.deliver(*((n // 2, "data", None, "10:00") for n in reversed(range(6000))))
+    start_capture(feed.stream(), topic, checkpoint, "data", cap=5001, trigger=DRAIN).wait()
+    assert published(topic) == [(n + 1, n // 2) for n in range(5001)]
+    assert topic.read().select("partition_id").distinct().count() > 1
+
+
+def test_a_delivery_that_is_read_out_of_order_counts(spark, feed, tmp_path, checkpoint, scorer):
+    summary = ArrivalSummary(spark, str(tmp_path / "out"))
+    for number, received in enumerate(["10:00", "15:00", "16:00", "10:30"]):
+        feed.deliver((number, "good", None, received))
+    summary.start(feed.stream(), checkpoint, scorer, DRAIN).wait()
+    totals = rows(summary.read(), "window_start", "total")
+    assert totals == [(at("10:00"), 2), (at("15:00"), 1), (at("16:00"), 1)]
+
+
 def test_live_mode_stores_all_that_it_captured(spark, tmp_path, topic, warehouse, scorer):
     (tmp_path / "feed").mkdir()
     tweets = [

@@ -19,7 +19,6 @@ SHUFFLES = {
     intake.arrival_delay_report: 1,
     intake.match_track_rules: 1,
     scoring.lexicon_swap_shift: 1,
-    reports.post_summary: 2,
     reports.hourly_summary: 2,
     reports.author_sentiment: 2,
     reports.hashtag_sentiment: 2,
@@ -50,6 +49,12 @@ def test_one_scan_no_join_no_python_and_text_work_done_once(spark, odd_dir, quer
     assert plan.count("StructField(id,LongType") <= 1
 
 
+def test_the_dashboard_reads_one_column_of_the_live_folders(spark, odd_dir):
+    plan = plan_of(reports.post_summary(spark, odd_dir))
+    assert "ReadSchema: struct<polarity:double>" in plan and "Join" not in plan
+    assert re.search(r"PartitionFilters: .*version#\d+ > greatest", plan)
+
+
 def test_sql_functions_expand_into_projections_of_which_one_does_the_text_work(spark, odd_dir):
     plan = plan_of(scoring.sql_score_tweets(spark, odd_dir))
     assert set(operators(plan)) == {"Scan", "ColumnarToRow", "Project"}

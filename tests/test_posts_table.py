@@ -12,8 +12,10 @@ from moodwire.jobs.messages import store_backlog
 from moodwire.jobs.storing import LoadCounts, Offer, claim_posts
 from moodwire.operators.intake import ARCHIVE_ORDER, check_posts
 from moodwire.operators.scoring import LexiconScorer
+from moodwire.operators.sql_surface import SAMPLE_CHECKS, dialect_warning
 from moodwire.schemas import LEXICON, MESSAGE, SCORE_COLUMNS
-from moodwire.sources.posts_table import slice_posts
+from moodwire.sources.id_blocks import fewer_spans
+from moodwire.sources.posts_table import ConcurrentRewrite, slice_posts
 from moodwire.sources.warehouse import Warehouse
 from tests.helpers import in_id_order, payload, posts_frame, rows, utc
 from tests.samples import REVISED_LEXICON_ROWS
@@ -76,22 +78,55 @@ def test_an_offer_too_large_to_broadcast_finds_the_same_new_posts(spark, table):
 
 
 def test_files_left_by_a_killed_job_are_not_committed_later(spark, table, warehouse, scorer):
-    version = Path(warehouse.path, "posts", "version=1")
-    day = "post_date=2024-03-02"
-    shutil.copytree(version / day, version / "_temporary/0/task_202403020000_0001_m_000000" / day)
-    for file in version.glob("_temporary/**/part-*"):
-        file.rename(file.with_name("part-left-over.parquet"))
+    root = Path(warehouse.path, "posts")
+    shutil.copytree(root / "version=1", root / "_draft-of-a-killed-job")
     load_archive(posts_frame(spark, (9, "new")), warehouse, scorer)
+    table.register_views()
+    assert rows(table.read(), "id") == rows(spark.table("posts"), "id")
     assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,), (9,)]
 
 
-def test_a_table_copied_without_its_id_list_still_knows_its_ids(spark, warehouse, scorer, tmp_path):
-    warehouse.posts.create()
-    load_archive(posts_frame(spark, (1, "old", "ann", utc("1970-01-01"))), warehouse, scorer)
-    shutil.copytree(f"{warehouse.path}/posts/version=1", tmp_path / "copy/posts/version=1")
+def test_a_table_copied_without_its_id_blocks_still_knows_its_ids(spark, table, scorer, tmp_path):
+    table.file_ids()
+    shutil.copytree(tmp_path / "warehouse/posts/version=1", tmp_path / "copy/posts/version=1")
     copy = Warehouse(spark, str(tmp_path / "copy"))
-    load_archive(posts_frame(spark, (1, "new"), (2, "new")), copy, scorer)
-    assert rows(copy.posts.read(), "id", "text") == [(1, "old"), (2, "new")]
+    load_archive(posts_frame(spark, (1, "new"), (9, "new")), copy, scorer)
+    assert rows(copy.posts.read().where("id IN (1, 9)"), "id", "text") == [(1, "good"), (9, "new")]
+
+
+def test_one_very_old_id_costs_only_its_own_block(spark, warehouse, scorer):
+    old_ids = [*(n * 2**22 + 5 for n in range(10)), *(2**60 + n * 2**46 for n in range(10))]
+    load_archive(posts_frame(spark, *((one, "old") for one in old_ids)), warehouse, scorer)
+    warehouse.posts.file_ids()
+    root = Path(warehouse.path, "posts")
+    blocks = sorted(root.glob("_ids/*/block=*"), key=lambda path: int(path.name.split("=")[1]))
+    assert len(blocks) == 20
+    for folder in (*blocks[1:9], *blocks[10:19], root / "version=1"):
+        for file in folder.rglob("part-*"):
+            file.write_text("no longer Parquet")
+    offered = [5, old_ids[9] + 1, old_ids[-1], old_ids[-1] + 1]
+    counts = load_archive(posts_frame(spark, *((one, "new") for one in offered)), warehouse, scorer)
+    assert counts == LoadCounts(added=2, skipped=2, rejected=0)
+
+
+def test_ids_stay_known_when_they_are_filed_and_across_rewrites(
+    spark, warehouse, scorer, monkeypatch
+):
+    monkeypatch.setattr("moodwire.sources.posts_table.UNFILED_APPENDS", 2)
+    warehouse.posts.create()
+    ids = [-(2**63), -1, 0, 2**40, 2**63 - 1]
+    for count in range(1, len(ids) + 1):
+        offered = posts_frame(spark, *((one, "good") for one in ids[:count]))
+        assert load_archive(offered, warehouse, scorer).added == 1
+        if count == 3:
+            compact(warehouse.posts)
+    assert len(warehouse.posts.file_ids()[1]) == 1
+    assert rows(warehouse.posts.read(), "id") == [(one,) for one in ids]
+
+
+def test_too_many_spans_close_their_narrowest_gaps():
+    assert fewer_spans([(100, 100), (0, 1), (3, 4), (50, 60)], 3) == [(0, 4), (50, 60), (100, 100)]
+    assert fewer_spans([]) == []
 
 
 def test_a_slice_opens_only_its_own_folders(table, warehouse):
@@ -112,14 +147,53 @@ def test_the_views_reflect_the_table_at_each_read(spark, warehouse, scorer):
     warehouse.posts.create()
     warehouse.posts.register_views()
     assert rows(spark.table("post_summary")) == []
-    another_writer = Warehouse(spark, warehouse.path)
-    load_archive(posts_frame(spark, (1, "good"), (2, "quick")), another_writer, scorer)
-    assert rows(spark.table("post_summary")) == [("positive", 2, 0.425)]
-    load_archive(posts_frame(spark, (1, "Not good", "a", NOON)), warehouse, scorer, reset=True)
+    another_writer = Warehouse(spark.newSession(), warehouse.path)
+    load_archive(posts_frame(spark, (1, "good"), (3, "bad", "a", NOON)), another_writer, scorer)
+    load_archive(posts_frame(spark, (2, "quick")), another_writer, scorer)
+    summary = [("negative", 1, -0.6), ("positive", 2, 0.425)]
+    assert rows(spark.table("post_summary")) == summary
+    assert compact(another_writer.posts) == 2
+    assert rows(spark.table("post_summary")) == summary
+    rescore(another_writer.posts, LexiconScorer(small_frame(spark, [], LEXICON)))
+    load_archive(posts_frame(spark, (4, "good")), another_writer, scorer)
+    assert rows(spark.table("post_summary")) == [("neutral", 3, 0.0), ("positive", 1, 0.6)]
+    load_archive(posts_frame(spark, (1, "Not good", "a", NOON)), another_writer, scorer, reset=True)
     preview = spark.sql("SELECT clean_text, tokens, label FROM posts")
     assert rows(preview) == [("not good", ["not", "good"], "negative")]
 
 
+def test_the_sample_checks_keep_their_decimals(spark, table):
+    table.register_views()
+    count, labels, preview, summary = (rows(spark.sql(sql)) for sql in SAMPLE_CHECKS.values())
+    assert summary == [("negative", 2, -0.7), ("neutral", 1, 0.0), ("positive", 1, 0.6)]
+    assert [(label, total, float(mean)) for label, total, mean in labels] == summary
+    assert count == [(4,)] and ("good", ["good"], "positive") in preview
+    assert not any(map(dialect_warning, SAMPLE_CHECKS.values()))
+
+
+@pytest.mark.parametrize("folders", [None, ["2024-03-01/positive"]])
+def test_posts_appended_during_a_rewrite_stay(spark, table, warehouse, scorer, folders):
+    late = posts_frame(spark, (9, "good", "ann", NOON))
+
+    def while_another_job_appends(stored):
+        assert load_archive(late, Warehouse(spark, warehouse.path), scorer).added == 1
+        return stored
+
+    table.rewrite(while_another_job_appends, folders)
+    assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,), (9,)]
+    assert load_archive(late, warehouse, scorer).added == 0
+
+
+def test_of_two_rewrites_at_once_the_slower_fails(spark, table, warehouse, scorer):
+    def while_another_job_rescores(stored):
+        rescore(Warehouse(spark, warehouse.path).posts, scorer)
+        return stored
+
+    with pytest.raises(ConcurrentRewrite):
+        table.rewrite(while_another_job_rescores)
+    assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,)]
+
+
 def test_an_interrupted_or_repeated_rescore_ends_in_the_same_table(spark, table):
     revised = LexiconScorer(small_frame(spark, REVISED_LEXICON_ROWS, LEXICON))
     before = table.read()
@@ -140,7 +214,10 @@ def test_an_interrupted_or_repeated_rescore_ends_in_the_same_table(spark, table)
 
 def test_compaction_leaves_fewer_files_and_the_same_rows(spark, table, warehouse, scorer):
     load_archive(posts_frame(spark, (9, "good", "ann", NOON)), warehouse, scorer)
-    before = table.read()
-    compact(table)
+    before, files = table.read(), set(rows(table.files()))
+    assert compact(table) == 2
     assert rows(table.read()) == rows(before)
-    assert len(table.read().inputFiles()) == len(before.inputFiles()) - 1
+    live = set(rows(table.files().where("is_live")))
+    assert len(live) == len(files) - 1
+    assert {folder for _, _, folder, _ in live ^ files} == {"2024-03-01/positive"}
+    assert compact(table) == 0

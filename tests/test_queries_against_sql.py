@@ -71,6 +71,8 @@ QUERIES = [
     (evaluation.labelled_jsonl_roundtrip, evaluation_sql.LABELLED_POSTS),
     (streams.stream_ingest_posts, streams_sql.INGESTED_POSTS),
     (streams.stream_ingest_restart, streams_sql.POSTS_BY_RUN),
+    (streams.stream_database_ingest, streams_sql.INGESTED_WITH_TOKENS),
+    (streams.recover_quarantined_posts, streams_sql.RECOVERY_ACCOUNT),
     (streams.stream_load_counters, streams_sql.DAILY_LEDGER),
     (streams.stream_running_summary, streams_sql.RUNNING_SUMMARY),
     (streams.stream_hourly_summary, streams_sql.HOURLY_SUMMARY),

@@ -1,3 +1,5 @@
+from decimal import Decimal
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -8,14 +10,14 @@ from moodwire.operators.python_scorers import python_scorer
 from moodwire.operators.scoring import LexiconScorer, enrich, with_tokens
 from moodwire.operators.sql_surface import register_functions
 from moodwire.operators.tracking import TrackRules, holding_keywords
-from moodwire.plans import intake_sql, scoring_sql
+from moodwire.plans import intake_sql, scoring, scoring_sql, streams, streams_sql
 from moodwire.plans.shared import archive_texts
 from moodwire.schemas import SCORE_COLUMNS, TRACK_RULE
 from moodwire.sources.inputs import Inputs
 from moodwire.streaming.runner import DRAIN, StreamJob
 from tests import plain
-from tests.helpers import assert_same_table, in_id_order, rows, run_sql, texts_frame
-from tests.samples import LEXICON_ROWS, RULE_ROWS
+from tests.helpers import assert_same_table, in_id_order, rows, run_sql, texts_frame, write_tables
+from tests.samples import LEXICON_ROWS, RULE_ROWS, odd_tables
 
 SCORED = {
     None: (0.0, 0.0, "neutral"),
@@ -73,13 +75,29 @@ def test_a_repeated_lexicon_word_is_refused(lexicon):
         LexiconScorer(lexicon.union(lexicon.where("word = 'good'")))
 
 
-def test_a_lexicon_too_large_to_inline_is_joined(spark, odd_dir, lexicon):
+@pytest.mark.parametrize("limit", [0, 2**20])
+def test_a_lexicon_too_large_to_inline_is_joined(spark, odd_dir, lexicon, monkeypatch, limit):
+    monkeypatch.setattr("moodwire.operators.lookup.MAX_BROADCAST_BYTES", limit)
     joined = LexiconScorer(lexicon, max_inline_words=3)
     scored = enrich(Inputs(spark, odd_dir).table("raw_posts"), joined)
     expected = run_sql(odd_dir, scoring_sql.POST_SCORES)
     assert_same_table(scored.select("id", "text", *SCORE_COLUMNS), expected)
-    with pytest.raises(ValueError, match="too large"):
-        register_functions(spark, joined)
+
+
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [
+        (scoring.sql_score_tweets, scoring_sql.TWEET_SCORES),
+        (scoring.custom_scorer_enrich, scoring_sql.TERM_BALANCE_SCORES),
+        (streams.stream_arrival_summary, streams_sql.ARRIVAL_SUMMARY),
+    ],
+    ids=["sql", "python", "stream"],
+)
+def test_a_lexicon_of_sixty_thousand_words_works_everywhere(spark, tmp_path, query, sql):
+    tables = odd_tables()
+    filler = [(f"filler{n}", "term", Decimal("0.5"), Decimal("0.5"), None) for n in range(60_000)]
+    data_dir = write_tables(tmp_path, tables | {"lexicon": [*filler, *tables["lexicon"]]})
+    assert_same_table(query(spark.newSession(), data_dir), run_sql(data_dir, sql))
 
 
 def test_rules_too_many_to_inline_are_joined(spark, odd_dir):
