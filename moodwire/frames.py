@@ -119,6 +119,17 @@ def first_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> Da
     return materialize(numbered.where(F.col(earlier) < size).drop(earlier))
 
 
+def hashed_sample(frame: DataFrame, key: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The ``size`` rows whose unique ``key`` has the lowest hash: a sample that can be repeated.
+
+    A bound that few more rows than these are under comes first, so that the tasks together pass on
+    about ``size`` rows, and not that many each.
+    """
+    draw = F.shiftrightunsigned(F.xxhash64(*key, F.lit(seed)), 1)
+    share = (size + 10 * math.sqrt(size) + 20) / max(1, frame.count())
+    return first_rows(frame.where(draw <= share * 2**63), [draw, *key], size)
+
+
 def top_rows(frame: DataFrame, order: Sequence[Column | str], size: int) -> DataFrame:
     """The first ``size`` rows of the frame, numbered from 1 in ``place``."""
     place = F.row_number().over(Window.orderBy(*order))

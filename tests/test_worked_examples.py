@@ -72,16 +72,16 @@ def test_a_spike_over_a_base_of_one_in_five(result, hours_later, negative, total
 
 
 def test_a_post_counts_once_for_a_rule_and_shares_are_of_the_whole_day(result):
-    posts = map(post, ["good app map", "bad APP", "apps", ""])
-    assert result(reports.rule_daily_sentiment, *posts, track_rules=[(1, "app,map"), (2, "map")]) == [
+    posts, rules = map(post, ["good app map", "bad APP", "apps", ""]), [(1, "app,map"), (2, "map")]
+    assert result(reports.rule_daily_sentiment, *posts, track_rules=rules) == [
         (1, START.date(), 2, 1, 0, 1, 0.0, 0.5),
         (2, START.date(), 1, 1, 0, 0, 0.6, 0.25),
     ]
 
 
 def test_authors_are_compared_exactly_and_need_no_time(result):
-    posts = post("good", None, "ann"), post("meh", START, "ann"), post("bad", None, "Ann"), post("x")
-    assert result(reports.author_sentiment, *posts) == [
+    posts = post("good", None, "ann"), post("meh", START, "ann"), post("bad", None, "Ann")
+    assert result(reports.author_sentiment, *posts, post("x")) == [
         ("Ann", 1, 0, 0, 1, -0.6, 0.5, None, None),
         ("ann", 2, 1, 1, 0, 0.25, 0.35, START, START),
     ]
