@@ -29,7 +29,7 @@ CONTROL_STRINGS = (
 
 PART_BYTES = 2**20
 # What a turn counts toward the size of a part besides its text, which also bounds their number.
-_TURN_BYTES = 256
+_TURN_BYTES = 1024
 _TURN_ORDER = ("no_turn", "turn", "role", "text")
 
 
