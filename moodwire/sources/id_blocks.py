@@ -32,7 +32,7 @@ def fewer_spans(spans: Iterable[IdSpan], count: int = MAX_SPANS) -> list[IdSpan]
     return [(spans[first][0], spans[end - 1][1]) for first, end in pairwise(cuts)]
 
 
-def file_ids(ids: DataFrame, folder: Folder) -> None:
+def add_to_blocks(ids: DataFrame, folder: Folder) -> None:
     """Append rows with an ``id`` to a table that has a folder for each block."""
     blocks = ids.withColumn("block", id_block()).hint("rebalance", "block")
     ordered = blocks.sortWithinPartitions("block", "id")

@@ -15,7 +15,7 @@ from moodwire.functions.times import utc_date
 from moodwire.operators.lookup import sql_string
 from moodwire.operators.sql_surface import register_summary_view
 from moodwire.schemas import ENRICHED_COLUMNS, ENRICHED_POST, PROBABILITY_COLUMNS
-from moodwire.sources.id_blocks import IdSpan, block_paths, file_ids
+from moodwire.sources.id_blocks import IdSpan, add_to_blocks, block_paths
 
 # Probabilities are filled by a learned scorer, and the topic position for posts from a topic.
 _OPTIONAL_COLUMNS = (*PROBABILITY_COLUMNS, "partition_id", "msg_offset")
@@ -27,14 +27,16 @@ _PARTITION_COLUMNS = ("post_date", "label")
 # An empty table has one file without rows here, from which readers learn the columns' types.
 _NO_DATE, _NO_LABEL = "post_date=1970-01-01", "label=none"
 _FOLDER_SQL = "concat_ws('/', CAST(post_date AS STRING), label)"
-_IDS, _NOTE_FOLDER, _NOTE = "id bigint, batch string", "_replaces", "note.json"
+_IDS = "id bigint, batch string"
+# Inside a version's folder, hidden from Parquet readers.
+_ID_LIST, _NOTE_FOLDER, _NOTE = "_ids/list", "_replaces", "note.json"
 
 # The ids of this many appends are filed into the block folders together, to keep their files few.
 UNFILED_APPENDS = 32
 
 
-class ConcurrentRewrite(RuntimeError):
-    """Another job has replaced rows while this one was rewriting them."""
+class ConcurrentWrite(RuntimeError):
+    """Another job has changed what this write was based on, so it was not made. Repeat it."""
 
 
 class PostStore(Protocol):
@@ -60,23 +62,29 @@ class PostStore(Protocol):
 
 
 class PostsTable:
-    """A ``PostStore`` in Parquet, for one job that adds posts and one that rewrites them.
+    """A ``PostStore`` in Parquet.
 
     Every write is the next ``version=N`` folder, which appears in one step and never changes. A
     reset or a rewrite has a note in it: it replaces the versions ``through`` the newest one that it
     read, either whole or only in some date and label ``folders``. So posts that are appended during
-    a rewrite stay, and readers always see a complete table.
+    a rewrite stay, and readers always see a complete table. Of two appends or two rewrites that
+    overlap in time, the slower one fails.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self._versions = Versions(spark, path)
         self._known_notes: list[dict] = []
-        self._notes_read_through = 0
+        self._newest = self._notes_read_through = 0
+        self._ids_read_through: int | None = None
 
     def version(self) -> int:
         """The number of the latest write; 0 if the table does not exist."""
-        return self._versions.latest_number()
+        newest = self._newest or self._versions.latest_number()
+        while Folder(self.spark, self._path(newest + 1)).exists():
+            newest += 1
+        self._newest = newest
+        return newest
 
     def create(self, reset: bool = False) -> None:
         if reset or not self.version():
@@ -90,17 +98,27 @@ class PostsTable:
 
     def stored_ids(self, spans: Sequence[IdSpan], batch: str) -> DataFrame:
         """Only the touched id blocks and the lists of the last few appends are read."""
+        self._ids_read_through = self.version()
         blocks, unfiled = self.file_ids()
-        paths = block_paths(blocks, spans) + [f"{path}/_ids/ids" for path in unfiled]
+        paths = block_paths(blocks, spans) + unfiled
         reader = self.spark.read.schema(_IDS)
         ids = reader.parquet(*paths) if paths else small_frame(self.spark, [], _IDS)
         within = " OR ".join(f"id BETWEEN {low}L AND {high}L" for low, high in spans)
         return ids.where(within or "false").select("id", (F.col("batch") == batch).alias("is_ours"))
 
     def append(self, posts: DataFrame, batch: str) -> int:
-        rows = _stamped(posts, batch)
-        with self._versions.root.publishing(lambda: f"version={self.version() + 1}") as draft:
-            list_ids = partial(rows.select("id", "batch").write.parquet, f"{draft.path}/_ids/ids")
+        rows, checked = _stamped(posts, batch), self._ids_read_through or self.version()
+        self._ids_read_through = None
+
+        def next_name() -> str:
+            newest = self.version()
+            rewrites = {note["version"] for note in self._notes(newest) if not note["is_reset"]}
+            if not rewrites.issuperset(range(checked + 1, newest + 1)):
+                raise ConcurrentWrite(f"the ids in {self._versions.root.path} have changed")
+            return f"version={newest + 1}"
+
+        with self._versions.root.publishing(next_name) as draft:
+            list_ids = partial(rows.select("id", "batch").write.parquet, f"{draft.path}/{_ID_LIST}")
             return run_together(self.spark, [partial(_write, rows, draft), list_ids])[0]
 
     def replace(self, posts: DataFrame, batch: str) -> int:
@@ -154,8 +172,8 @@ class PostsTable:
     def file_ids(self) -> tuple[Folder, list[str]]:
         """Bring the id blocks up to date if that is due, as it is after a load.
 
-        Return their folder, and the paths of the appends that they lack. A repeat after a crash
-        lists some ids twice, which does no harm. A rewrite changes no id and is skipped.
+        Return their folder, and the id lists of the appends that they lack. A repeat after a crash
+        files some ids twice, which does no harm. A rewrite changes no id and is skipped.
         """
         newest = self.version()
         notes = {note["version"]: note for note in self._notes(newest)}
@@ -165,12 +183,15 @@ class PostsTable:
         filed = max(map(int, marks.names()), default=start - 1)
         later = range(filed + 1, newest + 1)
         adding = [number for number in later if number not in notes or notes[number]["adds_ids"]]
-        unfiled = [self._path(number) for number in adding]
-        if start in adding or len(adding) >= UNFILED_APPENDS:
-            file_ids(self._scan(unfiled).select("id", "batch"), blocks)
-            (marks / str(newest)).create()
-            return blocks, []
-        return blocks, unfiled
+        unfiled = [f"{self._path(number)}/{_ID_LIST}" for number in adding]
+        if start in adding:
+            add_to_blocks(self._read(newest).select("id", "batch"), blocks)
+        elif len(unfiled) >= UNFILED_APPENDS:
+            add_to_blocks(self.spark.read.schema(_IDS).parquet(*unfiled), blocks)
+        else:
+            return blocks, unfiled
+        (marks / str(newest)).create()
+        return blocks, []
 
     def _read(self, newest: int) -> DataFrame:
         notes = self._notes(newest)
@@ -208,7 +229,7 @@ class PostsTable:
         def next_name() -> str:
             newest = self.version()
             if newest > through and (is_reset or self._notes(newest) != self._notes(through)):
-                raise ConcurrentRewrite(f"{self._versions.root.path} has changed; nothing was done")
+                raise ConcurrentWrite(f"{self._versions.root.path} has changed")
             return f"version={newest + 1}"
 
         with self._versions.root.publishing(next_name) as draft:

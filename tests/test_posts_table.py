@@ -15,7 +15,7 @@ from moodwire.operators.scoring import LexiconScorer
 from moodwire.operators.sql_surface import SAMPLE_CHECKS, dialect_warning
 from moodwire.schemas import LEXICON, MESSAGE, SCORE_COLUMNS
 from moodwire.sources.id_blocks import fewer_spans
-from moodwire.sources.posts_table import ConcurrentRewrite, slice_posts
+from moodwire.sources.posts_table import ConcurrentWrite, slice_posts
 from moodwire.sources.warehouse import Warehouse
 from tests.helpers import in_id_order, payload, posts_frame, rows, utc
 from tests.samples import REVISED_LEXICON_ROWS
@@ -184,12 +184,34 @@ def test_posts_appended_during_a_rewrite_stay(spark, table, warehouse, scorer, f
     assert load_archive(late, warehouse, scorer).added == 0
 
 
+def test_two_loads_at_once_cannot_store_an_id_twice(spark, table, warehouse, scorer):
+    post = posts_frame(spark, (9, "good"))
+
+    def while_another_job_loads(posts):
+        load_archive(post, Warehouse(spark, warehouse.path), scorer)
+        return scorer(posts)
+
+    with pytest.raises(ConcurrentWrite):
+        load_archive(post, warehouse, while_another_job_loads)
+    assert load_archive(post, warehouse, scorer).added == 0
+    assert rows(table.read().where("id = 9"), "id") == [(9,)]
+
+
+def test_a_load_that_a_rescore_overtakes_is_kept(spark, table, warehouse, scorer):
+    def while_another_job_rescores(posts):
+        rescore(Warehouse(spark, warehouse.path).posts, scorer)
+        return scorer(posts)
+
+    load_archive(posts_frame(spark, (4, "x"), (9, "x")), warehouse, while_another_job_rescores)
+    assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,), (9,)]
+
+
 def test_of_two_rewrites_at_once_the_slower_fails(spark, table, warehouse, scorer):
     def while_another_job_rescores(stored):
         rescore(Warehouse(spark, warehouse.path).posts, scorer)
         return stored
 
-    with pytest.raises(ConcurrentRewrite):
+    with pytest.raises(ConcurrentWrite):
         table.rewrite(while_another_job_rescores)
     assert rows(table.read(), "id") == [(1,), (2,), (3,), (4,)]
 
