@@ -36,12 +36,12 @@ def mask_personal_data(docs: DataFrame, model: PersonalDataModel) -> DataFrame:
     return _revised(docs, lambda texts: find_personal_data(texts, model), "masked_text")
 
 
-def _revised(docs: DataFrame, review: Callable[[DataFrame], DataFrame], new_text: str) -> DataFrame:
-    """Let ``review`` filter the rows and write ``new_text``, with the rows packed away."""
-    reviewed = review(docs.select("text", F.struct("*").alias("row")))
+def _revised(docs: DataFrame, decide: Callable[[DataFrame], DataFrame], new_text: str) -> DataFrame:
+    """Let ``decide`` filter the rows and write ``new_text``, with the rows packed away."""
+    decided = decide(docs.select("text", F.struct("*").alias("row")))
     row = F.col("row").withField("text", F.col(new_text))
     if "n_chars" in docs.columns:
         length = F.length(new_text).cast(docs.schema["n_chars"].dataType)
         is_changed = F.col(new_text) != F.col("text")
         row = row.withField("n_chars", F.when(is_changed, length).otherwise(F.col("row.n_chars")))
-    return reviewed.select(row.alias("row")).select("row.*")
+    return decided.select(row.alias("row")).select("row.*")
