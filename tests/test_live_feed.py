@@ -1,6 +1,7 @@
 """Capture and the feed monitors under crashes and restarts."""
 
 import json
+import logging
 from datetime import timedelta
 
 import pytest
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 from moodwire.frames import small_frame
 from moodwire.operators.intake import parse_payloads
 from moodwire.operators.tracking import TrackRules
+from moodwire.plans import streams
 from moodwire.schemas import TRACK_RULE, TWEET
 from moodwire.sources.batch_tables import SavedState
 from moodwire.sources.replay import Replay
@@ -116,6 +118,12 @@ def test_live_mode_stores_all_that_it_captured(spark, tmp_path, topic, warehouse
     assert spark.streams.active == []
 
 
+def test_a_recorded_feed_is_ingested_in_several_batches(spark, odd_dir, caplog):
+    with caplog.at_level(logging.INFO, "moodwire"):
+        streams.live_feed_to_summary(spark, odd_dir, batches=3)
+    assert caplog.text.count("posts added") == 3
+
+
 def test_windows_close_by_arrival_and_stay_closed(
     spark, feed, tmp_path, checkpoint, scorer, crash_after_writing
 ):
