@@ -2,7 +2,7 @@
 
 import json
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 from functools import partial
 from typing import Protocol
 
@@ -23,6 +23,8 @@ SCHEMA = (
     f"{ENRICHED_POST}, p_negative double, p_neutral double, p_positive double, "
     "partition_id bigint, msg_offset bigint, batch string, ingested_at timestamp, post_date date"
 )
+# The files that a rescore writes also hold the scores that it replaced.
+_RESCORED = f"{SCHEMA}, previous struct<polarity: double, subjectivity: double, label: string>"
 _PARTITION_COLUMNS = ("post_date", "label")
 # An empty table has one file without rows here, from which readers learn the columns' types.
 _NO_DATE, _NO_LABEL = "post_date=1970-01-01", "label=none"
@@ -71,8 +73,10 @@ class PostsTable:
     overlap in time, the slower one fails.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, clock: Callable[[], datetime] | None = None):
+        """``clock`` gives the ingestion time of each write, in place of the present."""
         self.spark = spark
+        self._clock = clock or partial(datetime.now, timezone.utc)
         self._versions = Versions(spark, path)
         self._known_notes: list[dict] = []
         self._newest = self._notes_read_through = 0
@@ -91,6 +95,10 @@ class PostsTable:
             self._publish_replacement(None, self.version(), is_reset=True)
 
     def read(self) -> DataFrame:
+        return self.read_with_previous().drop("previous")
+
+    def read_with_previous(self) -> DataFrame:
+        """The posts with ``previous``: their scores before their last rescore, or null."""
         return self._read(self.version())
 
     def origins(self) -> DataFrame:
@@ -107,8 +115,8 @@ class PostsTable:
         return ids.where(within or "false").select("id", (F.col("batch") == batch).alias("is_ours"))
 
     def append(self, posts: DataFrame, batch: str) -> int:
-        rows, checked = _stamped(posts, batch), self._ids_read_through or self.version()
-        self._ids_read_through = None
+        rows = _stamped(posts, batch, self._clock())
+        checked, self._ids_read_through = self._ids_read_through or self.version(), None
 
         def next_name() -> str:
             newest = self.version()
@@ -123,7 +131,8 @@ class PostsTable:
 
     def replace(self, posts: DataFrame, batch: str) -> int:
         """Make enriched posts with unique ids the whole table, and return their number."""
-        return self._publish_replacement(_stamped(posts, batch), self.version(), is_reset=True)
+        rows = _stamped(posts, batch, self._clock())
+        return self._publish_replacement(rows, self.version(), is_reset=True)
 
     def rewrite(
         self, change: Callable[[DataFrame], DataFrame], folders: Sequence[str] | None = None
@@ -196,13 +205,11 @@ class PostsTable:
     def _read(self, newest: int) -> DataFrame:
         notes = self._notes(newest)
         first = max(note["through"] for note in notes if note["folders"] is None) + 1
-        rows = self._scan([self._path(number) for number in range(first, newest + 1)])
+        paths = [self._path(number) for number in range(first, newest + 1)]
+        reader = self.spark.read.schema(f"{_RESCORED}, version int")
+        rows = reader.option("basePath", self._versions.root.path).parquet(*paths)
         return rows.where(_live_sql(notes)).drop("version")
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(f"{SCHEMA}, version int")
-        return reader.option("basePath", self._versions.root.path).parquet(*paths)
-
     def _path(self, number: int) -> str:
         return f"{self._versions.root.path}/version={number}"
 
@@ -291,18 +298,18 @@ def _live_sql(notes: list[dict]) -> str:
     return " AND ".join(map(spares, notes))
 
 
-def _stamped(posts: DataFrame, batch: str) -> DataFrame:
+def _stamped(posts: DataFrame, batch: str, now: datetime) -> DataFrame:
     absent = {name: F.lit(None) for name in _OPTIONAL_COLUMNS if name not in posts.columns}
     stamps = {
         "batch": F.lit(batch),
-        "ingested_at": F.current_timestamp(),
+        "ingested_at": F.lit(now),
         "post_date": utc_date("posted_at"),
     }
-    return posts.withColumns(absent | stamps)
+    return posts.withColumns(absent | stamps).drop("previous")
 
 
 def _write(rows: DataFrame, folder: Folder) -> int:
-    written, count = counted(conform(rows, SCHEMA))
+    written, count = counted(conform(rows, _RESCORED if "previous" in rows.columns else SCHEMA))
     (
         written.sortWithinPartitions(*_PARTITION_COLUMNS, "posted_at")
         .write.mode("append")

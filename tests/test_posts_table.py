@@ -15,7 +15,7 @@ from moodwire.operators.scoring import LexiconScorer
 from moodwire.operators.sql_surface import SAMPLE_CHECKS, dialect_warning
 from moodwire.schemas import LEXICON, MESSAGE, SCORE_COLUMNS
 from moodwire.sources.id_blocks import fewer_spans
-from moodwire.sources.posts_table import ConcurrentWrite, slice_posts
+from moodwire.sources.posts_table import ConcurrentWrite, PostsTable, slice_posts
 from moodwire.sources.warehouse import Warehouse
 from tests.helpers import in_id_order, payload, posts_frame, rows, utc
 from tests.samples import REVISED_LEXICON_ROWS
@@ -59,6 +59,13 @@ def test_stored_rows_win_unless_a_reset_is_asked_for(spark, table, warehouse, sc
     assert rows(table.read(), "id", "text") == [(1, "new"), (2, "new"), (5, "new")]
 
 
+def test_the_ingestion_time_comes_from_the_tables_clock(spark, archive, scorer, tmp_path):
+    table = PostsTable(spark, f"{tmp_path}/posts", clock=iter([NOON, MIDNIGHT]).__next__)
+    for posts in (archive.where("id = 2"), archive.where("id = 3")):
+        load_archive(posts, Warehouse(spark, str(tmp_path), table), scorer)
+    assert rows(table.read(), "id", "ingested_at") == [(2, NOON), (3, MIDNIGHT)]
+
+
 def test_a_backlog_offered_twice_changes_nothing(spark, table, warehouse, scorer):
     payloads = [payload(id=1, text="x"), payload(id=9, text="x"), payload(id=9, text="y"), None]
     backlog = small_frame(spark, [(0, n, NOON, one) for n, one in enumerate(payloads)], MESSAGE)
