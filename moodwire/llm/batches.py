@@ -19,6 +19,8 @@ from moodwire.frames import unused_name, with_computed
 
 # The working arrays for a slice are some twenty times as large as its text.
 SLICE_BYTES = 2 * 2**20
+# Each task holds several copies of a batch outside the JVM's heap, and Spark's default is 64 MB.
+BATCH_BYTES_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 * 2**20
 
 
 def whole_text() -> Column:
@@ -36,7 +38,7 @@ def batch_udf(
 
     ``work`` is broadcast, so a worker loads it once and its caches last from task to task.
     """
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(work)
 
     @F.arrow_udf(result_type)
@@ -44,6 +46,7 @@ def batch_udf(
         for batch in batches:
             for first, end in slice_bounds(_row_bytes(batch), slice_bytes):
                 yield shared.value(batch[first:end])
+            pa.default_memory_pool().release_unused()
 
     return in_slices
 
@@ -68,8 +71,15 @@ def slice_bounds(sizes: np.ndarray, budget: int) -> list[tuple[int, int]]:
     return list(pairwise([*firsts.tolist(), len(sizes)]))
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Ship the library, and keep Arrow batches small unless the session sets their size."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+    _ship_library(spark.sparkContext)
+
+
 @cache
-def ship_library(context: SparkContext) -> None:
+def _ship_library(context: SparkContext) -> None:
     """Make this library importable on executors that do not have it installed."""
     package = Path(__file__).resolve().parents[1]
     if not package.is_dir():

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
-from moodwire.llm.batches import ship_library
+from moodwire.llm.batches import prepare_workers
 
 LINKS_PER_TASK = 1_000_000
 
@@ -21,7 +21,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     random order, so the graph shrinks by a constant factor whatever its shape (Bögeholz, Brand and
     Todor, "In-database connected component analysis", 2020). The result is a written table.
     """
-    ship_library(links.sparkSession.sparkContext)
+    prepare_workers(links.sparkSession)
     return _components(links.where("one != other"), links_per_task, level=0)
 
 

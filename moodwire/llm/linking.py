@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
 from moodwire.frames import broadcast_if_few
-from moodwire.llm.batches import ship_library
+from moodwire.llm.batches import prepare_workers
 from moodwire.llm.components import connected_components
 from moodwire.llm.words import offsets_of
 
@@ -43,7 +43,7 @@ def spanning_links(
     rows of one id. ``payloads`` has that key and the ``payload`` that ``matcher`` compares. A block
     weighs about ``block_weight``.
     """
-    ship_library(members.sparkSession.sparkContext)
+    prepare_workers(members.sparkSession)
     blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("blocks")
     sizes = members.groupBy("group").agg(F.count("*").alias("size"), blocks)
     shared = materialize(sizes.where("size > 1").select("group", "blocks"))

@@ -60,11 +60,12 @@ class PieceCodec:
     def __init__(self, model: bytes, check: bool = True):
         self._model = model
         self._check = check
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_pylist()
         normalised = pa.array([self._library.normalize(text) for text in strings], pa.string())
-        ids = self._cache.ids_per_text(self._words(TextBytes.of(normalised)))
+        ids = self._cache.ids_per_text(self._words(TextBytes.of(normalised)), self._encode_words)
         if self._check and not all(
             np.array_equal(own.values, self._library.encode_as_numpy(text))
             for own, text in zip(ids, strings)
@@ -138,10 +139,6 @@ class PieceCodec:
     def _library(self) -> SentencePieceProcessor:
         return SentencePieceProcessor(model_proto=self._model)
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _short_words(self) -> ShortWordAgendas:
         # An ASCII character without a piece, such as the line break, is a single byte piece.

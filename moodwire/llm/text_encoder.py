@@ -25,12 +25,13 @@ class TextEncoder:
     def __init__(self, tokenizer: bytes, end_id: int):
         self._definition = tokenizer
         self._end_id = end_id
+        self._cache = WordCache()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._is_byte_level:
             text_bytes = TextBytes.of(texts)
             words = Words.cut_at(text_bytes, _fresh_starts(text_bytes.data))
-            ids = self._cache.ids_per_text(words)
+            ids = self._cache.ids_per_text(words, self._encode_words)
         else:
             ids = self._encode_whole(texts)
         offsets = ids.offsets.to_numpy()
@@ -62,10 +63,6 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
-
     @cached_property
     def _is_byte_level(self) -> bool:
         splitter = self._tokenizer.pre_tokenizer

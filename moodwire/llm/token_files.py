@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from moodwire.folders import Folder
 from moodwire.frames import in_even_ranges
-from moodwire.llm.batches import ship_library, slice_bounds, whole_text
+from moodwire.llm.batches import prepare_workers, slice_bounds, whole_text
 from moodwire.llm.text_encoder import TextEncoder
 from moodwire.llm.token_format import TokenReader, TokenWriter
 from moodwire.llm.vocabulary import CACHED_SLICE_BYTES, read_tokenizer
@@ -44,7 +44,7 @@ def write_token_files(
     are ignored. A folder that already has a manifest is refused.
     """
     spark = docs.sparkSession
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     encoder = spark.sparkContext.broadcast(TextEncoder(read_tokenizer(tokenizer_path), end_id))
     folder = Folder(spark, path)
     folder.create()
@@ -63,7 +63,7 @@ def read_token_files(spark: SparkSession, path: str, as_bytes: str | None = None
     ``start`` counts the ids of all documents before. ``ids`` is an array, or with a NumPy type such
     as ``"<u4"`` for ``as_bytes``, the buffer of that type that a trainer would load.
     """
-    ship_library(spark.sparkContext)
+    prepare_workers(spark)
     folder = Folder(spark, path)
     manifest = spark.read.schema(f"{_FILE_FIELDS}, start bigint").parquet((folder / MANIFEST).path)
     ids_type = "binary" if as_bytes else "array<bigint>"

@@ -14,6 +14,8 @@ LARGEST_FILE = 256 * 2**20
 # A cache is hashed anew for every slice, so the slices of its users are larger than usual.
 CACHED_SLICE_BYTES = 4 * 2**20
 
+WordEncoder = Callable[[pa.Array], pa.ListArray]
+
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
     """The path of a tokenizer file; the folder defaults to the variable ``TOKENIZER_DIR``."""
@@ -30,19 +32,18 @@ def read_tokenizer(path: str) -> bytes:
 class WordCache:
     """Remembers the ids of words. Beyond ``capacity`` words, the least used half is forgotten."""
 
-    def __init__(self, encode: Callable[[pa.Array], pa.ListArray], capacity: int = 500_000):
-        self._encode = encode
+    def __init__(self, capacity: int = 500_000):
         self._capacity = capacity
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
         self._uses = np.zeros(0, np.int64)
 
-    def ids_per_text(self, words: Words) -> pa.ListArray:
-        """For each text, the ids of its words, one word after the other."""
+    def ids_per_text(self, words: Words, encode: WordEncoder) -> pa.ListArray:
+        """For each text, the ids of its words in order. ``encode`` is asked for unknown words."""
         known = len(self._words)
         coded = pc.dictionary_encode(pa.concat_arrays([self._words, words.values]))
         entries = coded.indices[known:]
-        self._ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[known:])])
+        self._ids = pa.concat_arrays([self._ids, encode(coded.dictionary[known:])])
         self._words = coded.dictionary
         per_word = self._ids.take(entries)
         self._note_uses(entries.to_numpy())

@@ -70,8 +70,8 @@ def test_a_full_cache_forgets_rare_words_and_stays_right():
         asked.extend(words.to_pylist())
         return pa.array([list(word.encode()) for word in words.to_pylist()], pa.list_(pa.int32()))
 
-    cache = WordCache(encode, capacity=4)
+    cache = WordCache(capacity=4)
     for text in ["a a b", "a c d e f", "a f g"]:
-        ids = cache.ids_per_text(Words.between(TextBytes.of(pa.array([text, ""]))))
+        ids = cache.ids_per_text(Words.between(TextBytes.of(pa.array([text, ""]))), encode)
         assert ids.to_pylist() == [list(text.replace(" ", "").encode()), []]
     assert asked.count("a") == 1 and asked.count("f") == 2
