@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
-from moodwire.frames import BROADCAST_ROWS
+from moodwire.frames import BROADCAST_ROWS, hashed_sample
 from moodwire.llm.batches import batch_udf, struct_of, whole_text, with_fields
 from moodwire.llm.isolation_forest import IsolationForest
 from moodwire.llm.text_statistics import COUNTS, rule_statistics
@@ -48,8 +48,8 @@ def fit_quality_model(
 
     The forest is grown on at most ``fit_rows`` good documents, chosen by hash. The threshold comes
     from all labelled documents that pass the fixed rules, and is the one with the fewest errors.
-    Null labels are ignored, and a document with both labels is bad. If no good document passes the
-    fixed rules, the model rejects nothing.
+    Null labels are ignored, a document with both labels is bad, and a repeated row counts once. If
+    no good document passes the fixed rules, the model rejects nothing.
     """
     known = labels.where("doc_id IS NOT NULL AND quality IS NOT NULL")
     verdicts = materialize(known.groupBy("doc_id").agg((F.min("quality") > 0).alias("is_good")))
@@ -58,10 +58,10 @@ def fit_quality_model(
         texts = texts.join(F.broadcast(verdicts), "doc_id", "left_semi")
     measure = batch_udf(docs.sparkSession, _measure, f"{_COUNT_FIELDS}, shares array<double>")
     measured = with_fields(texts, measure(whole_text())).where(~fails_fixed_rules())
-    labelled = materialize(measured.select("doc_id", "shares").join(verdicts, "doc_id"))
+    labelled = materialize(measured.select("doc_id", "shares").distinct().join(verdicts, "doc_id"))
 
-    shuffled = labelled.where("is_good").orderBy(F.xxhash64("doc_id", F.lit(seed)), "shares")
-    sample = [row.shares for row in shuffled.take(fit_rows)]
+    drawn = hashed_sample(labelled.where("is_good"), ["doc_id", "shares"], fit_rows, seed)
+    sample = sorted(row.shares for row in drawn.collect())
     if not sample:
         return QualityModel()
     forest = IsolationForest.fit(np.array(sample), seed=seed)
