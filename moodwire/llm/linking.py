@@ -7,7 +7,8 @@ that it reached. Nearly all groups are a single tile. A larger one takes two pas
 1. Every block meets the first block. For a group of copies this connects almost everything, at a
    cost in proportion to the group's size.
 2. Whatever is outside the group's largest component meets every block. So no pair is left untried,
-   and only members that do not match the bulk of their group cost more.
+   and only members that do not match the bulk of their group cost more. Where they are many, as
+   among the pages of one template, those that provably match nobody are taken out first.
 """
 
 from collections.abc import Callable, Iterator
@@ -35,13 +36,14 @@ def spanning_links(
     members: DataFrame,
     payloads: DataFrame,
     matcher: Callable[[pa.Array], Matcher],
+    without_loners: Callable[[DataFrame], DataFrame],
     block_weight: int,
 ) -> DataFrame:
     """Links ``one``, ``other`` that connect the same ids as all matching pairs within groups do.
 
     ``members`` has ``group``, ``weight`` and the ``MEMBER_KEY``, in which ``version`` tells apart
     rows of one id. ``payloads`` has that key and the ``payload`` that ``matcher`` compares. A block
-    weighs about ``block_weight``.
+    weighs about ``block_weight``. ``without_loners`` may drop members that need no link.
     """
     prepare_workers(members.sparkSession)
     blocks = F.least(F.ceil(F.sum("weight") / block_weight), F.count("*")).alias("blocks")
@@ -54,7 +56,14 @@ def spanning_links(
     crowded = placed.where("blocks > 2")
     if crowded.isEmpty():
         return links
-    unsettled = _beside_largest_component(crowded, links, block_weight)
+    known = crowded.join(broadcast_if_few(connected_components(links)), "doc_id", "left")
+    labelled = known.withColumn("label", F.coalesce("component_id", "doc_id"))
+    unsettled = _beside_largest_component(labelled, block_weight)
+    is_scattered = F.col("rest_blocks") > 2
+    if not unsettled.where(is_scattered).isEmpty():
+        fewer = without_loners(unsettled.where(is_scattered))
+        labelled = materialize(fewer.unionByName(unsettled.where(~is_scattered)))
+        unsettled = _beside_largest_component(labelled, block_weight)
     if unsettled.isEmpty():
         return links
     return links.union(_link_tiles(unsettled, _tiles_of_the_rest(), payloads, matcher))
@@ -77,14 +86,13 @@ def spanning_forest(labels: np.ndarray, matches: Matcher) -> Iterator[tuple[int,
             unreached = unreached[~reached]
 
 
-def _beside_largest_component(members: DataFrame, links: DataFrame, block_weight: int) -> DataFrame:
-    """The members of groups that are still in pieces, with their component as ``label``.
+def _beside_largest_component(members: DataFrame, block_weight: int) -> DataFrame:
+    """Of members whose ``label`` is their component, those of groups that are still in pieces.
 
     ``bulk`` is the label of the group's heaviest component. ``bulk_blocks`` and ``rest_blocks`` are
     the numbers of blocks that it and the other components need.
     """
-    known = members.join(broadcast_if_few(connected_components(links)), "doc_id", "left")
-    labelled = known.withColumn("label", F.coalesce("component_id", "doc_id"))
+    labelled = members.select("group", *MEMBER_KEY, "weight", "label")
     pieces = labelled.groupBy("group", "label").agg(F.sum("weight").alias("weight"))
     groups = pieces.groupBy("group").agg(
         F.max(F.struct("weight", "label"))["label"].alias("bulk"),

@@ -55,12 +55,7 @@ class MinHash:
 
     def sketch(self, texts: pa.Array) -> pa.StructArray:
         """For each text the size and a digest of its set, its band keys and its signature."""
-        words = _lowered_words(texts)
-        coded = pc.dictionary_encode(words.values.cast(pa.large_binary()))
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        offsets, columns = self._shingles(words, word_hashes[coded.indices.to_numpy()])
-        hashes = _chained(np.uint64(self.seed), columns)
+        offsets, hashes = self._shingle_hashes(texts)
         sets = [_distinct(hashes[first:end]) for first, end in pairwise(offsets)]
         minima = self._minima(hashes, offsets)
         bands = self.permutations // self.band_rows
@@ -74,6 +69,12 @@ class MinHash:
             signature=pa.array((row.tobytes() for row in np.hstack(planes)), pa.binary()),
         )
 
+    def hashed_sets(self, texts: pa.Array) -> pa.ListArray:
+        """For each text, the hashes of its distinct shingles."""
+        offsets, hashes = self._shingle_hashes(texts)
+        sets = [_distinct(hashes[first:end].view(np.int64)) for first, end in pairwise(offsets)]
+        return pa.array(sets, pa.list_(pa.int64()))
+
     def estimates(self, signature: np.ndarray, others: np.ndarray) -> np.ndarray:
         """The similarity of one unpacked signature to others, by counting the bits that differ."""
         differing = np.bitwise_count(np.bitwise_or.reduce(others ^ signature, axis=1))
@@ -122,6 +123,14 @@ class MinHash:
         accident = 2.0**-self.bits
         return (equal / self.permutations - accident) / (1 - accident)
 
+    def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = _lowered_words(texts)
+        coded = pc.dictionary_encode(words.values.cast(pa.large_binary()))
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        word_hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
+        offsets, columns = self._shingles(words, word_hashes[coded.indices.to_numpy()])
+        return offsets, _chained(np.uint64(self.seed), columns)
+
     def _shingles(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Where each text's shingles begin, and the values of their first, second, ... words.
 

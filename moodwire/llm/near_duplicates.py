@@ -10,6 +10,8 @@ Steps 2 and 3 keep one link per document, not all pairs, and cut large groups in
 ``linking``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,16 +48,18 @@ def near_duplicate_groups(
 
     linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
     originals, copy_links = _without_equal_sets(linkable)
+    thin_out = partial(_without_loners, texts=texts, sketches=originals, minhash=minhash)
     bands = originals.select(F.explode("bands").alias("group"), *MEMBER_KEY)
     likely = spanning_links(
         bands.withColumn("weight", F.lit(_MEMBER_BYTES)),
         originals.select(*MEMBER_KEY, F.col("signature").alias("payload")),
         minhash.may_be_alike,
+        thin_out,
         block_bytes,
     )
     families = originals.join(broadcast_if_few(connected_components(likely)), "doc_id")
-    members = families.select(F.col("component_id").alias("group"), *MEMBER_KEY, "weight")
-    confirmed = spanning_links(materialize(members), texts, minhash.are_alike, block_bytes)
+    members = materialize(families.selectExpr("component_id AS group", *MEMBER_KEY, "weight"))
+    confirmed = spanning_links(members, texts, minhash.are_alike, thin_out, block_bytes)
 
     components = connected_components(confirmed.union(copy_links))
     component_id = F.coalesce("component_id", "doc_id")
@@ -91,10 +95,35 @@ def _with_id_in(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, F.col("doc_id") == F.col(listed), how)
 
 
+def _without_loners(
+    members: DataFrame, texts: DataFrame, sketches: DataFrame, minhash: MinHash
+) -> DataFrame:
+    """Drop the members with so many shingles of their own that nobody in their group is alike.
+
+    A shingle that no other member has is in every union and in no intersection. Counting them takes
+    one aggregation, in which the shingles that all share are combined before the shuffle.
+    """
+    keys = broadcast_if_few(materialize(members.select(*MEMBER_KEY).distinct()))
+    hashed = batch_udf(texts.sparkSession, minhash.hashed_sets, "array<bigint>")(F.col("payload"))
+    shingles = texts.join(keys, MEMBER_KEY).withColumn("shingle", F.explode_outer(hashed))
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), *(F.min(name).alias(name) for name in MEMBER_KEY)
+    )
+    own = holders.where("holders = 1").groupBy(*MEMBER_KEY).agg(F.count("*").alias("own"))
+    sizes = sketches.join(keys, MEMBER_KEY).select(*MEMBER_KEY, "n_shingles")
+    counted = materialize(members.join(sizes.join(own, MEMBER_KEY, "left"), MEMBER_KEY))
+    smallest = materialize(counted.groupBy("group").agg(F.min("n_shingles").alias("smallest")))
+
+    most_shared = F.col("n_shingles") - F.zeroifnull("own")
+    least_union = F.greatest("smallest", most_shared) + F.zeroifnull("own")
+    bounded = counted.join(broadcast_if_few(smallest), "group")
+    return bounded.where(100 * most_shared >= minhash.percent * least_union).select(members.columns)
+
+
 def _without_equal_sets(sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """One sketch of each distinct set, and the links to it from the other documents of that set."""
-    first = F.min(F.struct(*MEMBER_KEY, "weight", "bands", "signature")).alias("first")
-    by_set = sketches.groupBy("fingerprint").agg(first, F.count("*").alias("copies"))
+    first = F.min(F.struct(*MEMBER_KEY, "weight", "n_shingles", "bands", "signature"))
+    by_set = sketches.groupBy("fingerprint").agg(first.alias("first"), F.count("*").alias("copies"))
     originals = materialize(by_set.select("fingerprint", "copies", "first.*"))
     copied = originals.where("copies > 1").select("fingerprint", F.col("doc_id").alias("one"))
     copies = sketches.join(broadcast_if_few(copied), "fingerprint").where("doc_id != one")

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodwire.frames import small_frame
-from moodwire.llm import queries
+from moodwire.llm import linking, queries
 from moodwire.llm.components import connected_components
 from moodwire.llm.linking import spanning_forest
 from moodwire.llm.minhash import MinHash
@@ -41,6 +41,22 @@ def test_large_groups_lose_no_link_in_tiles_or_without_broadcasts(spark, monkeyp
     assert rows(found) == plain.duplicate_groups(enumerate(texts))
 
 
+def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch):
+    second_passes, link_tiles = [], linking._link_tiles
+
+    def watched(members, *others):
+        if "rest_blocks" in members.columns:
+            second_passes.append(max(rows(members, "rest_blocks"))[0])
+        return link_tiles(members, *others)
+
+    monkeypatch.setattr(linking, "_link_tiles", watched)
+    pages = [f"{prose(0, 200)} {prose(n, 25)}" for n in range(1, 200)]
+    texts = [*pages, *(edited(page, 100) for page in pages[:2])]
+    found = rows(near_duplicate_groups(documents(spark, texts), block_bytes=20_000))
+    assert found == plain.duplicate_groups(enumerate(texts))
+    assert [row[2] for row in found[-2:]] == [0, 1] and max(second_passes) <= 2
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("shared", [0, 50, 90])
 def test_the_estimate_is_corrected_for_accidental_collisions(bits, shared):
