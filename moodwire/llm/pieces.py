@@ -14,10 +14,11 @@ from sentencepiece import SentencePieceProcessor
 
 from moodwire.llm.batches import batch_udf, struct_of, whole_text, with_fields
 from moodwire.llm.pair_agenda import ShortWordAgendas, merge_symbols
-from moodwire.llm.vocabulary import CACHED_SLICE_BYTES, WordCache, read_tokenizer
+from moodwire.llm.vocabulary import WordCache, read_tokenizer
 from moodwire.llm.words import TextBytes, Words, lists_of, offsets_of
 
 SPACE_MARK = "▁"
+_CACHED_WORDS = 50_000
 # Python's "surrogateescape" turns each byte of broken UTF-8 into one of these code points.
 _BROKEN_BYTES = dict.fromkeys(range(0xDC80, 0xDD00), "�")
 
@@ -30,7 +31,7 @@ def encode_pieces(docs: DataFrame, model_path: str, check: bool = True) -> DataF
     Rows are independent, so repeats and null ids stay. A column named ``ids`` is replaced.
     """
     codec = PieceCodec(read_tokenizer(model_path), check)
-    encode = batch_udf(docs.sparkSession, codec.encode, "array<int>", CACHED_SLICE_BYTES)
+    encode = batch_udf(docs.sparkSession, codec.encode, "array<int>")
     return docs.withColumn("ids", encode(whole_text()))
 
 
@@ -50,7 +51,7 @@ def round_trip(docs: DataFrame, model_path: str, check: bool = True) -> DataFram
     """``encode_pieces`` and then ``decode_pieces``, in one pass through Python."""
     codec = PieceCodec(read_tokenizer(model_path), check)
     result = "ids array<int>, decoded string"
-    both = batch_udf(docs.sparkSession, codec.round_trip, result, CACHED_SLICE_BYTES)
+    both = batch_udf(docs.sparkSession, codec.round_trip, result)
     return with_fields(docs, both(whole_text()))
 
 
@@ -60,7 +61,7 @@ class PieceCodec:
     def __init__(self, model: bytes, check: bool = True):
         self._model = model
         self._check = check
-        self._cache = WordCache()
+        self._cache = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         strings = texts.to_pylist()

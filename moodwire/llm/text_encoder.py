@@ -13,6 +13,9 @@ from moodwire.llm.words import TextBytes, Words, lists_of, offsets_of
 # Every white-space character of Unicode begins with one of these bytes.
 _MAY_BE_WHITE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 _WORDS_PER_TEXT = 128
+_CACHED_WORDS = 500_000
+# The cache is hashed anew for every slice, so the slices are larger than usual.
+ENCODER_SLICE_BYTES = 4 * 2**20
 
 
 class TextEncoder:
@@ -25,7 +28,7 @@ class TextEncoder:
     def __init__(self, tokenizer: bytes, end_id: int):
         self._definition = tokenizer
         self._end_id = end_id
-        self._cache = WordCache()
+        self._cache = WordCache(_CACHED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._is_byte_level:

@@ -23,9 +23,9 @@ from pyspark.sql import functions as F
 from moodwire.folders import Folder
 from moodwire.frames import in_even_ranges
 from moodwire.llm.batches import prepare_workers, slice_bounds, whole_text
-from moodwire.llm.text_encoder import TextEncoder
+from moodwire.llm.text_encoder import ENCODER_SLICE_BYTES, TextEncoder
 from moodwire.llm.token_format import TokenReader, TokenWriter
-from moodwire.llm.vocabulary import CACHED_SLICE_BYTES, read_tokenizer
+from moodwire.llm.vocabulary import read_tokenizer
 from moodwire.llm.words import lists_of
 
 MANIFEST = "manifest"
@@ -82,7 +82,7 @@ def _write_files(
         batch[first:end]
         for batch in batches
         for first, end in slice_bounds(
-            pc.binary_length(batch["text"]).to_numpy(), min(CACHED_SLICE_BYTES, ids_per_file)
+            pc.binary_length(batch["text"]).to_numpy(), min(ENCODER_SLICE_BYTES, ids_per_file)
         )
     )
     for number, opening in enumerate(slices):

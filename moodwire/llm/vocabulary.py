@@ -11,8 +11,6 @@ import pyarrow.compute as pc
 from moodwire.llm.words import Words, lists_of
 
 LARGEST_FILE = 256 * 2**20
-# A cache is hashed anew for every slice, so the slices of its users are larger than usual.
-CACHED_SLICE_BYTES = 4 * 2**20
 
 WordEncoder = Callable[[pa.Array], pa.ListArray]
 
@@ -32,7 +30,7 @@ def read_tokenizer(path: str) -> bytes:
 class WordCache:
     """Remembers the ids of words. Beyond ``capacity`` words, the least used half is forgotten."""
 
-    def __init__(self, capacity: int = 500_000):
+    def __init__(self, capacity: int):
         self._capacity = capacity
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.int32()))
