@@ -1,19 +1,24 @@
 """Finding and removing the passages of training documents that come from a benchmark."""
 
-import math
-from functools import reduce
+from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
-from moodwire.frames import unused_name, with_running_total
-from moodwire.llm.batches import batch_udf, whole_text, with_fields
+from moodwire.frames import broadcast_if_few, unused_name, with_running_total
+from moodwire.llm.batches import SLICE_BYTES, batch_udf, slice_bounds, whole_text, with_fields
 from moodwire.llm.leak_scanner import HIT_FIELDS, LeakScanner
+from moodwire.llm.leak_screen import suspects
 
 WINDOW_WORDS = 10
 # An automaton takes about a hundred times the bytes of its items, in every Python worker.
 AUTOMATON_BYTES = 2 * 2**20
+BROADCAST_HIT_BYTES = 64 * 2**20
+# A tile has this many times the bytes of its automaton in texts, which repays building it.
+_TILE_FACTOR = 8
 _HITS = f"array<struct<{HIT_FIELDS}>>"
 
 
@@ -38,35 +43,36 @@ def find_leaks(
     A null or empty text has no words, on either side. Items that share an id are one item, and a
     null id is the empty string. Document rows are independent, so repeats and null ids stay.
 
-    The documents are not shuffled if the benchmark fits into one automaton of ``automaton_bytes``.
-    A larger one is cut into several with a scan each, whose hits are joined to the last scan.
+    The documents are read once and not shuffled if the benchmark fits into one automaton of
+    ``automaton_bytes``. A larger one is cut into parts that stay on the executors. Then the
+    documents are read three times, however many parts there are: to screen them, to bring the
+    suspected texts to their parts' automata, and to cut out what those have found.
     """
     if window < 1 or not 0 < coverage <= 1:
         raise ValueError("the window needs a word, and the coverage must be above 0 and at most 1")
 
+    def new_scanner(items: pa.Table) -> LeakScanner:
+        texts = items["text"].combine_chunks()
+        return LeakScanner(items["item"].to_pylist(), texts, window, coverage)
+
     def scan(items: DataFrame, earlier_hits: Column) -> Column:
-        table = items.toArrow()
-        texts = table["text"].combine_chunks()
-        scanner = LeakScanner(table["item"].to_pylist(), texts, window, coverage)
+        scanner = new_scanner(items.toArrow())
         result = f"n_words bigint, n_hit bigint, hits {_HITS}, clean_text string"
         hits = F.coalesce(earlier_hits, F.array()).cast(_HITS)
         return batch_udf(docs.sparkSession, scanner.scan, result)(F.struct(whole_text(), hits))
 
-    *others, last = _item_groups(benchmark, automaton_bytes)
-    if others:
-        key, earlier = unused_name(docs, "text_key"), unused_name(docs, "earlier_hits")
-        text_key = F.sha2(whole_text(), 256)
-        scans = (with_fields(docs.select("text"), scan(items, F.lit(None))) for items in others)
-        leaks = (
-            materialize(one.where("n_hit > 0").select(text_key.alias(key), "hits").distinct())
-            for one in scans
-        )
-        all_hits = F.flatten(F.collect_list("hits")).alias(earlier)
-        found = reduce(DataFrame.union, leaks).groupBy(key).agg(all_hits)
-        joined = docs.join(materialize(found), text_key == F.col(key), "left")
-        scanned = with_fields(joined, scan(last, F.col(earlier))).drop(key, earlier)
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
+    items = benchmark.select(item_id.alias("item"), whole_text().alias("text"))
+    if (items.agg(F.sum(_item_bytes())).first()[0] or 0) <= automaton_bytes:
+        scanned = with_fields(docs, scan(items, F.lit(None)))
     else:
-        scanned = with_fields(docs, scan(last, F.lit(None)))
+        parts = _in_parts(items, automaton_bytes)
+        texts = docs.select(_text_key().alias("key"), whole_text().alias("text"))
+        suspected = texts.join(broadcast_if_few(suspects(texts, parts, window, coverage)), "key")
+        hits = _hits_in_tiles(suspected, parts, new_scanner, _TILE_FACTOR * automaton_bytes)
+        key, earlier = unused_name(docs, "text_key"), unused_name(docs, "earlier_hits")
+        joined = docs.join(hits.toDF(key, earlier), _text_key() == F.col(key), "left")
+        scanned = with_fields(joined, scan(items.limit(0), F.col(earlier))).drop(key, earlier)
     return scanned.withColumns(
         {
             "hits": F.sort_array("hits"),
@@ -76,14 +82,47 @@ def find_leaks(
     )
 
 
-def _item_groups(benchmark: DataFrame, group_bytes: int) -> list[DataFrame]:
-    """The items in groups that exceed ``group_bytes`` by less than one item."""
-    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit(""))
-    items = benchmark.select(item_id.alias("item"), whole_text().alias("text"))
-    size = F.octet_length("text").cast("bigint") + F.octet_length("item") + 1
-    if (items.agg(F.sum(size)).first()[0] or 0) <= group_bytes:
-        return [items]
+def _in_parts(items: DataFrame, part_bytes: int) -> DataFrame:
+    """The distinct items, each with its ``part``. None exceeds ``part_bytes`` by a whole item."""
     distinct = materialize(items.distinct())
-    placed = materialize(with_running_total(distinct, "offset", size, ["item", "text"]))
-    groups = math.ceil((placed.agg(F.max("offset")).first()[0] + 1) / group_bytes)
-    return [placed.where(f"offset div {group_bytes} = {group}") for group in range(groups)]
+    placed = with_running_total(distinct, "offset", _item_bytes(), ["item", "text"])
+    return materialize(placed.selectExpr("item", "text", f"offset div {part_bytes} AS part"))
+
+
+def _hits_in_tiles(
+    suspected: DataFrame,
+    parts: DataFrame,
+    new_scanner: Callable[[pa.Table], LeakScanner],
+    tile_bytes: int,
+) -> DataFrame:
+    """For the ``key`` of each suspected text, its ``hits`` in all the parts that it has to meet.
+
+    Copies of a text are scanned once. The texts of a part are dealt into tiles, each of which builds
+    the part's automaton, so a passage that much of the corpus quotes is spread over many tasks.
+    """
+
+    def scan_tile(items: pa.Table, tile: pa.Table) -> pa.Table:
+        scanner, texts = new_scanner(items), tile["text"].combine_chunks()
+        slices = slice_bounds(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+        found = pa.concat_arrays([scanner.hits_in(texts[first:end]) for first, end in slices])
+        return pa.table({"key": tile["key"], "hits": found})
+
+    distinct = materialize(suspected.distinct())
+    needed = F.ceil(F.sum(F.octet_length("text")) / tile_bytes).alias("tiles")
+    counts = broadcast_if_few(materialize(distinct.groupBy("part").agg(needed)))
+    number = F.pmod(F.xxhash64("key"), "tiles").alias("tile")
+    dealt = distinct.join(counts, "part").select("part", number, "key", "text")
+    tiles = broadcast_if_few(materialize(dealt.select("part", "tile").distinct()))
+    met = parts.join(tiles, "part").groupBy("part", "tile").cogroup(dealt.groupBy("part", "tile"))
+    scanned = met.applyInArrow(scan_tile, f"key binary, hits {_HITS}")
+    hits = materialize(scanned.groupBy("key").agg(F.flatten(F.collect_list("hits")).alias("hits")))
+    size = hits.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return F.broadcast(hits) if size <= BROADCAST_HIT_BYTES else hits
+
+
+def _item_bytes() -> Column:
+    return F.octet_length("text").cast("bigint") + F.octet_length("item") + 1
+
+
+def _text_key() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))

@@ -1,8 +1,8 @@
 """Streaming a batch of texts through the suffix automaton of benchmark items."""
 
-import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -23,12 +23,13 @@ class LeakScanner:
     """Finds runs of words that reach ``window`` words, or the share ``coverage``, of an item."""
 
     def __init__(self, item_ids: list[str], texts: pa.Array, window: int, coverage: float):
-        words = _normalised_words(texts)
+        words = normalised_words(texts)
         coded = pc.dictionary_encode(words.values)
         self._vocabulary, codes = coded.dictionary, coded.indices.to_numpy().tolist()
+        limits = window_lengths(words.counts, window, coverage).tolist()
         items = [
-            (item_id, codes[first:end], min(window, math.ceil(coverage * (end - first))))
-            for item_id, first, end in zip(item_ids, words.offsets, words.offsets[1:])
+            (item_id, codes[first:end], limit)
+            for item_id, limit, (first, end) in zip(item_ids, limits, pairwise(words.offsets))
             if first < end
         ]
         self._shortest = min((limit for _, _, limit in items), default=window)
@@ -42,7 +43,7 @@ class LeakScanner:
         ``clean_text`` is null where nothing was cut.
         """
         texts, earlier = rows.flatten()
-        words, text_bytes = _normalised_words(texts), TextBytes.of(texts)
+        words, text_bytes = normalised_words(texts), TextBytes.of(texts)
         hits = earlier.to_pylist()
         for row, start, codes in self._known_runs(words):
             hits[row].extend(self._hits(codes, start))
@@ -61,6 +62,13 @@ class LeakScanner:
             clean_text=pa.array(clean_texts, pa.string()),
         )
 
+    def hits_in(self, texts: pa.Array) -> pa.ListArray:
+        """Only the hits of each text, for a later ``scan`` to cut out."""
+        hits = [[] for _ in range(len(texts))]
+        for row, start, codes in self._known_runs(normalised_words(texts)):
+            hits[row].extend(self._hits(codes, start))
+        return pa.array(hits, pa.list_(_HIT))
+
     def _known_runs(self, words: Words) -> Iterator[tuple[int, int, list[int]]]:
         """A word that no item has resets the automaton, so only long runs without one are read."""
         codes = pc.index_in(words.values, self._vocabulary).fill_null(-1).to_numpy()
@@ -100,11 +108,16 @@ class LeakScanner:
         return limits
 
 
-def _normalised_words(texts: pa.Array) -> Words:
+def normalised_words(texts: pa.Array) -> Words:
     """Runs of ASCII letters, digits and anything beyond ASCII, with A to Z lowered."""
     return Words.between(TextBytes.of(pc.ascii_lower(texts)), _SEPARATORS)
 
 
+def window_lengths(item_words: np.ndarray, window: int, coverage: float) -> np.ndarray:
+    """For items of so many words, the fewest words of each that count as a leak."""
+    return np.minimum(window, np.ceil(coverage * item_words)).astype(np.int64)
+
+
 def _merged(hits: list[dict]) -> np.ndarray:
     """The starts and ends of the longest stretches of words that hits cover."""
     spans = []

@@ -11,6 +11,7 @@ import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from moodwire.llm.batches import struct_of
+from moodwire.llm.hashing import chained, mixed, word_hashes
 from moodwire.llm.linking import Matcher
 from moodwire.llm.words import TextBytes, Words, codes_of, joint_codes, lists_of, offsets_of
 
@@ -60,7 +61,7 @@ class MinHash:
         minima = self._minima(hashes, offsets)
         bands = self.permutations // self.band_rows
         banded = minima[:, : bands * self.band_rows].reshape(len(texts), bands, self.band_rows)
-        keys = _chained(np.arange(bands, dtype=np.uint64), np.moveaxis(banded, 2, 0))
+        keys = chained(np.arange(bands, dtype=np.uint64), np.moveaxis(banded, 2, 0))
         planes = [np.packbits((minima >> bit & 1) != 0, axis=1) for bit in range(self.bits)]
         return struct_of(
             n_shingles=pa.array(map(len, sets), pa.int64()),
@@ -125,11 +126,8 @@ class MinHash:
 
     def _shingle_hashes(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         words = _lowered_words(texts)
-        coded = pc.dictionary_encode(words.values.cast(pa.large_binary()))
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        word_hashes = np.fromiter(map(xxh3_64_intdigest, distinct), np.uint64, len(distinct))
-        offsets, columns = self._shingles(words, word_hashes[coded.indices.to_numpy()])
-        return offsets, _chained(np.uint64(self.seed), columns)
+        offsets, columns = self._shingles(words, word_hashes(words.values))
+        return offsets, chained(np.uint64(self.seed), columns)
 
     def _shingles(self, words: Words, values: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
         """Where each text's shingles begin, and the values of their first, second, ... words.
@@ -155,7 +153,7 @@ class MinHash:
         for row, (factor, shift) in zip(minima, drawn.astype(np.uint32)):
             np.add(np.multiply(values, factor | 1, out=permuted), shift, out=permuted)
             row[filled] = np.minimum.reduceat(permuted, offsets[filled])
-        return _mixed(np.ascontiguousarray(minima.T))
+        return mixed(np.ascontiguousarray(minima.T))
 
 
 def _lowered_words(texts: pa.Array) -> Words:
@@ -167,17 +165,3 @@ def _distinct(values: np.ndarray) -> np.ndarray:
     is_new = np.ones(len(ordered), bool)
     is_new[1:] = ordered[1:] != ordered[:-1]
     return ordered[is_new]
-
-
-def _chained(start: np.ndarray, columns) -> np.ndarray:
-    """One hash of several columns of hashes that depends on their order."""
-    for column in columns:
-        start = _mixed(start + column)
-    return start
-
-
-def _mixed(values: np.ndarray) -> np.ndarray:
-    """The finaliser of SplitMix64, with its published constants."""
-    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
-    return values ^ values >> 31

@@ -1,9 +1,10 @@
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from moodwire.frames import small_frame
-from moodwire.llm import queries
+from moodwire.llm import decontamination, leak_screen, queries
 from moodwire.llm.batches import struct_of
 from moodwire.llm.cleaning import remove_leaks
 from moodwire.llm.decontamination import find_leaks
@@ -11,7 +12,7 @@ from moodwire.llm.leak_scanner import LeakScanner
 from moodwire.llm.suffix_automaton import SuffixAutomaton
 from tests.helpers import plan_of, records, rows
 from tests.llm import plain
-from tests.llm.samples import ITEM, documents, table_rows
+from tests.llm.samples import ITEM, documents, prose, table_rows
 
 phrases = st.lists(st.sampled_from(["a", "A", "b", "é", "c,"]), max_size=14).map(" ".join)
 
@@ -69,3 +70,47 @@ def test_a_benchmark_too_large_for_one_automaton_gives_the_same(spark, odd_corpu
     items = queries.read_table(spark, odd_corpus, "benchmark")
     whole, split = (find_leaks(docs, items, automaton_bytes=size) for size in (10**6, 200))
     assert rows(split.drop("hits")) == rows(whole.drop("hits"))
+
+
+def test_many_parts_and_a_full_filter_cost_three_scans_and_lose_nothing(spark, monkeypatch):
+    monkeypatch.setattr(leak_screen, "FILTER_SLOTS", 1)
+    monkeypatch.setattr(decontamination, "BROADCAST_HIT_BYTES", 0)
+    monkeypatch.setattr("moodwire.frames.BROADCAST_ROWS", 0)
+    items = [(n, prose(500 + n, 3 + n % 20)) for n in range(60)]
+    quoted_by_many = [f"{prose(n, 20)} {items[19][1]}" for n in range(40)]
+    overlapping = [f"{one} {other[:-30]}" for (_, one), (_, other) in zip(items, items[::-1])]
+    texts = [*quoted_by_many, *quoted_by_many[:1] * 40, *overlapping, prose(99), "", None]
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = documents(spark, texts)
+    watched = docs.mapInArrow(counted, docs.schema)
+    found = find_leaks(watched, small_frame(spark, items, ITEM), automaton_bytes=200)
+    expected = [(n, *plain.leaks(text, items)) for n, text in enumerate(texts)]
+    assert rows(found, "doc_id", "n_words", "n_hit", "items") == expected
+    assert read.value == 3 * len(texts)
+
+
+@pytest.mark.parametrize(
+    ("coverage", "expected"), [(1, [(0, 0), (0, 1)]), (0.5, [(0, 0), (0, 1), (1, 0), (2, 1)])]
+)
+def test_a_text_meets_only_the_parts_whose_windows_it_holds(spark, coverage, expected):
+    items = [(0, "one two three four"), (1, "Five, six"), (2, "seven eight nine"), (3, "?!")]
+    texts = ["ONE two three; five six", "three four", "five", "seven", "eight", ""]
+    found = leak_screen.suspects(
+        documents(spark, texts).toDF("key", "text"),
+        small_frame(spark, items, "part bigint, text string"),
+        window=3,
+        coverage=coverage,
+    )
+    assert rows(found) == expected
+
+
+def test_a_large_benchmark_without_words_leaks_nothing(spark):
+    benchmark = small_frame(spark, [(n, "?!" * 20) for n in range(5)], ITEM)
+    found = find_leaks(documents(spark, ["a b", None]), benchmark, automaton_bytes=50)
+    assert rows(found, "n_words", "n_hit", "clean_text") == [(0, 0, None), (2, 0, "a b")]
