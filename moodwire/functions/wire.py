@@ -24,6 +24,11 @@ _READ_OPTIONS = {
     "columnNameOfCorruptRecord": "error",
 }
 
+# How the parser spells a double, alone or inside an array or an object.
+_HOLDS_A_DOUBLE = r'(?s)\A(?:-?[0-9]+\.[0-9]|"-?Infinity"|[\[{].*?(?:[0-9]\.[0-9]|Infinity"))'
+# From the end of the last match: any JSON but numbers, with its strings whole, and then a number.
+_UP_TO_NEXT_NUMBER = r'\G((?:"(?:[^"\\]++|\\.)*+"|[^"0-9-]++)*+)(-?[0-9][0-9.eE+-]*+)'
+
 
 def encode_post(extra_keys: Sequence[str] = ()) -> Column:
     """The post columns of a row as one line of JSON. Null fields are written, never left out."""
@@ -92,21 +97,24 @@ def _is_whole(parsed: Column, text: Column) -> Column:
 
 
 def _with_exact_fractions(post: Column, text: Column, keys: Sequence[str]) -> Column:
-    """Give a fraction or a power of ten under a text key the digits that it has in the payload.
+    """Give the fractions and powers of ten under a text key the digits that the payload has.
 
-    The parser passes such a number through a double. The few payloads concerned are read again,
-    with those numbers put in quotes.
+    The parser passes such a number through a double, however deeply it is nested. The few payloads
+    concerned are read again with every number as a string between two seals, which are then removed.
     """
-    through_double = {key: post[key].rlike(r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity")') for key in keys}
-    number = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-    quoted = F.regexp_replace(text, rf'("(?:{"|".join(keys)})"\s*:\s*)({number})', '$1"$2"')
+    through_double = {key: post[key].rlike(_HOLDS_A_DOUBLE) for key in keys}
+    seal = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#"))
+    sealed = F.concat(F.lit('$1"'), seal, F.lit("$2"), seal, F.lit('"'))
+    seal_with_quote = F.concat(F.lit('"?'), seal, F.lit('"?'))
 
     def restored(parsed: Column) -> Column:
-        exact, result = F.get(parsed.posts, 0), post
+        result = post
         for key, is_affected in through_double.items():
-            result = result.withField(key, F.when(is_affected, exact[key]).otherwise(post[key]))
+            exact = F.regexp_replace(F.get(parsed.posts, 0)[key], seal_with_quote, F.lit(""))
+            result = result.withField(key, F.when(is_affected, exact).otherwise(post[key]))
         return result
 
+    quoted = F.regexp_replace(text, F.lit(_UP_TO_NEXT_NUMBER), sealed)
     again = _using(_parse_enveloped(quoted, [f"{key} string" for key in keys]), restored)
     return F.when(reduce(or_, through_double.values()), again).otherwise(post)
 

@@ -1,3 +1,4 @@
+import json
 import random
 from datetime import date, timedelta
 
@@ -85,6 +86,8 @@ SOUND = {
     b'{"id": 1, "text": " \\ud83d\\udc4d\\n\\"", "user": ""}': (1, ' 👍\n"', ""),
     b'{"text": 12345678901234567890.25, "user":1e400}': (None, "12345678901234567890.25", "1e400"),
     b'{"text": 2.5, "user": {"text":1.5}, "text": -1.50}': (None, "-1.50", '{"text":1.5}'),
+    b'{"text": [1.50,{"a":-1e400},"2.50",7]}': (None, '[1.50,{"a":-1e400},"2.50",7]', None),
+    b'{"text": "[v1.50] \\\\", "us\\u0065r": 1E2, "id": 3}': (3, "[v1.50] \\", "1E2"),
     b'{"text": "1.5 \\"user\\": 2.50", "user": 2.50}': (None, '1.5 "user": 2.50', "2.50"),
 }
 
@@ -149,6 +152,12 @@ def test_sound_payloads(spark):
     assert [row[1:] for row in found] == [(False, *fields) for fields in SOUND.values()]
 
 
+def test_a_nested_fraction_keeps_its_digits_behind_a_long_escaped_text(spark):
+    text, user = '"1.0\n' * 50_000, '{"score":12345678901234567890.25}'
+    found = parsed(spark, [f'{{"text": {json.dumps(text)}, "user": {user}}}'.encode()])
+    assert rows(found, "text", "username") == [(text, user)]
+
+
 def test_encoding_keeps_nulls_and_all_digits(spark):
     post = posts_frame(spark, (2**63 - 1, 'a"\n', None, utc("2024-03-01 12:00"), None, -1))
     assert in_id_order(post, encode_post()) == [
