@@ -97,8 +97,8 @@ def _hits_in_tiles(
 ) -> DataFrame:
     """For the ``key`` of each suspected text, its ``hits`` in all the parts that it has to meet.
 
-    Copies of a text are scanned once. The texts of a part are dealt into tiles, each of which builds
-    the part's automaton, so a passage that much of the corpus quotes is spread over many tasks.
+    Copies of a text are scanned once. The texts of a part are dealt into tiles that each build its
+    automaton, so a passage that much of the corpus quotes is spread over many tasks.
     """
 
     def scan_tile(items: pa.Table, tile: pa.Table) -> pa.Table:

@@ -4,7 +4,8 @@
    of them goes on.
 2. Documents that share a band are candidates. Their packed signatures estimate their similarity,
    and those that may be alike are connected into families.
-3. The texts of a family meet, and links are confirmed on their full sets.
+3. The texts of a family meet, and links are confirmed on their full sets. A family that is a long
+   chain meets band by band.
 
 Steps 2 and 3 keep one link per document, not all pairs, and cut large groups into tiles; see
 ``linking``.
@@ -12,7 +13,7 @@ Steps 2 and 3 keep one link per document, not all pairs, and cut large groups in
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
@@ -25,6 +26,8 @@ from moodwire.llm.minhash import SKETCH_FIELDS, MinHash
 BLOCK_BYTES = 2 * 2**20
 # What a member counts toward a block besides its text, which bounds the pairs in a tile.
 _MEMBER_BYTES = 1024
+# Up to so many blocks, a family costs at most that many times its size, whatever its shape.
+_SMALL_FAMILY_BLOCKS = 8
 
 
 def near_duplicate_groups(
@@ -58,7 +61,7 @@ def near_duplicate_groups(
         block_bytes,
     )
     families = originals.join(broadcast_if_few(connected_components(likely)), "doc_id")
-    members = materialize(families.selectExpr("component_id AS group", *MEMBER_KEY, "weight"))
+    members = _meeting_groups(families.withColumnRenamed("component_id", "group"), block_bytes)
     confirmed = spanning_links(members, texts, minhash.are_alike, thin_out, block_bytes)
 
     components = connected_components(confirmed.union(copy_links))
@@ -95,6 +98,35 @@ def _with_id_in(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
     return docs.join(ids, F.col("doc_id") == F.col(listed), how)
 
 
+def _meeting_groups(families: DataFrame, block_bytes: int) -> DataFrame:
+    """The groups whose texts are compared: each family whole, or band by band if that is cheaper.
+
+    In a mass of copies every band holds much of the family. In a chain, such as the revisions of a
+    page, a band holds only neighbours, while the whole would cost the square of its length.
+    """
+
+    def worst_cost(weight: str) -> Column:
+        return F.col(weight) * F.greatest(F.col(weight) / block_bytes, F.lit(1))
+
+    members = materialize(families.select("group", *MEMBER_KEY, "weight"))
+    weights = members.groupBy("group").agg(F.sum("weight").alias("whole"))
+    large = materialize(weights.where(F.col("whole") > _SMALL_FAMILY_BLOCKS * block_bytes))
+    if large.isEmpty():
+        return members
+    banded = families.join(broadcast_if_few(large), "group").withColumn("band", F.explode("bands"))
+    bands = banded.groupBy("group", "whole", "band").agg(
+        F.sum("weight").alias("weight"), F.count("*").alias("size")
+    )
+    shared = bands.where("size > 1").groupBy("group", "whole")
+    costs = shared.agg(F.sum(worst_cost("weight")).alias("by_bands"))
+    chains = materialize(costs.where(F.col("by_bands") < worst_cost("whole")).select("group"))
+    if chains.isEmpty():
+        return members
+    chains, band_group = broadcast_if_few(chains), F.xxhash64("group", "band").alias("group")
+    by_band = banded.join(chains, "group").select(band_group, *MEMBER_KEY, "weight")
+    return materialize(members.join(chains, "group", "left_anti").union(by_band))
+
+
 def _without_loners(
     members: DataFrame, texts: DataFrame, sketches: DataFrame, minhash: MinHash
 ) -> DataFrame:

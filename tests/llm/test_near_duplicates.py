@@ -1,10 +1,12 @@
 import random
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
 from moodwire.llm import linking, queries
@@ -57,6 +59,24 @@ def test_pages_of_one_template_are_not_compared_pair_by_pair(spark, monkeypatch)
     assert [row[2] for row in found[-2:]] == [0, 1] and max(second_passes) <= 2
 
 
+def test_a_long_chain_of_revisions_is_compared_only_among_neighbours(spark, monkeypatch):
+    dealt, link_tiles = [], linking._link_tiles
+
+    def watched(members, tiles, *others):
+        dealt.append(members.select(F.explode(tiles)).count())
+        return link_tiles(members, tiles, *others)
+
+    monkeypatch.setattr(linking, "_link_tiles", watched)
+    # A step of three words leaves a similarity of 0.94, and one of ten words 0.81.
+    steps = [3 if n % 10 == 1 else 10 for n in range(1500)]
+    chain = [numbered_words(start, start + 100) for start in accumulate(steps)]
+    copies = [edited(prose(1, 100), 99, mark=n) for n in range(60)]
+    found = near_duplicate_groups(documents(spark, chain + copies), block_bytes=10_000)
+    expected = [n - (step == 3) for n, step in enumerate(steps)] + [len(chain)] * len(copies)
+    assert rows(found, "doc_id", "component_id") == list(enumerate(expected))
+    assert max(dealt) < 42 * len(chain)
+
+
 @pytest.mark.parametrize("bits", [1, 2, 4])
 @pytest.mark.parametrize("shared", [0, 50, 90])
 def test_the_estimate_is_corrected_for_accidental_collisions(bits, shared):
