@@ -100,7 +100,7 @@ def _with_exact_fractions(post: Column, text: Column, keys: Sequence[str]) -> Co
     """Give the fractions and powers of ten under a text key the digits that the payload has.
 
     The parser passes such a number through a double, however deeply it is nested. The few payloads
-    concerned are read again with every number as a string between two seals, which are then removed.
+    concerned are read again with every number as a sealed string, and the seals are then removed.
     """
     through_double = {key: post[key].rlike(_HOLDS_A_DOUBLE) for key in keys}
     seal = F.concat(F.lit("#"), F.xxhash64(text).cast("string"), F.lit("#"))
