@@ -1,10 +1,11 @@
 """Alerts for tracking rules whose posts turn mostly negative."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from moodwire.frames import ONE_TASK_ROWS
 from moodwire.functions.times import BEFORE_ALL_MICROS, HOUR, micros, window_start
 from moodwire.jobs.messages import StoredBatch
 from moodwire.operators.summaries import added_up
@@ -57,9 +58,11 @@ class NegativeAlerts:
             (F.col("label") == "negative").cast("int").alias("negative_posts"),
             F.lit(False).alias("alerted"),
         )
-        hours = batch.posts.select(F.unix_micros(window_start("received_at"))).distinct().collect()
+        hour = F.unix_micros(window_start("received_at"))
+        posts_by_hour = dict(batch.posts.groupBy(hour).count().collect())
+        busy_hours = [start for start, posts in posts_by_hour.items() if posts > ONE_TASK_ROWS]
         clock = max(batch.last_arrival_micros, self._clock())
-        self._judge(batch.name, matches.unionByName(self._stored(row[0] for row in hours)), clock)
+        self._judge(batch.name, matches.unionByName(self._stored(posts_by_hour)), clock, busy_hours)
 
     def finish(self) -> None:
         """Judge the last instant too. Call this when no further message can share it."""
@@ -75,19 +78,20 @@ class NegativeAlerts:
     def _stored(self, hours_micros: Iterable[int]) -> DataFrame:
         """The counts of some hours, and of the hour in which the clock stands."""
         wanted = {*hours_micros, self._clock() // micros(HOUR) * micros(HOUR)}
-        listed = ", ".join(f"timestamp_micros({hour}L)" for hour in wanted - {None})
-        return self._hours.read(F.expr(f"window_start IN ({listed})")).drop("raised")
+        return self._hours.read(_in_hours(wanted)).drop("raised")
 
-    def _judge(self, batch: str, counts: DataFrame, clock: int) -> None:
+    def _judge(
+        self, batch: str, counts: DataFrame, clock: int, busy_hours: Sequence[int] = ()
+    ) -> None:
         """Save each hour's counts with the alert that it has just raised, then append those."""
         if self._progress.last_batch() == batch:
             return
-        self._hours.upsert(batch, self._hours_at(counts, clock))
+        self._hours.upsert(batch, self._hours_at(_running_counts(counts, busy_hours), clock))
         raised = self._hours.last_changes().where(F.isnotnull("raised"))
         self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"))
         self._progress.save(batch, clock=clock)
 
-    def _hours_at(self, counts: DataFrame, clock: int) -> DataFrame:
+    def _hours_at(self, running: DataFrame, clock: int) -> DataFrame:
         negative = F.col("negative_posts")
         is_due = (
             (F.unix_micros("received_at") < clock)
@@ -95,7 +99,7 @@ class NegativeAlerts:
             & (2 * negative > F.col("total"))
         )
         alert = F.struct(F.col("received_at").alias("alert_at"), *_COUNT_COLUMNS)
-        hours = _running_counts(counts).groupBy("rule_id", "window_start")
+        hours = running.groupBy("rule_id", "window_start")
         return hours.agg(
             *(F.max(name).alias(name) for name in ("received_at", *_COUNT_COLUMNS)),
             F.bool_or(F.col("alerted") | is_due).alias("alerted"),
@@ -103,11 +107,31 @@ class NegativeAlerts:
         )
 
 
-def _running_counts(counts: DataFrame) -> DataFrame:
+def _in_hours(hours_micros: Iterable[int | None]) -> Column:
+    """Whether a row's ``window_start`` is one of some hours."""
+    listed = ", ".join(f"timestamp_micros({hour}L)" for hour in hours_micros if hour is not None)
+    return F.expr(f"window_start IN ({listed})") if listed else F.lit(False)
+
+
+def _running_counts(counts: DataFrame, busy_hours: Sequence[int]) -> DataFrame:
     """For each rule and instant, the counts from the start of the hour up to that instant.
 
-    A busy hour is never sorted in one task. Each second runs through its own instants, and adds
-    the totals of the hour's earlier seconds.
+    An instant may have several rows, which then hold the same counts. A row without an arrival
+    belongs to no hour. One task sorts a rule's hour, unless that is one of the ``busy_hours``.
+    """
+    timed, is_busy = counts.where(F.isnotnull("received_at")), _in_hours(busy_hours)
+    in_hour = Window.partitionBy("rule_id", "window_start").orderBy("received_at")
+    so_far = {name: F.sum(name).over(in_hour) for name in _COUNT_COLUMNS}
+    quiet = timed.where(~is_busy).withColumns(so_far)
+    if not busy_hours:
+        return quiet
+    return quiet.unionByName(_running_counts_by_second(timed.where(is_busy)).select(quiet.columns))
+
+
+def _running_counts_by_second(counts: DataFrame) -> DataFrame:
+    """``_running_counts`` for hours that are too busy to be sorted in one task.
+
+    Each second runs through its own instants, and adds the totals of the hour's earlier seconds.
     """
     second = ["rule_id", "window_start", "second"]
     timed = counts.withColumn("second", F.unix_seconds("received_at"))
@@ -116,10 +140,9 @@ def _running_counts(counts: DataFrame) -> DataFrame:
     earlier = {
         f"earlier_{name}": F.sum(name).over(in_hour) - F.col(name) for name in _COUNT_COLUMNS
     }
-    seconds = timed.groupBy(*second).agg(*added_up(*_COUNT_COLUMNS)).withColumns(earlier)
-    instants = timed.groupBy(*second, "received_at").agg(
-        *added_up(*_COUNT_COLUMNS), F.bool_or("alerted").alias("alerted")
-    )
+    # Both sides of the join need these same sums, so they share one shuffle of them.
+    instants = timed.groupBy(*second, "received_at", "alerted").agg(*added_up(*_COUNT_COLUMNS))
+    seconds = instants.groupBy(*second).agg(*added_up(*_COUNT_COLUMNS)).withColumns(earlier)
     return instants.join(seconds.select(*second, *earlier), second).withColumns(
         {name: F.col(f"earlier_{name}") + F.sum(name).over(in_second) for name in _COUNT_COLUMNS}
     )
