@@ -33,7 +33,8 @@ def recover_posts(quarantine: DataFrame, store: PostStore, scorer: Scorer) -> Da
     claimed = claim_posts(valid, MESSAGE_ORDER, Offer.of(repaired), store, RECOVERY_BATCH)
     posts = materialize(enrich(claimed, scorer))
     if not (new := posts.where("is_new")).isEmpty():
-        logger.info("%d posts recovered from the quarantine", store.append(new, RECOVERY_BATCH))
+        recovered = store.append(new, RECOVERY_BATCH, ids=new)
+        logger.info("%d posts recovered from the quarantine", recovered)
 
     stored = store.read().select(*POST_COLUMNS, *SCORE_COLUMNS)
     added = stored.join(broadcast_if_few(posts.select("id", *_POSITION)), "id")
