Deduplicate each ingest batch only once (stream_ingest_posts)

Symptom: On 500,000 messages stream_ingest_posts wrote 149 MB of shuffle but read 196 MB, and cached 93 MB of scored posts per batch.
Evidence: Sampling for the time ranges ran each batch's final aggregation by id a second time, and the scored cache was read by a separate counting job besides the two writes.
Fix: Cache the deduplicated posts (27 MB per batch) in place of the scored ones, and score and count them while they are written. The stream's own session lets Spark size that cache's partitions to the batch. Jobs with followers or a database still cache the scored posts.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 698 -> 707 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 5.09 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2867 -> 2281 s, shuffle 9.17 -> 9.16 GB, spill 0.00 -> 0.00 GB, read 54.69 -> 30.65 GB, longest task 36 -> 30 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 661 -> 691 s, shuffle 1.52 -> 1.52 GB, spill 0.00 -> 0.00 GB, read 9.09 -> 5.09 GB, longest task 8 -> 11 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -19,6 +19,7 @@ from moodwire.jobs.storing import (
     LoadCounts,
     Offer,
     claim_posts,
+    cluster_claimed,
 )
 from moodwire.operators.intake import MESSAGE_ORDER, accepted, check_messages, rejected
 from moodwire.operators.scoring import Scorer, enrich
@@ -67,17 +68,20 @@ def store_messages(
         valid = accepted(checked).drop("payload")
         claimed = claim_posts(valid, MESSAGE_ORDER, offer, store, batch)
         has_one_reader = isinstance(store, PostsTable) and not followers
-        if not cacheable and has_one_reader and 0 < len(offer.valid_by_day) <= MAX_COUNTED_DAYS:
+        if has_one_reader and 0 < len(offer.valid_by_day) <= MAX_COUNTED_DAYS:
             return score_while_writing(claimed)
         return score_and_keep(claimed)
 
     def score_while_writing(claimed: DataFrame) -> tuple[int, Counter]:
-        days = list(offer.valid_by_day)
-        posts, written = counted_by_day(enrich(claimed, scorer), utc_date("received_at"), days)
-        return store.append(posts.where("is_new"), batch), written()
+        # Held before they are clustered, whose sampling would otherwise claim them a second time.
+        with hold(claimed):
+            scored, days = enrich(cluster_claimed(claimed, offer), scorer), list(offer.valid_by_day)
+            posts, written = counted_by_day(scored, utc_date("received_at"), days)
+            ids = claimed.where("is_new") if cacheable else None
+            return store.append(posts.where("is_new"), batch, ids), written()
 
     def score_and_keep(claimed: DataFrame) -> tuple[int, Counter]:
-        scored = enrich(claimed, scorer)
+        scored = enrich(cluster_claimed(claimed, offer), scorer)
         with hold(scored if cacheable else materialize(scored)) as posts:
             written = Counter(dict(posts.groupBy(utc_date("received_at")).count().collect()))
             new = posts.where("is_new")

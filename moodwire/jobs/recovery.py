@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
 from moodwire.frames import broadcast_if_few
-from moodwire.jobs.storing import RECOVERY_BATCH, Offer, claim_posts
+from moodwire.jobs.storing import RECOVERY_BATCH, Offer, claim_posts, cluster_claimed
 from moodwire.operators.intake import MESSAGE_ORDER, accepted, repair_messages
 from moodwire.operators.scoring import Scorer, enrich
 from moodwire.schemas import POST_COLUMNS, SCORE_COLUMNS
@@ -30,8 +30,9 @@ def recover_posts(quarantine: DataFrame, store: PostStore, scorer: Scorer) -> Da
     """
     repaired = materialize(repair_messages(quarantine.withColumnRenamed("reason", "first_reason")))
     valid = accepted(repaired).select(*MESSAGE_ORDER, *POST_COLUMNS)
-    claimed = claim_posts(valid, MESSAGE_ORDER, Offer.of(repaired), store, RECOVERY_BATCH)
-    posts = materialize(enrich(claimed, scorer))
+    offer = Offer.of(repaired)
+    claimed = claim_posts(valid, MESSAGE_ORDER, offer, store, RECOVERY_BATCH)
+    posts = materialize(enrich(cluster_claimed(claimed, offer), scorer))
     if not (new := posts.where("is_new")).isEmpty():
         recovered = store.append(new, RECOVERY_BATCH, ids=new)
         logger.info("%d posts recovered from the quarantine", recovered)

@@ -94,15 +94,19 @@ def claim_posts(
     columns = [name for name in valid.columns if name != "id"]
     offered = valid.select("id", ranked_row(columns, order).alias("post"))
     both = offered.unionByName(stored, allowMissingColumns=True)
-    tasks = task_count(valid.sparkSession, offer.valid)
-    if tasks == 1 and offer.valid <= max_broadcast_ids:
+    if task_count(valid.sparkSession, offer.valid) == 1 and offer.valid <= max_broadcast_ids:
         # An offer that is one task's work needs no shuffle after this one.
         both = both.repartition(1)
-    claimed = (
+    return (
         both.groupBy("id")
         .agg(F.min("post").alias("post"), F.bool_or("is_ours").alias("is_ours"))
         .where("post IS NOT NULL AND is_ours IS NOT FALSE")
         .selectExpr("id", *(f"post.{name}" for name in columns), "is_ours IS NULL AS is_new")
     )
+
+
+def cluster_claimed(claimed: DataFrame, offer: Offer) -> DataFrame:
+    """Share the posts claimed from an offer among the tasks that are to score and write them."""
+    tasks = task_count(claimed.sparkSession, offer.valid)
     # The number is given because Spark does not adapt the last shuffle of a frame that is cached.
     return cluster_by_time(claimed, tasks) if tasks > 1 else claimed

@@ -1,19 +1,24 @@
 """How often a batch of messages is read, and what is stored of it. All messages are made up."""
 
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
-from moodwire.frames import small_frame
+from moodwire.frames import cached, small_frame
 from moodwire.jobs.archive import load_archive
-from moodwire.jobs.messages import store_backlog
+from moodwire.jobs.messages import store_backlog, store_messages
 from moodwire.jobs.storing import LoadCounts
-from moodwire.operators.intake import MESSAGE_ORDER
+from moodwire.operators.intake import MESSAGE_ORDER, check_messages
 from moodwire.schemas import MESSAGE
 from moodwire.sources.id_blocks import ALL_IDS
+from moodwire.sources.replay import Replay
 from moodwire.sources.warehouse import LEDGER_COUNTS
+from moodwire.streaming.ingest import start_ingest
+from moodwire.streaming.runner import DRAIN
 from tests.helpers import files_below, payload, posts_frame, rows, utc
 
 NOON, NEXT_DAY = utc("2024-03-01 12:00"), utc("2024-03-02")
@@ -44,11 +49,26 @@ def crash(*_):
     raise OSError("made to fail")
 
 
-@pytest.fixture
-def store(spark, warehouse, scorer):
+def ingest_posts(spark, warehouse, checkpoint, scorer, count):
+    """Stream that many different posts, as one batch."""
+    topic = Replay(spark, MESSAGE, MESSAGE_ORDER)
+    messages = [(0, n, NOON, payload(id=n, text="good")) for n in range(count)]
+    topic.add(small_frame(spark, messages, MESSAGE), batches=1)
+    start_ingest(topic.stream(), warehouse, checkpoint, scorer, DRAIN).wait()
+
+
+@pytest.fixture(params=["backlog", "micro-batch"])
+def store(request, spark, warehouse, scorer):
     """Stores messages as one batch, in a table that holds the post 1."""
     load_archive(posts_frame(spark, (1, "old")), warehouse, scorer)
-    return lambda messages: store_backlog(small_frame(spark, messages, MESSAGE), warehouse, scorer)
+
+    def store_batch(messages):
+        frame = small_frame(spark, messages, MESSAGE)
+        if request.param == "backlog":
+            return store_backlog(frame, warehouse, scorer)
+        return store_messages(check_messages(frame), warehouse, scorer, "first")
+
+    return store_batch
 
 
 def test_a_backlog_is_read_once_and_named_after_its_positions(spark, warehouse, scorer):
@@ -66,6 +86,7 @@ def test_a_backlog_is_read_once_and_named_after_its_positions(spark, warehouse,
     assert set(rows(warehouse.ledger.read(), "batch")) == {(f"backlog-10-{digest}",)}
 
 
+@pytest.mark.parametrize("store", ["backlog"], indirect=True)
 def test_a_backlogs_scored_posts_go_straight_to_the_table(store, monkeypatch):
     scratch_columns = []
 
@@ -78,6 +99,46 @@ def test_a_backlogs_scored_posts_go_straight_to_the_table(store, monkeypatch):
     assert "text" in scratch_columns and "tokens" not in scratch_columns
 
 
+def test_a_batch_of_several_tasks_is_claimed_once(
+    spark, warehouse, checkpoint, scorer, monkeypatch
+):
+    claims, agg = spark.sparkContext.accumulator(0), GroupedData.agg
+
+    @F.udf("bigint")
+    def noted(post_id):
+        claims.add(1)
+        return post_id
+
+    def noting_agg(groups, *columns):
+        result = agg(groups, *columns)
+        return result.withColumn("id", noted("id")) if "id" in result.columns else result
+
+    monkeypatch.setattr(GroupedData, "agg", noting_agg)
+    ingest_posts(spark, warehouse, checkpoint, scorer, count=4000)
+    assert claims.value == warehouse.posts.read().count() == 4000
+
+
+def test_a_stream_caches_unscored_posts_in_few_partitions(
+    spark, warehouse, checkpoint, scorer, monkeypatch
+):
+    session, columns, partitions = spark.newSession(), [], []
+    session.conf.set("spark.sql.shuffle.partitions", "500")
+    settings = session.conf.getAll
+
+    @contextmanager
+    def noting_cache(frame):
+        with cached(frame):
+            yield frame
+            columns.extend(frame.columns)
+            partitions.append(frame.select("id").rdd.getNumPartitions())
+
+    monkeypatch.setattr("moodwire.jobs.messages.cached", noting_cache)
+    ingest_posts(session, warehouse, checkpoint, scorer, count=4000)
+    assert "is_new" in columns and "tokens" not in columns
+    assert max(partitions) <= 2
+    assert session.conf.getAll == settings
+
+
 @pytest.mark.parametrize("is_resumed", [False, True])
 def test_nulls_copies_and_stored_ids_are_accounted_for(store, warehouse, monkeypatch, is_resumed):
     if is_resumed:
