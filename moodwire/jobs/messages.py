@@ -5,14 +5,15 @@ from collections import Counter
 from collections.abc import Callable, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
-from functools import partial
+from datetime import date, timedelta
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from moodwire.folders import materialize
 from moodwire.frames import MAX_COUNTED_DAYS, cached, counted_by_day, run_together, small_frame
-from moodwire.functions.times import utc_date
+from moodwire.functions.times import utc_date, window_start
 from moodwire.jobs.storing import (
     ARCHIVE_BATCH_PREFIX,
     RECOVERY_BATCH,
@@ -38,6 +39,12 @@ class StoredBatch:
     posts: DataFrame
     last_arrival_micros: int
 
+    @cached_property
+    def posts_by_hour(self) -> dict[int | None, int]:
+        """The number of posts in each hour of arrival, by its start in microseconds."""
+        hour = F.unix_micros(window_start("received_at"))
+        return dict(self.posts.groupBy(hour).count().collect())
+
 
 Follower = Callable[[StoredBatch], None]
 """Keeps another table in step with the posts. A replayed batch reaches it again, unchanged.
@@ -83,10 +90,10 @@ def store_messages(
     def score_and_keep(claimed: DataFrame) -> tuple[int, Counter]:
         scored = enrich(cluster_claimed(claimed, offer), scorer)
         with hold(scored if cacheable else materialize(scored)) as posts:
-            written = Counter(dict(posts.groupBy(utc_date("received_at")).count().collect()))
+            stored = StoredBatch(batch, posts, offer.last_arrival_micros)
+            written = _by_day(stored.posts_by_hour)
             new = posts.where("is_new")
             added = store.append(new, batch, ids=new) if written else 0
-            stored = StoredBatch(batch, posts, offer.last_arrival_micros)
             run_together(spark, [partial(follower, stored) for follower in followers])
         return added, written
 
@@ -152,6 +159,13 @@ def reconcile(messages: DataFrame, warehouse: Warehouse) -> DataFrame:
     return counts.withColumn("balanced", F.col("sent") == accounted)
 
 
+def _by_day(by_hour: dict[int | None, int]) -> Counter:
+    days = Counter()
+    for start, count in by_hour.items():
+        days[None if start is None else date(1970, 1, 1) + timedelta(microseconds=start)] += count
+    return days
+
+
 def _ledger_rows(offer: Offer, written: Counter) -> list[tuple]:
     valid, invalid = offer.valid_by_day, offer.rejected_by_day
     return [

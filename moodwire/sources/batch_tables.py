@@ -39,9 +39,13 @@ class AppendTable:
             with self.folder.publishing(f"batch={batch}") as draft:
                 _write(rows, self._schema, draft)
 
-    def append_any(self, batch: str, rows: DataFrame) -> None:
-        """``append`` for rows that are cheap to read and mostly absent; none leave no folder."""
-        if not rows.isEmpty():
+    def append_any(self, batch: str, rows: DataFrame, count: int | None = None) -> None:
+        """``append`` for rows that are cheap to read and mostly absent; none leave no folder.
+
+        If the caller knows their ``count``, they are not read to see whether there are any.
+        """
+        is_empty = rows.isEmpty() if count is None else count == 0
+        if not is_empty:
             self.append(batch, rows)
 
     def read(self) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from moodwire.frames import ONE_TASK_ROWS
@@ -58,8 +58,7 @@ class NegativeAlerts:
             (F.col("label") == "negative").cast("int").alias("negative_posts"),
             F.lit(False).alias("alerted"),
         )
-        hour = F.unix_micros(window_start("received_at"))
-        posts_by_hour = dict(batch.posts.groupBy(hour).count().collect())
+        posts_by_hour = batch.posts_by_hour
         busy_hours = [start for start, posts in posts_by_hour.items() if posts > ONE_TASK_ROWS]
         clock = max(batch.last_arrival_micros, self._clock())
         self._judge(batch.name, matches.unionByName(self._stored(posts_by_hour)), clock, busy_hours)
@@ -86,9 +85,13 @@ class NegativeAlerts:
         """Save each hour's counts with the alert that it has just raised, then append those."""
         if self._progress.last_batch() == batch:
             return
-        self._hours.upsert(batch, self._hours_at(_running_counts(counts, busy_hours), clock))
+        hours, saved = self._hours_at(_running_counts(counts, busy_hours), clock), Observation()
+        is_replay = self._hours.last_batch() == batch
+        self._hours.upsert(batch, hours.observe(saved, F.count("raised").alias("alerts")))
+        # A replay saves nothing, so it has to look for the alerts of its first attempt.
+        count = None if is_replay else saved.get.get("alerts", 0)
         raised = self._hours.last_changes().where(F.isnotnull("raised"))
-        self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"))
+        self._alerts.append_any(batch, raised.select("rule_id", "window_start", "raised.*"), count)
         self._progress.save(batch, clock=clock)
 
     def _hours_at(self, running: DataFrame, clock: int) -> DataFrame:
@@ -134,15 +137,17 @@ def _running_counts_by_second(counts: DataFrame) -> DataFrame:
     Each second runs through its own instants, and adds the totals of the hour's earlier seconds.
     """
     second = ["rule_id", "window_start", "second"]
+    instant = [*second, "received_at", "alerted"]
     timed = counts.withColumn("second", F.unix_seconds("received_at"))
-    in_hour = Window.partitionBy("rule_id", "window_start").orderBy("second")
-    in_second = Window.partitionBy(*second).orderBy("received_at")
+    # Besides its instants, each second gets a row without a time that has its totals.
+    sums = timed.groupingSets([instant, second], *instant).agg(*added_up(*_COUNT_COLUMNS))
+    is_instant = F.isnotnull("received_at")
+    # Only those rows of an hour meet here, and each takes the totals of the seconds before it.
+    in_hour = Window.partitionBy("rule_id", "window_start", "received_at").orderBy("second")
     earlier = {
-        f"earlier_{name}": F.sum(name).over(in_hour) - F.col(name) for name in _COUNT_COLUMNS
+        name: F.when(is_instant, F.col(name)).otherwise(F.sum(name).over(in_hour) - F.col(name))
+        for name in _COUNT_COLUMNS
     }
-    # Both sides of the join need these same sums, so they share one shuffle of them.
-    instants = timed.groupBy(*second, "received_at", "alerted").agg(*added_up(*_COUNT_COLUMNS))
-    seconds = instants.groupBy(*second).agg(*added_up(*_COUNT_COLUMNS)).withColumns(earlier)
-    return instants.join(seconds.select(*second, *earlier), second).withColumns(
-        {name: F.col(f"earlier_{name}") + F.sum(name).over(in_second) for name in _COUNT_COLUMNS}
-    )
+    in_second = Window.partitionBy(*second).orderBy(F.asc_nulls_first("received_at"))
+    so_far = {name: F.sum(name).over(in_second) for name in _COUNT_COLUMNS}
+    return sums.withColumns(earlier).withColumns(so_far).where(is_instant)

@@ -3,15 +3,18 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from moodwire.frames import small_frame
-from moodwire.jobs.messages import StoredBatch
+from moodwire.jobs.messages import StoredBatch, store_messages
+from moodwire.operators.intake import check_messages
 from moodwire.operators.scoring import enrich
 from moodwire.operators.tracking import TrackRules
-from moodwire.schemas import TRACK_RULE
+from moodwire.schemas import MESSAGE, TRACK_RULE
+from moodwire.sources.batch_tables import AppendTable, KeyedTable
 from moodwire.streaming.alerts import NegativeAlerts
-from tests.helpers import rows, utc
+from tests.helpers import payload, rows, utc
 
 NOON, ONE = utc("2024-03-01 12:00"), utc("2024-03-01 13:00")
 
@@ -51,6 +54,53 @@ def test_each_post_is_read_once_for_the_running_counts(spark, scorer, alerts):
     assert reads.value == 2 * len(arrivals)
 
 
+def test_the_ledger_and_the_alerts_share_one_count(spark, scorer, warehouse, monkeypatch):
+    rules = TrackRules(small_frame(spark, [(1, "app")], TRACK_RULE))
+    alerts = NegativeAlerts(spark, f"{warehouse.path}/alerting", rules)
+    counts, count = [], GroupedData.count
+    monkeypatch.setattr(GroupedData, "count", lambda groups: counts.append(groups) or count(groups))
+    messages = [(0, n, at(n), payload(id=n, text="bad app")) for n in range(4)]
+    checked = check_messages(small_frame(spark, messages, MESSAGE))
+    warehouse.posts.create()
+    store_messages(checked, warehouse, scorer, "a", [alerts])
+    assert len(counts) == 1
+    assert rows(warehouse.ledger.read(), "received_date", "written") == [(NOON.date(), 4)]
+    assert rows(alerts.read()) == [(1, NOON, at(2), 3, 3)]
+
+
+def test_saved_hours_are_read_back_once_and_only_for_an_alert(spark, scorer, alerts, monkeypatch):
+    reads, last_changes = spark.sparkContext.accumulator(0), KeyedTable.last_changes
+
+    def noted(batches):
+        for hours in batches:
+            reads.add(hours.num_rows)
+            yield hours
+
+    def noting_changes(table):
+        changes = last_changes(table)
+        return changes.mapInArrow(noted, changes.schema)
+
+    monkeypatch.setattr(KeyedTable, "last_changes", noting_changes)
+    alerts(batch_of(spark, scorer, "calm", [(0, "good app")]))
+    assert reads.value == 0
+    alerts(batch_of(spark, scorer, "angry", [(second, "bad app") for second in range(1, 5)]))
+    assert reads.value == 1
+    assert rows(alerts.read()) == [(1, NOON, at(3), 4, 3)]
+
+
+def test_an_alert_outlasts_a_crash_after_its_hour_was_saved(spark, scorer, alerts, monkeypatch):
+    def crash(*_):
+        raise OSError("made to fail")
+
+    batch = batch_of(spark, scorer, "a", [(second, "bad app") for second in range(4)])
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made to fail"):
+        patch.setattr(AppendTable, "append", crash)
+        alerts(batch)
+    for _ in range(2):
+        alerts(batch)
+        assert rows(alerts.read()) == [(1, NOON, at(2), 3, 3)]
+
+
 def test_ties_late_posts_and_nulls_count_alike_in_quiet_and_busy_hours(spark, scorer, alerts):
     batches = {
         "ties": [*[(0, "bad app map")] * 3, *[(0, "good map")] * 3, (3600, "bad app")],

@@ -57,7 +57,7 @@ def ingest_posts(spark, warehouse, checkpoint, scorer, count):
     start_ingest(topic.stream(), warehouse, checkpoint, scorer, DRAIN).wait()
 
 
-@pytest.fixture(params=["backlog", "micro-batch"])
+@pytest.fixture(params=["backlog", "micro-batch", "followed"])
 def store(request, spark, warehouse, scorer):
     """Stores messages as one batch, in a table that holds the post 1."""
     load_archive(posts_frame(spark, (1, "old")), warehouse, scorer)
@@ -66,7 +66,8 @@ def store(request, spark, warehouse, scorer):
         frame = small_frame(spark, messages, MESSAGE)
         if request.param == "backlog":
             return store_backlog(frame, warehouse, scorer)
-        return store_messages(check_messages(frame), warehouse, scorer, "first")
+        followers = [lambda batch: None] if request.param == "followed" else []
+        return store_messages(check_messages(frame), warehouse, scorer, "first", followers)
 
     return store_batch
 
@@ -165,6 +166,12 @@ def test_a_batch_without_new_posts_leaves_the_table_alone(store, warehouse, payl
     assert ledger(warehouse) == [(NOON.date(), *row) for row in counts]
 
 
+def test_the_hours_around_the_epoch_count_for_their_own_days(store, warehouse):
+    arrivals = [utc("1970-01-01") + timedelta(minutes=n) for n in (-90, -0.001, 0, 90, 1439)]
+    store([(0, n, at, payload(id=n + 2, text="good")) for n, at in enumerate(arrivals)])
+    assert ledger(warehouse) == [(date(1969, 12, 31), 2, 2, 0, 0), (date(1970, 1, 1), 3, 3, 0, 0)]
+
+
 @pytest.mark.parametrize("days", [100, 400])
 def test_a_batch_of_many_days_has_each_in_the_ledger(store, warehouse, days):
     arrivals = [NOON + timedelta(days=n) for n in range(days)]
